@@ -1,0 +1,133 @@
+"""Keeping stored price tables current without rebuilding them.
+
+Each update reads and rewrites only the months that it touches, and commits them together with the record of
+how far it has got.
+"""
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.operators.facts import FACT_COLUMNS, wide_fact
+from quotemill.operators.layout import CLUSTER_ORDER, PERIOD, clustered, in_ranges, touched_periods
+from quotemill.operators.point_in_time import look_up
+from quotemill.operators.ranking import first_row
+from quotemill.operators.staging import BAR_KEY, clean_prices, highest_precedence_first, latest_copies
+from quotemill.plans.warehouse import FACT, MERGED_PRICES, RAW_TABLE, Warehouse
+from quotemill.scratch import materialize
+from quotemill.sources.store import Commit, Store, Transaction
+
+log = logging.getLogger(__name__)
+
+
+def upsert_prices(changes: Transaction, raw_rows: DataFrame) -> list[str]:
+    """Merge raw rows into the stored table of latest prices, and return the periods that were rewritten.
+
+    A row replaces the stored one only if it has higher precedence, so neither repeats nor the order of arrival
+    matter. ``commit_no`` tells which commit brought each row.
+    """
+    cleaned = clean_prices(raw_rows)
+    arriving = latest_copies(cleaned).withColumn("commit_no", F.lit(changes.number + 1))
+    if MERGED_PRICES not in changes.tables:
+        changes.replace(MERGED_PRICES, clustered(arriving), PERIOD)
+        return changes.partitions(MERGED_PRICES)
+    periods = touched_periods(cleaned)
+    if periods:
+        # At most two rows per bar are left, so the shuffle that clusters them can also decide between them.
+        contenders = in_ranges(changes.read(MERGED_PRICES, periods).unionByName(arriving))
+        winners = first_row(contenders, CLUSTER_ORDER, [*highest_precedence_first(), "commit_no"])
+        changes.replace(MERGED_PRICES, winners.sortWithinPartitions(*CLUSTER_ORDER), PERIOD, only=periods)
+    return periods
+
+
+@dataclass(frozen=True)
+class Merge:
+    """The outcome of a merge. ``rows`` is the whole table, with each row's ``merge_action``."""
+
+    inserted: int
+    updated: int
+    rows: DataFrame
+
+
+def merge_new_loads(warehouse: Warehouse) -> Merge:
+    """Merge whatever the raw table has gained since the last call into the stored table of latest prices."""
+    raw = warehouse.raw.latest()
+    with warehouse.staging.transaction() as changes:
+        periods = upsert_prices(changes, raw.read(RAW_TABLE, since=changes.marks.get("merged_raw_commit", 0)))
+        changes.marks["merged_raw_commit"] = raw.number
+
+    is_new = F.col("commit_no") > changes.number
+    earlier = Commit(warehouse.staging, changes.number)
+    rewritten = changes.read(MERGED_PRICES, periods)
+    replaced = earlier.read(MERGED_PRICES, periods) if MERGED_PRICES in earlier.tables else rewritten.limit(0)
+    total, arrived = rewritten.agg(F.count("*"), F.count_if(is_new)).first()
+    inserted = total - replaced.count()
+    log.info("Merged prices: %d inserted, %d updated", inserted, arrived - inserted)
+
+    action = F.when(~is_new, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    table = changes.read(MERGED_PRICES)
+    rows = table.join(replaced.select(*BAR_KEY, F.lit(True).alias("was_stored")), BAR_KEY, "left")
+    rows = rows.select(*table.columns, action.alias("merge_action")).drop("commit_no")
+    return Merge(inserted, arrived - inserted, rows)
+
+
+@dataclass(frozen=True)
+class LoadBatch:
+    """The raw rows loaded from ``start`` until before ``end``. A missing bound is open."""
+
+    number: int
+    start: date | None = None
+    end: date | None = None
+
+    def select(self, raw: DataFrame) -> DataFrame:
+        if self.start is not None:
+            raw = raw.where(F.col("load_date") >= self.start)
+        return raw if self.end is None else raw.where(F.col("load_date") < self.end)
+
+
+def refresh_fact(analytics: Store, raw: DataFrame, companies: DataFrame, batches: Sequence[LoadBatch]) -> None:
+    """Apply each batch that has not been applied yet to the stored fact, one commit per batch.
+
+    This fact has two more columns: ``source_file_path``, which later contests of precedence need, and the
+    ``batch_no`` of the winning row. It is an alternative to the full build, not an addition to it.
+    """
+    for batch in batches:
+        with analytics.transaction() as changes:
+            applied = changes.marks.get("fact_batches", [])
+            if batch.number not in applied:
+                cleaned = clean_prices(batch.select(raw)).withColumn("batch_no", F.lit(batch.number))
+                _apply_to_fact(changes, cleaned, companies, is_first=not applied)
+                changes.marks["fact_batches"] = [*applied, batch.number]
+
+
+def _apply_to_fact(changes: Transaction, cleaned: DataFrame, companies: DataFrame, is_first: bool) -> None:
+    periods = None
+    if not is_first:
+        periods = touched_periods(cleaned)
+        if not periods:
+            return
+        cleaned = changes.read(FACT, periods).select(*cleaned.columns).unionByName(cleaned)
+    winners = first_row(cleaned, BAR_KEY, [*highest_precedence_first(), "batch_no"])
+    fact = wide_fact(winners, companies).select(*FACT_COLUMNS, "source_file_path", "batch_no")
+    changes.replace(FACT, clustered(fact), PERIOD, only=periods)
+
+
+def rekey_fact(analytics: Store, companies: DataFrame) -> DataFrame:
+    """Correct the company keys of a stored ``resolved_fact`` after the history has changed in hindsight.
+
+    Returns the bars whose key changed, with ``old_company_key`` and ``new_company_key``.
+    """
+    with analytics.transaction() as changes:
+        keys = changes.read(FACT).select(*BAR_KEY, F.col("company_key").alias("old_company_key"))
+        keys = look_up(keys, companies, "company_key", "new_company_key")
+        is_wrong = ~F.col("old_company_key").eqNullSafe(F.col("new_company_key"))
+        corrections = materialize(keys.where(is_wrong), "key-corrections")
+        if periods := touched_periods(corrections):
+            stored = changes.read(FACT, periods)
+            rekeyed = look_up(stored.drop("company_key"), companies, "company_key", "company_key")
+            changes.replace(FACT, clustered(rekeyed.select(*stored.columns)), PERIOD, only=periods)
+    return corrections
