@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from quotemill.analytics.returns import MIN_RETURNS
 from quotemill.functions.measures import TRADING_DAYS_PER_YEAR, correlation
-from quotemill.functions.windows import by_ticker, so_far, trailing, whole
+from quotemill.functions.windows import by_ticker, so_far, trailing_stddev, whole
 
 
 def rolling_volatility(returns: DataFrame, windows: tuple[int, ...] = (21, 63)) -> DataFrame:
     """The annualised standard deviation of log returns over each of the trailing ``windows`` of rows."""
     per_year = math.sqrt(TRADING_DAYS_PER_YEAR)
-    columns = [(trailing(F.stddev_samp("log_return"), n) * per_year).alias(f"volatility_{n}") for n in windows]
+    columns = [(trailing_stddev("log_return", n) * per_year).alias(f"volatility_{n}") for n in windows]
     return returns.select("ticker", "price_date", *columns)
 
 

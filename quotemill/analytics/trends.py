@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import median_of_sorted
-from quotemill.functions.windows import by_ticker, decayed_sum, preceding, previous, trailing
+from quotemill.functions.windows import by_ticker, decayed_sum, preceding, previous, trailing_mean
 
 # Averages closer than this share of their size are equal; otherwise rounding would cross a flat series.
 _CROSSING_TOLERANCE = 1e-9
@@ -12,7 +12,7 @@ _CROSSING_TOLERANCE = 1e-9
 
 def moving_averages(usable: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
     """A short and a long moving average of the adjusted close, and the rows on which they cross."""
-    averages = {f"average_{rows}": trailing(F.avg("adj_close_price"), rows) for rows in (short, long)}
+    averages = {f"average_{rows}": trailing_mean("adj_close_price", rows) for rows in (short, long)}
     fast, slow = (F.col(name) for name in averages)
     is_above = fast - slow > _CROSSING_TOLERANCE * slow
     crossing = F.when(is_above != previous(is_above), F.when(is_above, "up").otherwise("down"))

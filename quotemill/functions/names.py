@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Smoke tests land in folders such as date=test_2025-06-25.
+TEST_MARK = "test"
+
 
 def symbol_to_ticker(symbol: Column) -> Column:
     """Member lists write share classes as ``BRK.B``; prices have ``BRK-B``."""
@@ -25,8 +28,8 @@ def run_name(path: Column) -> Column:
 
 
 def is_test_run(run: Column) -> Column:
-    """Smoke tests land in folders such as ``date=test_2025-06-25``."""
-    return run.contains("test")
+    """Whether a run's name marks it as a smoke test. Case matters."""
+    return run.contains(TEST_MARK)
 
 
 def percent_decode(text: Column) -> Column:

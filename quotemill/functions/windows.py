@@ -50,6 +50,35 @@ def preceding(aggregate: Column, rows: int) -> Column:
     return F.when(F.row_number().over(by_ticker()) > rows, aggregate.over(by_ticker().rowsBetween(-rows, -1)))
 
 
+def _trailing_blocks(aggregate: Column, rows: int) -> list[Column]:
+    """``aggregate`` over each of the equal blocks that make up the ticker's last ``rows`` rows.
+
+    Spark adds up a sliding frame anew for every row. A short frame and a few lags of it cost about the square
+    root of that, and unlike differences of running totals they lose no digits.
+    """
+    size = min(divisor for divisor in range(math.isqrt(rows), rows + 1) if rows % divisor == 0)
+    block = trailing(aggregate, size)
+    return [previous(block, offset) for offset in range(0, rows, size)]
+
+
+def _mean(values: list[Column]) -> Column:
+    return sum(values[1:], values[0]) / len(values)
+
+
+def trailing_mean(value: Column | str, rows: int) -> Column:
+    """The mean of the ticker's last ``rows`` values, none of them null; null until they all exist."""
+    return _mean(_trailing_blocks(F.avg(value), rows))
+
+
+def trailing_stddev(value: Column | str, rows: int) -> Column:
+    """The sample standard deviation of the values that ``trailing_mean`` averages."""
+    means = _trailing_blocks(F.avg(value), rows)
+    offsets = [mean - means[0] for mean in means]
+    between_blocks = _mean([offset * offset for offset in offsets]) - _mean(offsets) ** 2
+    within_blocks = _mean(_trailing_blocks(F.var_pop(value), rows))
+    return F.sqrt((between_blocks + within_blocks) * (rows / (rows - 1)))
+
+
 def decayed_sum(value: Column, position: Column, decay: float) -> Column:
     """The recursion ``y[n] = decay * y[n - 1] + value[n]`` over a ticker's whole history.
 

@@ -1,7 +1,8 @@
-"""How stored price tables lie on disk: one partition per month, clustered by date and then ticker.
+"""How stored price tables lie on disk: one partition per period, clustered by date and then ticker.
 
-An update rewrites only the months that it touches. A read skips other months outright, and within a month it
-skips files and row groups by their Parquet statistics.
+An update rewrites only the periods that it touches. A read skips other periods outright, and within one it skips
+files and row groups by their Parquet statistics. A period is a quarter: one dividend restates years of adjusted
+closes, so finer partitions would mostly be rewritten together and only make the files smaller.
 """
 
 from collections.abc import Iterable
@@ -16,7 +17,7 @@ CLUSTER_ORDER = [PERIOD, "price_date", "ticker"]
 
 def period() -> Column:
     """The first day of the stored period that holds ``price_date``."""
-    return F.trunc("price_date", "month")
+    return F.trunc("price_date", "quarter")
 
 
 def in_ranges(prices: DataFrame) -> DataFrame:
@@ -30,11 +31,12 @@ def clustered(prices: DataFrame) -> DataFrame:
 
 
 def touched_periods(prices: DataFrame) -> list[str]:
-    """The names of the periods that hold a row: one short string per month."""
-    months = prices.select(period().alias(PERIOD)).distinct().select(F.col(PERIOD).cast("string"))
-    return sorted(row[PERIOD] for row in months.collect())
+    """The names of the periods that hold a row: four short strings per year at most."""
+    periods = prices.select(period().alias(PERIOD)).distinct().select(F.col(PERIOD).cast("string"))
+    return sorted(row[PERIOD] for row in periods.collect())
 
 
 def periods_between(periods: Iterable[str], first: date, last: date) -> list[str]:
     """Those of ``periods`` that hold a day from ``first`` through ``last``."""
-    return [name for name in periods if first.replace(day=1).isoformat() <= name <= last.isoformat()]
+    first_period = date(first.year, first.month - (first.month - 1) % 3, 1)
+    return [name for name in periods if first_period.isoformat() <= name <= last.isoformat()]

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.names import TEST_MARK
 from quotemill.functions.times import date_to_epoch, epoch_to_date, instant
 from quotemill.operators.extraction import LOOK_BACK_DAYS, current_universe, extract_bars, is_close, quote_cells
 from quotemill.scratch import materialize
@@ -48,7 +49,7 @@ def run_extract(
     if cells.where(is_close()).join(universe, "ticker", "left_semi").isEmpty():
         raise NothingExtracted(f"No prices for any ticker in the {look_back_days} days before {run_date}.")
 
-    run = f"test_{run_date}" if test_run else str(run_date)
+    run = f"{TEST_MARK}_{run_date}" if test_run else str(run_date)
     stamps = {"date": date_to_epoch(F.col("date")), "extracted_at": instant(extracted_at)}
     written = target.replace(run_folder(run), extract_bars(cells, universe).withColumns(stamps))
 

@@ -1,6 +1,6 @@
 """Keeping stored price tables current without rebuilding them.
 
-Each update reads and rewrites only the months that it touches, and commits them together with the record of
+Each update reads and rewrites only the periods that it touches, and commits them together with the record of
 how far it has got.
 """
 
@@ -57,8 +57,9 @@ def merge_new_loads(warehouse: Warehouse) -> Merge:
     """Merge whatever the raw table has gained since the last call into the stored table of latest prices."""
     raw = warehouse.raw.latest()
     with warehouse.staging.transaction() as changes:
-        periods = upsert_prices(changes, raw.read(RAW_TABLE, since=changes.marks.get("merged_raw_commit", 0)))
-        changes.marks["merged_raw_commit"] = raw.number
+        last_merged = changes.marks.get(MERGED_PRICES, 0)
+        periods = upsert_prices(changes, raw.read(RAW_TABLE, since=last_merged))
+        changes.marks[MERGED_PRICES] = raw.number
 
     is_new = F.col("commit_no") > changes.number
     earlier = Commit(warehouse.staging, changes.number)
@@ -93,15 +94,15 @@ def refresh_fact(analytics: Store, raw: DataFrame, companies: DataFrame, batches
     """Apply each batch that has not been applied yet to the stored fact, one commit per batch.
 
     This fact has two more columns: ``source_file_path``, which later contests of precedence need, and the
-    ``batch_no`` of the winning row. It is an alternative to the full build, not an addition to it.
+    ``batch_no`` of the winning row. After a full build has replaced it, the batches start over.
     """
     for batch in batches:
         with analytics.transaction() as changes:
-            applied = changes.marks.get("fact_batches", [])
+            applied = changes.marks.get(FACT, [])
             if batch.number not in applied:
                 cleaned = clean_prices(batch.select(raw)).withColumn("batch_no", F.lit(batch.number))
                 _apply_to_fact(changes, cleaned, companies, is_first=not applied)
-                changes.marks["fact_batches"] = [*applied, batch.number]
+                changes.marks[FACT] = [*applied, batch.number]
 
 
 def _apply_to_fact(changes: Transaction, cleaned: DataFrame, companies: DataFrame, is_first: bool) -> None:

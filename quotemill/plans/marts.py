@@ -23,6 +23,8 @@ from quotemill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+TEST_STAGE = "data_tests"
+
 MODEL_KEYS = {
     STAGING_VIEW: BAR_KEY,
     COMPANY_HISTORY: ["ticker", "dbt_valid_from"],
@@ -65,10 +67,10 @@ def store_fact(analytics: Store, fact: DataFrame) -> DataFrame:
 def read_fact_slice(
     analytics: Store, first: date, last: date, tickers: DataFrame | Sequence[str] | None = None
 ) -> DataFrame:
-    """The stored fact from ``first`` through ``last``, for all or some tickers. Other months are not opened."""
+    """The stored fact from ``first`` through ``last``, for all or some tickers. Other periods stay unread."""
     commit = analytics.latest()
-    months = periods_between(commit.partitions(FACT), first, last)
-    rows = commit.read(FACT, months).where(F.col("price_date").between(first, last))
+    periods = periods_between(commit.partitions(FACT), first, last)
+    rows = commit.read(FACT, periods).where(F.col("price_date").between(first, last))
     if isinstance(tickers, DataFrame):
         return rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi").select(*rows.columns)
     return rows if tickers is None else rows.where(F.col("ticker").isin(list(tickers)))
@@ -100,7 +102,7 @@ class MartBuild:
             COMPANIES: self._companies,
             CALENDAR: self._calendar,
             FACT: self._fact,
-            "data_tests": self._tests,
+            TEST_STAGE: self._tests,
         }
 
     def run(self, policy: RunPolicy = RunPolicy(), stop_after: str | None = None) -> RunReport:

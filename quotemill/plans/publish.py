@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotemill.functions.names import is_test_run, run_name
+from quotemill.functions.names import TEST_MARK, is_test_run, run_name
 from quotemill.schemas import LANDING_FILE
 from quotemill.scratch import materialize
 from quotemill.sources.files import Folder
-from quotemill.sources.landing import FILE_KEY, PRICE_PREFIX, PRICE_SUFFIX, file_lineage, price_files, run_folder
+from quotemill.sources.landing import FILE_KEY, PRICE_PREFIX, PRICE_SUFFIX, price_files, read_price_files, run_folder
 from quotemill.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,9 @@ _PUBLISHED_COLUMNS = ["file_path", *LANDING_FILE.names]
 class NoSuchRun(LookupError):
     """The named run is absent, or there is no real run at all."""
 
+    def __init__(self, run: str | None) -> None:
+        super().__init__("There is no real run to publish." if run is None else f"There is no run {run}.")
+
 
 class IncompleteCopy(RuntimeError):
     """The target does not hold what was published."""
@@ -81,19 +84,21 @@ def publish_run(landing: DataFrame, target: Store, run: str | None = None) -> Pu
     is_candidate = ~is_test_run(F.col("run")) if run is None else F.col("run") == run
     chosen = current.where(is_candidate).agg(F.max("run")).first()[0]
     if chosen is None:
-        raise NoSuchRun("There is no real run to publish." if run is None else f"There is no run {run}.")
+        raise NoSuchRun(run)
     in_run = landing.where(F.col("file_path").contains(f"{run_folder(chosen)}/"))
     content = in_run.join(current.where(F.col("run") == chosen), FILE_KEY, "left_semi")
     return publish_partition(content, target, chosen)
 
 
-def publish_extract(extracts: Store, target: Store, run: str) -> Publication:
-    """Publish a partition that ``run_extract`` wrote."""
-    table = run_folder(run)
-    if table not in extracts.latest().tables:
-        raise NoSuchRun(f"There is no run {run} in {extracts.folder.location}.")
+def publish_extract(extracts: Store, target: Store, run: str | None = None) -> Publication:
+    """Publish a partition that ``run_extract`` wrote; by default, that of the latest real run."""
+    runs = [table.removeprefix(run_folder("")) for table in extracts.latest().tables]
+    candidates = [name for name in runs if (TEST_MARK not in name if run is None else name == run)]
+    if not candidates:
+        raise NoSuchRun(run)
+    table = run_folder(max(candidates))
     content = extracts.read(table).withColumn("file_path", F.lit(f"{table}/{PRICE_SUFFIX}"))
-    return publish_partition(content, target, run)
+    return publish_partition(content, target, max(candidates))
 
 
 def published_sources(target: Store, publication: Publication) -> DataFrame:
@@ -113,6 +118,8 @@ def published_sources(target: Store, publication: Publication) -> DataFrame:
     )
 
 
-def read_published(target: Store, run: str) -> DataFrame:
-    """A published partition as landing rows whose lineage names the files in the target."""
-    return target.read(run_folder(run)).select(*file_lineage(), *LANDING_FILE.names)
+def read_published(target: Store, run: str | None = None, skip: DataFrame | None = None) -> DataFrame:
+    """One published run, or all, as landing rows whose lineage names the files in the target."""
+    commit = target.latest()
+    tables = commit.tables if run is None else [run_folder(run)]
+    return read_price_files(target.spark, [folder for table in tables for folder in commit.folders(table)], skip=skip)

@@ -62,15 +62,21 @@ def _required(field: StructField) -> Column:
 
 
 def read_landing(spark: SparkSession, root: str, unit: str = "ms", skip: DataFrame | None = None) -> DataFrame:
-    """Read the price files of all runs under ``root``, with lineage, in the shape of ``LANDING_PRICES``.
+    """``read_price_files`` for all runs under ``root``."""
+    folder = Folder(spark, root)
+    pattern = f"{PRICE_PREFIX}/{run_folder('*')}/*{PRICE_SUFFIX}"
+    return read_price_files(spark, [f"{folder.location}/{pattern}"] if folder.matches(pattern) else [], unit, skip)
+
+
+def read_price_files(
+    spark: SparkSession, paths: list[str], unit: str = "ms", skip: DataFrame | None = None
+) -> DataFrame:
+    """Read delivered files with their lineage, in the shape of ``LANDING_PRICES``.
 
     Files may hold ``date`` as an integer or as a Parquet timestamp; ``unit`` (``ms``, ``us`` or ``ns``) is its
     resolution. A file that lacks a declared column fails the job. Files whose ``file_path`` and
     ``modified_at`` are in ``skip`` are left out of the listing and never opened.
     """
-    folder = Folder(spark, root)
-    pattern = f"{PRICE_PREFIX}/{run_folder('*')}/*{PRICE_SUFFIX}"
-    paths = [f"{folder.location}/{pattern}"] if folder.matches(pattern) else []
     if paths and skip is not None:
         listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         literal_path = F.regexp_replace("path", r"([*?\[\]{}\\])", r"\\$1").alias("path")

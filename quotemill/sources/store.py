@@ -36,6 +36,7 @@ class Commit:
     """The tables of a store as of one commit.
 
     ``marks`` holds small JSON values, such as the last applied batch, that change together with the tables.
+    A mark named after a table describes its rows, and lapses when the whole table is replaced.
     """
 
     def __init__(self, store: "Store", number: int) -> None:
@@ -125,7 +126,9 @@ class Transaction(Commit):
         The column ``partition_by`` just names folders. It is not a column of the table.
         """
         written = self._write(table, rows, partition_by)
-        if only is not None:
+        if only is None:
+            self.marks.pop(table, None)
+        else:
             if strays := written.keys() - set(only):
                 raise ValueError(f"Rows for {table} lie outside the replaced partitions: {sorted(strays)}")
             kept = {key: value for key, value in self._entry(table)["partitions"].items() if key not in only}

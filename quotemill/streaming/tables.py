@@ -65,7 +65,7 @@ def maintain_history(feed: DataFrame, analytics: Store) -> DataStreamWriter:
 def maintain_sector_totals(raw_rows: DataFrame, companies: DataFrame, store: Store) -> DataStreamWriter:
     """Keep daily totals per sector, together with the latest prices that they are made of.
 
-    The totals of a touched month are added up afresh from its winners. Subtracting a replaced bar instead
+    The totals of a touched period are added up afresh from its winners. Subtracting a replaced bar instead
     would let rounding errors pile up.
     """
 
