@@ -28,8 +28,10 @@ def _market_days(usable: DataFrame) -> DataFrame:
 
 def missing_days(usable: DataFrame) -> DataFrame:
     """Each run of market days on which a ticker has no price, between two days on which it has one."""
+    # Both sides of the join read this one narrow shuffle.
+    bars = usable.select("ticker", "price_date").repartition("ticker")
     return (
-        usable.join(F.broadcast(_market_days(usable)), "price_date")
+        bars.join(F.broadcast(_market_days(bars)), "price_date")
         .select(
             "ticker",
             previous("day_after").alias("gap_start"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import median_of_sorted
-from quotemill.functions.windows import by_ticker, decayed_sum, preceding, previous, trailing_mean
+from quotemill.functions.windows import before, by_ticker, decayed_sum, preceding, previous, trailing_mean
 
 # Averages closer than this share of their size are equal; otherwise rounding would cross a flat series.
 _CROSSING_TOLERANCE = 1e-9
@@ -19,24 +19,49 @@ def moving_averages(usable: DataFrame, short: int = 50, long: int = 200) -> Data
     return usable.withColumns(averages).select("ticker", "price_date", *averages, crossing.alias("crossing"))
 
 
-def highs_and_lows(usable: DataFrame, days: int = 364) -> DataFrame:
-    """The extremes of the adjusted close over the last ``days`` calendar days, and whether a row sets one."""
-    price = F.col("adj_close_price")
-    earlier = Window.partitionBy("ticker").orderBy("day").rangeBetween(-days, -1)
+def _with_earlier_extremes(usable: DataFrame, days: int) -> DataFrame:
+    """Each row's ``price``, with its ``high`` and ``low`` over the ``days`` calendar days before the row.
+
+    Spark scans a sliding frame anew for every row. Running extremes take two passes instead (van Herk, 1992):
+    with time cut into blocks of ``days``, a frame is the start of its row's block and the end of the block
+    before. Each row therefore has an echo at the same offset in the next block.
+    """
+    day, price, is_echo = F.unix_date("price_date"), F.col("price"), F.col("is_echo")
+    rows = (
+        usable.repartition("ticker")
+        .select("ticker", "price_date", F.col("adj_close_price").alias("price"))
+        .withColumn("is_echo", F.explode(F.lit([False, True])))
+        .withColumns({"block": F.floor(day / days) + is_echo.cast("int"), "offset": F.pmod(day, days)})
+    )
+    block = Window.partitionBy("ticker", "block")
+    backwards = before(block.orderBy(F.desc("offset"), F.desc("is_echo")))
+    forwards = before(block.orderBy("offset"))
+    echoed = F.when(is_echo, price)
     return (
-        usable.withColumn("day", F.unix_date("price_date"))
-        .withColumns({"high": F.max(price).over(earlier), "low": F.min(price).over(earlier)})
-        .select(
-            "ticker",
-            "price_date",
-            F.greatest(price, "high").alias("year_high"),
-            F.least(price, "low").alias("year_low"),
-            F.coalesce(price > F.col("high"), F.lit(False)).alias("is_new_high"),
-            F.coalesce(price < F.col("low"), F.lit(False)).alias("is_new_low"),
+        rows.withColumns({"high": F.max(echoed).over(backwards), "low": F.min(echoed).over(backwards)})
+        .where(~is_echo)
+        .withColumns(
+            {
+                "high": F.greatest("high", F.max(price).over(forwards)),
+                "low": F.least("low", F.min(price).over(forwards)),
+            }
         )
     )
 
 
+def highs_and_lows(usable: DataFrame, days: int = 364) -> DataFrame:
+    """The extremes of the adjusted close over the last ``days`` calendar days, and whether a row sets one."""
+    price = F.col("price")
+    return _with_earlier_extremes(usable, days).select(
+        "ticker",
+        "price_date",
+        F.greatest(price, "high").alias("year_high"),
+        F.least(price, "low").alias("year_low"),
+        F.coalesce(price > F.col("high"), F.lit(False)).alias("is_new_high"),
+        F.coalesce(price < F.col("low"), F.lit(False)).alias("is_new_low"),
+    )
+
+
 def volume_spikes(usable: DataFrame, rows: int = 20, min_ratio: float = 3.0) -> DataFrame:
     """The days with at least ``min_ratio`` times the median volume of the ticker's ``rows`` rows before."""
     shares, usual = F.col("shares"), F.col("usual_volume")

@@ -7,20 +7,32 @@ MEASURE_DECIMALS = 4
 TRADING_DAYS_PER_YEAR = 252
 
 
+def round_half_up(value: Column, decimals: int = MEASURE_DECIMALS) -> Column:
+    """What ``round`` gives for a double, at a fraction of its cost.
+
+    ``round`` goes through decimal text. Only values next to a half, or too large to scale safely, need that.
+    """
+    scale = 10.0**decimals
+    scaled = value * scale
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled) < 1e12) & (F.abs(scaled - nearest) < 0.499)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / scale + 0.0).otherwise(F.round(value, decimals))
+
+
 def daily_change() -> Column:
     """Close minus open, in dollars."""
-    return F.round(F.col("close_price") - F.col("open_price"), MEASURE_DECIMALS)
+    return round_half_up(F.col("close_price") - F.col("open_price"))
 
 
 def daily_pct_change() -> Column:
     """Close against open, in percent; null when the open is zero."""
-    fraction = F.try_divide(F.col("close_price") - F.col("open_price"), F.col("open_price"))
-    return F.round(fraction * 100, MEASURE_DECIMALS)
+    return round_half_up(F.try_divide(F.col("close_price") - F.col("open_price"), F.col("open_price")) * 100)
 
 
 def daily_range() -> Column:
     """High minus low, in dollars."""
-    return F.round(F.col("high_price") - F.col("low_price"), MEASURE_DECIMALS)
+    return round_half_up(F.col("high_price") - F.col("low_price"))
 
 
 def dollar_volume() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import measures
 from quotemill.functions.keys import price_key
+from quotemill.operators.layout import PERIOD, clustered
 from quotemill.operators.point_in_time import join_overlapping_spans, look_up, version_spans, with_sector
 from quotemill.operators.staging import BAR_VALUES
 
@@ -23,44 +24,47 @@ FACT_COLUMNS = [
 ]
 
 
-def _with_key_and_measures(prices: DataFrame) -> DataFrame:
-    return prices.withColumns(
-        {
-            "price_key": price_key(F.col("ticker"), F.col("price_date")),
-            "daily_change": measures.daily_change(),
-            "daily_pct_change": measures.daily_pct_change(),
-            "daily_range": measures.daily_range(),
-            "dollar_volume": measures.dollar_volume(),
-        }
-    )
-
-
-def wide_fact(staged: DataFrame, companies: DataFrame, extend_first_version: bool = False) -> DataFrame:
-    """The rows of ``daily_fact`` with all input columns, the version's ``sector`` and ``backfilled``.
+def with_versions(staged: DataFrame, companies: DataFrame, extend_first_version: bool = False) -> DataFrame:
+    """One row per staged price and company version in force on its day, with its ``company_key`` and ``sector``.
 
-    ``backfilled`` marks the prices that found their version only through the extension.
+    A price without a version keeps nulls there. Overlapping versions repeat the price, which the uniqueness
+    test on ``price_key`` then reports. History starts at the first snapshot, so older prices have no version
+    unless ``extend_first_version`` is set; ``backfilled`` marks those that found one only through it.
     """
     spans = version_spans(companies, extend_first=extend_first_version)
     spans = spans.select("ticker", "first_day", "end_day", "company_key", "sector", "valid_from")
     backfilled = F.coalesce(F.col("price_date") < F.col("valid_from").cast("date"), F.lit(False))
-    matched = join_overlapping_spans(staged, spans).withColumn("backfilled", backfilled).drop("valid_from")
-    return _with_key_and_measures(matched)
+    return join_overlapping_spans(staged, spans).withColumn("backfilled", backfilled).drop("valid_from")
 
 
-def daily_fact(staged: DataFrame, companies: DataFrame, extend_first_version: bool = False) -> DataFrame:
-    """One row per staged price and company version in force on its day.
+def with_latest_version(staged: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each staged price exactly once, with a ``company_key``: of overlapping versions, the latest to start."""
+    return look_up(staged, companies, "company_key", "company_key")
+
 
-    A price without a version keeps a null ``company_key``. Overlapping versions repeat the price, which the
-    uniqueness test on ``price_key`` then reports. History starts at the first snapshot, so older prices have
-    no version unless ``extend_first_version`` is set.
+def as_fact(keyed: DataFrame, *extra_columns: str) -> DataFrame:
+    """Staged prices that have a ``company_key`` as rows of the fact, with their own key and their measures."""
+    derived = {
+        "price_key": price_key(F.col("ticker"), F.col("price_date")),
+        "daily_change": measures.daily_change(),
+        "daily_pct_change": measures.daily_pct_change(),
+        "daily_range": measures.daily_range(),
+        "dollar_volume": measures.dollar_volume(),
+    }
+    return keyed.withColumns(derived).select(*FACT_COLUMNS, *extra_columns)
+
+
+def clustered_fact(keyed: DataFrame, *extra_columns: str) -> DataFrame:
+    """``as_fact``, ready to be written partitioned by ``PERIOD``.
+
+    Clustering comes first: it reads its input twice, and the derived columns would double its shuffle.
     """
-    return wide_fact(staged, companies, extend_first_version).select(*FACT_COLUMNS)
+    return as_fact(clustered(keyed), *extra_columns, PERIOD)
 
 
-def resolved_fact(staged: DataFrame, companies: DataFrame) -> DataFrame:
-    """``daily_fact`` with each price exactly once: of overlapping versions, the latest to start applies."""
-    keyed = look_up(staged, companies, "company_key", "company_key")
-    return _with_key_and_measures(keyed).select(*FACT_COLUMNS)
+def daily_fact(staged: DataFrame, companies: DataFrame, extend_first_version: bool = False) -> DataFrame:
+    """The fact over ``with_versions``."""
+    return as_fact(with_versions(staged, companies, extend_first_version))
 
 
 def prices_with_sector(usable: DataFrame, companies: DataFrame) -> DataFrame:

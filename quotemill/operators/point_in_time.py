@@ -16,8 +16,10 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.keys import company_key
 from quotemill.functions.times import round_up_to_day
 from quotemill.functions.windows import so_far
+from quotemill.scratch import materialize
 
 UNKNOWN_SECTOR = "Unknown"
 
@@ -78,41 +80,60 @@ def join_spans(
 def join_overlapping_spans(rows: DataFrame, spans: DataFrame, spans_per_lane: int = 1_000) -> DataFrame:
     """Left-join rows to every span that holds their ``price_date``, however many overlap.
 
-    A ticker with more than ``spans_per_lane`` spans would give all its matches in one task. Its days are
-    therefore salted over several lanes, each with a copy of its spans. Other tickers have a single lane.
+    A ticker with more than ``spans_per_lane`` spans would give all its matches in one task. The spans are
+    therefore counted first, and the days of such a ticker are salted over several lanes, each with a copy of
+    its spans. Other tickers have a single lane.
     """
     crowded = (
         spans.groupBy("ticker")
         .agg(F.least(F.ceil(F.count("*") / spans_per_lane), F.lit(_MAX_LANES)).cast("int").alias("lanes"))
         .where(F.col("lanes") > 1)
     )
+    if crowded.isEmpty():
+        return join_spans(rows, spans)
+    crowded = materialize(crowded, "crowded-tickers")
     lanes = F.coalesce("lanes", F.lit(1))
     rows = rows.join(crowded, "ticker", "left").withColumn("lane", F.pmod(F.hash("price_date"), lanes))
     spans = spans.join(crowded, "ticker", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return join_spans(rows.drop("lanes"), spans.drop("lanes"), keys=["ticker", "lane"]).drop("lane")
 
 
+def _contending_spans(companies: DataFrame, rule: Rule) -> DataFrame:
+    """Spans with their ``version``, without those beaten by one that starts the same day and lasts as long."""
+    longest_first = Window.partitionBy("ticker", "first_day").orderBy(F.desc("end_day"))
+    return (
+        version_spans(companies, rule)
+        .groupBy("ticker", "first_day", "end_day")
+        .agg(F.max(F.struct("valid_from", "sector")).alias("version"))
+        .withColumn("best", F.max("version").over(so_far(longest_first)))
+        .where(F.col("version") == F.col("best"))
+    )
+
+
 def winning_spans(companies: DataFrame, rule: Rule = Rule.DAY) -> DataFrame:
     """Spans that never overlap, each with the ``sector`` and ``company_key`` that apply on its days.
 
-    Where versions overlap, the greatest ``valid_from`` wins, then the greatest sector.
+    Where versions overlap, the greatest ``valid_from`` wins, then the greatest sector. A ticker's time is cut
+    on each day on which one of its spans starts or ends, so it has no more cuts than there are days.
     """
-    spans = (
-        version_spans(companies, rule)
-        .groupBy("ticker", "first_day", "end_day")
-        .agg(F.max(F.struct("valid_from", "sector", "company_key")).alias("version"))
-        .repartition("ticker")
-    )
-    pieces = (
-        spans.select("ticker", F.explode(F.array("first_day", "end_day")).alias("cut"))
-        .distinct()
-        .withColumn("next_cut", F.lead("cut").over(Window.partitionBy("ticker").orderBy("cut")))
-    )
+    first_day, end_day, ticker = F.col("first_day"), F.col("end_day"), Window.partitionBy("ticker")
+    cuts = F.array_union(F.collect_set(first_day).over(ticker), F.collect_set(end_day).over(ticker))
     return (
-        join_spans(pieces, spans, "inner", day="cut")
-        .groupBy("ticker", F.col("cut").alias("first_day"), F.col("next_cut").alias("end_day"))
-        .agg(F.max("version").alias("version"))
-        .select("ticker", "first_day", "end_day", "version.sector", "version.company_key")
+        _contending_spans(companies, rule)
+        .withColumn("cuts", cuts)
+        .withColumn("cut", F.explode("cuts"))
+        .where(F.col("cut").between(first_day, end_day))
+        .groupBy("ticker", "cut")
+        .agg(F.max(F.when(F.col("cut") < end_day, F.col("version"))).alias("version"))
+        .withColumn("end_day", F.lead("cut").over(ticker.orderBy("cut")))
+        .where(F.col("version").isNotNull())
+        .select(
+            "ticker",
+            F.col("cut").alias("first_day"),
+            "end_day",
+            "version.sector",
+            company_key(F.col("ticker"), F.col("version.valid_from")).alias("company_key"),
+        )
     )
 
 

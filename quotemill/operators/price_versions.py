@@ -37,32 +37,55 @@ def _versions_by_window(copies: DataFrame) -> DataFrame:
     )
 
 
-def _versions_in_chunks(copies: DataFrame, chunk_rows: int) -> DataFrame:
-    """For crowded bars: number the copies across tasks, then count version starts chunk by chunk."""
-    values = F.struct(*BAR_VALUES)
+def _runs_within_chunks(copies: DataFrame, chunk_rows: int) -> DataFrame:
+    """Runs of equal values within chunks of a bar's ordered copies. Run 0 continues the chunk before."""
     distinct = copies.groupBy(*copies.columns).agg(F.count("*").alias("copies"))
-    numbered = number_rows(distinct, BAR_KEY, lowest_precedence_first())
-    shifted = numbered.select(*BAR_KEY, (F.col("place") + 1).alias("place"), values.alias("previous"))
-    flagged = numbered.join(shifted, [*BAR_KEY, "place"], "left").withColumns(
-        {"starts": ~F.col("previous").eqNullSafe(values), "chunk": F.floor(F.col("place") / chunk_rows)}
+    values, place = F.struct(*BAR_VALUES), F.col("place")
+    own_chunk = F.floor((place - 1) / chunk_rows)
+    # A chunk's last copy also goes to the next chunk, just for the first copy there to be compared with.
+    chunks = F.sequence(own_chunk, F.floor(place / chunk_rows))
+    in_order = Window.partitionBy(*BAR_KEY, "chunk").orderBy("place")
+    return (
+        number_rows(distinct, BAR_KEY, lowest_precedence_first())
+        .withColumn("chunk", F.explode(chunks))
+        .withColumn("starts", ~F.lag(values).over(in_order).eqNullSafe(values))
+        .where(F.col("chunk") == own_chunk)
+        .withColumn("run_no", F.count_if("starts").over(so_far(in_order)))
+        .groupBy(*BAR_KEY, "chunk", "run_no", *_SHOWN_VALUES)
+        .agg(F.min_by("source_extracted_at", place).alias("first_extracted_at"), F.sum("copies").alias("copies"))
     )
+
+
+def _chunk_offsets(runs: DataFrame) -> DataFrame:
+    """Per chunk: the versions started in it, before it and in all, and its last version's copies in later chunks."""
     chunks = Window.partitionBy(*BAR_KEY).orderBy("chunk")
-    offsets = (
-        flagged.groupBy(*BAR_KEY, "chunk")
-        .agg(F.count_if("starts").alias("started"))
+    continuing_one_version = Window.partitionBy(*BAR_KEY, "started_before")
+    continued = F.sum(F.when(F.col("run_no") == 0, F.col("copies")).otherwise(0))
+    return (
+        runs.groupBy(*BAR_KEY, "chunk")
+        .agg(F.max("run_no").alias("started"), continued.alias("continued"))
         .withColumn("started_before", F.sum("started").over(so_far(chunks)) - F.col("started"))
         .withColumn("version_count", F.sum("started").over(whole(chunks)))
+        .withColumn("later_copies", F.lead(F.sum("continued").over(continuing_one_version), 1, 0).over(chunks))
     )
-    within_chunk = so_far(Window.partitionBy(*BAR_KEY, "chunk").orderBy("place"))
-    version_no = F.col("started_before") + F.count_if("starts").over(within_chunk)
+
+
+def _versions_in_chunks(copies: DataFrame, chunk_rows: int) -> DataFrame:
+    """For crowded bars: find the runs chunk by chunk, then number them and join those that span chunks."""
+    runs = materialize(_runs_within_chunks(copies, chunk_rows), "version-runs")
+    run_no = F.col("run_no")
+    version_no = F.col("started_before") + run_no
+    later_copies = F.when(run_no == F.col("started"), F.col("later_copies")).otherwise(0)
     return (
-        flagged.join(offsets, [*BAR_KEY, "chunk"])
-        .withColumn("version_no", version_no.cast("int"))
-        .groupBy(*BAR_KEY, "version_no", *_SHOWN_VALUES)
-        .agg(
-            F.min_by("source_extracted_at", "place").alias("first_extracted_at"),
-            F.sum("copies").alias("copies"),
-            (F.col("version_no") == F.max("version_count")).alias("is_latest"),
+        runs.where(run_no > 0)
+        .join(materialize(_chunk_offsets(runs), "offsets"), [*BAR_KEY, "chunk"])
+        .select(
+            *BAR_KEY,
+            version_no.cast("int").alias("version_no"),
+            *_SHOWN_VALUES,
+            "first_extracted_at",
+            (F.col("copies") + later_copies).alias("copies"),
+            (version_no == F.col("version_count")).alias("is_latest"),
         )
     )
 

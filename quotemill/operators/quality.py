@@ -1,10 +1,12 @@
 """Data tests, declared per table and column.
 
-A test never raises: it counts failures, so that all tests of a suite run whatever the others find.
+A test never raises: it counts failures, so that all tests of a suite run whatever the others find. The tests
+of one column share one pass over its table, and ``not_null`` tests ride along with any pass.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,112 +17,125 @@ from quotemill.operators.history_audit import audit_history
 Models = Mapping[str, DataFrame]
 
 
+class Check(StrEnum):
+    """What a test demands of its column. The last three apply to the ticker of a company dimension."""
+
+    NOT_NULL = "not_null"
+    UNIQUE = "unique"
+    RELATIONSHIPS = "relationships"
+    AT_MOST_ONE_CURRENT = "one_current"
+    EXACTLY_ONE_CURRENT = "exactly_one_current"
+    NO_OVERLAP = "no_overlap"
+
+
 @dataclass(frozen=True)
 class DataTest:
-    """One test of one column. ``parent`` is the model in which ``relationships`` looks the column up."""
+    """One test of one column. ``parent`` is the model in which ``RELATIONSHIPS`` looks the column up."""
 
     model: str
     column: str
-    name: str
+    check: Check
     parent: str | None = None
 
-    def labels(self) -> list[Column]:
-        return [
-            F.lit(self.model).alias("model_name"),
-            F.lit(self.column).alias("column_name"),
-            F.lit(self.name).alias("test_name"),
-        ]
-
 
 DECLARED_TESTS = (
-    DataTest("raw_prices", "date", "not_null"),
-    DataTest("raw_prices", "ticker", "not_null"),
-    DataTest("raw_prices", "close", "not_null"),
-    DataTest("dim_company", "company_key", "not_null"),
-    DataTest("dim_company", "company_key", "unique"),
-    DataTest("dim_company", "ticker", "not_null"),
-    DataTest("dim_company", "ticker", "unique"),
-    DataTest("dim_company", "ticker", "one_current"),
-    DataTest("dim_date", "date_key", "not_null"),
-    DataTest("dim_date", "date_key", "unique"),
-    DataTest("fct_daily_prices", "price_key", "not_null"),
-    DataTest("fct_daily_prices", "price_key", "unique"),
-    DataTest("fct_daily_prices", "ticker", "not_null"),
-    DataTest("fct_daily_prices", "ticker", "relationships", parent="dim_company"),
-    DataTest("fct_daily_prices", "price_date", "not_null"),
-    DataTest("fct_daily_prices", "close_price", "not_null"),
+    DataTest("raw_prices", "date", Check.NOT_NULL),
+    DataTest("raw_prices", "ticker", Check.NOT_NULL),
+    DataTest("raw_prices", "close", Check.NOT_NULL),
+    DataTest("dim_company", "company_key", Check.NOT_NULL),
+    DataTest("dim_company", "company_key", Check.UNIQUE),
+    DataTest("dim_company", "ticker", Check.NOT_NULL),
+    DataTest("dim_company", "ticker", Check.UNIQUE),
+    DataTest("dim_company", "ticker", Check.AT_MOST_ONE_CURRENT),
+    DataTest("dim_date", "date_key", Check.NOT_NULL),
+    DataTest("dim_date", "date_key", Check.UNIQUE),
+    DataTest("fct_daily_prices", "price_key", Check.NOT_NULL),
+    DataTest("fct_daily_prices", "price_key", Check.UNIQUE),
+    DataTest("fct_daily_prices", "ticker", Check.NOT_NULL),
+    DataTest("fct_daily_prices", "ticker", Check.RELATIONSHIPS, parent="dim_company"),
+    DataTest("fct_daily_prices", "price_date", Check.NOT_NULL),
+    DataTest("fct_daily_prices", "close_price", Check.NOT_NULL),
 )
 
 # What a sound Type 2 history satisfies. The declared suite fails any ticker that ever changed sector, yet
 # misses tickers without a current version, overlapping versions and prices without a company.
 HISTORY_TESTS = (
-    DataTest("dim_company", "company_key", "unique"),
-    DataTest("dim_company", "ticker", "exactly_one_current"),
-    DataTest("dim_company", "ticker", "no_overlap"),
-    DataTest("fct_daily_prices", "company_key", "not_null"),
-    DataTest("fct_daily_prices", "company_key", "relationships", parent="dim_company"),
+    DataTest("dim_company", "company_key", Check.UNIQUE),
+    DataTest("dim_company", "ticker", Check.EXACTLY_ONE_CURRENT),
+    DataTest("dim_company", "ticker", Check.NO_OVERLAP),
+    DataTest("fct_daily_prices", "company_key", Check.NOT_NULL),
+    DataTest("fct_daily_prices", "company_key", Check.RELATIONSHIPS, parent="dim_company"),
 )
 
 # A null has no value to show, so these columns say where it came from.
 _ORIGIN_OF_NULLS = {"raw_prices": "source_file"}
 
 
-def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
-
-
-def _repeated(test: DataTest, models: Models) -> DataFrame:
-    return _occurrences(models[test.model], test.column).where(F.col("row_count") > 1)
-
-
-def _orphans(test: DataTest, models: Models) -> DataFrame:
-    parents = models[test.parent].select(test.column).distinct()
-    return _occurrences(models[test.model], test.column).join(parents, test.column, "left_anti")
-
-
-def _current_rows(test: DataTest, models: Models) -> DataFrame:
-    return models[test.model].groupBy(test.column).agg(F.count_if("is_current").alias("row_count"))
-
-
-def _several_current(test: DataTest, models: Models) -> DataFrame:
-    return _current_rows(test, models).where(F.col("row_count") > 1)
-
-
-def _not_one_current(test: DataTest, models: Models) -> DataFrame:
-    return _current_rows(test, models).where(F.col("row_count") != 1)
-
-
-def _overlapping(test: DataTest, models: Models) -> DataFrame:
-    overlaps = audit_history(models[test.model]).select("ticker", F.col("overlap_count").alias("row_count"))
-    return overlaps.where(F.col("row_count") > 0)
-
-
-# Each gives the offending values of the tested column with their row_count.
-_OFFENDERS: dict[str, Callable[[DataTest, Models], DataFrame]] = {
-    "unique": _repeated,
-    "relationships": _orphans,
-    "one_current": _several_current,
-    "exactly_one_current": _not_one_current,
-    "no_overlap": _overlapping,
-}
-
-
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _null_tests_by_model(tests: Sequence[DataTest]) -> dict[str, list[DataTest]]:
-    grouped: dict[str, list[DataTest]] = {}
-    for test in tests:
-        if test.name == "not_null":
-            grouped.setdefault(test.model, []).append(test)
-    return grouped
-
-
-def _null_counts(tests: Sequence[DataTest], name: str) -> Column:
-    """An aggregate that runs all of a model's ``not_null`` tests in one pass."""
-    counts = [F.struct(*test.labels(), F.count_if(F.isnull(test.column)).alias(name)) for test in tests]
-    return F.array(*counts).alias("counts")
+def _passes(
+    tests: Sequence[DataTest], origins: Mapping[str, str]
+) -> dict[tuple[str, str | None], dict[int, DataTest]]:
+    """The numbered tests by the model that they scan and the column, if any, by which they group it."""
+    grouped_by = {**{test.model: test.column for test in tests if test.check != Check.NOT_NULL}, **origins}
+    passes = {}
+    for number, test in enumerate(tests):
+        column = grouped_by.get(test.model) if test.check == Check.NOT_NULL else test.column
+        passes.setdefault((test.model, column), {})[number] = test
+    return passes
+
+
+def _rows_concerned(test: DataTest) -> Column:
+    """The aggregate that counts, in one group, the rows that a test is about."""
+    if test.check == Check.NOT_NULL:
+        return F.count_if(F.isnull(test.column))
+    if test.check in (Check.AT_MOST_ONE_CURRENT, Check.EXACTLY_ONE_CURRENT):
+        return F.count_if("is_current")
+    return F.count(test.column)
+
+
+def _judge(groups: DataFrame, name: str, test: DataTest, models: Models) -> DataFrame:
+    """Make the test's count, in column ``name``, null for the groups that pass."""
+    rows = F.col(name)
+    match Check(test.check):
+        case Check.NOT_NULL:
+            offends = rows > 0
+        case Check.UNIQUE | Check.AT_MOST_ONE_CURRENT:
+            offends = rows > 1
+        case Check.EXACTLY_ONE_CURRENT:
+            offends = rows != 1
+        case Check.RELATIONSHIPS:
+            known = models[test.parent].select(F.col(test.column).alias("offender"), F.lit(True).alias("found"))
+            groups = groups.join(known.distinct(), "offender", "left")
+            offends = (rows > 0) & F.isnull("found")
+        case Check.NO_OVERLAP:
+            overlaps = audit_history(models[test.model]).select("ticker", "overlap_count").toDF("offender", "found")
+            groups = groups.join(overlaps, "offender", "left")
+            rows = F.col("found")
+            offends = rows > 0
+    return groups.withColumn(name, F.when(offends, rows)).drop("found")
+
+
+def _findings(models: Models, tests: Sequence[DataTest], origins: Mapping[str, str]) -> DataFrame:
+    """One row per ``test_no`` and ``offender``, with its ``row_count``."""
+    parts = []
+    for (model, column), numbered in _passes(tests, origins).items():
+        offender = F.lit(None).cast("string") if column is None else F.col(column)
+        counts = [_rows_concerned(test).alias(f"test_{number}") for number, test in numbered.items()]
+        groups = models[model].groupBy(offender.alias("offender")).agg(*counts)
+        for number, test in numbered.items():
+            groups = _judge(groups, f"test_{number}", test, models)
+        by_test = F.map_from_arrays(F.lit(list(numbered)), F.array(*[f"test_{number}" for number in numbered]))
+        parts.append(groups.select(F.col("offender").cast("string"), F.explode(by_test).alias("test_no", "row_count")))
+    return reduce(DataFrame.union, parts).where(F.col("row_count").isNotNull())
+
+
+def _labels(tests: Sequence[DataTest]) -> list[Column]:
+    """The names of the test with a row's ``test_no``."""
+    names = {
+        "model_name": [test.model for test in tests],
+        "column_name": [test.column for test in tests],
+        "test_name": [str(test.check) for test in tests],
+    }
+    return [F.get(F.lit(values), "test_no").alias(label) for label, values in names.items()]
 
 
 def run_tests(models: Models, tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
@@ -128,31 +143,18 @@ def run_tests(models: Models, tests: Sequence[DataTest] = DECLARED_TESTS) -> Dat
 
     ``not_null`` and ``relationships`` count failing rows; the other tests count offending values.
     """
-    results = [
-        models[model].agg(_null_counts(group, "failures")).select(F.inline("counts"))
-        for model, group in _null_tests_by_model(tests).items()
-    ]
-    for test in tests:
-        if test.name != "not_null":
-            failures = F.sum("row_count") if test.name == "relationships" else F.count("*")
-            offenders = _OFFENDERS[test.name](test, models)
-            results.append(offenders.agg(*test.labels(), F.coalesce(failures, F.lit(0)).alias("failures")))
-    return _union(results).withColumn("passed", F.col("failures") == 0)
+    by_rows = [number for number, test in enumerate(tests) if test.check in (Check.NOT_NULL, Check.RELATIONSHIPS)]
+    weight = F.when(F.col("test_no").isin(by_rows), F.col("row_count")).otherwise(1)
+    found = _findings(models, tests, origins={}).select("test_no", weight.alias("failures"))
+    every_test = found.sparkSession.range(0, len(tests), numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
+    return (
+        found.union(every_test)
+        .groupBy("test_no")
+        .agg(F.sum("failures").alias("failures"))
+        .select(*_labels(tests), "failures", (F.col("failures") == 0).alias("passed"))
+    )
 
 
 def list_offenders(models: Models, tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
     """Every offending value of every test, with its ``row_count``. Raw nulls are listed by source file."""
-    lists = [
-        models[model]
-        .groupBy(F.col(_ORIGIN_OF_NULLS[model]).alias("offender"))
-        .agg(_null_counts(group, "row_count"))
-        .select("offender", F.inline("counts"))
-        .where(F.col("row_count") > 0)
-        for model, group in _null_tests_by_model(tests).items()
-        if model in _ORIGIN_OF_NULLS
-    ]
-    for test in tests:
-        if test.name != "not_null":
-            offender = F.col(test.column).cast("string").alias("offender")
-            lists.append(_OFFENDERS[test.name](test, models).select(*test.labels(), offender, "row_count"))
-    return _union(lists).select("model_name", "column_name", "test_name", "offender", "row_count")
+    return _findings(models, tests, _ORIGIN_OF_NULLS).select(*_labels(tests), "offender", "row_count")

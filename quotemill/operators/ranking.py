@@ -52,7 +52,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
             F.sum("size").over(whole(slices)).alias("group_size"),
         )
     )
-    return sliced.join(offsets, [*keys, "_slice"]).select(
+    # Once written, the offsets have a known size, which usually spares the rows another shuffle.
+    return sliced.join(materialize(offsets, "offsets"), [*keys, "_slice"]).select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias("place"), "group_size"
     )
 

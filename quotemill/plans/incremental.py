@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.facts import FACT_COLUMNS, wide_fact
+from quotemill.operators.facts import clustered_fact, with_latest_version, with_versions
 from quotemill.operators.layout import CLUSTER_ORDER, PERIOD, clustered, in_ranges, touched_periods
 from quotemill.operators.point_in_time import look_up
 from quotemill.operators.ranking import first_row
@@ -113,12 +113,12 @@ def _apply_to_fact(changes: Transaction, cleaned: DataFrame, companies: DataFram
             return
         cleaned = changes.read(FACT, periods).select(*cleaned.columns).unionByName(cleaned)
     winners = first_row(cleaned, BAR_KEY, [*highest_precedence_first(), "batch_no"])
-    fact = wide_fact(winners, companies).select(*FACT_COLUMNS, "source_file_path", "batch_no")
-    changes.replace(FACT, clustered(fact), PERIOD, only=periods)
+    fact = clustered_fact(with_versions(winners, companies), "source_file_path", "batch_no")
+    changes.replace(FACT, fact, PERIOD, only=periods)
 
 
 def rekey_fact(analytics: Store, companies: DataFrame) -> DataFrame:
-    """Correct the company keys of a stored ``resolved_fact`` after the history has changed in hindsight.
+    """Correct a stored fact, keyed by ``with_latest_version``, after the history has changed in hindsight.
 
     Returns the bars whose key changed, with ``old_company_key`` and ``new_company_key``.
     """
@@ -129,6 +129,6 @@ def rekey_fact(analytics: Store, companies: DataFrame) -> DataFrame:
         corrections = materialize(keys.where(is_wrong), "key-corrections")
         if periods := touched_periods(corrections):
             stored = changes.read(FACT, periods)
-            rekeyed = look_up(stored.drop("company_key"), companies, "company_key", "company_key")
+            rekeyed = with_latest_version(stored.drop("company_key"), companies)
             changes.replace(FACT, clustered(rekeyed.select(*stored.columns)), PERIOD, only=periods)
     return corrections

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators.dimensions import dim_company, dim_date
-from quotemill.operators.facts import daily_fact
+from quotemill.operators.facts import clustered_fact, with_versions
 from quotemill.operators.history import apply_snapshot
-from quotemill.operators.layout import PERIOD, clustered, periods_between
+from quotemill.operators.layout import PERIOD, periods_between
 from quotemill.operators.quality import DECLARED_TESTS, DataTest, Models, run_tests
 from quotemill.operators.sectors import classify
 from quotemill.operators.staging import BAR_KEY, STAGING_VIEW, register_staging_view, staged_tickers
 from quotemill.plans.runs import RunPolicy, RunReport, Stages, run_stages
 from quotemill.plans.warehouse import CALENDAR, COMPANIES, COMPANY_HISTORY, FACT, RAW_TABLE, TEST_RESULTS, Warehouse
+from quotemill.scratch import materialize
 from quotemill.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -52,16 +53,17 @@ class Verdict:
 
 def update_history(analytics: Store, tickers: DataFrame, sector_map: DataFrame, at: datetime) -> DataFrame:
     """Classify today's tickers and merge them into the stored history, which is created if there is none."""
+    # The merge reads its source twice, and the tickers may have come from a scan of the whole raw table.
+    source = materialize(classify(tickers, sector_map), "classified-tickers")
     with analytics.transaction() as changes:
         changes.create_if_absent(COMPANY_HISTORY, schemas.COMPANY_SNAPSHOT)
-        history = apply_snapshot(changes.read(COMPANY_HISTORY), classify(tickers, sector_map), at)
-        changes.replace(COMPANY_HISTORY, history)
+        changes.replace(COMPANY_HISTORY, apply_snapshot(changes.read(COMPANY_HISTORY), source, at))
     return changes.read(COMPANY_HISTORY)
 
 
-def store_fact(analytics: Store, fact: DataFrame) -> DataFrame:
-    """Replace the stored fact, clustered by date and then ticker."""
-    return analytics.replace(FACT, clustered(fact), partition_by=PERIOD)
+def store_fact(analytics: Store, keyed: DataFrame) -> DataFrame:
+    """Replace the stored fact by that of staged prices with a ``company_key``, clustered by date and ticker."""
+    return analytics.replace(FACT, clustered_fact(keyed), partition_by=PERIOD)
 
 
 def read_fact_slice(
@@ -78,7 +80,7 @@ def read_fact_slice(
 
 def check_models(analytics: Store, models: Models, tests: Sequence[DataTest] = DECLARED_TESTS) -> Verdict:
     """Run every test, store one result per test, and say whether all passed."""
-    results = analytics.replace(TEST_RESULTS, run_tests(models, tests).repartition(1)).collect()
+    results = analytics.replace(TEST_RESULTS, run_tests(models, tests)).collect()
     failed = [f"{row.test_name}({row.model_name}.{row.column_name})" for row in results if not row.passed]
     verdict = Verdict(not failed, len(results), sorted(failed))
     log.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
@@ -150,8 +152,8 @@ class MartBuild:
 
     def _fact(self) -> None:
         analytics = self.warehouse.analytics
-        fact = daily_fact(self._staging(), analytics.read(COMPANIES), self.options.extend_first_version)
-        store_fact(analytics, fact)
+        keyed = with_versions(self._staging(), analytics.read(COMPANIES), self.options.extend_first_version)
+        store_fact(analytics, keyed)
 
     def _tests(self) -> Verdict:
         return check_warehouse(self.warehouse, self.options.tests)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics.returns import daily_returns
 from quotemill.operators.dimensions import dim_company
-from quotemill.operators.facts import daily_fact, prices_with_sector
+from quotemill.operators.facts import as_fact, prices_with_sector, with_versions
 from quotemill.operators.staging import stage_prices
 from quotemill.operators.validation import usable_prices
 from quotemill.plans.daily import DailyIngest
@@ -72,9 +72,13 @@ class Inputs:
     def companies(self) -> DataFrame:
         return dim_company(self.table("company_snapshot"), SNAPSHOT_TIME)
 
+    @cached_property
+    def keyed(self) -> DataFrame:
+        return with_versions(self.staged, self.companies)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return daily_fact(self.staged, self.companies)
+        return as_fact(self.keyed)
 
     @cached_property
     def with_sector(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators import dimensions, quality
-from quotemill.operators.facts import FACT_COLUMNS, wide_fact
+from quotemill.operators.facts import FACT_COLUMNS, as_fact, with_versions
 from quotemill.plans.incremental import LoadBatch, refresh_fact
 from quotemill.plans.marts import MartBuild, check_models, read_fact_slice, store_fact
 from quotemill.plans.warehouse import CALENDAR, COMPANIES, COMPANY_HISTORY, FACT, LOAD_LOG, RAW_TABLE, TEST_RESULTS
@@ -29,13 +29,13 @@ def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the daily price fact, each row tied to the company version of its day."""
     inputs = Inputs(spark, data_dir)
-    return store_fact(inputs.new_warehouse().analytics, inputs.fact)
+    return store_fact(inputs.new_warehouse().analytics, inputs.keyed)
 
 
 def fact_first_version_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's company keys when each company's first version also covers its older prices."""
     inputs = Inputs(spark, data_dir)
-    fact = wide_fact(inputs.staged, inputs.companies, extend_first_version=True)
+    fact = as_fact(with_versions(inputs.staged, inputs.companies, extend_first_version=True), "sector", "backfilled")
     return fact.select("price_key", "ticker", "price_date", "company_key", "sector", "backfilled")
 
 
@@ -51,7 +51,7 @@ def fact_slice_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and serve two requests from it: all of March 2025, and that half year's energy tickers."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_warehouse().analytics
-    store_fact(store, inputs.fact)
+    store_fact(store, inputs.keyed)
     energy = inputs.table("sector_map").where(F.col("sector") == "Energy")
     march = read_fact_slice(store, date(2025, 3, 1), date(2025, 3, 31))
     half_year = read_fact_slice(store, date(2025, 1, 1), date(2025, 6, 30), energy)

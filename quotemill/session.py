@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sorted prices compress so well that a small shuffle partition can still hold seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One refresh generates several hundred classes, and later jobs reuse those of staging.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Each stream runs in a session of its own, which would otherwise compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The restatement alerts remember every bar, which is too much state for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -121,3 +121,12 @@ def test_calendar_ends_before_its_end_and_has_iso_weeks(spark):
     assert (len(days), days[-1].date_key) == (4017, date(2030, 12, 30))
     assert days[366] == (date(2021, 1, 1), 2021, 1, 1, "Jan", 53, 1, 5, "Fri", True, False)
     assert days[368][-4:] == (0, "Sun", False, True)
+
+
+def test_the_quick_rounding_equals_round(spark):
+    halves = (F.col("id") - 20_000 + 0.5) / 10_000
+    scattered = F.randn(1) * F.pow(F.lit(10), F.col("id") % 30 - 8)
+    odd = F.lit([math.nan, math.inf, -math.inf, -0.0, -1e-9, 1.7e308, None])
+    numbers = spark.range(40_000).select(F.explode(F.array(halves, scattered, F.get(odd, F.hash("id") % 7))))
+    quick, plain = measures.round_half_up(F.col("col")).cast("string"), F.round("col", 4).cast("string")
+    assert numbers.where(~quick.eqNullSafe(plain)).collect() == []

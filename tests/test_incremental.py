@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from quotemill.operators.facts import resolved_fact
+from quotemill.operators.facts import as_fact, with_latest_version
 from quotemill.operators.staging import stage_prices
 from quotemill.plans.incremental import LoadBatch, merge_new_loads, refresh_fact, rekey_fact
 from quotemill.plans.marts import store_fact
@@ -63,7 +63,7 @@ def test_a_batch_rewrites_only_the_periods_it_touches_and_is_applied_once(store,
 
 def test_a_full_build_in_between_makes_the_batches_start_over(store, raw):
     refresh_fact(store, raw, companies(), BATCHES[:1])
-    store_fact(store, resolved_fact(stage_prices(raw), companies()))
+    store_fact(store, with_latest_version(stage_prices(raw), companies()))
     refresh_fact(store, raw, companies(), BATCHES)
     assert values(store.read(FACT), "close_price", "batch_no") == [(10, 0), (10, 0), (11, 1)]
 
@@ -71,12 +71,12 @@ def test_a_full_build_in_between_makes_the_batches_start_over(store, raw):
 def test_rekeying_gives_the_fact_of_the_new_history_and_then_changes_nothing(store, raw):
     start, change = datetime(2024, 7, 1), datetime(2025, 2, 1)
     staged = stage_prices(raw)
-    store_fact(store, resolved_fact(staged, companies(version("AAA", "x", start))))
+    store_fact(store, with_latest_version(staged, companies(version("AAA", "x", start))))
     untouched = store.latest().folders(FACT, ["2024-04-01", "2024-10-01"])
 
     history = companies(version("AAA", "x", start, change), version("AAA", "y", change))
     assert values(rekey_fact(store, history), "price_date") == [DAY]
-    assert values(store.read(FACT)) == values(resolved_fact(staged, history))
+    assert values(store.read(FACT)) == values(as_fact(with_latest_version(staged, history)))
     assert store.latest().folders(FACT, ["2024-04-01", "2024-10-01"]) == untouched
     assert rekey_fact(store, history).isEmpty()
     assert store.latest().number == 2

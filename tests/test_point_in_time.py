@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.analytics.sectors import most_volatile
-from quotemill.operators.facts import daily_fact, wide_fact
+from quotemill.operators.facts import daily_fact, with_versions
 from quotemill.operators.point_in_time import Rule, join_overlapping_spans, join_spans, look_up, version_spans
 from quotemill.operators.staging import stage_prices
 from quotemill.queries.inputs import Inputs
@@ -40,13 +40,13 @@ def test_the_rules_differ_on_the_day_of_a_change_unless_it_is_at_midnight(week,
 def test_an_enclosed_version_wins_while_it_lasts_but_repeats_the_fact(week):
     history = companies(version("A", "z", march(1)), version("A", "y", march(4), march(6)))
     assert sectors_by_day(look_up(week, history, "sector", "sector")) == "zyyzz"
-    assert sectors_by_day(wide_fact(week, history)) == "zyzyzzz"
+    assert sectors_by_day(with_versions(week, history)) == "zyzyzzz"
 
 
 def test_extending_the_first_version_fills_the_past_but_no_gap(week):
     history = companies(version("A", "x", march(5), march(5, 15)), version("A", "y", march(7)))
-    assert sectors_by_day(wide_fact(week, history)) == "----y"
-    extended = wide_fact(week, history, extend_first_version=True)
+    assert sectors_by_day(with_versions(week, history)) == "----y"
+    extended = with_versions(week, history, extend_first_version=True)
     assert sectors_by_day(extended) == "xx--y"
     assert values(extended.where("backfilled"), F.day("price_date")) == [3, 4]
 
