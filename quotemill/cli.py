@@ -1,190 +1,117 @@
 """The command line. A command exits with 1 if a stage or a data test failed, so a scheduler can act on it."""
 
-import argparse
 import logging
-from argparse import Namespace
-from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from quotemill import commands
 from quotemill.functions.times import TICKS_PER_MILLISECOND
 from quotemill.operators.extraction import LOOK_BACK_DAYS
-from quotemill.operators.quality import DECLARED_TESTS, HISTORY_TESTS
-from quotemill.operators.sectors import sector_map_from_rules
-from quotemill.plans.daily import DailyIngest
-from quotemill.plans.extract import read_extract, run_extract
-from quotemill.plans.load import OnError, bootstrap, load_files, loaded_files
-from quotemill.plans.marts import TEST_STAGE, MartBuild, MartOptions, check_warehouse
-from quotemill.plans.publish import publish_extract, publish_run, read_published
-from quotemill.plans.runs import RunPolicy, RunReport
-from quotemill.plans.warehouse import Warehouse
+from quotemill.plans.load import OnError
+from quotemill.plans.runs import RunPolicy
 from quotemill.queries.catalog import QUERIES
-from quotemill.schemas import conform
+from quotemill.schemas import INPUT_TABLES
 from quotemill.session import build_session
-from quotemill.sources.landing import read_landing
-from quotemill.sources.tables import read_table
+from quotemill.streaming.catalog import Stream
 
-# After the close of the US markets, in UTC.
-SCHEDULED_TIME = time(22)
 
-_SUITES = {"declared": DECLARED_TESTS, "history": HISTORY_TESTS}
+def _warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    parser.add_argument("--shared", help="where runs are published, if not inside the warehouse")
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.shared)
+def _run(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="the folder that holds universe_symbols and vendor_quotes")
+    parser.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help=f"default: {commands.SCHEDULED_TIME} UTC")
+    parser.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS, help="default: %(default)s")
 
 
-def _daily_ingest(warehouse: Warehouse, args: Namespace) -> DailyIngest:
-    universe = read_table(warehouse.spark, args.data, "universe_symbols")
-    quotes = read_table(warehouse.spark, args.data, "vendor_quotes")
-    run_time = args.run_time or datetime.combine(args.run_date, SCHEDULED_TIME)
-    return DailyIngest(warehouse, universe, quotes, args.run_date, run_time, args.look_back_days)
+def _file_format(parser: ArgumentParser) -> None:
+    parser.add_argument("--epoch-unit", choices=TICKS_PER_MILLISECOND, default="ms", help="of landing files' dates")
+    parser.add_argument("--integer-volumes", action="store_true", help="landing files hold volumes as integers")
 
 
-def _files(warehouse: Warehouse, args: Namespace, only_new: bool) -> DataFrame:
-    skip = loaded_files(warehouse.raw.latest()) if only_new else None
-    if args.landing is None:
-        return read_published(warehouse.published, skip=skip)
-    return read_landing(warehouse.spark, args.landing, args.epoch_unit, skip)
+def _landing(parser: ArgumentParser) -> None:
+    parser.add_argument("--landing", help="the root of a landing area to take files from")
+    parser.add_argument("--landing-runs", default="*", metavar="GLOB", help="take only these of its runs")
+    _file_format(parser)
 
 
-def _mart_build(warehouse: Warehouse, args: Namespace) -> MartBuild:
-    spark = warehouse.spark
-    rules = conform(spark.read.parquet(args.sector_map), "sector_map") if args.sector_map else sector_map_from_rules(spark)
-    options = MartOptions(args.extend_first_version, args.drop_blank_tickers, _SUITES[args.suite])
-    return MartBuild(warehouse, rules, args.snapshot_at, options)
+def _suite(parser: ArgumentParser) -> None:
+    parser.add_argument("--suite", choices=commands.SUITES, default="declared", help="the data tests to run")
 
 
-def _policy(args: Namespace) -> RunPolicy:
-    return RunPolicy(args.retries, timedelta(seconds=args.retry_delay), take_over=args.take_over)
+def _marts(parser: ArgumentParser) -> None:
+    parser.add_argument("--sector-map", help="a table of sector rules; default: the built-in ones")
+    parser.add_argument("--snapshot-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+    parser.add_argument("--extend-first-version", action="store_true", help="give older prices a company too")
+    parser.add_argument("--drop-blank-tickers", action="store_true", help="reject tickers of spaces only")
+    parser.add_argument("--merge-loads", action="store_true", help="keep the latest prices stored for later builds")
+    _suite(parser)
 
 
-def _went_well(report: RunReport) -> bool:
-    tests = report.stages.get(TEST_STAGE)
-    return report.error is None and (tests is None or tests.summary.get("passed", True))
+def _stages(parser: ArgumentParser) -> None:
+    parser.add_argument("--retries", type=int, default=RunPolicy.retries, help="per stage; default: %(default)s")
+    parser.add_argument("--retry-delay", type=float, default=RunPolicy.retry_delay.total_seconds(), metavar="SECONDS")
+    parser.add_argument("--stop-after", metavar="STAGE")
+    parser.add_argument("--take-over", action="store_true", help="ignore the lease of a run that was killed")
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
 
-def _bootstrap(spark: SparkSession, args: Namespace) -> None:
-    """Create the layers, start the raw table afresh from all price files, and describe it."""
-    warehouse = _warehouse(spark, args)
-    bootstrap(warehouse, _files(warehouse, args, only_new=False), datetime.now(UTC)).show()
-
-
-def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Write a run's partition from the vendor's batches, and preview it."""
-    run = _daily_ingest(_warehouse(spark, args), args)
-    store = run.warehouse.extracts
-    summary = run_extract(
-        run.universe_symbols, run.vendor_quotes, store, run.run_date, run.run_time, run.look_back_days, args.test_run
-    )
-    read_extract(store, summary.run_name).show(10)
-
-
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish and verify one run, from the warehouse's extracts or from a landing area."""
-    warehouse = _warehouse(spark, args)
-    if args.landing is None:
-        publish_extract(warehouse.extracts, warehouse.published, args.run)
-    else:
-        publish_run(_files(warehouse, args, only_new=False), warehouse.published, args.run)
-
-
-def _load(spark: SparkSession, args: Namespace) -> None:
-    """Append the new price files, published or in a landing area, to the raw table."""
-    warehouse = _warehouse(spark, args)
-    files = _files(warehouse, args, only_new=not args.force)
-    load_files(warehouse.raw, files, datetime.now(UTC), args.force, args.on_error)
-
-
-def _ingest(spark: SparkSession, args: Namespace) -> bool:
-    """Extract, publish and load one run. Started again, it resumes."""
-    return _went_well(_daily_ingest(_warehouse(spark, args), args).run(_policy(args), args.stop_after))
-
-
-def _build(spark: SparkSession, args: Namespace) -> bool:
-    """Take the company snapshot, build the dimensions and the fact, and test them."""
-    return _went_well(_mart_build(_warehouse(spark, args), args).run(_policy(args), args.stop_after))
-
-
-def _refresh(spark: SparkSession, args: Namespace) -> bool:
-    """Ingest, load any other waiting files, and build. Started again, it resumes."""
-    warehouse = _warehouse(spark, args)
-    waiting, marts = _files(warehouse, args, only_new=True), _mart_build(warehouse, args)
-    return _went_well(_daily_ingest(warehouse, args).refresh(waiting, marts, _policy(args), args.stop_after))
-
-
-def _test(spark: SparkSession, args: Namespace) -> bool:
-    """Run the data tests on the stored tables."""
-    return check_warehouse(_warehouse(spark, args), _SUITES[args.suite]).passed
-
-
-def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL on the warehouse's tables."""
-    _warehouse(spark, args).register_views()
-    _deliver(spark.sql(args.statement), args)
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
-
-
-def _parser() -> argparse.ArgumentParser:
-    warehouse, data, run, landing, suite, marts, stages, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
-    )
-    now = datetime.now(UTC)
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    warehouse.add_argument("--shared", help="where runs are published, if not inside the warehouse")
-    data.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--run-date", type=date.fromisoformat, default=now.date(), help="default: today")
-    run.add_argument("--run-time", type=datetime.fromisoformat, help=f"default: {SCHEDULED_TIME} UTC that day")
-    run.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS)
-    landing.add_argument("--landing", help="the root of a landing area to take files from")
-    landing.add_argument("--epoch-unit", choices=TICKS_PER_MILLISECOND, default="ms", help="of its files' dates")
-    suite.add_argument("--suite", choices=_SUITES, default="declared", help="the data tests to run")
-    marts.add_argument("--sector-map", help="a table of sector rules; default: the built-in ones")
-    marts.add_argument("--snapshot-at", type=datetime.fromisoformat, default=now, help="default: now")
-    marts.add_argument("--extend-first-version", action="store_true", help="give older prices a company too")
-    marts.add_argument("--drop-blank-tickers", action="store_true", help="reject tickers of spaces only")
-    stages.add_argument("--retries", type=int, default=RunPolicy.retries)
-    stages.add_argument("--retry-delay", type=float, default=RunPolicy.retry_delay.total_seconds(), help="seconds")
-    stages.add_argument("--stop-after", metavar="STAGE")
-    stages.add_argument("--take-over", action="store_true", help="ignore the lease of a run that was killed")
-    output.add_argument("--output", help="write the result to this new folder instead of showing it")
-    output.add_argument("--rows", type=int, default=20, help="how many rows to show")
-
-    parser = argparse.ArgumentParser(prog="quotemill", description="A daily stock price warehouse on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="quotemill", description="A daily stock price warehouse on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = {}
-    for name, action, parents in (
-        ("bootstrap", _bootstrap, [warehouse, landing]),
-        ("extract", _extract, [warehouse, data, run]),
-        ("publish", _publish, [warehouse, landing]),
-        ("load", _load, [warehouse, landing]),
-        ("ingest", _ingest, [warehouse, data, run, stages]),
-        ("build", _build, [warehouse, marts, suite, stages]),
-        ("refresh", _refresh, [warehouse, data, run, landing, marts, suite, stages]),
-        ("test", _test, [warehouse, suite]),
-        ("sql", _sql, [warehouse, output]),
-        ("query", _query, [data, output]),
-    ):
-        commands[name] = subparsers.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
-        commands[name].set_defaults(action=action)
-    commands["extract"].add_argument("--test-run", action="store_true", help="a smoke test, never published unasked")
-    commands["publish"].add_argument("--run", help="default: the latest run that is not a test")
-    commands["load"].add_argument("--force", action="store_true", help="also load files that were loaded before")
-    commands["load"].add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.ABORT)
-    commands["sql"].add_argument("statement")
-    commands["query"].add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+
+    def add(action: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = subparsers.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(command)
+        return command
+
+    add(commands.bootstrap, _warehouse, _landing)
+    adopt = add(commands.adopt, _warehouse)
+    adopt.add_argument("table", choices=INPUT_TABLES, metavar="TABLE", help="one of: %(choices)s")
+    adopt.add_argument("location", help="its Parquet file or folder")
+
+    extract = add(commands.extract, _warehouse, _run)
+    extract.add_argument("--test-run", action="store_true", help="a smoke test, never published unasked")
+    publish = add(commands.publish, _warehouse, _landing)
+    publish.add_argument("--run", help="default: the latest run that is not a test")
+    load = add(commands.load, _warehouse, _landing)
+    load.add_argument("--force", action="store_true", help="also load files that were loaded before")
+    load.add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.ABORT)
+
+    add(commands.ingest, _warehouse, _run, _stages)
+    add(commands.build, _warehouse, _marts, _stages)
+    add(commands.refresh, _warehouse, _run, _landing, _marts, _stages)
+    add(commands.test, _warehouse, _suite)
+
+    add(commands.merge, _warehouse)
+    add(commands.validate, _warehouse)
+    archive = add(commands.archive, _warehouse)
+    archive.add_argument("--loaded-before", type=date.fromisoformat, required=True, metavar="DATE")
+    add(commands.compact, _warehouse)
+    unused = add(commands.unused, _warehouse)
+    unused.add_argument("--keep-commits", type=int, default=2, help="commits that stay readable; default: %(default)s")
+
+    follow = add(commands.follow, _warehouse, _file_format)
+    follow.add_argument("stream", type=Stream, choices=list(Stream))
+    follow.add_argument("folder", help="a landing area for the stream 'load'; otherwise a folder of Parquet files")
+    follow.add_argument("--every", type=int, metavar="SECONDS", help="keep running; default: stop when up to date")
+
+    add(commands.sql, _warehouse, _output).add_argument("statement")
+    query = add(commands.query, _output)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="a folder of input tables, or a warehouse's root folder")
     return parser
 
 

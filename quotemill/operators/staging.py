@@ -83,13 +83,12 @@ def staged_bars(raw: DataFrame) -> DataFrame:
     return clean_prices(raw).select(*BAR_KEY).distinct()
 
 
-def staged_tickers(raw: DataFrame, drop_blank_tickers: bool = False) -> DataFrame:
+def staged_tickers(raw: DataFrame) -> DataFrame:
     """The distinct tickers of ``stage_prices``, without the cost of choosing among copies."""
-    return clean_prices(raw, drop_blank_tickers).select("ticker").distinct()
+    return clean_prices(raw).select("ticker").distinct()
 
 
-def register_staging_view(raw: DataFrame, drop_blank_tickers: bool = False) -> DataFrame:
-    """Offer ``stage_prices`` to later models and to ``spark.sql`` as a view, and return it."""
-    staged = stage_prices(raw, drop_blank_tickers)
+def register_staging_view(staged: DataFrame) -> DataFrame:
+    """Offer staged prices to later models and to ``spark.sql`` as a view, and return them."""
     staged.createOrReplaceTempView(STAGING_VIEW)
     return staged

@@ -17,7 +17,7 @@ from quotemill.operators.layout import CLUSTER_ORDER, PERIOD, clustered, in_rang
 from quotemill.operators.point_in_time import look_up
 from quotemill.operators.ranking import first_row
 from quotemill.operators.staging import BAR_KEY, clean_prices, highest_precedence_first, latest_copies
-from quotemill.plans.warehouse import FACT, MERGED_PRICES, RAW_TABLE, Warehouse
+from quotemill.plans.warehouse import FACT, MERGED_PRICES, RAW_TABLE, Warehouse, merged_through
 from quotemill.scratch import materialize
 from quotemill.sources.store import Commit, Store, Transaction
 
@@ -54,17 +54,22 @@ class Merge:
 
 
 def merge_new_loads(warehouse: Warehouse) -> Merge:
-    """Merge whatever the raw table has gained since the last call into the stored table of latest prices."""
+    """Merge whatever the raw table has gained since the last call into the stored table of latest prices.
+
+    If the raw table was rewritten in between, by a new setup or by upkeep, the table is built afresh.
+    """
     raw = warehouse.raw.latest()
     with warehouse.staging.transaction() as changes:
-        last_merged = changes.marks.get(MERGED_PRICES, 0)
+        last_merged = merged_through(raw, changes)
+        if not last_merged:
+            changes.forget(MERGED_PRICES)
         periods = upsert_prices(changes, raw.read(RAW_TABLE, since=last_merged))
         changes.marks[MERGED_PRICES] = raw.number
 
     is_new = F.col("commit_no") > changes.number
     earlier = Commit(warehouse.staging, changes.number)
     rewritten = changes.read(MERGED_PRICES, periods)
-    replaced = earlier.read(MERGED_PRICES, periods) if MERGED_PRICES in earlier.tables else rewritten.limit(0)
+    replaced = earlier.read(MERGED_PRICES, periods) if last_merged else rewritten.limit(0)
     total, arrived = rewritten.agg(F.count("*"), F.count_if(is_new)).first()
     inserted = total - replaced.count()
     log.info("Merged prices: %d inserted, %d updated", inserted, arrived - inserted)

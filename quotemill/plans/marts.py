@@ -16,7 +16,8 @@ from quotemill.operators.history import apply_snapshot
 from quotemill.operators.layout import PERIOD, periods_between
 from quotemill.operators.quality import DECLARED_TESTS, DataTest, Models, run_tests
 from quotemill.operators.sectors import classify
-from quotemill.operators.staging import BAR_KEY, STAGING_VIEW, register_staging_view, staged_tickers
+from quotemill.operators.staging import BAR_KEY, STAGING_VIEW, register_staging_view
+from quotemill.plans.incremental import merge_new_loads
 from quotemill.plans.runs import RunPolicy, RunReport, Stages, run_stages
 from quotemill.plans.warehouse import CALENDAR, COMPANIES, COMPANY_HISTORY, FACT, RAW_TABLE, TEST_RESULTS, Warehouse
 from quotemill.scratch import materialize
@@ -37,11 +38,15 @@ MODEL_KEYS = {
 
 @dataclass(frozen=True)
 class MartOptions:
-    """See ``daily_fact`` for ``extend_first_version`` and ``clean_prices`` for ``drop_blank_tickers``."""
+    """See ``with_versions`` for ``extend_first_version`` and ``clean_prices`` for ``drop_blank_tickers``.
+
+    With ``merge_loads``, a build first runs ``merge_new_loads``, so that no load is read by more than one build.
+    """
 
     extend_first_version: bool = False
     drop_blank_tickers: bool = False
     tests: Sequence[DataTest] = DECLARED_TESTS
+    merge_loads: bool = False
 
 
 @dataclass(frozen=True)
@@ -116,7 +121,7 @@ class MartBuild:
         """Per model, as stored: its rows, its distinct keys, and how many of its tests ran and failed."""
         stored = self.warehouse.analytics.latest()
         counts = [
-            (self._staging() if model == STAGING_VIEW else stored.read(model)).agg(
+            (self._staged() if model == STAGING_VIEW else stored.read(model)).agg(
                 F.lit(model).alias("model_name"),
                 F.count("*").alias("row_count"),
                 F.count_distinct(*key).alias("distinct_keys"),
@@ -133,14 +138,19 @@ class MartBuild:
         )
         return reduce(DataFrame.unionByName, counts).join(tests, "model_name", "left").fillna(0)
 
-    def _raw(self) -> DataFrame:
-        return self.warehouse.raw.read(RAW_TABLE)
+    def _accepted(self, prices: DataFrame) -> DataFrame:
+        return prices.where(F.col("ticker") != "") if self.options.drop_blank_tickers else prices
+
+    def _staged(self) -> DataFrame:
+        return self._accepted(self.warehouse.staged_prices())
 
-    def _staging(self) -> DataFrame:
-        return register_staging_view(self._raw(), self.options.drop_blank_tickers)
+    def _staging(self) -> None:
+        if self.options.merge_loads:
+            merge_new_loads(self.warehouse)
+        register_staging_view(self._staged())
 
     def _history(self) -> None:
-        tickers = staged_tickers(self._raw(), self.options.drop_blank_tickers)
+        tickers = self._accepted(self.warehouse.price_copies()).select("ticker").distinct()
         update_history(self.warehouse.analytics, tickers, self.sector_map, self.snapshot_at)
 
     def _companies(self) -> None:
@@ -152,7 +162,7 @@ class MartBuild:
 
     def _fact(self) -> None:
         analytics = self.warehouse.analytics
-        keyed = with_versions(self._staging(), analytics.read(COMPANIES), self.options.extend_first_version)
+        keyed = with_versions(self._staged(), analytics.read(COMPANIES), self.options.extend_first_version)
         store_fact(analytics, keyed)
 
     def _tests(self) -> Verdict:

@@ -1,5 +1,6 @@
-"""Upkeep: quarantining impossible bars, archiving dead files, repairing dates and tracking growth."""
+"""Upkeep: quarantining impossible bars, archiving and compacting files, repairing dates and tracking growth."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -55,6 +56,16 @@ def archive_superseded(raw: Store, loaded_before: date) -> DataFrame:
     return tiers
 
 
+def compact_table(store: Store, table: str, order: Sequence[str] = ()) -> None:
+    """Rewrite a table that has grown by many small appends as evenly sized files, each sorted by ``order``."""
+    with store.transaction() as changes:
+        if changes.is_partitioned(table):
+            raise ValueError(f"{table} is partitioned, and each update already rewrites its partitions whole.")
+        if len(changes.folders(table)) > 1:
+            rows = changes.read(table).hint("rebalance")
+            changes.replace(table, rows.sortWithinPartitions(*order) if order else rows)
+
+
 def repair_epochs(landing: DataFrame, target: Store) -> DataFrame:
     """Store copies, dated in milliseconds, of the files dated in finer units; they can be loaded as they are.
 

@@ -1,11 +1,12 @@
 """Where a warehouse keeps its tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators.staging import register_staging_view
+from quotemill.operators.staging import STAGED_COLUMNS, clean_prices, latest_copies, register_staging_view
 from quotemill.schemas import INPUT_TABLES, conform
+from quotemill.sources.files import Folder
 from quotemill.sources.landing import PRICE_PREFIX
-from quotemill.sources.store import Store
+from quotemill.sources.store import Commit, Store
 
 # The raw layer.
 RAW_TABLE = "raw_prices"
@@ -28,6 +29,12 @@ FACT = "fct_daily_prices"
 TEST_RESULTS = "test_results"
 
 
+def merged_through(raw: Commit, staging: Commit) -> int:
+    """The raw commit that the merged prices sum up; 0 if there are none or the raw table was rewritten since."""
+    number = staging.marks.get(MERGED_PRICES, 0)
+    return number if number and raw.only_grew(RAW_TABLE, number) else 0
+
+
 class Warehouse:
     """The stores under one root. Extracts are published below ``shared_root``, if that is elsewhere."""
 
@@ -40,22 +47,69 @@ class Warehouse:
         self.staging = Store(spark, f"{root}/staging")
         self.analytics = Store(spark, f"{root}/analytics")
         self.journal = Store(spark, f"{root}/journal")
+        self._streams = f"{root}/streams"
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> "Warehouse | None":
+        """The warehouse under ``root``, if one has been started there."""
+        return cls(spark, root) if Store(spark, f"{root}/raw").latest().tables else None
 
     @property
     def layers(self) -> list[Store]:
         return [self.raw, self.staging, self.analytics]
 
+    def layer_of(self, input_table: str) -> Store:
+        """The layer that keeps one of the declared input tables."""
+        return self.analytics if input_table == COMPANY_HISTORY else self.raw
+
+    def stream_store(self, stream: str) -> Store:
+        """A stream's own store, in which its frequent commits get in no other writer's way."""
+        return Store(self.spark, f"{self._streams}/{stream}")
+
+    def price_copies(self) -> DataFrame:
+        """The cleaned rows among which staging chooses.
+
+        Every extract repeats years of bars, so the raw table soon holds hundreds of copies of each. Where
+        ``merge_new_loads`` has run, its one copy per bar stands in for all loads up to then, and those stay unread.
+        """
+        staging, raw = self.staging.latest(), self.raw.latest()
+        since = merged_through(raw, staging)
+        copies = clean_prices(raw.read(RAW_TABLE, since=since))
+        return copies.union(staging.read(MERGED_PRICES).select(*STAGED_COLUMNS)) if since else copies
+
+    def staged_prices(self) -> DataFrame:
+        """``stage_prices`` of the raw table as of now. Right after a merge, it is a plain scan."""
+        staging = self.staging.latest()
+        if staging.marks.get(MERGED_PRICES) == self.raw.latest().number:
+            return staging.read(MERGED_PRICES).select(*STAGED_COLUMNS)
+        return latest_copies(self.price_copies())
+
+    def stores(self) -> list[Store]:
+        """Every store that holds tables."""
+        return [self.extracts, self.published, *self.layers, *self._stream_stores()]
+
     def register_views(self) -> None:
-        """Offer the staged prices and every stored table, as of now, to ``spark.sql`` under their names."""
-        for commit in (layer.latest() for layer in self.layers):
-            for table in commit.tables:
-                commit.read(table).createOrReplaceTempView(table)
-            if RAW_TABLE in commit.tables:
-                register_staging_view(commit.read(RAW_TABLE))
-
-
-def adopt_table(store: Store, table: str, location: str) -> None:
-    """Start one of the declared tables from existing Parquet data, which is neither copied nor changed."""
-    conform(store.spark.read.parquet(location), table)
-    with store.transaction() as changes:
-        changes.create(table, INPUT_TABLES[table], existing=location)
+        """Offer the staged prices and every stored table, as of now, to ``spark.sql``.
+
+        Tables go by their names, those of streams with ``live_`` in front.
+        """
+        for prefix, stores in (("", self.layers), ("live_", self._stream_stores())):
+            for commit in (store.latest() for store in stores):
+                for table in commit.tables:
+                    commit.read(table).createOrReplaceTempView(prefix + table)
+        if RAW_TABLE in self.raw.latest().tables:
+            register_staging_view(self.staged_prices())
+
+    def _stream_stores(self) -> list[Store]:
+        return [self.stream_store(stream) for stream in Folder(self.spark, self._streams).names()]
+
+
+def adopt_table(warehouse: Warehouse, table: str, *locations: str) -> None:
+    """Start one of the declared tables from existing Parquet data, which is neither copied nor changed.
+
+    The files themselves must hold every column: values in folder names are not read.
+    """
+    if locations:
+        conform(warehouse.spark.read.parquet(*locations, recursiveFileLookup=True), table)
+    with warehouse.layer_of(table).transaction() as changes:
+        changes.create(table, INPUT_TABLES[table], existing=locations)

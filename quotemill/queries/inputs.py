@@ -12,9 +12,10 @@ from quotemill.operators.staging import stage_prices
 from quotemill.operators.validation import usable_prices
 from quotemill.plans.daily import DailyIngest
 from quotemill.plans.runs import RunPolicy
-from quotemill.plans.warehouse import COMPANY_HISTORY, Warehouse, adopt_table
+from quotemill.plans.warehouse import Warehouse, adopt_table
 from quotemill.scratch import scratch_folder
 from quotemill.sources.landing import price_files
+from quotemill.sources.store import Commit
 from quotemill.sources.tables import read_table, table_path
 
 # The run that the queries carry out, unless they are given another.
@@ -27,21 +28,35 @@ RETRY_AT_ONCE = RunPolicy(retry_delay=timedelta(0))
 
 
 class Inputs:
-    """The input tables in ``data_dir`` and, unevaluated, the models on top of them."""
+    """The input tables in ``data_dir`` and, unevaluated, the models on top of them.
+
+    A table is the Parquet file or folder ``NAME.parquet``. If ``data_dir`` is the root of a warehouse, the
+    tables stored there come first.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._warehouse = Warehouse.find(spark, data_dir)
+
+    def _commit_with(self, name: str) -> Commit | None:
+        commit = self._warehouse and self._warehouse.layer_of(name).latest()
+        return commit if commit and name in commit.tables else None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        commit = self._commit_with(name)
+        return commit.read(name) if commit else read_table(self._spark, self._data_dir, name)
+
+    def locations(self, name: str) -> list[str]:
+        """Where the files of a table lie."""
+        commit = self._commit_with(name)
+        return commit.folders(name) if commit else [table_path(self._data_dir, name)]
 
     def new_warehouse(self, *adopted: str) -> Warehouse:
         """An empty warehouse in the shared folder, but for the input tables that it starts from."""
         warehouse = Warehouse(self._spark, scratch_folder(self._spark, "warehouse"))
         for table in adopted:
-            layer = warehouse.analytics if table == COMPANY_HISTORY else warehouse.raw
-            adopt_table(layer, table, table_path(self._data_dir, table))
+            adopt_table(warehouse, table, *self.locations(table))
         return warehouse
 
     def daily_ingest(self, warehouse: Warehouse) -> DailyIngest:
@@ -58,7 +73,7 @@ class Inputs:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return stage_prices(self.raw)
+        return self._warehouse.staged_prices() if self._commit_with("raw_prices") else stage_prices(self.raw)
 
     @cached_property
     def usable(self) -> DataFrame:

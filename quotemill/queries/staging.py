@@ -17,7 +17,7 @@ QUARTER_ENDS = (date(2024, 9, 30), date(2024, 12, 31), date(2025, 3, 31))
 
 def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest extract of every ticker and trading day, also offered as the view ``stage_prices``."""
-    return register_staging_view(Inputs(spark, data_dir).raw)
+    return register_staging_view(Inputs(spark, data_dir).staged)
 
 
 def usable_prices(spark: SparkSession, data_dir: str) -> DataFrame:

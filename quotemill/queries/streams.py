@@ -6,7 +6,16 @@ from quotemill.operators.staging import STAGED_COLUMNS
 from quotemill.plans.warehouse import MERGED_PRICES, RAW_TABLE, SECTOR_HISTORY
 from quotemill.queries.inputs import Inputs
 from quotemill.streaming import monitors, tables
-from quotemill.streaming.inbox import replay
+from quotemill.streaming.inbox import REPLAY_BATCHES, Job, replay, replay_in_place
+
+
+def _replay_raw(inputs: Inputs, job: Job) -> None:
+    """Stream the raw table's own files if they make up several batches; otherwise cut it up by load date."""
+    locations = inputs.locations(RAW_TABLE)
+    if len(locations) == 1 and len(inputs.raw.inputFiles()) >= REPLAY_BATCHES:
+        replay_in_place(inputs.raw, locations[0], job)
+    else:
+        replay(inputs.raw, "load_date", job)
 
 
 def stream_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +30,7 @@ def stream_stage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price of every ticker and day, maintained as raw rows arrive."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_warehouse().staging
-    replay(inputs.raw, "load_date", lambda rows: tables.maintain_prices(rows, store))
+    _replay_raw(inputs, lambda rows: tables.maintain_prices(rows, store))
     return store.read(MERGED_PRICES).select(*STAGED_COLUMNS)
 
 
@@ -37,7 +46,7 @@ def stream_sector_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per sector, in which a corrected bar replaces its earlier contribution."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_warehouse().analytics
-    replay(inputs.raw, "load_date", lambda rows: tables.maintain_sector_totals(rows, inputs.companies, store))
+    _replay_raw(inputs, lambda rows: tables.maintain_sector_totals(rows, inputs.companies, store))
     return store.read(tables.SECTOR_TOTALS)
 
 
@@ -45,7 +54,7 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, rejects and late loads per quarter hour of extract time."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_warehouse().analytics
-    replay(inputs.raw, "load_date", lambda rows: monitors.monitor_ingest(rows, store))
+    _replay_raw(inputs, lambda rows: monitors.monitor_ingest(rows, store))
     return store.read(monitors.INGEST_WINDOWS)
 
 
@@ -53,5 +62,5 @@ def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each bar on whose close the extracts disagree by more than half a percent."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_warehouse().analytics
-    replay(inputs.raw, "load_date", lambda rows: monitors.alert_on_restatements(rows, store))
+    _replay_raw(inputs, lambda rows: monitors.alert_on_restatements(rows, store))
     return store.read(monitors.RESTATEMENT_ALERTS)

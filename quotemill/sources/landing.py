@@ -4,9 +4,11 @@ The folders' ``date=`` is the day of the run, while the files' own ``date`` colu
 partition discovery would silently overwrite the second with the first, so it stays off in every read here.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quotemill.functions.keys import surrogate_key
 from quotemill.functions.names import percent_decode, run_name
@@ -31,6 +33,18 @@ _MISSING = {
 }
 
 
+@dataclass(frozen=True)
+class FileFormat:
+    """How a writer stored the two columns on which writers differ.
+
+    ``date`` may be an integer or a Parquet timestamp, with ``ms``, ``us`` or ``ns`` as its ``date_unit``.
+    ``volume`` is a double, though pandas writes integers when no volume is missing.
+    """
+
+    date_unit: str = "ms"
+    integer_volumes: bool = False
+
+
 def run_folder(run: str) -> str:
     """The name of a run's folder."""
     return f"date={run}"
@@ -50,9 +64,14 @@ def file_lineage() -> list[Column]:
     ]
 
 
-def _with_default(field: StructField) -> StructField:
-    marker = _MISSING[field.dataType.simpleString()]
-    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marker})
+def _declared_schema(file_format: FileFormat) -> StructType:
+    types = {field.name: field.dataType for field in LANDING_FILE}
+    if file_format.integer_volumes:
+        types["volume"] = LongType()
+    schema = StructType()
+    for name, data_type in types.items():
+        schema.add(name, data_type, metadata={"EXISTS_DEFAULT": _MISSING[data_type.simpleString()]})
+    return schema
 
 
 def _required(field: StructField) -> Column:
@@ -61,21 +80,36 @@ def _required(field: StructField) -> Column:
     return F.when(is_missing, F.raise_error(complaint)).otherwise(F.col(field.name)).alias(field.name)
 
 
-def read_landing(spark: SparkSession, root: str, unit: str = "ms", skip: DataFrame | None = None) -> DataFrame:
-    """``read_price_files`` for all runs under ``root``."""
-    folder = Folder(spark, root)
-    pattern = f"{PRICE_PREFIX}/{run_folder('*')}/*{PRICE_SUFFIX}"
-    return read_price_files(spark, [f"{folder.location}/{pattern}"] if folder.matches(pattern) else [], unit, skip)
+def _as_landing_rows(scan: DataFrame, file_format: FileFormat) -> DataFrame:
+    milliseconds = floor_divide(F.col("date"), TICKS_PER_MILLISECOND[file_format.date_unit])
+    rows = scan.select(*file_lineage(), *[_required(field) for field in scan.schema])
+    return rows.withColumns({"date": milliseconds, "volume": F.col("volume").cast("double")})
+
+
+def _price_file_pattern(runs: str) -> str:
+    return f"{PRICE_PREFIX}/{run_folder(runs)}/*{PRICE_SUFFIX}"
+
+
+def read_landing(
+    spark: SparkSession,
+    root: str,
+    file_format: FileFormat = FileFormat(),
+    skip: DataFrame | None = None,
+    runs: str = "*",
+) -> DataFrame:
+    """``read_price_files`` for the runs under ``root`` whose names match the glob pattern ``runs``."""
+    folder, pattern = Folder(spark, root), _price_file_pattern(runs)
+    paths = [f"{folder.location}/{pattern}"] if folder.matches(pattern) else []
+    return read_price_files(spark, paths, file_format, skip)
 
 
 def read_price_files(
-    spark: SparkSession, paths: list[str], unit: str = "ms", skip: DataFrame | None = None
+    spark: SparkSession, paths: list[str], file_format: FileFormat = FileFormat(), skip: DataFrame | None = None
 ) -> DataFrame:
     """Read delivered files with their lineage, in the shape of ``LANDING_PRICES``.
 
-    Files may hold ``date`` as an integer or as a Parquet timestamp; ``unit`` (``ms``, ``us`` or ``ns``) is its
-    resolution. A file that lacks a declared column fails the job. Files whose ``file_path`` and
-    ``modified_at`` are in ``skip`` are left out of the listing and never opened.
+    A file that lacks a declared column fails the job. Files whose ``file_path`` and ``modified_at`` are in
+    ``skip`` are left out of the listing and never opened.
     """
     if paths and skip is not None:
         listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
@@ -84,12 +118,17 @@ def read_price_files(
         paths = [file.path for file in unseen.select("path").collect()]
     if not paths:
         return empty_table(spark, LANDING_PRICES)
-    return (
-        spark.read.schema(StructType([_with_default(field) for field in LANDING_FILE]))
-        .parquet(*paths, recursiveFileLookup=True)
-        .select(*file_lineage(), *[_required(field) for field in LANDING_FILE])
-        .withColumn("date", floor_divide(F.col("date"), TICKS_PER_MILLISECOND[unit]))
-    )
+    scan = spark.read.schema(_declared_schema(file_format)).parquet(*paths, recursiveFileLookup=True)
+    return _as_landing_rows(scan, file_format)
+
+
+def follow_landing(spark: SparkSession, root: str, file_format: FileFormat = FileFormat()) -> DataFrame:
+    """``read_landing`` as a stream of the files that appear.
+
+    A stream reads each path once. A file that is later rewritten in place is left to the next batch load.
+    """
+    reader = spark.readStream.schema(_declared_schema(file_format))
+    return _as_landing_rows(reader.parquet(f"{root}/{_price_file_pattern('*')}", recursiveFileLookup=True), file_format)
 
 
 def write_landing(landing: DataFrame, root: str) -> None:

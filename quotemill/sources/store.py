@@ -59,12 +59,19 @@ class Commit:
         """The values, as text, by which ``table`` is partitioned."""
         return sorted(self._entry(table)["partitions"])
 
+    def is_partitioned(self, table: str) -> bool:
+        return any(partition != _UNPARTITIONED for partition in self.partitions(table))
+
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The locations that hold ``table``, or just the given partitions of it."""
         stored = self._entry(table)["partitions"]
         wanted = stored if partitions is None else partitions
         return [folder for partition in wanted for folder in stored.get(partition, [])]
 
+    def only_grew(self, table: str, since: int) -> bool:
+        """Whether ``table`` still holds everything that it held as of commit ``since``."""
+        return set(Commit(self.store, since).folders(table)) <= set(self.folders(table))
+
     def read(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """Read ``table``: optionally only some partitions, or only what was written after commit ``since``."""
         earlier = Commit(self.store, since)
@@ -95,10 +102,15 @@ class Transaction(Commit):
     def _extend(self, table: str, folders: list[str]) -> None:
         self._entry(table)["partitions"].setdefault(_UNPARTITIONED, []).extend(folders)
 
-    def create(self, table: str, schema: StructType, existing: str | None = None) -> None:
+    def create(self, table: str, schema: StructType, existing: Sequence[str] = ()) -> None:
         """Create or replace ``table``: empty, or over ``existing`` Parquet data, which is not copied."""
-        folders = {_UNPARTITIONED: [Folder(self.store.spark, existing).location]} if existing else {}
-        self._define(table, schema, folders)
+        folders = [Folder(self.store.spark, location).location for location in existing]
+        self._define(table, schema, {_UNPARTITIONED: folders} if folders else {})
+
+    def forget(self, table: str) -> None:
+        """Leave ``table`` out of the commit. Its files stay for the readers of earlier commits."""
+        self._tables.pop(table, None)
+        self.marks.pop(table, None)
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         if table not in self._tables:

@@ -1,5 +1,6 @@
 """Folders in which deliveries arrive, and replaying a stored table through one."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from quotemill.scratch import scratch_folder
 from quotemill.sources.files import Folder
 from quotemill.streaming.sink import run_available
 
+Job = Callable[[DataFrame], DataStreamWriter]
+
+REPLAY_BATCHES = 3
+
 
 def read_inbox(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear under ``location``, at any depth.
@@ -20,7 +25,17 @@ def read_inbox(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).parquet(location, recursiveFileLookup=True)
 
 
-def replay(rows: DataFrame, arrival: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
+def replay_in_place(rows: DataFrame, location: str, job: Job, batches: int = REPLAY_BATCHES) -> None:
+    """Feed ``rows``, the table in the folder ``location``, to a job that takes them in any order.
+
+    Nothing is copied: each batch is an equal share of the table's own files.
+    """
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    run_available(job(reader.parquet(location).select(*rows.columns)))
+
+
+def replay(rows: DataFrame, arrival: str, job: Job, batches: int = REPLAY_BATCHES) -> None:
     """Feed stored rows to a streaming job in order of ``arrival``, to backfill its tables or to check it.
 
     The rows are delivered in up to ``batches`` parts of similar size; rows with equal ``arrival`` stay

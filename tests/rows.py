@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotemill.operators.dimensions import dim_company
 from quotemill.schemas import INPUT_TABLES
+from quotemill.sources.landing import FILE_KEY
 
 DAY = date(2025, 3, 3)
 EVENING = datetime(2025, 3, 3, 22)
@@ -64,6 +65,15 @@ def landing_row(name="a", run="2025-03-03", close=10.0, **changes) -> dict:
     return {"file_path": landing_path(name, run), "modified_at": EVENING, **content, **changes}
 
 
+def landing_file(**changes) -> pa.Table:
+    return arrow_table("landing_prices", [landing_row(**changes)]).drop_columns(FILE_KEY)
+
+
+def deliver(root: Path, path: str, rows: pa.Table) -> None:
+    (root / path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, root / path)
+
+
 def version(ticker, sector, start, end=None) -> dict:
     validity = dict(dbt_updated_at=start, dbt_valid_from=start, dbt_valid_to=end)
     return dict(ticker=ticker, sector=sector, dbt_scd_id=f"{ticker} {start}", **validity)

@@ -1,37 +1,62 @@
 """The command line, as an operator would use it."""
 
-from datetime import date
+from datetime import date, datetime
+from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from quotemill.cli import main
-from tests.rows import DAY, members, quote, write_tables
+from tests.rows import (
+    DAY,
+    arrow_table,
+    deliver,
+    landing_file,
+    landing_path,
+    members,
+    quote,
+    raw_row,
+    sighting,
+    write_tables,
+)
 
 
 @pytest.fixture
 def run(tmp_path):
     cells = [(ticker, field, 10.0) for ticker in ("XOM", "ZZZ") for field in ("Open", "Close")]
-    write_tables(tmp_path, universe_symbols=members(DAY, "XOM", "ZZZ"), vendor_quotes=[quote(1, date(2025, 2, 28), *cells)])
+    quotes = [quote(1, date(2025, 2, 28), *cells)]
+    write_tables(tmp_path, universe_symbols=members(DAY, "XOM", "ZZZ"), vendor_quotes=quotes)
 
     def command(name, *options):
         inputs = ["--data", str(tmp_path), "--run-date", str(DAY)] if name in ("extract", "ingest", "refresh") else []
-        return main([name, "--warehouse", str(tmp_path / "warehouse"), *inputs, *options])
+        return main([name, "--warehouse", str(tmp_path / "warehouse"), *inputs, *map(str, options)])
 
     return command
 
 
-def test_the_steps_one_by_one_then_sql(run, tmp_path):
+@pytest.fixture
+def select(run, tmp_path):
+    folders = (tmp_path / f"answer-{number}" for number in count())
+
+    def rows(statement):
+        folder = next(folders)
+        assert run("sql", statement, "--output", folder) == 0
+        return sorted(tuple(row.values()) for row in pq.read_table(folder).to_pylist())
+
+    return rows
+
+
+def test_the_steps_one_by_one_then_sql(run, select):
     assert [run(step) for step in ("extract", "publish", "bootstrap", "load", "build")] == [0] * 5
-    statement = "SELECT ticker, sector FROM raw_prices JOIN dim_company USING (ticker) ORDER BY ticker"
-    assert run("sql", statement, "--output", str(tmp_path / "answer")) == 0
-    assert pq.read_table(tmp_path / "answer").to_pydict() == {"ticker": ["XOM", "ZZZ"], "sector": ["Energy", "Other"]}
+    sectors = select("SELECT ticker, sector FROM raw_prices JOIN dim_company USING (ticker)")
+    assert sectors == [("XOM", "Energy"), ("ZZZ", "Other")]
 
 
 def test_a_refresh_resumes_an_ingest_and_failed_tests_set_the_exit_code(run, caplog):
     assert run("ingest") == 0
-    assert run("refresh") == 0
-    assert "stage publish: done_before" in caplog.text
+    assert run("refresh", "--merge-loads") == 0
+    assert "stage publish: done_before" in caplog.text and "2 inserted" in caplog.text
     assert run("test", "--suite", "history") == 1
 
 
@@ -39,6 +64,42 @@ def test_a_failed_stage_sets_the_exit_code(run):
     assert run("ingest", "--look-back-days", "1", "--retries", "0") == 1
 
 
+def test_upkeep_of_an_adopted_table(run, select, tmp_path, capsys):
+    replaced = raw_row("A", extracted_at=datetime(2025, 1, 1), source_file="replaced")
+    write_tables(tmp_path, raw_prices=[replaced, raw_row("A"), raw_row("B", close=-1.0)])
+    assert run("adopt", "raw_prices", tmp_path / "raw_prices.parquet") == 0
+    for step in (["compact"], ["merge"], ["archive", "--loaded-before", "2026-01-01"], ["merge"], ["validate"]):
+        assert run(*step) == 0
+    assert select("SELECT source_file FROM raw_archive") == [("replaced",)]
+    assert select("SELECT ticker FROM quarantined_prices") == [("B",)]
+
+    capsys.readouterr()
+    run("unused")
+    [folder] = capsys.readouterr().out.split()
+    assert "/staging/merged_prices/" in folder and Path(folder.removeprefix("file:")).exists()
+
+
+def test_a_followed_landing_area_and_batch_loads_share_one_history(run, select, tmp_path):
+    landing = tmp_path / "landing"
+    for name, step in (("a", ["follow", "load"]), ("b", ["load", "--landing"]), ("c", ["follow", "load"])):
+        deliver(landing, landing_path(name, "2025-06-30"), landing_file())
+        assert run(*step, landing) == 0
+    expected = [(landing_path(name, "2025-06-30"), DAY) for name in "abc"]
+    assert select("SELECT source_file, date FROM raw_prices") == expected
+
+
+def test_each_stream_keeps_a_live_table(run, select, tmp_path):
+    deliver(tmp_path, "rows/1.parquet", arrow_table("raw_prices", [raw_row(close=10.0), raw_row(close=11.0)]))
+    deliver(tmp_path, "feed/1.parquet", arrow_table("sector_feed", [sighting(0, "AAA", "Energy")]))
+    run("adopt", "raw_prices", tmp_path / "rows")
+    run("build", "--stop-after", "dim_company")
+    for stream in ("prices", "sector-totals", "ingest-monitor", "restatements"):
+        assert run("follow", stream, tmp_path / "rows") == 0
+    assert run("follow", "sector-history", tmp_path / "feed") == 0
+    tables = ["merged_prices", "sector_day_totals", "ingest_windows", "restatement_alerts", "sector_history"]
+    assert select(" UNION ALL ".join(f"SELECT count(*) FROM live_{table}" for table in tables)) == [(1,)] * 5
+
+
 def test_a_query_is_shown(hostile_dir, capsys):
     assert main(["query", "company_classification", "--data", hostile_dir]) == 0
     assert "BRK-B" in capsys.readouterr().out

@@ -10,39 +10,38 @@ from pyspark.errors import SparkRuntimeException
 from quotemill.plans.load import load_files, loaded_files
 from quotemill.plans.upkeep import REPAIRED_FILES, repair_epochs
 from quotemill.plans.warehouse import RAW_TABLE
-from quotemill.sources.landing import FILE_KEY, read_landing
-from tests.rows import DAY, EVENING, arrow_table, epoch_ms, landing_path, landing_row, table, values
-
-
-def content(**changes):
-    return arrow_table("landing_prices", [landing_row(**changes)]).drop_columns(FILE_KEY)
-
-
-def deliver(root, path, rows):
-    (root / path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, root / path)
+from quotemill.sources.landing import FileFormat, read_landing
+from tests.rows import DAY, EVENING, deliver, epoch_ms, landing_file, landing_path, landing_row, table, values
 
 
 def test_the_folder_names_the_run_and_the_file_the_trading_day(spark, tmp_path):
     paths = [landing_path("a b+é", "2025-06-30"), landing_path("a", "test_2025-07-01")]
     for path in (*paths, paths[0] + ".tmp", paths[0].replace("prices.", "prices_old.")):
-        deliver(tmp_path, path, content())
+        deliver(tmp_path, path, landing_file())
     assert values(read_landing(spark, str(tmp_path)), "file_path", "date") == [(path, epoch_ms(DAY)) for path in paths]
 
 
 @pytest.mark.parametrize("unit", ["ms", "us", "ns"])
 def test_dates_may_be_timestamps_or_integers_of_any_unit(spark, tmp_path, unit):
     stamp = pa.array([datetime(2025, 3, 3)], pa.timestamp(unit))
-    deliver(tmp_path, landing_path("stamp"), content().set_column(0, "date", stamp))
-    deliver(tmp_path, landing_path("integer"), content().set_column(0, "date", stamp.cast(pa.int64())))
-    assert values(read_landing(spark, str(tmp_path), unit), "date") == [epoch_ms(DAY)] * 2
+    deliver(tmp_path, landing_path("stamp"), landing_file().set_column(0, "date", stamp))
+    deliver(tmp_path, landing_path("integer"), landing_file().set_column(0, "date", stamp.cast(pa.int64())))
+    assert values(read_landing(spark, str(tmp_path), FileFormat(unit)), "date") == [epoch_ms(DAY)] * 2
+
+
+def test_a_run_with_integer_volumes_is_loaded_on_its_own_and_then_passed_over(spark, tmp_path, store):
+    deliver(tmp_path, landing_path(run="test_2025-03-03"), landing_file().set_column(6, "volume", pa.array([7])))
+    deliver(tmp_path, landing_path(), landing_file())
+    load_files(store, read_landing(spark, str(tmp_path), FileFormat(integer_volumes=True), runs="test_*"), EVENING)
+    load_files(store, read_landing(spark, str(tmp_path), skip=loaded_files(store.latest())), EVENING)
+    assert values(store.read(RAW_TABLE), "volume") == [7, 100]
 
 
 @pytest.mark.parametrize("column", ["date", "adj_close", "ticker", "extracted_at"])
 def test_a_column_of_nulls_loads_but_a_missing_column_fails(spark, tmp_path, store, column):
-    deliver(tmp_path, landing_path("a"), content(**{column: None}))
+    deliver(tmp_path, landing_path("a"), landing_file(**{column: None}))
     assert load_files(store, read_landing(spark, str(tmp_path)), EVENING).rows_loaded_this_run == 1
-    deliver(tmp_path, landing_path("b"), content().drop_columns(column))
+    deliver(tmp_path, landing_path("b"), landing_file().drop_columns(column))
     with pytest.raises(SparkRuntimeException, match=f"{column} is missing in .*b_prices"):
         load_files(store, read_landing(spark, str(tmp_path)), EVENING)
     assert store.read(RAW_TABLE).count() == 1
@@ -50,11 +49,11 @@ def test_a_column_of_nulls_loads_but_a_missing_column_fails(spark, tmp_path, sto
 
 def test_loaded_files_are_not_opened_again_unless_rewritten(spark, tmp_path, store):
     for name in ("a", "b[1]"):
-        deliver(tmp_path, landing_path(name), content())
+        deliver(tmp_path, landing_path(name), landing_file())
     load_files(store, read_landing(spark, str(tmp_path)), EVENING)
     assert read_landing(spark, str(tmp_path), skip=loaded_files(store.latest())).inputFiles() == []
 
-    deliver(tmp_path, landing_path("b[1]"), content(close=11.0))
+    deliver(tmp_path, landing_path("b[1]"), landing_file(close=11.0))
     new_files = read_landing(spark, str(tmp_path), skip=loaded_files(store.latest()))
     assert len(new_files.inputFiles()) == 1
     load_files(store, new_files, EVENING)

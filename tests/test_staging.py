@@ -38,7 +38,7 @@ def test_precedence(loser, winner):
 
 def test_a_ticker_of_spaces_survives_unless_asked_otherwise(spark):
     raw = table("raw_prices", raw_row("  "), raw_row(""), raw_row(None), raw_row(day=None), raw_row(close=None))
-    register_staging_view(raw)
+    register_staging_view(stage_prices(raw))
     assert values(spark.sql("SELECT ticker FROM stage_prices")) == [("",)]
     assert stage_prices(raw, drop_blank_tickers=True).isEmpty()
 

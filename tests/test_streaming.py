@@ -7,11 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quotemill.operators.staging import stage_prices
 from quotemill.plans.warehouse import MERGED_PRICES, RAW_TABLE, REFUSED_ROWS, SECTOR_HISTORY
+from quotemill.queries import streams
 from quotemill.schemas import INPUT_TABLES
+from quotemill.sources.tables import read_table, table_path
 from quotemill.streaming import monitors, tables
 from quotemill.streaming.inbox import read_inbox
 from quotemill.streaming.sink import run_available
+from tests.comparison import assert_same_rows
 from tests.rows import arrow_table, companies, landing_row, raw_row, sighting, values, version
 
 EARLIER, LATER, LATEST = (datetime(2025, month, 1) for month in (1, 4, 5))
@@ -106,3 +110,11 @@ def test_an_alert_is_raised_on_crossing_the_limit_and_then_updated(feed, store):
     for close, expected in ((100.0, []), (100.4, []), (99.8, [(99.8, 100.4)]), (120.0, [(99.8, 120.0)])):
         deliver(raw_row(close=close))
         assert values(store.read(monitors.RESTATEMENT_ALERTS), "low_close", "high_close") == expected
+
+
+def test_a_table_of_many_files_is_streamed_without_being_copied(spark, hostile_dir, tmp_path, monkeypatch):
+    raw = read_table(spark, hostile_dir, RAW_TABLE)
+    raw.write.parquet(table_path(str(tmp_path), RAW_TABLE), partitionBy="load_date")
+    monkeypatch.delattr(streams, "replay")
+    staged = streams.stream_stage_upsert(spark, str(tmp_path))
+    assert_same_rows(staged.toArrow(), stage_prices(raw).toArrow())
