@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.windows import previous
-from quotemill.operators.dimensions import in_calendar
+from quotemill.functions.windows import previous, so_far
+from quotemill.operators.dimensions import END_OF_TIME, in_calendar
+from quotemill.operators.history import extracted_sectors
 from quotemill.operators.point_in_time import (
     UNKNOWN_SECTOR,
     Rule,
@@ -14,8 +15,10 @@ from quotemill.operators.point_in_time import (
     history_starts,
     join_spans,
     look_up,
+    winning_spans,
     with_sector,
 )
+from quotemill.operators.sectors import OTHER_SECTOR, mapped_sectors
 
 
 def key_coverage(bars: DataFrame, companies: DataFrame) -> DataFrame:
@@ -68,17 +71,18 @@ def month_end_flows(companies: DataFrame, first_month: date, last_month: date) -
     )
 
 
+def _current_sectors(companies: DataFrame, name: str) -> DataFrame:
+    """Column ``name``: the sector of each ticker's current version; of several, that of the latest to start."""
+    latest = F.max(F.struct("valid_from", "sector"))
+    return companies.where("is_current").groupBy("ticker").agg(latest["sector"].alias(name))
+
+
 def sector_then_and_now(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """The yearly traded value of ``prices_with_sector``, by the sector at the time and today's sector."""
-    current = (
-        companies.where("is_current")
-        .groupBy("ticker")
-        .agg(F.max(F.struct("valid_from", "sector"))["sector"].alias("sector_now"))
-    )
     return (
         prices.groupBy("ticker", F.year("price_date").alias("year"), F.col("sector").alias("sector_then"))
         .agg(F.count("*").alias("price_rows"), F.sum("dollar_volume").alias("dollar_volume"))
-        .join(current, "ticker", "left")
+        .join(_current_sectors(companies, "sector_now"), "ticker", "left")
         .fillna({"sector_now": UNKNOWN_SECTOR})
         .groupBy("year", "sector_then", "sector_now")
         .agg(
@@ -87,3 +91,43 @@ def sector_then_and_now(prices: DataFrame, companies: DataFrame) -> DataFrame:
             F.sum("dollar_volume").alias("dollar_volume"),
         )
     )
+
+
+def sector_periods(companies: DataFrame) -> DataFrame:
+    """Each company's history as the longest stretches of days ``[first_day, end_day)`` with one sector.
+
+    Overlaps and repeats are settled as in ``with_sector``, so a join on these periods never repeats a price.
+    """
+    # A ticker's winning spans do not overlap, so it has no more of them than there are days.
+    in_order = Window.partitionBy("ticker").orderBy("first_day")
+    adjoins = F.lag("end_day").over(in_order) == F.col("first_day")
+    return (
+        winning_spans(companies)
+        .withColumn("breaks", ~adjoins | (F.lag("sector").over(in_order) != F.col("sector")))
+        .withColumn("period_no", (F.count_if("breaks").over(so_far(in_order)) + 1).cast("int"))
+        .groupBy("ticker", "period_no", "sector")
+        .agg(F.min("first_day").alias("first_day"), F.max("end_day").alias("end_day"))
+        .withColumn("is_current", F.col("end_day") == END_OF_TIME.date())
+    )
+
+
+def source_conflicts(companies: DataFrame, sector_map: DataFrame, feed: DataFrame) -> DataFrame:
+    """The tickers on whose sector the rules, the stored history and the feed's latest extract disagree.
+
+    ``proposed_sector`` is the one that two sources name, or the only one named besides ``Other``.
+    """
+    latest = feed.where(F.col("snapshot_at") == feed.agg(F.max("snapshot_at")).scalar())
+    sources = (
+        mapped_sectors(sector_map)
+        .withColumnRenamed("sector", "rule_sector")
+        .join(_current_sectors(companies, "history_sector"), "ticker", "full")
+        .join(extracted_sectors(latest).select("ticker", F.col("sector").alias("feed_sector")), "ticker", "full")
+    )
+    opinions = [F.col(f"{source}_sector") for source in ("rule", "history", "feed")]
+    rule, history, outside = named = [F.nullif(opinion, F.lit(OTHER_SECTOR)) for opinion in opinions]
+    proposed = (
+        F.when(F.least(*named) == F.greatest(*named), F.least(*named))
+        .when((rule == history) | (rule == outside), rule)
+        .when(history == outside, history)
+    )
+    return sources.where(F.least(*opinions) != F.greatest(*opinions)).withColumn("proposed_sector", proposed)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.measures import adjustment_factor
 from quotemill.functions.times import is_weekday
 from quotemill.functions.windows import by_ticker, previous, so_far, whole
 from quotemill.operators.ranking import top_rows
@@ -100,8 +101,7 @@ def forward_fill(usable: DataFrame) -> DataFrame:
 
 def adjustment_events(usable: DataFrame) -> DataFrame:
     """Splits, dividends and inconsistencies, read from steps in the ratio of adjusted to plain close."""
-    factor = F.col("adj_close_price") / F.col("close_price")
-    step = F.col("factor_step")
+    factor, step = adjustment_factor(), F.col("factor_step")
     kind = (
         F.when(step >= _SPLIT, "split")
         .when(step <= _REVERSE_SPLIT, "reverse_split")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.measures import is_finite
 from quotemill.functions.windows import so_far
 from quotemill.operators.point_in_time import Rule, counted_spans, join_spans, with_sector
 from quotemill.operators.ranking import top_rows
@@ -91,3 +92,24 @@ def sector_day_totals(prices: DataFrame) -> DataFrame:
         F.avg("daily_pct_change").alias("avg_pct_change"),
         F.sum("dollar_volume").alias("dollar_volume"),
     )
+
+
+def weekday_patterns(fact: DataFrame, companies: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Change and range by sector and day of the week, following the fact's keys to both dimensions.
+
+    Rows without a company, or with a change or a range that is not a finite number, are left out.
+    """
+    sectors = companies.groupBy("company_key").agg(F.max("sector").alias("sector"))
+    change, spread = F.col("daily_pct_change"), F.try_divide("daily_range", "close_price") * 100
+    return (
+        fact.where(is_finite(change) & is_finite(spread))
+        .join(sectors, "company_key")
+        .join(calendar, F.col("price_date") == F.col("date_key"))
+        .groupBy("sector", "day_of_week", "day_name")
+        .agg(
+            F.count("*").alias("price_rows"),
+            F.avg(change).alias("avg_pct_change"),
+            F.avg((change > 0).cast("int")).alias("share_rising"),
+            F.avg(spread).alias("avg_pct_range"),
+        )
+    )

@@ -40,6 +40,11 @@ def dollar_volume() -> Column:
     return F.col("close_price") * F.col("volume").cast("double")
 
 
+def adjustment_factor() -> Column:
+    """What the vendor multiplied the close by, to allow for later splits and dividends."""
+    return F.col("adj_close_price") / F.col("close_price")
+
+
 def is_finite(value: Column) -> Column:
     """False for infinities and NaN, which Spark sorts above infinity; null for null."""
     return F.abs(value) < float("inf")

@@ -89,12 +89,16 @@ def membership_spells(universe_symbols: DataFrame) -> DataFrame:
     )
 
 
-def _sector_sightings(feed: DataFrame) -> DataFrame:
+def extracted_sectors(feed: DataFrame) -> DataFrame:
     """One sector per extract and ticker: the last one received, then the greatest."""
-    extracts = feed.withColumnRenamed("snapshot_at", "listed_at")
     order = [F.desc("received_at"), F.desc_nulls_last("sector")]
-    chosen = first_row(extracts.where(F.col("ticker").isNotNull()), ["ticker", "listed_at"], order)
-    return chosen.select("ticker", "sector", "listed_at").join(_number_lists(extracts), "listed_at")
+    chosen = first_row(feed.where(F.col("ticker").isNotNull()), ["ticker", "snapshot_at"], order)
+    return chosen.select("ticker", "sector", "snapshot_at")
+
+
+def _sector_sightings(feed: DataFrame) -> DataFrame:
+    extracts = _number_lists(feed.withColumnRenamed("snapshot_at", "listed_at"))
+    return extracted_sectors(feed).withColumnRenamed("snapshot_at", "listed_at").join(extracts, "listed_at")
 
 
 def _number_versions(versions: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from quotemill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# A look-back long enough to show that the vendor answers.
+SMOKE_TEST_DAYS = 30
+
 _NAMES_IN_WARNING = 20
 
 

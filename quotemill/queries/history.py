@@ -38,6 +38,17 @@ def company_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_history(Inputs(spark, data_dir).companies)
 
 
+def company_sector_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's history as stretches of days with one sector, safe to join on however flawed the history."""
+    return companies.sector_periods(Inputs(spark, data_dir).companies)
+
+
+def sector_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers on whose sector the rules, the stored history and the outside feed disagree."""
+    inputs = Inputs(spark, data_dir)
+    return companies.source_conflicts(inputs.companies, inputs.table("sector_map"), inputs.table("sector_feed"))
+
+
 def company_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many prices find their company version, and why the others do not."""
     inputs = Inputs(spark, data_dir)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.analytics import loads
+from quotemill.analytics import feed_health, loads, membership
 from quotemill.operators import extraction
 from quotemill.plans import extract, load, publish, upkeep
 from quotemill.plans.warehouse import LOAD_LOG, RAW_TABLE, Warehouse
@@ -33,6 +33,11 @@ def listing_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_pages.page_statuses(Inputs(spark, data_dir).table("listing_pages"))
 
 
+def page_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that joined or left an index between two fetches of its member page."""
+    return membership.membership_changes(Inputs(spark, data_dir).table("listing_pages"))
+
+
 def extract_prices(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +53,17 @@ def extract_prices(
     return extract.read_extract(store, summary.run_name)
 
 
+def extract_smoke_run(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Try the extract on the last month, into a test partition that publishing passes over, and read it back."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_warehouse().extracts
+    universe, quotes = inputs.table("universe_symbols"), inputs.table("vendor_quotes")
+    summary = extract.run_extract(universe, quotes, store, run_date, run_time, extract.SMOKE_TEST_DAYS, test_run=True)
+    return extract.read_extract(store, summary.run_name).withColumn("run_name", F.lit(summary.run_name))
+
+
 def _cells_and_universe(inputs: Inputs, run_date: date) -> tuple[DataFrame, DataFrame]:
     return (
         extraction.quote_cells(inputs.table("vendor_quotes"), run_date),
@@ -145,6 +161,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_reconciliation(inputs.raw, inputs.table("load_history"))
 
 
+def unresolved_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose loads failed and were never made good, with their last error."""
+    return feed_health.unresolved_failures(Inputs(spark, data_dir).table("load_history"))
+
+
 def raw_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, tickers and range of dates of the raw table: the quick look after a load."""
     return loads.verify_raw(Inputs(spark, data_dir).raw)

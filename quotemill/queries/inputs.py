@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.analytics.returns import daily_returns
 from quotemill.operators.dimensions import dim_company
 from quotemill.operators.facts import as_fact, prices_with_sector, with_versions
-from quotemill.operators.staging import stage_prices
+from quotemill.operators.staging import clean_prices, stage_prices
 from quotemill.operators.validation import usable_prices
 from quotemill.plans.daily import DailyIngest
 from quotemill.plans.runs import RunPolicy
@@ -71,6 +71,10 @@ class Inputs:
     def raw(self) -> DataFrame:
         return self.table("raw_prices")
 
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return clean_prices(self.raw)
+
     @cached_property
     def staged(self) -> DataFrame:
         return self._warehouse.staged_prices() if self._commit_with("raw_prices") else stage_prices(self.raw)

@@ -20,6 +20,12 @@ def sector_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.calendar_rollup(Inputs(spark, data_dir).with_sector, dim_date(spark))
 
 
+def weekday_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change and range by sector and day of the week, from the fact joined to its dimensions by key."""
+    inputs = Inputs(spark, data_dir)
+    return sectors.weekday_patterns(inputs.fact, inputs.companies, dim_date(spark))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five biggest gainers and losers within every sector."""
     return sectors.top_movers(Inputs(spark, data_dir).with_sector)

@@ -5,9 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import raw_audit, sketches
+from quotemill.analytics import feed_health, raw_audit, sketches
 from quotemill.operators.price_versions import price_versions, prices_as_known
-from quotemill.operators.staging import clean_prices, register_staging_view
+from quotemill.operators.staging import register_staging_view
 from quotemill.plans import incremental, load, upkeep
 from quotemill.plans.warehouse import LOAD_LOG, PRICE_VERSIONS, RAW_TABLE
 from quotemill.queries.inputs import RUN_TIME, Inputs
@@ -26,6 +26,11 @@ def usable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.validate_prices(inputs.new_warehouse().staging, inputs.staged)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checks send bars to quarantine, per load month."""
+    return feed_health.quarantine_summary(Inputs(spark, data_dir).staged)
+
+
 def merge_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged prices, load the new landing files, and merge those in instead of staging again."""
     inputs = Inputs(spark, data_dir)
@@ -45,15 +50,25 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audit.column_profile(Inputs(spark, data_dir).raw)
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each weekday's load came, and whether it brought a newer trading day."""
+    return feed_health.source_freshness(Inputs(spark, data_dir).cleaned)
+
+
+def correction_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old bars are when the vendor corrects them, and so how far back an extract has to look."""
+    return feed_health.correction_ages(Inputs(spark, data_dir).cleaned)
+
+
 def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the successive distinct versions of each bar, and return them."""
     inputs = Inputs(spark, data_dir)
-    return inputs.new_warehouse().staging.replace(PRICE_VERSIONS, price_versions(clean_prices(inputs.raw)))
+    return inputs.new_warehouse().staging.replace(PRICE_VERSIONS, price_versions(inputs.cleaned))
 
 
 def prices_as_known_at(spark: SparkSession, data_dir: str, days: Sequence[date] = QUARTER_ENDS) -> DataFrame:
     """The prices as the warehouse knew them on past days, marking those restated since."""
-    return prices_as_known(clean_prices(Inputs(spark, data_dir).raw), days)
+    return prices_as_known(Inputs(spark, data_dir).cleaned, days)
 
 
 def raw_archive_superseded(spark: SparkSession, data_dir: str, loaded_before: date = date(2025, 6, 1)) -> DataFrame:

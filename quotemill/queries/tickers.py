@@ -1,9 +1,12 @@
 """Each ticker's own series: its continuity, returns, trends and risk."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import continuity, returns, risk, trends
-from quotemill.queries.inputs import Inputs
+from quotemill.analytics import continuity, repairs, returns, risk, trends
+from quotemill.operators.extraction import current_universe
+from quotemill.queries.inputs import RUN_DATE, Inputs
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,23 @@ def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuity.adjustment_events(Inputs(spark, data_dir).usable)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The vendor requests that would fill the holes, replace frozen prices and bring every member up to date."""
+    inputs = Inputs(spark, data_dir)
+    return repairs.refetch_plan(inputs.usable, current_universe(inputs.table("universe_symbols"), run_date), run_date)
+
+
+def unit_error_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars quoted ten or a hundred times too high, with their corrected prices."""
+    return repairs.unit_error_repairs(Inputs(spark, data_dir).usable)
+
+
+def rebased_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole bars adjusted for splits and dividends, without the jumps between extracts of different age."""
+    inputs = Inputs(spark, data_dir)
+    return repairs.rebased_bars(inputs.usable, inputs.cleaned)
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close-to-close returns, adjusted for splits and dividends."""
     return Inputs(spark, data_dir).returns

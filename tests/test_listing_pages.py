@@ -1,10 +1,13 @@
 """Member lists in saved pages. The pages written here are made up."""
 
 from html.parser import HTMLParser
+from itertools import pairwise
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 
-from quotemill.queries.ingest import universe_from_pages
+from quotemill.analytics.membership import membership_changes
+from quotemill.queries.ingest import page_membership_changes, universe_from_pages
 from quotemill.sources.listing_pages import page_statuses, page_tickers
 from tests.rows import EVENING, table, values
 
@@ -66,13 +69,36 @@ def test_a_long_page_is_read_to_its_end():
     assert values(page_tickers(pages((200, html))), "row_no", "ticker")[-1] == (20_000, "T19999")
 
 
-def test_sample_pages_read_as_a_full_parser_reads_them(spark, sample_dir, caplog):
-    expected = []
-    for page in pq.read_table(f"{sample_dir}/listing_pages.parquet").to_pylist():
+def parsed_pages(data_dir):
+    """Each page with its ``tickers`` by row number, as the independent reader finds them."""
+    for page in pq.read_table(f"{data_dir}/listing_pages.parquet").to_pylist():
+        tickers = {}
         for first_table in TableReader(page["html"] or "").tables[:1]:
             header, *rows = [[cell.strip() for cell in row] for row in first_table]
             if page["http_status"] < 400 and "Symbol" in header:
                 symbols = enumerate((row[header.index("Symbol")] for row in rows), start=1)
-                expected += [(page["page_id"], no, symbol.replace(".", "-")) for no, symbol in symbols if symbol]
+                tickers = {row_no: symbol.replace(".", "-") for row_no, symbol in symbols if symbol}
+        yield page | {"tickers": tickers}
+
+
+def test_sample_pages_read_as_a_full_parser_reads_them(spark, sample_dir, caplog):
+    expected = [(page["page_id"], *member) for page in parsed_pages(sample_dir) for member in page["tickers"].items()]
     assert values(universe_from_pages(spark, sample_dir)) == sorted(expected)
     assert "failed_fetch" in caplog.text
+
+
+def test_changes_of_the_sample_pages_are_the_differences_of_their_lists(spark, sample_dir, as_if_large):
+    usable = [page for page in parsed_pages(sample_dir) if page["tickers"]]
+    expected = []
+    for earlier, page in pairwise(sorted(usable, key=itemgetter("url", "fetched_at", "page_id"))):
+        if earlier["url"] == page["url"]:
+            then, now = set(earlier["tickers"].values()), set(page["tickers"].values())
+            expected += [(page["page_id"], ticker, "joined" if ticker in now else "left") for ticker in then ^ now]
+    assert expected
+    assert values(page_membership_changes(spark, sample_dir), "page_id", "ticker", "change") == sorted(expected)
+
+
+def test_an_unusable_fetch_and_a_repeated_symbol_change_nothing():
+    twice = PLAIN.replace("<tr><td>A</td></tr>", "<tr><td>B.X</td></tr><tr><td>B-X</td></tr>")
+    fetches = pages((200, PLAIN), (500, None), (200, PLAIN), (200, "<p>"), (200, twice), (200, twice))
+    assert values(membership_changes(fetches), "page_id", "ticker", "change") == [(4, "A", "left"), (4, "B-X", "joined")]

@@ -21,6 +21,7 @@ UNSTATED_COLUMNS = {
 
 REFUSE_EMPTY_INPUT = {
     "extract_prices": NothingExtracted,
+    "extract_smoke_run": NothingExtracted,
     "daily_ingest_run": NothingExtracted,
     "end_to_end_refresh": NothingExtracted,
     "publish_latest_partition": NoSuchRun,
