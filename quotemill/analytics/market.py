@@ -44,8 +44,9 @@ def liquidity_ranks(usable: DataFrame) -> DataFrame:
         .select("price_month", "ticker", "value", median_of_sorted(F.col("days")).alias("median_value"))
     )
     ranked = number_rows(monthly, ["price_month"], [F.desc("median_value"), "ticker"])
+    # One row per month of the calendar at most, so it is safe to broadcast.
     totals = ranked.groupBy("price_month").agg(F.sum("value").alias("month_value"))
-    return ranked.join(totals, "price_month").select(
+    return ranked.join(F.broadcast(totals), "price_month").select(
         "price_month",
         "ticker",
         "median_value",

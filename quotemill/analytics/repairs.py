@@ -77,7 +77,7 @@ def _wrong_scale(price: str, tolerance: float) -> Column:
 def unit_error_repairs(usable: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """The bars quoted ten or a hundred times too high, with that ``scale`` and their prices divided by it.
 
-    Unlike a split, such an error is gone on the next row. The adjusted close is judged on its own.
+    Unlike a split, such an error is gone on the next row. The adjusted close is checked on its own.
     """
     scales = {"scale": _wrong_scale("close_price", tolerance), "adj_scale": _wrong_scale("adj_close_price", tolerance)}
     return (

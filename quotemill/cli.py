@@ -1,7 +1,7 @@
 """The command line. A command exits with 1 if a stage or a data test failed, so a scheduler can act on it."""
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -24,7 +24,9 @@ def _warehouse(parser: ArgumentParser) -> None:
 
 
 def _run(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="the folder that holds universe_symbols and vendor_quotes")
+    parser.add_argument("--data", help="where universe_symbols and vendor_quotes lie; default: in the warehouse")
+    parser.add_argument("--member-pages", help="saved HTML pages to take the universe from instead")
+    parser.add_argument("--downloads", nargs="+", help="wide Parquet or CSV files to take the quotes from instead")
     parser.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help=f"default: {commands.SCHEDULED_TIME} UTC")
     parser.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS, help="default: %(default)s")
@@ -110,7 +112,9 @@ def _parser() -> ArgumentParser:
 
     add(commands.sql, _warehouse, _output).add_argument("statement")
     query = add(commands.query, _output)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="a folder of input tables, or a warehouse's root folder")
     return parser
 

@@ -18,9 +18,11 @@ from quotemill.plans.publish import publish_extract, publish_run, read_published
 from quotemill.plans.runs import RunPolicy, RunReport
 from quotemill.plans.warehouse import RAW_TABLE, Warehouse, adopt_table
 from quotemill.queries.catalog import QUERIES
+from quotemill.queries.inputs import Inputs
 from quotemill.schemas import conform
 from quotemill.sources.landing import FileFormat, read_landing
-from quotemill.sources.tables import read_table
+from quotemill.sources.listing_pages import member_list, read_saved_pages
+from quotemill.sources.vendor import read_downloads
 from quotemill.streaming.catalog import connect
 from quotemill.streaming.sink import run_available
 
@@ -35,8 +37,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _daily_ingest(warehouse: Warehouse, args: Namespace) -> DailyIngest:
-    universe = read_table(warehouse.spark, args.data, "universe_symbols")
-    quotes = read_table(warehouse.spark, args.data, "vendor_quotes")
+    spark = warehouse.spark
+    inputs = Inputs(spark, args.data or args.warehouse)
+    if args.member_pages:
+        universe = member_list(read_saved_pages(spark, args.member_pages), args.run_date)
+    else:
+        universe = inputs.table("universe_symbols")
+    quotes = read_downloads(spark, args.downloads) if args.downloads else inputs.table("vendor_quotes")
     run_time = args.run_time or datetime.combine(args.run_date, SCHEDULED_TIME)
     return DailyIngest(warehouse, universe, quotes, args.run_date, run_time, args.look_back_days)
 

@@ -84,7 +84,7 @@ def _features(moves: DataFrame, sectors: list[str]) -> DataFrame:
     has_peers = F.col("peers").isNotNull()
     likeness = _partial_correlation(F.when(has_peers, move), F.col("peers"), F.col("market"))
     return (
-        moves.join(days, "price_date")
+        moves.join(materialize(days, "sector-days"), "price_date")
         .select(*ticker, move, "market", F.posexplode(F.array(*peers)).alias("sector_no", "peers"))
         .groupBy(*ticker, "sector_no")
         .agg(clip(likeness, 1.0).alias("likeness"))

@@ -54,7 +54,7 @@ def to_raw(landing: DataFrame, load_date: Column) -> DataFrame:
 
 
 def epoch_units(landing: DataFrame) -> DataFrame:
-    """One row per file with the ``epoch_unit`` of its dates, judged by the largest of them."""
+    """One row per file with the ``epoch_unit`` of its dates, going by the largest of them."""
     guesses = [
         F.when((F.max("date") >= least) | (F.min("date") <= -least), unit)
         for unit, least in _UNIT_THRESHOLDS.items()

@@ -92,7 +92,7 @@ def _rows_concerned(test: DataTest) -> Column:
     return F.count(test.column)
 
 
-def _judge(groups: DataFrame, name: str, test: DataTest, models: Models) -> DataFrame:
+def _apply_check(groups: DataFrame, name: str, test: DataTest, models: Models) -> DataFrame:
     """Make the test's count, in column ``name``, null for the groups that pass."""
     rows = F.col(name)
     match Check(test.check):
@@ -122,7 +122,7 @@ def _findings(models: Models, tests: Sequence[DataTest], origins: Mapping[str, s
         counts = [_rows_concerned(test).alias(f"test_{number}") for number, test in numbered.items()]
         groups = models[model].groupBy(offender.alias("offender")).agg(*counts)
         for number, test in numbered.items():
-            groups = _judge(groups, f"test_{number}", test, models)
+            groups = _apply_check(groups, f"test_{number}", test, models)
         by_test = F.map_from_arrays(F.lit(list(numbered)), F.array(*[f"test_{number}" for number in numbered]))
         parts.append(groups.select(F.col("offender").cast("string"), F.explode(by_test).alias("test_no", "row_count")))
     return reduce(DataFrame.union, parts).where(F.col("row_count").isNotNull())

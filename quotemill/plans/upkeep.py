@@ -26,13 +26,13 @@ class RowsLost(RuntimeError):
 
 def validate_prices(staging: Store, staged: DataFrame) -> DataFrame:
     """Store the usable bars and, with every check they fail, the others, in one pass. Returns the usable."""
-    judged = staged.withColumn("table", F.when(is_usable(), USABLE_PRICES).otherwise(QUARANTINE))
-    judged = judged.withColumn("failed_checks", F.when(F.col("table") == QUARANTINE, failed_checks()))
+    routed = staged.withColumn("table", F.when(is_usable(), USABLE_PRICES).otherwise(QUARANTINE))
+    routed = routed.withColumn("failed_checks", F.when(F.col("table") == QUARANTINE, failed_checks()))
     tables = {USABLE_PRICES: USABLE_COLUMNS, QUARANTINE: [*staged.columns, "failed_checks"]}
     with staging.transaction() as changes:
         for table, columns in tables.items():
-            changes.create(table, judged.select(*columns).schema)
-        changes.distribute(judged, by="table", tables=list(tables))
+            changes.create(table, routed.select(*columns).schema)
+        changes.distribute(routed, by="table", tables=list(tables))
     return changes.read(USABLE_PRICES)
 
 

@@ -1,5 +1,5 @@
 -- uses: stage_prices
-WITH judged AS (
+WITH checked AS (
     SELECT ticker, date_trunc('month', warehouse_loaded_date)::DATE AS load_month, list_distinct([
         if(ticker <> '', NULL, 'has_ticker'),
         if(price_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-30', NULL, 'in_calendar'),
@@ -17,5 +17,5 @@ WITH judged AS (
 )
 SELECT load_month, failed_check, count(*) AS bar_count, count(DISTINCT ticker) AS ticker_count,
     count(*) FILTER (len(faults) = 1) AS sole_fault_count
-FROM (SELECT *, unnest(faults) AS failed_check FROM judged)
+FROM (SELECT *, unnest(faults) AS failed_check FROM checked)
 GROUP BY ALL

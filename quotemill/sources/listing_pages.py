@@ -5,12 +5,15 @@ and the one column that matters.
 """
 
 import html
+from datetime import date
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import symbol_to_ticker
+from quotemill.functions.times import to_wall_time
+from quotemill.schemas import UNIVERSE_SYMBOLS
 from quotemill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -87,3 +90,20 @@ def page_tickers(pages: DataFrame) -> DataFrame:
         .select("page_id", "row_no", symbol_to_ticker(text(cell)).alias("ticker"))
         .where(F.col("ticker") != "")
     )
+
+
+def member_list(pages: DataFrame, list_date: date) -> DataFrame:
+    """The tickers of all ``pages`` as one dated list, in the shape of ``UNIVERSE_SYMBOLS``."""
+    no_name = F.lit(None).cast("string")
+    return page_tickers(pages).select(F.lit(list_date), "ticker", no_name).toDF(*UNIVERSE_SYMBOLS.names)
+
+
+def read_saved_pages(spark: SparkSession, location: str) -> DataFrame:
+    """An HTML file in UTF-8, or a folder of them, in the shape of ``LISTING_PAGES``."""
+    return spark.read.text(location, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("page_id"),
+        F.col("_metadata.file_path").alias("url"),
+        to_wall_time(F.col("_metadata.file_modification_time")).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("html"),
+    )

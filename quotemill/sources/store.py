@@ -9,7 +9,7 @@ Nothing is ever deleted here. ``Store.unused_folders`` tells a retention policy
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
@@ -162,11 +162,17 @@ class Store:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._known = max((int(name) for name in self.folder.names(_LOG) if name.isdigit()), default=0)
+        self._known = 0
 
     def _latest_number(self) -> int:
-        while self.folder.exists(_commit_file(self._known + 1)):
-            self._known += 1
+        # Commits are numbered without gaps, so growing and then shrinking steps find the last without a listing.
+        step = 1
+        while step:
+            if self.folder.exists(_commit_file(self._known + step)):
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
         return self._known
 
     def latest(self) -> Commit:

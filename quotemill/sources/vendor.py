@@ -1,21 +1,46 @@
-"""Vendor downloads that have one column per ticker and field."""
+"""Vendor downloads that have one row per day and one column per ticker and field."""
 
-from pyspark.sql import DataFrame
+import json
+import re
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.times import TICKS_PER_MILLISECOND, epoch_to_date, floor_divide
+
+# A column is named like AAPL|Adj Close, or like ('AAPL', 'Adj Close') where pandas saved two levels of names.
+_COLUMN_NAMES = (
+    re.compile(r"(?P<ticker>[^|]+)\|(?P<field_name>.+)"),
+    re.compile(r"\('(?P<ticker>[^']+)', '(?P<field_name>[^']+)'\)"),
+)
+
 
-def wide_to_quotes(wide: DataFrame, batch_id: int, date_column: str = "Date", separator: str = "|") -> DataFrame:
-    """Bring a download with columns such as ``AAPL|Adj Close`` into the shape of ``VENDOR_QUOTES``."""
-    cells = []
-    for column in wide.columns:
-        ticker, found, field_name = column.partition(separator)
-        if found:
-            amount = F.col(f"`{column.replace('`', '``')}`").cast("double").alias("amount")
-            cells.append(F.struct(F.lit(ticker).alias("ticker"), F.lit(field_name).alias("field_name"), amount))
-    if not cells:
-        raise ValueError(f"No column is named like TICKER{separator}Field")
-    return wide.select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        F.col(date_column).cast("date").alias("quote_date"),
-        F.array(*cells).alias("cells"),
+def wide_to_quotes(wide: DataFrame, batch_id: int, date_column: str = "Date") -> DataFrame:
+    """Bring one download into the shape of ``VENDOR_QUOTES``."""
+    named = {column: match for column in wide.columns for form in _COLUMN_NAMES if (match := form.fullmatch(column))}
+    if not named:
+        raise ValueError("No column is named like TICKER|Field or ('TICKER', 'Field')")
+    # A download has thousands of columns, so each of these arrays reaches Spark as one text.
+    labels = json.dumps([match.groupdict() for match in named.values()])
+    amounts = ", ".join(f"double(`{column.replace('`', '``')}`)" for column in named)
+    cells = F.zip_with(
+        F.from_json(F.lit(labels), "array<struct<ticker: string, field_name: string>>"),
+        F.expr(f"array({amounts})"),
+        lambda label, amount: label.withField("amount", amount),
     )
+    # Spark reads the nanosecond timestamps of pandas as integers.
+    is_nanoseconds = dict(wide.dtypes)[date_column] == "bigint"
+    day = F.col(date_column)
+    day = epoch_to_date(floor_divide(day, TICKS_PER_MILLISECOND["ns"])) if is_nanoseconds else day.cast("date")
+    return wide.select(F.lit(batch_id).cast("long").alias("batch_id"), day.alias("quote_date"), cells.alias("cells"))
+
+
+def read_downloads(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Downloads saved as Parquet or ``.csv``, as ``VENDOR_QUOTES``. A later one corrects an earlier one."""
+    downloads = [
+        spark.read.csv(location, header=True) if location.endswith(".csv") else spark.read.parquet(location)
+        for location in locations
+    ]
+    return reduce(DataFrame.union, [wide_to_quotes(wide, batch_id) for batch_id, wide in enumerate(downloads)])

@@ -125,7 +125,9 @@ def _company_versions(random: Random) -> list[dict]:
         return datetime(2024, 6, 29) + timedelta(days=23 * random.randrange(16)) + since_midnight
 
     owners = ["HOT"] * 12 + random.choices([*TICKERS[1:7], "NOPRICES", "LONE", ""], k=24)
-    rows = [version(owner, random.choice(SECTORS), moment(), random.choice([None, moment(), moment()])) for owner in owners]
+    rows = [
+        version(owner, random.choice(SECTORS), moment(), random.choice([None, moment(), moment()])) for owner in owners
+    ]
     return rows + random.choices(rows, k=6)
 
 
@@ -134,7 +136,8 @@ def write_hostile_tables(folder: Path, seed: int = 7) -> str:
     landing, attempts = _landing(random)
     symbols = ["HOT", "AAA", "BRK.B", "BRK-B", "CCC", "ÉLAN", "GHOST", None]
     universe = [row for month in range(1, 6) for row in members(date(2025, month, 3), *random.choices(symbols, k=8))]
-    universe += members(date(2025, 2, 20), None) + members(date(2025, 7, 1), *symbols) + members(date(2025, 8, 1), "HOT")
+    universe += members(date(2025, 2, 20), None) + members(date(2025, 7, 1), *symbols)
+    universe += members(date(2025, 8, 1), "HOT")
     return write_tables(
         folder,
         raw_prices=_raw_prices(random),

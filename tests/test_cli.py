@@ -4,6 +4,7 @@ from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -60,6 +61,21 @@ def test_a_refresh_resumes_an_ingest_and_failed_tests_set_the_exit_code(run, cap
     assert run("test", "--suite", "history") == 1
 
 
+def test_a_saved_page_and_wide_downloads_are_ingested(run, select, tmp_path):
+    # A made-up member page, a download of 500 tickers as pandas saves it, and a later correction.
+    page, download, retry = tmp_path / "members.html", tmp_path / "download.parquet", tmp_path / "retry.csv"
+    page.write_text("<table>\n<tr><th>Symbol</th></tr>\n<tr><td>T1</td></tr><tr><td>BRK.B</td></tr></table>")
+    tickers = ["BRK-B", *(f"T{number}" for number in range(499))]
+    columns = pd.MultiIndex.from_product([tickers, ["Open", "High", "Low", "Close", "Adj Close", "Volume"]])
+    pd.DataFrame(5, pd.DatetimeIndex(["2025-02-28"], name="Date"), columns).to_parquet(download)
+    retry.write_text("Date,T1|Close,BRK-B|Close\n2025-02-28,6.5,\n")
+
+    assert run("ingest", "--member-pages", page, "--downloads", download, retry, "--retries", "0") == 0
+    friday = date(2025, 2, 28)
+    bars = select("SELECT ticker, date, close, volume FROM raw_prices")
+    assert bars == [("BRK-B", friday, 5, 5), ("T1", friday, 6.5, None)]
+
+
 def test_a_failed_stage_sets_the_exit_code(run):
     assert run("ingest", "--look-back-days", "1", "--retries", "0") == 1
 

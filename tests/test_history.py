@@ -48,12 +48,14 @@ def test_versions_opened_at_one_time_have_different_ids(store):
 def test_null_is_a_sector_like_any_other():
     stored = table("company_snapshot", version("A", None, JANUARY), version("B", "Energy", JANUARY))
     history = apply_snapshot(stored, sector_map(A=None, B=None), MARCH)
-    assert values(history, "ticker", "sector", "dbt_valid_to") == [("A", None, None), ("B", None, None), ("B", "Energy", MARCH)]
+    versions = values(history, "ticker", "sector", "dbt_valid_to")
+    assert versions == [("A", None, None), ("B", None, None), ("B", "Energy", MARCH)]
 
 
 def test_the_first_rule_decides_and_the_rest_is_other(spark):
     tickers = sector_map(XOM="", xom="", V="").select("ticker")
-    assert values(classify(tickers, sector_map_from_rules(spark))) == [("V", "Financials"), ("XOM", "Energy"), ("xom", "Other")]
+    built_in = sector_map_from_rules(spark)
+    assert values(classify(tickers, built_in)) == [("V", "Financials"), ("XOM", "Energy"), ("xom", "Other")]
     overlapping = sector_map_from_rules(spark, {"Technology": "V", "Consumer": "V XOM xom"})
     assert values(classify(tickers, overlapping), "sector") == ["Consumer", "Consumer", "Technology"]
 
@@ -83,6 +85,7 @@ def test_repairing_from_any_extract_equals_rebuilding(spark, hostile_dir, day_no
 
 def test_both_spellings_of_a_symbol_continue_a_spell():
     days = [date(2025, month, 1) for month in range(1, 5)]
-    lists = [*members(days[0], "B.A", "B-A"), *members(days[1], "B-A"), *members(days[2], None), *members(days[3], "B.A")]
+    symbols = [("B.A", "B-A"), ("B-A",), (None,), ("B.A",)]
+    lists = [row for day, listed in zip(days, symbols, strict=True) for row in members(day, *listed)]
     spells = membership_spells(table("universe_symbols", *lists))
     assert values(spells) == [("B-A", days[0], days[2], 2), ("B-A", days[3], None, 1)]

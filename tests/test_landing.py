@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 

@@ -53,11 +53,13 @@ def test_markup_entities_and_white_space_are_removed():
         <tr><td>x</td><td><a href='?a>b'>brk&period;B</a>\n</td><td>y</td></tr>
         <tr><td>x</td><td>&nbsp;</td></tr> <tr><td>short</td></tr> <tr></tr>
         <tr><th>x</th><td>A&amp;lt;B &lt;i&gt;</td></tr> <tr><td></td><td>brk.B</td></tr></TABLE>{PLAIN}"""
-    assert values(page_tickers(pages((200, html))), "row_no", "ticker") == [(1, "brk-B"), (5, "A&lt;B <i>"), (6, "brk-B")]
+    tickers = values(page_tickers(pages((200, html))), "row_no", "ticker")
+    assert tickers == [(1, "brk-B"), (5, "A&lt;B <i>"), (6, "brk-B")]
 
 
 def test_unusable_pages_give_a_reason_and_no_tickers():
-    fetches = pages((399, PLAIN), (400, PLAIN), (200, None), (200, "<p>"), (200, PLAIN.replace("Symbol", "Name") + PLAIN))
+    symbols_come_second = PLAIN.replace("Symbol", "Name") + PLAIN
+    fetches = pages((399, PLAIN), (400, PLAIN), (200, None), (200, "<p>"), (200, symbols_come_second))
     statuses = [status for _, status in values(page_statuses(fetches), "page_id", "status")]
     assert statuses == ["ok", "failed_fetch", "failed_fetch", "no_table", "no_symbol_column"]
     assert values(page_tickers(fetches)) == [(0, 1, "A")]
@@ -101,4 +103,5 @@ def test_changes_of_the_sample_pages_are_the_differences_of_their_lists(spark, s
 def test_an_unusable_fetch_and_a_repeated_symbol_change_nothing():
     twice = PLAIN.replace("<tr><td>A</td></tr>", "<tr><td>B.X</td></tr><tr><td>B-X</td></tr>")
     fetches = pages((200, PLAIN), (500, None), (200, PLAIN), (200, "<p>"), (200, twice), (200, twice))
-    assert values(membership_changes(fetches), "page_id", "ticker", "change") == [(4, "A", "left"), (4, "B-X", "joined")]
+    changes = values(membership_changes(fetches), "page_id", "ticker", "change")
+    assert changes == [(4, "A", "left"), (4, "B-X", "joined")]

@@ -68,7 +68,8 @@ def test_catching_up_stores_what_the_loads_before_the_first_bad_file_did(store):
         ("ABORTED", 3, 1, 0, 2),
     ]
     assert values(store.read(RAW_TABLE), "load_date") == [DAY, DAY + timedelta(days=1)]
-    assert "d_prices.parquet, column date" in dict(values(store.read(LOAD_LOG), "source_file", "first_error"))[landing_path("e")]
+    errors = dict(values(store.read(LOAD_LOG), "source_file", "first_error"))
+    assert "d_prices.parquet, column date" in errors[landing_path("e")]
 
 
 def test_setting_up_again_gives_the_same_warehouse(warehouse, files):

@@ -55,7 +55,8 @@ def test_segments_are_compact_around_their_means(spark, request, tables):
     returns = stated("daily_returns", data_dir).groupby("ticker").log_return
     usable = stated("usable_prices", data_dir)
     liquidity = np.log1p(usable.close_price * usable.volume.astype(float)).groupby(usable.ticker).mean()
-    features = pd.concat([returns.mean(), returns.std(), liquidity], axis=1).loc[returns.size().loc[lambda n: n >= 60].index]
+    features = pd.concat([returns.mean(), returns.std(), liquidity], axis=1)
+    features = features.loc[returns.size().loc[lambda n: n >= 60].index]
 
     found = models.risk_profile_clusters(spark, data_dir).toArrow().to_pandas().set_index("ticker").sort_index()
     np.testing.assert_allclose(found.drop(columns="cluster_no"), features, atol=1e-12)
@@ -80,7 +81,8 @@ def test_the_range_forecast_is_the_least_squares_fit(spark, request, tables):
 
     found = values(models.range_forecast(spark, data_dir))
     assert [row[:2] for row in found] == list(zip(future.ticker, future.price_date, strict=True))
-    np.testing.assert_allclose([row[2:] for row in found], np.c_[future.y, future[["one", 1, 5, 22]] @ weights], rtol=1e-8)
+    expected = np.c_[future.y, future[["one", 1, 5, 22]] @ weights]
+    np.testing.assert_allclose([row[2:] for row in found], expected, rtol=1e-8)
 
 
 def test_the_volume_forecast_beats_repeating_and_never_looks_ahead(spark, sample_dir):
@@ -96,7 +98,8 @@ def test_the_volume_forecast_beats_repeating_and_never_looks_ahead(spark, sample
 
     day = date(2025, 5, 1)
     factor = F.when(F.col("price_date") >= day, 3).otherwise(1)
-    altered = volume_forecast(usable.withColumns({name: F.col(name) * factor for name in ("volume", "close_price")}), CUTOFF)
+    scaled = {name: F.col(name) * factor for name in ("volume", "close_price")}
+    altered = volume_forecast(usable.withColumns(scaled), CUTOFF)
     before, after = ([row[-1] for row in values(rows) if row[1] <= day] for rows in (forecast, altered))
     np.testing.assert_allclose(after, before, rtol=1e-9)
 

@@ -72,5 +72,6 @@ def test_heavy_tickers_among_more_tickers_than_the_sketch_tracks():
     number = F.col("number")
     ticker = F.when(number % 100 == 0, "AT_LIMIT").when(number % 125 == 1, "BELOW").otherwise(number.cast("string"))
     raw = table("raw_prices", raw_row()).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(300_000))))
-    [(name, estimate)] = values(heavy_tickers(raw.repartition(4).withColumn("ticker", ticker)), "ticker", "row_estimate")
+    heavy = heavy_tickers(raw.repartition(4).withColumn("ticker", ticker))
+    [(name, estimate)] = values(heavy, "ticker", "row_estimate")
     assert (name, estimate) == ("AT_LIMIT", pytest.approx(3_000, abs=300))

@@ -49,4 +49,5 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain, hub, ring = nodes[:200], nodes[200:490], nodes[490:]
     links = [*zip(chain, chain[1:]), *[(max(hub), node) for node in hub], *zip(ring, ring[1:] + ring[:1])] * 2
     roots = component_roots(spark.createDataFrame(links, "a int, b int"))
-    assert values(roots) == sorted((node, min(part)) for part in (chain, hub, ring) for node in part if node > min(part))
+    expected = [(node, min(part)) for part in (chain, hub, ring) for node in part if node > min(part)]
+    assert values(roots) == sorted(expected)

@@ -30,6 +30,13 @@ def test_a_table_can_be_rebuilt_from_itself_while_others_read_it(spark, store):
     assert values(Store(spark, store.folder.location).read("a"), "id") == [10, 11]
 
 
+def test_a_new_reader_finds_the_last_of_any_number_of_commits(spark, store):
+    for number in range(1, 20):
+        with store.transaction() as changes:
+            changes.marks["number"] = number
+        assert Store(spark, store.folder.location).latest().marks == {"number": number}
+
+
 def test_of_two_writers_the_first_to_commit_wins(spark, store):
     with pytest.raises(CommitConflict), store.transaction() as slower:
         slower.replace("a", spark.range(5))
