@@ -52,7 +52,7 @@ def _marts(parser: ArgumentParser) -> None:
     parser.add_argument("--snapshot-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     parser.add_argument("--extend-first-version", action="store_true", help="give older prices a company too")
     parser.add_argument("--drop-blank-tickers", action="store_true", help="reject tickers of spaces only")
-    parser.add_argument("--merge-loads", action="store_true", help="keep the latest prices stored for later builds")
+    parser.add_argument("--incremental", action="store_true", help="redo only what the new loads affect")
     _suite(parser)
 
 

@@ -10,10 +10,11 @@ from quotemill.operators.sectors import sector_map_from_rules
 from quotemill.plans import upkeep
 from quotemill.plans.daily import DailyIngest
 from quotemill.plans.extract import read_extract, run_extract
-from quotemill.plans.incremental import merge_new_loads
+from quotemill.plans.fact import FactOptions
 from quotemill.plans.load import bootstrap as bootstrap_warehouse
 from quotemill.plans.load import load_files, loaded_files
 from quotemill.plans.marts import TEST_STAGE, MartBuild, MartOptions, check_warehouse
+from quotemill.plans.merge import merge_new_loads
 from quotemill.plans.publish import publish_extract, publish_run, read_published
 from quotemill.plans.runs import RunPolicy, RunReport
 from quotemill.plans.warehouse import RAW_TABLE, Warehouse, adopt_table
@@ -64,8 +65,8 @@ def _mart_build(warehouse: Warehouse, args: Namespace) -> MartBuild:
         rules = conform(warehouse.spark.read.parquet(args.sector_map), "sector_map")
     else:
         rules = sector_map_from_rules(warehouse.spark)
-    options = MartOptions(args.extend_first_version, args.drop_blank_tickers, SUITES[args.suite], args.merge_loads)
-    return MartBuild(warehouse, rules, args.snapshot_at, options)
+    fact = FactOptions(args.extend_first_version, args.drop_blank_tickers)
+    return MartBuild(warehouse, rules, args.snapshot_at, MartOptions(fact, SUITES[args.suite], args.incremental))
 
 
 def _policy(args: Namespace) -> RunPolicy:

@@ -137,17 +137,32 @@ def winning_spans(companies: DataFrame, rule: Rule = Rule.DAY) -> DataFrame:
     )
 
 
+def _steps(weight: int = 1) -> Column:
+    """Two rows per span: a ``step`` of ``weight`` at the ``cut`` where it starts, and the opposite where it ends."""
+    return F.explode(F.create_map("first_day", F.lit(weight), "end_day", F.lit(-weight))).alias("cut", "step")
+
+
+def first_changes(old_spans: DataFrame, new_spans: DataFrame) -> DataFrame:
+    """Each ticker whose spans differ, with ``changed_from``, the first day that matches other company keys."""
+    keys = ["ticker", "company_key"]
+    return (
+        new_spans.select(*keys, _steps())
+        .union(old_spans.select(*keys, _steps(-1)))
+        .groupBy(*keys, "cut")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
+        .groupBy("ticker")
+        .agg(F.min("cut").alias("changed_from"))
+    )
+
+
 def counted_spans(companies: DataFrame, rule: Rule = Rule.DAY, per: Sequence[str] = ()) -> DataFrame:
     """Spans that never overlap within a ticker and ``per``, with ``matches``, the versions on their days."""
     keys = ["ticker", *per]
-    steps = F.array(
-        F.struct(F.col("first_day").alias("cut"), F.lit(1).alias("step")),
-        F.struct(F.col("end_day").alias("cut"), F.lit(-1).alias("step")),
-    )
     in_order = Window.partitionBy(*keys).orderBy("cut")
     return (
         version_spans(companies, rule)
-        .select(*keys, F.inline(steps))
+        .select(*keys, _steps())
         .groupBy(*keys, "cut")
         .agg(F.sum("step").alias("step"))
         .select(

@@ -1,41 +1,33 @@
 """Which staged bars are possible, and so fit for analysis."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.measures import is_finite
-from quotemill.functions.times import is_weekday
-from quotemill.operators.dimensions import in_calendar
+from quotemill.operators.dimensions import CALENDAR_END, CALENDAR_START
 from quotemill.operators.staging import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
 
 USABLE_COLUMNS = [*BAR_KEY, *BAR_VALUES]
 
-
-def _checks() -> dict[str, Column]:
-    """What must be true of a bar. A check whose outcome is null has failed."""
-    low, high = F.col("low_price"), F.col("high_price")
-    return {
-        "has_ticker": F.col("ticker") != "",
-        "in_calendar": in_calendar(F.col("price_date")),
-        "on_weekday": is_weekday(F.col("price_date")),
-        **{f"{name}_positive": (F.col(name) > 0) & is_finite(F.col(name)) for name in PRICE_COLUMNS},
-        "open_within_range": F.col("open_price").between(low, high),
-        "close_within_range": F.col("close_price").between(low, high),
-        "volume_not_negative": F.col("volume").isNull() | (F.col("volume") >= 0),
-    }
+# What must be true of a bar. A check whose outcome is null has failed, and NaN is not below infinity.
+CHECKS = {
+    "has_ticker": "ticker != ''",
+    "in_calendar": f"price_date >= DATE '{CALENDAR_START}' AND price_date < DATE '{CALENDAR_END}'",
+    "on_weekday": "weekday(price_date) < 5",
+    **{f"{price}_positive": f"{price} > 0 AND {price} < double('inf')" for price in PRICE_COLUMNS},
+    "open_within_range": "low_price <= open_price AND open_price <= high_price",
+    "close_within_range": "low_price <= close_price AND close_price <= high_price",
+    "volume_not_negative": "volume IS NULL OR volume >= 0",
+}
 
 
 def is_usable() -> Column:
     """True for a bar that passes every check; false or null otherwise."""
-    return reduce(operator.and_, _checks().values())
+    return F.expr(" AND ".join(f"({check})" for check in CHECKS.values()))
 
 
 def failed_checks() -> Column:
     """The names of all checks that a bar fails."""
-    names = [F.when(passes, None).otherwise(name) for name, passes in _checks().items()]
+    names = [F.when(F.expr(check), None).otherwise(name) for name, check in CHECKS.items()]
     return F.array_compact(F.array(*names))
 
 

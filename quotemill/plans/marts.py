@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators.dimensions import dim_company, dim_date
-from quotemill.operators.facts import clustered_fact, with_versions
 from quotemill.operators.history import apply_snapshot
-from quotemill.operators.layout import PERIOD, periods_between
 from quotemill.operators.quality import DECLARED_TESTS, DataTest, Models, run_tests
 from quotemill.operators.sectors import classify
 from quotemill.operators.staging import BAR_KEY, STAGING_VIEW, register_staging_view
-from quotemill.plans.incremental import merge_new_loads
+from quotemill.plans.fact import FactOptions, store_fact, update_fact
+from quotemill.plans.merge import merge_new_loads
 from quotemill.plans.runs import RunPolicy, RunReport, Stages, run_stages
 from quotemill.plans.warehouse import CALENDAR, COMPANIES, COMPANY_HISTORY, FACT, RAW_TABLE, TEST_RESULTS, Warehouse
 from quotemill.scratch import materialize
@@ -38,15 +37,15 @@ MODEL_KEYS = {
 
 @dataclass(frozen=True)
 class MartOptions:
-    """See ``with_versions`` for ``extend_first_version`` and ``clean_prices`` for ``drop_blank_tickers``.
+    """How the marts are built.
 
-    With ``merge_loads``, a build first runs ``merge_new_loads``, so that no load is read by more than one build.
+    An ``incremental`` build merges the new loads into the stored latest prices and rewrites only the affected
+    periods of the fact. Its tables are the same as those of a full build.
     """
 
-    extend_first_version: bool = False
-    drop_blank_tickers: bool = False
+    fact: FactOptions = FactOptions()
     tests: Sequence[DataTest] = DECLARED_TESTS
-    merge_loads: bool = False
+    incremental: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,23 +65,6 @@ def update_history(analytics: Store, tickers: DataFrame, sector_map: DataFrame,
     return changes.read(COMPANY_HISTORY)
 
 
-def store_fact(analytics: Store, keyed: DataFrame) -> DataFrame:
-    """Replace the stored fact by that of staged prices with a ``company_key``, clustered by date and ticker."""
-    return analytics.replace(FACT, clustered_fact(keyed), partition_by=PERIOD)
-
-
-def read_fact_slice(
-    analytics: Store, first: date, last: date, tickers: DataFrame | Sequence[str] | None = None
-) -> DataFrame:
-    """The stored fact from ``first`` through ``last``, for all or some tickers. Other periods stay unread."""
-    commit = analytics.latest()
-    periods = periods_between(commit.partitions(FACT), first, last)
-    rows = commit.read(FACT, periods).where(F.col("price_date").between(first, last))
-    if isinstance(tickers, DataFrame):
-        return rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi").select(*rows.columns)
-    return rows if tickers is None else rows.where(F.col("ticker").isin(list(tickers)))
-
-
 def check_models(analytics: Store, models: Models, tests: Sequence[DataTest] = DECLARED_TESTS) -> Verdict:
     """Run every test, store one result per test, and say whether all passed."""
     results = analytics.replace(TEST_RESULTS, run_tests(models, tests)).collect()
@@ -138,19 +120,16 @@ class MartBuild:
         )
         return reduce(DataFrame.unionByName, counts).join(tests, "model_name", "left").fillna(0)
 
-    def _accepted(self, prices: DataFrame) -> DataFrame:
-        return prices.where(F.col("ticker") != "") if self.options.drop_blank_tickers else prices
-
     def _staged(self) -> DataFrame:
-        return self._accepted(self.warehouse.staged_prices())
+        return self.options.fact.accepted(self.warehouse.staged_prices())
 
     def _staging(self) -> None:
-        if self.options.merge_loads:
+        if self.options.incremental:
             merge_new_loads(self.warehouse)
         register_staging_view(self._staged())
 
     def _history(self) -> None:
-        tickers = self._accepted(self.warehouse.price_copies()).select("ticker").distinct()
+        tickers = self.options.fact.accepted(self.warehouse.price_copies()).select("ticker").distinct()
         update_history(self.warehouse.analytics, tickers, self.sector_map, self.snapshot_at)
 
     def _companies(self) -> None:
@@ -161,9 +140,12 @@ class MartBuild:
         self.warehouse.analytics.replace(CALENDAR, dim_date(self.warehouse.spark))
 
     def _fact(self) -> None:
-        analytics = self.warehouse.analytics
-        keyed = with_versions(self._staged(), analytics.read(COMPANIES), self.options.extend_first_version)
-        store_fact(analytics, keyed)
+        analytics, options = self.warehouse.analytics, self.options.fact
+        # A run may resume from one that was not incremental, and then has merged nothing.
+        if self.options.incremental and self.warehouse.is_merged():
+            update_fact(analytics, self.warehouse.staging, options)
+        else:
+            store_fact(analytics, options.keyed(self.warehouse.staged_prices(), analytics.read(COMPANIES)))
 
     def _tests(self) -> Verdict:
         return check_warehouse(self.warehouse, self.options.tests)

@@ -77,11 +77,14 @@ class Warehouse:
         copies = clean_prices(raw.read(RAW_TABLE, since=since))
         return copies.union(staging.read(MERGED_PRICES).select(*STAGED_COLUMNS)) if since else copies
 
+    def is_merged(self) -> bool:
+        """Whether the merged prices include every load so far."""
+        return self.staging.latest().marks.get(MERGED_PRICES) == self.raw.latest().number
+
     def staged_prices(self) -> DataFrame:
         """``stage_prices`` of the raw table as of now. Right after a merge, it is a plain scan."""
-        staging = self.staging.latest()
-        if staging.marks.get(MERGED_PRICES) == self.raw.latest().number:
-            return staging.read(MERGED_PRICES).select(*STAGED_COLUMNS)
+        if self.is_merged():
+            return self.staging.read(MERGED_PRICES).select(*STAGED_COLUMNS)
         return latest_copies(self.price_copies())
 
     def stores(self) -> list[Store]:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import dimensions, quality
 from quotemill.operators.facts import FACT_COLUMNS, as_fact, with_versions
-from quotemill.plans.incremental import LoadBatch, refresh_fact
-from quotemill.plans.marts import MartBuild, check_models, read_fact_slice, store_fact
+from quotemill.plans.fact import LoadBatch, read_fact_slice, refresh_fact, store_fact
+from quotemill.plans.marts import MartBuild, check_models
 from quotemill.plans.warehouse import CALENDAR, COMPANIES, COMPANY_HISTORY, FACT, LOAD_LOG, RAW_TABLE, TEST_RESULTS
 from quotemill.queries.inputs import RETRY_AT_ONCE, SNAPSHOT_TIME, Inputs
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.analytics import feed_health, raw_audit, sketches
 from quotemill.operators.price_versions import price_versions, prices_as_known
 from quotemill.operators.staging import register_staging_view
-from quotemill.plans import incremental, load, upkeep
+from quotemill.plans import load, merge, upkeep
 from quotemill.plans.warehouse import LOAD_LOG, PRICE_VERSIONS, RAW_TABLE
 from quotemill.queries.inputs import RUN_TIME, Inputs
 
@@ -35,9 +35,9 @@ def merge_prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged prices, load the new landing files, and merge those in instead of staging again."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(RAW_TABLE, LOAD_LOG)
-    incremental.merge_new_loads(warehouse)
+    merge.merge_new_loads(warehouse)
     load.load_files(warehouse.raw, inputs.price_files, RUN_TIME)
-    return incremental.merge_new_loads(warehouse).rows
+    return merge.merge_new_loads(warehouse).rows
 
 
 def stage_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

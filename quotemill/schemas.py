@@ -113,4 +113,4 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     ]
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
-    return rows.select(*declared.names)
+    return rows if rows.columns == declared.names else rows.select(*declared.names)

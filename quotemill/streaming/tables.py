@@ -16,8 +16,8 @@ from quotemill.operators.facts import prices_with_sector
 from quotemill.operators.history import rebuild_history, repair_history
 from quotemill.operators.layout import period
 from quotemill.operators.validation import usable_prices
-from quotemill.plans.incremental import upsert_prices
 from quotemill.plans.load import OnError, append_files
+from quotemill.plans.merge import upsert_prices
 from quotemill.plans.warehouse import MERGED_PRICES, SECTOR_HISTORY
 from quotemill.sources.landing import price_files
 from quotemill.sources.store import Store, Transaction

@@ -56,7 +56,7 @@ def test_the_steps_one_by_one_then_sql(run, select):
 
 def test_a_refresh_resumes_an_ingest_and_failed_tests_set_the_exit_code(run, caplog):
     assert run("ingest") == 0
-    assert run("refresh", "--merge-loads") == 0
+    assert run("refresh", "--incremental") == 0
     assert "stage publish: done_before" in caplog.text and "2 inserted" in caplog.text
     assert run("test", "--suite", "history") == 1
 

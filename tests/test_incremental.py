@@ -4,11 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
-from quotemill.operators.facts import as_fact, with_latest_version
+from quotemill.operators.facts import as_fact, daily_fact, with_latest_version
 from quotemill.operators.staging import stage_prices
-from quotemill.plans.incremental import LoadBatch, merge_new_loads, refresh_fact, rekey_fact
-from quotemill.plans.marts import store_fact
-from quotemill.plans.warehouse import FACT, RAW_TABLE
+from quotemill.plans.fact import FactOptions, LoadBatch, refresh_fact, rekey_fact, store_fact, update_fact
+from quotemill.plans.merge import merge_new_loads
+from quotemill.plans.warehouse import COMPANIES, FACT, RAW_TABLE
 from tests.rows import DAY, companies, raw_row, table, values, version
 
 LAST_SPRING, LAST_AUTUMN, APRIL = date(2024, 5, 2), date(2024, 11, 4), date(2025, 4, 1)
@@ -80,3 +80,28 @@ def test_rekeying_gives_the_fact_of_the_new_history_and_then_changes_nothing(sto
     assert store.latest().folders(FACT, ["2024-04-01", "2024-10-01"]) == untouched
     assert rekey_fact(store, history).isEmpty()
     assert store.latest().number == 2
+
+
+def test_an_update_rewrites_just_the_affected_periods_and_equals_a_full_build(warehouse):
+    analytics, start, change = warehouse.analytics, datetime(2024, 7, 1), datetime(2025, 2, 1)
+
+    def rewritten_months(*versions, extend=False):
+        history = analytics.replace(COMPANIES, companies(*versions))
+        before = analytics.latest().number
+        update_fact(analytics, warehouse.staging, FactOptions(extend_first_version=extend))
+        full_build = daily_fact(stage_prices(warehouse.raw.read(RAW_TABLE)), history, extend)
+        assert values(analytics.read(FACT)) == values(full_build)
+        return {day.month for day in values(analytics.latest().read(FACT, since=before), "price_date")}
+
+    append_and_merge(warehouse, *[raw_row(day=day) for day in (LAST_SPRING, LAST_AUTUMN, DAY)])
+    assert rewritten_months(version("AAA", "x", start)) == {5, 11, 3}
+    assert rewritten_months(version("AAA", "x", start), version("UNPRICED", "x", start)) == set()
+
+    append_and_merge(warehouse, raw_row(day=LAST_SPRING, close=11.0, extracted_at=datetime(2025, 4, 1)))
+    changed = [version("AAA", "x", start, change), version("AAA", "y", change)]
+    assert rewritten_months(*changed) == {5, 3}
+    assert rewritten_months(*changed, extend=True) == {5, 11, 3}
+
+    warehouse.raw.replace(RAW_TABLE, table("raw_prices", raw_row(day=LAST_AUTUMN)))
+    merge_new_loads(warehouse)
+    assert rewritten_months(*changed, extend=True) == {11}

@@ -9,8 +9,9 @@ import pytest
 from quotemill.operators.quality import HISTORY_TESTS
 from quotemill.operators.sectors import sector_map_from_rules
 from quotemill.plans.daily import DailyIngest
+from quotemill.plans.fact import FactOptions, read_fact_slice
 from quotemill.plans.load import LoadAborted
-from quotemill.plans.marts import TEST_STAGE, MartBuild, MartOptions, check_warehouse, read_fact_slice
+from quotemill.plans.marts import TEST_STAGE, MartBuild, MartOptions, check_warehouse
 from quotemill.plans.runs import Status
 from quotemill.plans.warehouse import COMPANIES, COMPANY_HISTORY, FACT, RAW_TABLE, TEST_RESULTS
 from quotemill.queries import marts
@@ -59,7 +60,8 @@ def test_the_build_counts_what_its_models_stated_in_sql_hold(spark, request, tmp
 
 
 def build(warehouse, sector="Energy", at=EVENING, **options):
-    return MartBuild(warehouse, sector_map_from_rules(warehouse.spark, {sector: "AAA"}), at, MartOptions(**options))
+    rules = sector_map_from_rules(warehouse.spark, {sector: "AAA"})
+    return MartBuild(warehouse, rules, at, MartOptions(FactOptions(**options)))
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from quotemill.operators.staging import stage_prices
-from quotemill.plans.incremental import merge_new_loads
+from quotemill.plans.merge import merge_new_loads
 from quotemill.plans.upkeep import compact_table
 from quotemill.plans.warehouse import MERGED_PRICES, RAW_TABLE, adopt_table
 from quotemill.queries.catalog import QUERIES
