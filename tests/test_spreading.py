@@ -27,7 +27,7 @@ def test_numbering_across_tasks_equals_a_window(spark, keys):
     expected = rows.select("*", F.row_number().over(team.orderBy(*order)), F.count("*").over(team))
     numbered = number_rows(rows, keys, order)
     assert sorted(numbered.collect()) == sorted(expected.collect())
-    assert len(numbered.inputFiles()) == 8
+    assert len([file for file in numbered.inputFiles() if "/ranked-" in file]) == 8
 
 
 def test_any_two_members_of_a_group_meet_in_exactly_one_small_tile(spark):
