@@ -12,7 +12,7 @@ from quotemill.functions.times import TICKS_PER_MILLISECOND
 from quotemill.operators.extraction import LOOK_BACK_DAYS
 from quotemill.plans.load import OnError
 from quotemill.plans.runs import RunPolicy
-from quotemill.queries.catalog import QUERIES
+from quotemill.queries.catalog import QUERIES, default_parameters
 from quotemill.schemas import INPUT_TABLES
 from quotemill.session import build_session
 from quotemill.streaming.catalog import Stream
@@ -48,7 +48,7 @@ def _suite(parser: ArgumentParser) -> None:
 
 
 def _marts(parser: ArgumentParser) -> None:
-    parser.add_argument("--sector-map", help="a table of sector rules; default: the built-in ones")
+    parser.add_argument("--sector-map", help="a table of sector rules; default: adopted ones, else the built-in ones")
     parser.add_argument("--snapshot-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     parser.add_argument("--extend-first-version", action="store_true", help="give older prices a company too")
     parser.add_argument("--drop-blank-tickers", action="store_true", help="reject tickers of spaces only")
@@ -68,6 +68,14 @@ def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
 
+def _describe_query(name: str) -> str:
+    defaults = [
+        f"[{parameter}={','.join(map(str, value)) if isinstance(value, tuple) else value}]"
+        for parameter, value in default_parameters(name).items()
+    ]
+    return f"  {' '.join([name, *defaults])}\n      {QUERIES[name].__doc__}"
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quotemill", description="A daily stock price warehouse on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -113,8 +121,9 @@ def _parser() -> ArgumentParser:
     add(commands.sql, _warehouse, _output).add_argument("statement")
     query = add(commands.query, _output)
     query.formatter_class = RawDescriptionHelpFormatter
-    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in QUERIES.items())
+    query.epilog = "queries:\n" + "\n".join(map(_describe_query, QUERIES))
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.add_argument("parameters", nargs="*", metavar="PARAMETER=VALUE", help="values instead of its defaults")
     query.add_argument("--data", required=True, help="a folder of input tables, or a warehouse's root folder")
     return parser
 

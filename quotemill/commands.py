@@ -18,7 +18,7 @@ from quotemill.plans.merge import merge_new_loads
 from quotemill.plans.publish import publish_extract, publish_run, read_published
 from quotemill.plans.runs import RunPolicy, RunReport
 from quotemill.plans.warehouse import RAW_TABLE, Warehouse, adopt_table
-from quotemill.queries.catalog import QUERIES
+from quotemill.queries.catalog import QUERIES, parse_parameters
 from quotemill.queries.inputs import Inputs
 from quotemill.schemas import conform
 from quotemill.sources.landing import FileFormat, read_landing
@@ -63,6 +63,8 @@ def _files(warehouse: Warehouse, args: Namespace, only_new: bool) -> DataFrame:
 def _mart_build(warehouse: Warehouse, args: Namespace) -> MartBuild:
     if args.sector_map:
         rules = conform(warehouse.spark.read.parquet(args.sector_map), "sector_map")
+    elif "sector_map" in warehouse.raw.latest().tables:
+        rules = warehouse.raw.read("sector_map")
     else:
         rules = sector_map_from_rules(warehouse.spark)
     fact = FactOptions(args.extend_first_version, args.drop_blank_tickers)
@@ -191,4 +193,4 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables or on a warehouse."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    _deliver(QUERIES[args.name](spark, args.data, **parse_parameters(args.name, args.parameters)), args)

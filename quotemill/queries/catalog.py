@@ -1,7 +1,9 @@
-"""The ready-made queries by name."""
+"""The ready-made queries by name, and the parameters that some of them take."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,3 +15,33 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def default_parameters(query: str) -> dict[str, Any]:
+    """The parameters of a query, such as its run date, with their defaults."""
+    parameters = inspect.signature(QUERIES[query]).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _parse_like(example: Any, text: str) -> Any:
+    match example:
+        case tuple():
+            return tuple(_parse_like(example[0], part) for part in text.split(","))
+        case date() | datetime():
+            return example.fromisoformat(text)
+        case int():
+            return int(text)
+        case _:
+            return text
+
+
+def parse_parameters(query: str, assignments: Iterable[str]) -> dict[str, Any]:
+    """The values of texts like ``run_date=2026-01-05``. Commas separate the values of a list."""
+    defaults = default_parameters(query)
+    parsed = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query} has no parameter {name}; it takes {', '.join(defaults) or 'none'}.")
+        parsed[name] = _parse_like(defaults[name], text)
+    return parsed

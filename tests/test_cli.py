@@ -119,3 +119,11 @@ def test_each_stream_keeps_a_live_table(run, select, tmp_path):
 def test_a_query_is_shown(hostile_dir, capsys):
     assert main(["query", "company_classification", "--data", hostile_dir]) == 0
     assert "BRK-B" in capsys.readouterr().out
+
+
+def test_a_query_takes_its_parameters(hostile_dir, tmp_path):
+    command = ["query", "prices_as_known_at", "days=2024-10-01,2025-02-01", "--data", hostile_dir]
+    assert main([*command, "--output", str(tmp_path / "known")]) == 0
+    assert set(pq.read_table(tmp_path / "known")["known_on"].to_pylist()) == {date(2024, 10, 1), date(2025, 2, 1)}
+    with pytest.raises(ValueError, match="it takes since"):
+        main(["query", "sector_volatility_top_ten", "until=2025-01-01", "--data", hostile_dir])
