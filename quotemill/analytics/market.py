@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.measures import dollar_volume, median_of_sorted
-from quotemill.functions.windows import so_far
+from quotemill.functions.measures import dollar_volume
+from quotemill.functions.windows import so_far, whole
 from quotemill.operators.history import membership_spells
 from quotemill.operators.point_in_time import join_spans
 from quotemill.operators.ranking import number_rows, quantile_no
@@ -16,11 +16,15 @@ def _price_month() -> Column:
     return F.trunc("price_date", "month").alias("price_month")
 
 
+def _median_of_numbered(column: str) -> Column:
+    """The exact median as an aggregate, over rows that have their ``place`` by ``column`` and their ``group_size``."""
+    return F.avg(F.when(F.abs(2 * F.col("place") - F.col("group_size") - 1) <= 1, F.col(column)))
+
+
 def market_breadth(returns: DataFrame) -> DataFrame:
     """Per day: rising, falling and unchanged tickers, the exact median return and the advance-decline line."""
     change = F.col("simple_return")
     ranked = number_rows(returns.select("price_date", change, "ticker"), ["price_date"], [change, "ticker"])
-    in_the_middle = F.abs(2 * F.col("place") - F.col("group_size") - 1) <= 1
     net_advances = F.sum(F.col("advancers") - F.col("decliners"))
     return (
         ranked.groupBy("price_date")
@@ -28,7 +32,7 @@ def market_breadth(returns: DataFrame) -> DataFrame:
             F.count_if(change > 0).alias("advancers"),
             F.count_if(change < 0).alias("decliners"),
             F.count_if(change == 0).alias("unchanged"),
-            F.avg(F.when(in_the_middle, change)).alias("median_return"),
+            _median_of_numbered("simple_return").alias("median_return"),
         )
         .withColumn("advance_decline_line", net_advances.over(so_far(Window.orderBy("price_date"))))
     )
@@ -36,12 +40,14 @@ def market_breadth(returns: DataFrame) -> DataFrame:
 
 def liquidity_ranks(usable: DataFrame) -> DataFrame:
     """Per month, all tickers ranked by their median traded value, with decile and share of the month's value."""
+    # A ticker has at most 23 prices in a month.
+    by_value = Window.partitionBy("price_month", "ticker").orderBy("value")
     monthly = (
         usable.where(F.col("volume").isNotNull())
         .select(_price_month(), "ticker", dollar_volume().alias("value"))
+        .withColumns({"place": F.row_number().over(by_value), "group_size": F.count("*").over(whole(by_value))})
         .groupBy("price_month", "ticker")
-        .agg(F.sort_array(F.collect_list("value")).alias("days"), F.sum("value").alias("value"))
-        .select("price_month", "ticker", "value", median_of_sorted(F.col("days")).alias("median_value"))
+        .agg(_median_of_numbered("value").alias("median_value"), F.sum("value").alias("value"))
     )
     ranked = number_rows(monthly, ["price_month"], [F.desc("median_value"), "ticker"])
     # One row per month of the calendar at most, so it is safe to broadcast.

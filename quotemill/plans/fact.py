@@ -20,6 +20,9 @@ from quotemill.plans.warehouse import COMPANIES, FACT, MERGED_PRICES
 from quotemill.scratch import materialize
 from quotemill.sources.store import Commit, Store, Transaction
 
+# The dimension as of the fact's last update. As a table of its own, its files are not expired before the next.
+_APPLIED_COMPANIES = "dim_company_applied"
+
 
 @dataclass(frozen=True)
 class FactOptions:
@@ -66,12 +69,13 @@ def update_fact(analytics: Store, staging: Store, options: FactOptions = FactOpt
         periods = None
         if basis.get("options") == asdict(options):
             periods = _remerged_periods(Commit(staging, basis["prices"]), merged)
-            periods |= _rekeyed_periods(Commit(analytics, basis["companies"]), changes, options)
-            if not periods:
-                return
-        keyed = options.keyed(merged.read(MERGED_PRICES, periods), changes.read(COMPANIES))
-        changes.replace(FACT, clustered_fact(keyed), PERIOD, only=periods)
-        changes.marks[FACT] = {"prices": merged.number, "companies": changes.number, "options": asdict(options)}
+            periods |= _rekeyed_periods(changes, options)
+        companies = changes.read(COMPANIES)
+        if periods is None or periods:
+            keyed = options.keyed(merged.read(MERGED_PRICES, periods), companies)
+            changes.replace(FACT, clustered_fact(keyed), PERIOD, only=periods)
+        changes.create(_APPLIED_COMPANIES, companies.schema, existing=changes.folders(COMPANIES))
+        changes.marks[FACT] = {"prices": merged.number, "options": asdict(options)}
 
 
 def _remerged_periods(then: Commit, now: Commit) -> set[str]:
@@ -79,10 +83,13 @@ def _remerged_periods(then: Commit, now: Commit) -> set[str]:
     return {name for name in periods if then.folders(MERGED_PRICES, [name]) != now.folders(MERGED_PRICES, [name])}
 
 
-def _rekeyed_periods(then: Commit, now: Commit, options: FactOptions) -> set[str]:
-    spans = [version_spans(commit.read(COMPANIES), extend_first=options.extend_first_version) for commit in (then, now)]
-    changed = materialize(first_changes(*spans), "changed-companies")
-    return set(touched_periods(now.read(FACT).join(changed, "ticker").where("price_date >= changed_from")))
+def _rekeyed_periods(commit: Commit, options: FactOptions) -> set[str]:
+    old_spans, new_spans = (
+        version_spans(commit.read(table), extend_first=options.extend_first_version)
+        for table in (_APPLIED_COMPANIES, COMPANIES)
+    )
+    changed = materialize(first_changes(old_spans, new_spans), "changed-companies")
+    return set(touched_periods(commit.read(FACT).join(changed, "ticker").where("price_date >= changed_from")))
 
 
 @dataclass(frozen=True)

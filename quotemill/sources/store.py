@@ -8,6 +8,7 @@ Nothing is ever deleted here. ``Store.unused_folders`` tells a retention policy
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from quotemill.sources.tables import empty_table
 
 _LOG = "_commits"
 _UNPARTITIONED = ""
+_WRITE_NAME = re.compile("[0-9a-f]{32}")
 
 
 class MissingTable(LookupError):
@@ -211,14 +213,22 @@ class Store:
     def unused_folders(self, keep_commits: int = 1) -> list[str]:
         """Written folders that none of the last ``keep_commits`` commits reads.
 
-        Ask while no job is running: the folders of an open transaction are not in use yet.
+        Ask while no job is running: the folders of an open transaction are not in use yet. Files that others
+        have put beside them, as in a shared landing area, are never listed.
         """
+        if keep_commits < 1:
+            raise ValueError("The latest commit must be kept.")
         last = self._latest_number()
         commits = [Commit(self, number) for number in range(max(last - keep_commits, 0) + 1, last + 1)]
         used = {folder for commit in commits for table in commit.tables for folder in commit.folders(table)}
         used |= {folder.rpartition("/")[0] for folder in used}
         tables = [name for name in self.folder.names() if not name.startswith("_")]
-        written = [f"{self.folder.location}/{t}/{write}" for t in tables for write in self.folder.names(t)]
+        written = [
+            f"{self.folder.location}/{table}/{name}"
+            for table in tables
+            for name in self.folder.names(table)
+            if _WRITE_NAME.fullmatch(name)
+        ]
         return [folder for folder in written if folder not in used]
 
 

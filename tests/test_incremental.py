@@ -1,5 +1,6 @@
 """Updating stored price tables in place of rebuilding them."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -82,11 +83,13 @@ def test_rekeying_gives_the_fact_of_the_new_history_and_then_changes_nothing(sto
     assert store.latest().number == 2
 
 
-def test_an_update_rewrites_just_the_affected_periods_and_equals_a_full_build(warehouse):
+def test_an_update_needs_no_expired_folder_and_equals_a_full_build_by_rewriting_affected_periods(warehouse):
     analytics, start, change = warehouse.analytics, datetime(2024, 7, 1), datetime(2025, 2, 1)
 
     def rewritten_months(*versions, extend=False):
         history = analytics.replace(COMPANIES, companies(*versions))
+        for folder in analytics.unused_folders() + warehouse.staging.unused_folders():
+            shutil.rmtree(folder.removeprefix("file:"))
         before = analytics.latest().number
         update_fact(analytics, warehouse.staging, FactOptions(extend_first_version=extend))
         full_build = daily_fact(stage_prices(warehouse.raw.read(RAW_TABLE)), history, extend)

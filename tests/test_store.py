@@ -83,6 +83,9 @@ def test_unused_folders_are_reported_but_stay(spark, store):
     store.replace("a", spark.range(1))
     [replaced] = store.latest().folders("a")
     store.replace("a", spark.range(2).withColumn("part", F.col("id")), "part")
+    store.folder.write_text("a/delivered_prices.parquet", "")
+    with pytest.raises(ValueError, match="latest commit"):
+        store.unused_folders(keep_commits=0)
     assert store.unused_folders(keep_commits=2) == []
     assert store.unused_folders() == [replaced]
     assert Path(replaced.removeprefix("file:")).exists()
