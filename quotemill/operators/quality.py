@@ -4,7 +4,8 @@ A test never raises: it counts failures, so that all tests of a suite run whatev
 of one column share one pass over its table, and ``not_null`` tests ride along with any pass.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
@@ -83,6 +84,13 @@ def _passes(
     return passes
 
 
+def _rows_to_scan(model: DataFrame, tests: Collection[DataTest]) -> DataFrame:
+    """All rows, unless only nulls matter: Parquet statistics then let the scan skip whatever has none."""
+    if any(test.check != Check.NOT_NULL for test in tests):
+        return model
+    return model.where(reduce(operator.or_, [F.isnull(test.column) for test in tests]))
+
+
 def _rows_concerned(test: DataTest) -> Column:
     """The aggregate that counts, in one group, the rows that a test is about."""
     if test.check == Check.NOT_NULL:
@@ -120,7 +128,7 @@ def _findings(models: Models, tests: Sequence[DataTest], origins: Mapping[str, s
     for (model, column), numbered in _passes(tests, origins).items():
         offender = F.lit(None).cast("string") if column is None else F.col(column)
         counts = [_rows_concerned(test).alias(f"test_{number}") for number, test in numbered.items()]
-        groups = models[model].groupBy(offender.alias("offender")).agg(*counts)
+        groups = _rows_to_scan(models[model], numbered.values()).groupBy(offender.alias("offender")).agg(*counts)
         for number, test in numbered.items():
             groups = _apply_check(groups, f"test_{number}", test, models)
         by_test = F.map_from_arrays(F.lit(list(numbered)), F.array(*[f"test_{number}" for number in numbered]))

@@ -27,7 +27,8 @@ _NOT_CONTENT = r"(?is)<!--.*?-->|<(script|style)(?=[\s>]).*?</\1\s*>"
 
 
 def _element(name: str) -> str:
-    return rf"(?is)<{name}(?=[\s>]){_ATTRIBUTES}(.*?)</{name}\s*>"
+    """The pattern of an element's content. HTML lets the next row or cell stand in for a closing tag."""
+    return rf"(?is)<{name}(?=[\s>]){_ATTRIBUTES}(.*?)(?=</?{name}[\s>]|\z)"
 
 
 def _cells(row: Column) -> Column:

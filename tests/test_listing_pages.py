@@ -65,6 +65,11 @@ def test_unusable_pages_give_a_reason_and_no_tickers():
     assert values(page_tickers(fetches)) == [(0, 1, "A")]
 
 
+def test_closing_tags_may_be_left_out():
+    html = "<table><tr><th>Name<th>Symbol<tr><td>First<td>A<tr><td>Second</td><td>B"
+    assert values(page_tickers(pages((200, html))), "row_no", "ticker") == [(1, "A"), (2, "B")]
+
+
 def test_a_long_page_is_read_to_its_end():
     rows = "".join(f"<tr><td>T{number}</td></tr>" for number in range(20_000))
     html = f"<table {'a=b ' * 20_000}><tr><th>Symbol</th></tr>{rows}</table>"

@@ -29,6 +29,16 @@ def test_the_report_reads_only_its_dates(plan_of):
     assert "GreaterThanOrEqual(date,2025-01-01)" in plan_of("sector_volatility_top_ten")
 
 
+def test_the_search_for_raw_nulls_reaches_the_scan(plan_of):
+    assert "Or(Or(IsNull(date),IsNull(ticker)),IsNull(close))" in plan_of("failure_details")
+
+
+def test_a_small_history_is_broadcast_so_that_prices_are_shuffled_only_for_staging(plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    prices, _ = plan_of("prices_with_sector").split("BroadcastExchange")
+    assert prices.count("Exchange ") == 1
+
+
 def test_coverage_reads_no_more_than_the_columns_that_staging_filters_on(plan_of):
     assert "ReadSchema: struct<date:date,close:double,ticker:string>" in plan_of("company_key_coverage")
 
