@@ -80,6 +80,17 @@ def test_a_failed_stage_sets_the_exit_code(run):
     assert run("ingest", "--look-back-days", "1", "--retries", "0") == 1
 
 
+@pytest.mark.parametrize("options", [[], ["--incremental"]])
+def test_a_build_uses_adopted_rules_and_can_drop_blank_tickers(run, select, tmp_path, options):
+    rules = [dict(ticker="XOM", sector="Consumer", rule_no=1)]
+    write_tables(tmp_path, raw_prices=[raw_row("XOM"), raw_row("  ")], sector_map=rules)
+    for table in ("raw_prices", "sector_map"):
+        run("adopt", table, tmp_path / f"{table}.parquet")
+    assert run("build", "--drop-blank-tickers", *options) == 0
+    marts = select("SELECT ticker, sector FROM fct_daily_prices FULL JOIN dim_company USING (ticker)")
+    assert marts == [("XOM", "Consumer")]
+
+
 def test_upkeep_of_an_adopted_table(run, select, tmp_path, capsys):
     replaced = raw_row("A", extracted_at=datetime(2025, 1, 1), source_file="replaced")
     write_tables(tmp_path, raw_prices=[replaced, raw_row("A"), raw_row("B", close=-1.0)])

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from quotemill.operators.facts import daily_fact
 from quotemill.operators.quality import HISTORY_TESTS
 from quotemill.operators.sectors import sector_map_from_rules
 from quotemill.plans.daily import DailyIngest
@@ -15,7 +16,7 @@ from quotemill.plans.marts import TEST_STAGE, MartBuild, MartOptions, check_ware
 from quotemill.plans.runs import Status
 from quotemill.plans.warehouse import COMPANIES, COMPANY_HISTORY, FACT, RAW_TABLE, TEST_RESULTS
 from quotemill.queries import marts
-from quotemill.queries.inputs import RETRY_AT_ONCE
+from quotemill.queries.inputs import RETRY_AT_ONCE, Inputs
 from quotemill.queries.statements import statement
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import DAY, EVENING, landing_row, members, quote, raw_row, table, values
@@ -59,6 +60,20 @@ def test_the_build_counts_what_its_models_stated_in_sql_hold(spark, request, tmp
     assert values(marts.marts_build(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize(("tables", "extend"), [("sample_dir", False), ("hostile_dir", True)])
+def test_incremental_builds_end_with_the_fact_of_a_full_build(spark, request, tables, extend):
+    inputs = Inputs(spark, request.getfixturevalue(tables))
+    warehouse = inputs.new_warehouse(COMPANY_HISTORY)
+    options = MartOptions(FactOptions(extend_first_version=extend), incremental=True)
+    for loads, at in (("load_date < '2025-06-12'", EVENING), ("load_date >= '2025-06-12'", datetime(2025, 5, 2))):
+        with warehouse.raw.transaction() as changes:
+            changes.append(RAW_TABLE, inputs.raw.where(loads))
+        rules = inputs.table("sector_map") if at == EVENING else table("sector_map")
+        MartBuild(warehouse, rules, at, options).run(RETRY_AT_ONCE, stop_after=FACT).raise_on_failure()
+    full_build = daily_fact(inputs.staged, warehouse.analytics.read(COMPANIES), extend)
+    assert_same_rows(warehouse.analytics.read(FACT).toArrow(), full_build.toArrow())
+
+
 def build(warehouse, sector="Energy", at=EVENING, **options):
     rules = sector_map_from_rules(warehouse.spark, {sector: "AAA"})
     return MartBuild(warehouse, rules, at, MartOptions(FactOptions(**options)))
