@@ -84,11 +84,14 @@ def decayed_sum(value: Column, position: Column, decay: float) -> Column:
 
     ``position`` numbers the ticker's rows from 1. The recursion unrolls to a running sum of
     ``value / decay ** position``, scaled back at each row, so it needs neither Python nor a cut-off.
-    The weights must fit a double: a decay of 0.8 allows 4,127 rows, and slower decays more. A longer
-    series raises an error.
+    The weights must fit a double, so the sum starts afresh in blocks, each carrying on from the one before.
+    Across a whole block, a value decays to less than a double can hold.
     """
-    reach = int(_WEIGHT_DIGITS / -math.log10(decay))
-    weight = F.when(position <= 2 * reach + 1, F.pow(F.lit(decay), position - reach - 1)).otherwise(
-        F.raise_error(F.lit(f"A decay of {decay} allows series of at most {2 * reach + 1} rows."))
-    )
-    return F.sum(value / weight).over(so_far(by_ticker())) * weight
+    reach = int(_WEIGHT_DIGITS / -math.log10(decay)) if decay else 0
+    block_rows = 2 * reach + 1
+    step = (position - 1) % block_rows
+    block = Window.partitionBy("ticker", position - step).orderBy("price_date")
+    weight = F.pow(F.lit(decay), step - reach)
+    within_block = F.sum(value / weight).over(so_far(block)) * weight
+    carried = F.last(F.when(step == block_rows - 1, within_block), ignorenulls=True).over(before(by_ticker()))
+    return within_block + F.coalesce(carried * F.pow(F.lit(decay), step + 1), F.lit(0.0))

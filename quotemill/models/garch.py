@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.analytics.returns import MIN_RETURNS
 from quotemill.functions.measures import TRADING_DAYS_PER_YEAR
 from quotemill.models.series import flatten, return_series, slices
 from quotemill.workers import ship_with_tasks
@@ -66,7 +65,7 @@ def _fit_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         best = candidates[winner]
 
     gain = sizes - deviance[winner]
-    is_worth_it = (sizes >= MIN_RETURNS) & (gain > _MIN_GAIN)
+    is_worth_it = gain > _MIN_GAIN
     alpha, beta = _parameters(best)
     return pa.record_batch(
         {
@@ -89,7 +88,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def volatility_forecasts(returns: DataFrame, days: int = 10) -> DataFrame:
     """Per ticker and each of the next ``days`` trading days, the fitted model and its annualised forecast.
 
-    A series that is too short, or shows no clustering of volatility, gets the ``constant`` model instead of
+    Every series is fitted. One that shows no clustering of volatility gets the ``constant`` model instead of
     ``garch``. ``likelihood_gain`` is the gain in log-likelihood over that constant model.
     """
     fits = return_series(returns, "log_return", min_returns=1).mapInArrow(_fit, _FIT)

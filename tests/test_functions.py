@@ -3,16 +3,17 @@
 import hashlib
 import math
 from datetime import UTC, date, datetime, timedelta, timezone
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from quotemill.analytics.trends import exponential_trend, relative_strength
 from quotemill.functions import keys, measures, names, times, windows
 from quotemill.operators.dimensions import dim_date
-from tests.rows import returns_table
+from tests.rows import returns_table, values
 
 
 @pytest.fixture
@@ -87,33 +88,49 @@ def test_the_first_date_folder_names_the_run(evaluate, path, run):
     assert evaluate(names.run_name(F.lit(path))) == run
 
 
-def series_of(values, expression):
-    rows = returns_table({"A": values}).withColumn("n", F.row_number().over(windows.by_ticker()))
+def series_of(series, expression):
+    rows = returns_table({"A": series}).withColumn("n", F.row_number().over(windows.by_ticker()))
     return rows.withColumn("y", expression).orderBy("price_date").toArrow()["y"].to_numpy()
 
 
 @pytest.mark.parametrize("rows", [2, 13, 21, 200])
 def test_trailing_statistics_forget_an_outlier_completely(rows):
-    values = np.random.default_rng(1).normal(size=600)
-    values[50], values[300:520] = 1e12, 0.1
-    frames = np.lib.stride_tricks.sliding_window_view(np.r_[[np.nan] * (rows - 1), values], rows)
-    mean = series_of(values, windows.trailing_mean("log_return", rows))
-    deviation = series_of(values, windows.trailing_stddev("log_return", rows))
+    series = np.random.default_rng(1).normal(size=600)
+    series[50], series[300:520] = 1e12, 0.1
+    frames = np.lib.stride_tricks.sliding_window_view(np.r_[[np.nan] * (rows - 1), series], rows)
+    mean = series_of(series, windows.trailing_mean("log_return", rows))
+    deviation = series_of(series, windows.trailing_stddev("log_return", rows))
     np.testing.assert_allclose(mean, frames.mean(axis=1), rtol=1e-10)
     np.testing.assert_allclose(deviation, frames.std(axis=1, ddof=1), rtol=1e-10, atol=1e-15)
     assert deviation[519] == 0
 
 
 def test_decayed_sum_follows_its_recursion_over_the_whole_calendar():
-    values = np.random.default_rng(2).lognormal(5, 3, size=2870)
-    expected = pd.Series(values).ewm(alpha=0.2).sum()
-    found = series_of(values, windows.decayed_sum(F.col("log_return"), F.col("n"), 0.8))
+    series = np.random.default_rng(2).lognormal(5, 3, size=2870)
+    expected = pd.Series(series).ewm(alpha=0.2).sum()
+    found = series_of(series, windows.decayed_sum(F.col("log_return"), F.col("n"), 0.8))
     np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
-def test_decayed_sum_refuses_a_series_whose_weights_would_overflow():
-    with pytest.raises(SparkRuntimeException, match="at most 401 rows"):
-        series_of(np.ones(500), windows.decayed_sum(F.col("log_return"), F.col("n"), 0.1))
+@pytest.mark.parametrize("decay", [0.0, 0.1, 0.5])
+def test_decayed_sum_carries_a_fast_decay_across_its_blocks(decay):
+    series = np.random.default_rng(3).lognormal(5, 3, size=3000)
+    found = series_of(series, windows.decayed_sum(F.col("log_return"), F.col("n"), decay))
+    np.testing.assert_allclose(found, list(accumulate(series, lambda total, value: decay * total + value)), rtol=1e-12)
+
+
+def test_short_averages_and_strengths_of_a_long_series_equal_a_plain_loop():
+    prices = 100 + np.random.default_rng(4).normal(size=3000).cumsum()
+    usable = returns_table({"A": prices}).withColumnRenamed("log_return", "adj_close_price")
+    averages = [row[1] for row in values(exponential_trend(usable, fast=3), "price_date", "ema_3")]
+    np.testing.assert_allclose(averages, list(accumulate(prices, lambda mean, price: (mean + price) / 2)))
+
+    def smoothed(moves):
+        return np.array(list(accumulate(moves[2:], lambda mean, move: (mean + move) / 2, initial=moves[:2].mean())))
+
+    gain, loss = smoothed(np.diff(prices).clip(0)), smoothed((-np.diff(prices)).clip(0))
+    strengths = [row[1] for row in values(relative_strength(usable, 2), "price_date", "strength")]
+    np.testing.assert_allclose(strengths, 100 * gain / (gain + loss))
 
 
 def test_calendar_ends_before_its_end_and_has_iso_weeks(spark):

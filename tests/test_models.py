@@ -132,6 +132,11 @@ def test_short_flat_and_even_series_get_a_constant_variance():
     np.testing.assert_allclose([row[2] for row in found], np.sqrt(252) * np.array([0.01, 0, 0.03]))
 
 
+def test_a_clearly_clustered_series_of_fifty_returns_gets_a_garch_fit():
+    returns = np.tile([1, -1], 25) * np.repeat([0.002, 0.06, 0.002], [20, 10, 20])
+    assert values(volatility_forecasts(returns_table({"YOUNG": returns}), days=1), "model") == ["garch"]
+
+
 def test_planted_errors_rank_above_a_crash_of_the_whole_market():
     random = np.random.default_rng(8)
     days, rows = weekdays(150), {}
