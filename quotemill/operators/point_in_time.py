@@ -110,22 +110,43 @@ def _contending_spans(companies: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def _offers_and_questions(spans: DataFrame) -> DataFrame:
+    """For every ``level``, the blocks of ``2 ** level`` stretches between a ticker's cuts in which spans and cuts meet.
+
+    A span offers its ``version`` to the first and the last block that it fills, and over all levels those blocks
+    cover it. A ``cut`` asks the block that it lies in.
+    """
+    ticker, span = Window.partitionBy("ticker"), Window.partitionBy("ticker", "first_day", "end_day")
+    cut_no, size = F.col("cut_no"), F.pow(F.lit(2), "level")
+    first_block, end_block = F.ceil(F.col("first_no") / size), F.floor(F.col("end_no") / size)
+    filled = F.when(first_block < end_block, F.when(cut_no == F.col("first_no"), first_block).otherwise(end_block - 1))
+    return (
+        spans.withColumn("cut", F.explode(F.array("first_day", "end_day")))
+        .withColumn("cut_no", F.dense_rank().over(ticker.orderBy("cut")) - 1)
+        .withColumn("top_level", F.floor(F.log2(F.max(cut_no).over(ticker))))
+        .withColumns({"first_no": F.min(cut_no).over(span), "end_no": F.max(cut_no).over(span)})
+        .withColumn("level", F.explode(F.sequence(F.lit(0), "top_level")))
+        .select("*", F.posexplode(F.array(filled, F.floor(cut_no / size))).alias("asks", "block"))
+        .where(F.col("block").isNotNull())
+        .select("ticker", "level", "block", "cut", "version", F.col("asks").cast("boolean"))
+    )
+
+
 def winning_spans(companies: DataFrame, rule: Rule = Rule.DAY) -> DataFrame:
     """Spans that never overlap, each with the ``sector`` and ``company_key`` that apply on its days.
 
-    Where versions overlap, the greatest ``valid_from`` wins, then the greatest sector. A ticker's time is cut
-    on each day on which one of its spans starts or ends, so it has no more cuts than there are days.
+    Where versions overlap, the greatest ``valid_from`` wins, then the greatest sector. A ticker's time is cut on each
+    day on which one of its spans starts or ends. Its ``n`` spans meet those cuts in about ``4 n log2(n)`` rows,
+    however they overlap.
     """
-    first_day, end_day, ticker = F.col("first_day"), F.col("end_day"), Window.partitionBy("ticker")
-    cuts = F.array_union(F.collect_set(first_day).over(ticker), F.collect_set(end_day).over(ticker))
+    best_offer = F.max(F.when(~F.col("asks"), F.col("version"))).over(Window.partitionBy("ticker", "level", "block"))
     return (
-        _contending_spans(companies, rule)
-        .withColumn("cuts", cuts)
-        .withColumn("cut", F.explode("cuts"))
-        .where(F.col("cut").between(first_day, end_day))
+        _offers_and_questions(_contending_spans(companies, rule))
+        .withColumn("version", best_offer)
+        .where("asks")
         .groupBy("ticker", "cut")
-        .agg(F.max(F.when(F.col("cut") < end_day, F.col("version"))).alias("version"))
-        .withColumn("end_day", F.lead("cut").over(ticker.orderBy("cut")))
+        .agg(F.max("version").alias("version"))
+        .withColumn("end_day", F.lead("cut").over(Window.partitionBy("ticker").orderBy("cut")))
         .where(F.col("version").isNotNull())
         .select(
             "ticker",

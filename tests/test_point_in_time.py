@@ -1,11 +1,13 @@
 """Which company version a price gets."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.analytics.sectors import most_volatile
+from quotemill.operators import point_in_time
 from quotemill.operators.facts import daily_fact, with_versions
 from quotemill.operators.point_in_time import Rule, join_overlapping_spans, join_spans, look_up, version_spans
 from quotemill.operators.staging import stage_prices
@@ -43,6 +45,27 @@ def test_an_enclosed_version_wins_while_it_lasts_but_repeats_the_fact(week):
     assert sectors_by_day(with_versions(week, history)) == "zyzyzzz"
 
 
+def test_winning_spans_of_tangled_versions_equal_brute_force():
+    chance, versions, expected = random.Random(0), [], {}
+    for ticker in [f"T{count}" for count in (1, 2, 3, 5, 9, 40, 300) for _ in range(count)]:
+        start = march(1, chance.randrange(3)) + timedelta(days=chance.randrange(400))
+        days, sector = chance.choice([0, 1, 2, 7, 30, 300]), chance.choice("xyz")
+        versions.append(version(ticker, sector, start, start + timedelta(days=days)))
+        for day in (start.date() + timedelta(days=offset) for offset in range(days)):
+            expected[ticker, day] = max(expected.get((ticker, day), ()), (start, sector))
+    spans = point_in_time.winning_spans(companies(*versions))
+    days = spans.select("ticker", F.explode(F.sequence("first_day", F.date_sub("end_day", 1))), "sector")
+    assert values(days) == sorted((*key, sector) for key, (_, sector) in expected.items())
+
+
+def test_twice_the_open_versions_take_about_twice_the_rows():
+    def rows_for(count):
+        history = companies(*[version("A", "x", march(1) + timedelta(days=day)) for day in range(count)])
+        return point_in_time._offers_and_questions(point_in_time._contending_spans(history, Rule.DAY)).count()
+
+    assert rows_for(8_000) < 2.2 * rows_for(4_000)
+
+
 def test_extending_the_first_version_fills_the_past_but_no_gap(week):
     history = companies(version("A", "x", march(5), march(5, 15)), version("A", "y", march(7)))
     assert sectors_by_day(with_versions(week, history)) == "----y"
