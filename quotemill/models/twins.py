@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.analytics.returns import MIN_RETURNS
-from quotemill.models.series import DAY_NUMBERS, Batch, as_matrix, correlate_rows, day_range, return_series, slices
+from quotemill.models.series import (
+    DAY_NUMBERS,
+    Batch,
+    as_matrix,
+    correlate_rows,
+    day_range,
+    return_series,
+    slices,
+    varies,
+)
 from quotemill.operators.tiles import pair_tiles, tile_sides
 from quotemill.scratch import materialize
 from quotemill.workers import ship_with_tasks
@@ -142,7 +151,7 @@ def twin_tickers(
     returns: DataFrame, min_correlation: float = 0.9, min_overlap: float = 0.8, seed: int = 1
 ) -> DataFrame:
     """Nearly all pairs that share ``min_overlap`` of each one's days and correlate by ``min_correlation`` there."""
-    series = materialize(return_series(returns, "simple_return").drop("last_date"), "series")
+    series = materialize(return_series(returns, "simple_return").where(varies()).drop("last_date"), "series")
     search = _Search.sized_for(series.count(), min_correlation, min_overlap, seed)
 
     signed = "ticker string, signature binary, first_byte long, traded binary, buckets array<long>"

@@ -2,14 +2,18 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from quotemill.models import twins
 from quotemill.models.correlation import correlated_peers, correlation_clusters
+from quotemill.models.series import return_series
 from quotemill.models.twins import twin_tickers
+from quotemill.operators.tiles import pair_tiles, period_tiles
 from quotemill.queries import models
 from quotemill.queries.statements import statement
 from tests.comparison import run_sql
-from tests.rows import returns_table, table, values
+from tests.rows import returns_table, table, values, weekdays
 
 
 def return_matrix(data_dir, column):
@@ -68,14 +72,42 @@ def test_a_short_quiet_overlap_links_but_a_constant_one_does_not(odd_market, blo
     assert {ticker: (cluster, size) for ticker, cluster, size in clusters} == expected
 
 
+def test_series_that_never_overlap_are_not_sent_to_each_other():
+    random = np.random.default_rng(6)
+    market = {f"T{n}": np.r_[[np.nan] * (n % 5 * 260), random.normal(size=200)] for n in range(100)}
+    tiles = period_tiles(return_series(returns_table(market), "simple_return"), [], min_days=60, block_rows=10)
+    assert sum(values(tiles.count(), "count")) == 2 * len(market)
+
+
+def test_frozen_tickers_give_no_candidates(monkeypatch):
+    tiled = []
+    monkeypatch.setattr(twins, "pair_tiles", lambda members, keys: tiled.append(members) or pair_tiles(members, keys))
+    assert twin_tickers(returns_table({f"T{number}": np.zeros(60) for number in range(1_000)})).count() == 0
+    assert tiled[0].count() == 0
+
+
+def test_twins_are_found_among_ten_thousand_series(spark):
+    random, pairs, days = np.random.default_rng(7), 5_000, weekdays(100)
+    first = random.normal(0, 0.02, (pairs, len(days)))
+    second = first + random.normal(0, 0.009, first.shape)
+    returns = {
+        "ticker": np.repeat([f"{side}{number}" for side in "AB" for number in range(pairs)], len(days)),
+        "price_date": days * (2 * pairs),
+        "simple_return": np.r_[first, second].ravel(),
+    }
+    expected = {(f"A{n}", f"B{n}") for n in range(pairs) if np.corrcoef(first[n], second[n])[0, 1] >= 0.9}
+    found = set(values(twin_tickers(spark.createDataFrame(pa.table(returns))), "ticker_a", "ticker_b"))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 3_000
+
+
 def check_twins(found, matrix):
     sizes, traded = matrix.count().to_numpy(), matrix.notna().astype(float)
     shared, correlation = traded.T @ traded, matrix.corr(min_periods=60)
     is_twin = (correlation >= 0.9) & (5 * shared >= 4 * np.maximum.outer(sizes, sizes))
-    twins = {(a, b) for a, b in is_twin.stack().loc[lambda pairs: pairs].index if a < b}
+    expected = {(a, b) for a, b in is_twin.stack().loc[lambda pairs: pairs].index if a < b}
     reported = [(a, b) for a, b, *_ in found]
-    assert len(set(reported)) == len(reported) >= 0.9 * len(twins) > 0
-    assert set(reported) <= twins
+    assert len(set(reported)) == len(reported) >= 0.9 * len(expected) > 0
+    assert set(reported) <= expected
     np.testing.assert_allclose([row[2:] for row in found], [(shared[a][b], correlation[a][b]) for a, b in reported])
 
 
