@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from quotemill.llm.markup import HEADINGS, LAYOUT_TAGS, LINKS, TEXT, Node
 from quotemill.llm.wrappers import SLOT, Term
 
-# A text belongs to the template if it never varies and stands on so many pages, and on this share of them.
+# What never varies in varying surroundings is template, if it stands on so many pages and on this share of them.
 MIN_TEMPLATE_PAGES = 3
 MIN_TEMPLATE_SHARE = 0.2
 
@@ -41,16 +41,15 @@ class ArticleReader:
     def __init__(self, wrapper: Term) -> None:
         self._host_prose = _all_prose(wrapper)
         self._template_from = max(MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE * wrapper.seen)
-        self._page = self._judge(wrapper, drop_constants=True)
+        self._page = self._judge(wrapper, wrapper)
 
-    def _judge(self, term: Term, drop_constants: bool, within: str = "") -> _Region:
+    def _judge(self, term: Term, parent: Term) -> _Region:
+        is_template = term.literal != SLOT == parent.literal and term.seen >= self._template_from
         if term.tag == TEXT:
-            is_template = drop_constants and term.literal != SLOT and term.seen >= self._template_from
-            is_menu = term.label == LINKS and within != "p" and within not in HEADINGS
-            prose = 0 if is_template or term.label == LINKS else term.chars / term.seen
-            return _Region(term, {}, prose, frozenset(), not is_menu and (not is_template or within == "h1"))
+            is_menu = term.label == LINKS and parent.tag != "p" and parent.tag not in HEADINGS
+            return _Region(term, {}, _all_prose(term) / term.seen, frozenset(), not (is_menu or is_template))
 
-        parts = {part.label: self._judge(part, drop_constants, term.tag) for part in term.parts}
+        parts = {part.label: self._judge(part, term) for part in term.parts}
         wanted = [part for part in parts.values() if part.is_wanted and part.prose]
         prose, landmarks = 0.0, {term.tag} & _LANDMARK_ODDS.keys()
         for part in wanted:
@@ -58,9 +57,8 @@ class ArticleReader:
             is_record = times > _RECORDS_PER_LIST and any(inner.tag != TEXT for inner in part.term.parts)
             prose += part.prose * (1 if is_record else times)
             landmarks |= set() if is_record else part.landmarks
-        if not prose and drop_constants and term.tag in ("page", "article"):
-            # Where all pages are copies of one, nothing tells the template from the text.
-            return self._judge(term, drop_constants=False)
+        if is_template and "article" not in landmarks:
+            return _Region(term, parts, 0, frozenset(), is_wanted=term.tag == "h1")
         # A form or a "page with sidebar" may well be wrapped around everything.
         holds_article = bool(landmarks - {"article"}) and term.is_chrome and 2 * _all_prose(term) > self._host_prose
         return _Region(term, parts, prose, frozenset(landmarks), not term.is_chrome or holds_article)

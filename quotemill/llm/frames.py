@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.scratch import materialize
+from quotemill.scratch import estimated_bytes, fits_broadcast, materialize
 
 ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
 
@@ -43,16 +43,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def partitions_for(rows: DataFrame, bytes_each: int, most: int) -> int:
     """Enough partitions to use every core and to hold about ``bytes_each`` of the stored size of ``rows``.
 
     Spark gives a huge estimate where it knows no size. Beyond ``most``, the session's own number therefore applies.
     """
-    needed = -(-_estimated_bytes(rows) // bytes_each)
+    needed = -(-estimated_bytes(rows) // bytes_each)
     wanted = shuffle_partitions(rows) if needed > most else needed
     return min(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), most)
 
@@ -64,7 +60,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: list[str], spread_by: Column
     rows of a key are dealt over lanes by ``spread_by``, and the table's row is copied to each lane that has any.
     """
     table = materialize(table, "lookup")
-    if _estimated_bytes(table) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, "left")
     dealt = rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
     copies = dealt.select(*on, "lane").distinct().join(table, on)

@@ -29,8 +29,11 @@ CHROME_WORDS = frozenset(
 # As in browsers, deeper elements are laid side by side.
 MAX_DEPTH = 96
 
+_BOX_TAGS = LAYOUT_TAGS - {"article", "main"}
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
+_LISTS = frozenset("dl menu ol select table ul".split())
+_WITHIN_PARAGRAPHS = frozenset("button noscript select span svg".split())
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -79,21 +82,24 @@ class _TreeBuilder:
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            self._attach(Node(TEXT, LINKS if 2 * self._linked > len(text) else TEXT, text=text))
+            self.open[-1].children.append(Node(TEXT, LINKS if 2 * self._linked > len(text) else TEXT, text=text))
         self._run, self._linked = [], 0
 
-    def _attach(self, node: Node) -> None:
-        parent = self.open[-1]
-        if parent.label in LAYOUT_TAGS and parent.tag not in ("article", "main"):
-            # Nothing but its content tells one unnamed box from the next.
-            parent.label += f">{node.label}"
-        parent.children.append(node)
-
     def _close_from(self, depth: int) -> None:
         del self.open[depth:]
         if self._link_depth > depth:
             self._link_depth = 0
 
+    def _close_implied(self, tag: str) -> None:
+        """A block ends an open paragraph, and an item or a cell ends the one before it in its list or table."""
+        if self.open[-1].tag == "p" or self.open[-1].tag in HEADINGS:
+            self._close_from(len(self.open) - 1)
+        for depth in range(len(self.open) - 1, 0, -1):
+            if tag not in _ENDED_BY or self.open[depth].tag in _LISTS:
+                break
+            if self.open[depth].tag in _ENDED_BY[tag]:
+                self._close_from(depth)
+
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             return self.add_text(" ")
@@ -105,12 +111,11 @@ class _TreeBuilder:
         if tag == "span" and not node.is_chrome and self.open[-1].tag != "span":
             return
         self.end_run()
-        if tag not in ("span", "button", "svg", "select", "noscript"):
-            while (last := self.open[-1].tag) == "p" or last in HEADINGS or last in _ENDED_BY.get(tag, ()):
-                self._close_from(len(self.open) - 1)
+        if tag not in _WITHIN_PARAGRAPHS:
+            self._close_implied(tag)
         if tag not in EMPTY_TAGS and not attributes.endswith("/"):
             self._close_from(MAX_DEPTH)
-            self._attach(node)
+            self.open[-1].children.append(node)
             self.open.append(node)
 
     def end(self, tag: str) -> None:
@@ -123,6 +128,15 @@ class _TreeBuilder:
             self._close_from(depth)
 
 
+def _name_boxes(node: Node) -> str:
+    """Label each unnamed box by how it begins, as nothing else tells it from the next. Returns how ``node`` begins."""
+    beginnings = [_name_boxes(child) for child in node.children]
+    if beginnings and node.label in _BOX_TAGS:
+        node.label += f">{beginnings[0]}"
+        return beginnings[0]
+    return node.label
+
+
 def parse_page(source: str) -> Node:
     """The page without scripts, styles, comments and inline markup.
 
@@ -137,4 +151,5 @@ def parse_page(source: str) -> Node:
         elif tag:
             builder.start(tag.lower(), attributes)
     builder.end_run()
+    _name_boxes(builder.open[0])
     return builder.open[0]

@@ -20,8 +20,8 @@ SLOT = -1
 class Term:
     """An element with the sequence of its ``parts``, or a text.
 
-    ``grouped`` puts a term in one repeated group with the term before it. A text has the checksum of its one value
-    as ``literal``, or ``SLOT`` if it varies. ``seen`` and ``chars`` count its occurrences and their characters.
+    ``grouped`` puts a term in one repeated group with the term before it. ``literal`` is the checksum of the term's
+    text, or ``SLOT`` if that varies. ``seen`` and ``chars`` count its occurrences and their characters.
     """
 
     tag: str
@@ -93,8 +93,10 @@ def _group_expression(group: list[Term]) -> str:
 
 def wrapper_of(node: Node) -> Term:
     """The wrapper of a single page: the page itself, with what repeats in it folded."""
-    term = Term(node.tag, node.label, node.is_chrome, zlib.crc32(node.text.encode()), len(node.text))
-    term._align([wrapper_of(child) for child in node.children])
+    parts = [wrapper_of(child) for child in node.children]
+    content = node.text or str([part.literal for part in parts if not part.is_chrome])
+    term = Term(node.tag, node.label, node.is_chrome, zlib.crc32(content.encode()), len(node.text))
+    term._align(parts)
     return term
 
 
