@@ -114,7 +114,8 @@ def sector_periods(companies: DataFrame) -> DataFrame:
 def source_conflicts(companies: DataFrame, sector_map: DataFrame, feed: DataFrame) -> DataFrame:
     """The tickers on whose sector the rules, the stored history and the feed's latest extract disagree.
 
-    ``proposed_sector`` is the one that two sources name, or the only one named besides ``Other``.
+    As in a snapshot, the rules give ``Other`` to a ticker that none of them names. ``proposed_sector`` is the one that
+    two sources name, or the only one named besides ``Other``.
     """
     latest = feed.where(F.col("snapshot_at") == feed.agg(F.max("snapshot_at")).scalar())
     sources = (
@@ -122,6 +123,7 @@ def source_conflicts(companies: DataFrame, sector_map: DataFrame, feed: DataFram
         .withColumnRenamed("sector", "rule_sector")
         .join(_current_sectors(companies, "history_sector"), "ticker", "full")
         .join(extracted_sectors(latest).select("ticker", F.col("sector").alias("feed_sector")), "ticker", "full")
+        .fillna({"rule_sector": OTHER_SECTOR})
     )
     opinions = [F.col(f"{source}_sector") for source in ("rule", "history", "feed")]
     rule, history, outside = named = [F.nullif(opinion, F.lit(OTHER_SECTOR)) for opinion in opinions]

@@ -1,17 +1,20 @@
 """Whether the feed comes on time, how long it keeps correcting itself, and what is wrong with it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import is_weekday
 from quotemill.functions.windows import so_far, whole
+from quotemill.operators.extraction import LOOK_BACK_DAYS
 from quotemill.operators.staging import BAR_KEY, BAR_VALUES, precedence_struct
 from quotemill.operators.validation import failed_checks, is_usable
 from quotemill.schemas import LOADED
 
 
-def source_freshness(cleaned: DataFrame) -> DataFrame:
-    """Each day of loading, and each weekday without a load in between, with the newest trading day known by then.
+def source_freshness(cleaned: DataFrame, as_of: date) -> DataFrame:
+    """Each day of loading, and each later weekday before ``as_of``, with the newest trading day known by then.
 
     A day is ``fresh`` if it brought a newer trading day, ``stale`` if it brought only older ones, and ``missed``
     if it brought nothing. Dates after the day of their load are errors, and make nothing fresh.
@@ -19,6 +22,7 @@ def source_freshness(cleaned: DataFrame) -> DataFrame:
     day, offset, newest = F.col("warehouse_loaded_date"), F.col("offset"), F.col("newest_date")
     # One row per day of loading.
     in_order = Window.orderBy(day)
+    next_load = F.coalesce(F.lead(day).over(in_order), F.lit(as_of))
     loads = (
         cleaned.groupBy(day)
         .agg(
@@ -28,7 +32,7 @@ def source_freshness(cleaned: DataFrame) -> DataFrame:
         )
         .withColumn("newest_date", F.max("brought").over(so_far(in_order)))
         .withColumn("advanced", ~newest.eqNullSafe(F.lag(newest).over(in_order)))
-        .withColumn("quiet_days", F.coalesce(F.datediff(F.lead(day).over(in_order), day) - 1, F.lit(0)))
+        .withColumn("quiet_days", F.greatest(F.datediff(next_load, day) - 1, F.lit(0)))
     )
     load_date, was_loaded = F.date_add(day, offset), offset == 0
     return (
@@ -44,23 +48,28 @@ def source_freshness(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def correction_ages(cleaned: DataFrame) -> DataFrame:
-    """How old bars were when their valid values arrived, counting those that had come before with other values.
+def correction_ages(cleaned: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
+    """How old bars were when their valid values were extracted, counting those that had other values before.
+
+    ``share_so_far`` is the share of all corrections that a look-back of ``age_days`` would have caught. The load date
+    stands in for a missing extract time. The adjusted close is left out, because every dividend restates it.
 
-    ``share_so_far`` is the share of all corrections that a look-back of ``age_days`` would have caught. The
-    adjusted close is left out, because every dividend restates it for the whole history.
+    Bars dated on a weekend, after their extract or before its look-back are counted apart, in a row without an age.
     """
     unadjusted = [column for column in BAR_VALUES if column != "adj_close_price"]
+    extracted_on = F.coalesce(F.col("source_extracted_at").cast("date"), "warehouse_loaded_date")
+    age = F.datediff("settled", "price_date")
+    plausible_age = F.when(age.between(0, look_back_days) & is_weekday(F.col("price_date")), age)
     # One row per age in days.
     by_age = Window.orderBy("age_days")
-    corrected = F.sum("corrected_bars")
+    corrected = F.sum(F.when(F.col("age_days").isNotNull(), F.col("corrected_bars")))
     return (
         cleaned.groupBy(*BAR_KEY, *unadjusted)
-        .agg(F.min("warehouse_loaded_date").alias("arrived"), F.max(precedence_struct()).alias("best_copy"))
+        .agg(F.min(extracted_on).alias("extracted_on"), F.max(precedence_struct()).alias("best_copy"))
         .groupBy(*BAR_KEY)
-        .agg(F.min("arrived").alias("first_known"), F.max_by("arrived", "best_copy").alias("settled"))
+        .agg(F.min("extracted_on").alias("first_known"), F.max_by("extracted_on", "best_copy").alias("settled"))
         .where(F.col("settled") > F.col("first_known"))
-        .groupBy(F.datediff("settled", "price_date").alias("age_days"))
+        .groupBy(plausible_age.alias("age_days"))
         .agg(F.count("*").alias("corrected_bars"))
         .withColumn("share_so_far", corrected.over(so_far(by_age)) / corrected.over(whole(by_age)))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.analytics.continuity import missing_days, stale_runs
-from quotemill.functions.measures import adjustment_factor
+from quotemill.functions.measures import adjustment_factor, is_finite
+from quotemill.functions.times import is_weekday
 from quotemill.functions.windows import before, by_ticker, previous, so_far, whole
 from quotemill.operators.extraction import LOOK_BACK_DAYS
 from quotemill.operators.ranking import first_row
@@ -24,7 +25,9 @@ _DELIVERY = ["source_extracted_at", "source_file_path"]
 def _doubtful_ranges(usable: DataFrame, universe: DataFrame, run_date: date, look_back_days: int) -> DataFrame:
     """Each ticker's holes, frozen runs and overdue days, as a ``reason`` with ``first_date`` and ``last_date``."""
     bars = materialize(usable.select(*BAR_KEY, "close_price", "volume"), "closes")
-    next_days = bars.groupBy("ticker").agg(F.date_add(F.max("price_date"), 1).alias("next_day"))
+    day_after = F.date_add(F.max("price_date"), 1)
+    next_weekday = F.when(is_weekday(day_after), day_after).otherwise(F.next_day(day_after, "Mon"))
+    next_days = bars.groupBy("ticker").agg(next_weekday.alias("next_day"))
     due_from = F.coalesce("next_day", F.lit(run_date - timedelta(days=look_back_days)))
     due = universe.join(next_days, "ticker", "left").where(due_from < run_date)
     return (
@@ -41,7 +44,7 @@ def refetch_plan(
 ) -> DataFrame:
     """The requests that would complete the prices, in place of a download of every ticker's whole look-back.
 
-    They cover holes, frozen runs, and the days since each ``universe`` member's last price. Ranges at most
+    They cover holes, frozen runs, and the weekdays since each ``universe`` member's last price. Ranges at most
     ``bridge_days`` apart become one request. As in an extract, ``end_date`` is exclusive.
     """
     in_order = Window.partitionBy("ticker").orderBy("first_date", "last_date", "reason")
@@ -63,6 +66,19 @@ def refetch_plan(
     )
 
 
+def readjusted_tickers(usable: DataFrame, answers: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """The tickers whose last usable bar the vendor's ``answers`` adjust by another factor than the stored one.
+
+    A split or a dividend has then restated the ticker's whole history.
+    """
+    last_bars = first_row(usable, ["ticker"], [F.desc("price_date")])
+    stored = last_bars.select("ticker", F.col("price_date").alias("date"), adjustment_factor().alias("factor"))
+    for price in (F.col("close"), F.col("adj_close")):
+        answers = answers.where((price > 0) & is_finite(price))
+    change = F.try_divide(F.try_divide("adj_close", "close"), "factor")
+    return stored.join(answers, ["ticker", "date"]).where(~change.between(1 - tolerance, 1 + tolerance)).select("ticker")
+
+
 def _wrong_scale(price: str, tolerance: float) -> Column:
     """The scale by which a price exceeds those of both neighbouring rows; null if there is none."""
     neighbours = previous(price), F.lead(price).over(by_ticker())

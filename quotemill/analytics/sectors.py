@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.measures import is_finite
 from quotemill.functions.windows import so_far
 from quotemill.operators.point_in_time import Rule, counted_spans, join_spans, with_sector
-from quotemill.operators.ranking import top_rows
+from quotemill.operators.ranking import first_row, top_rows
 
 
 def most_volatile(
@@ -97,14 +97,15 @@ def sector_day_totals(prices: DataFrame) -> DataFrame:
 def weekday_patterns(fact: DataFrame, companies: DataFrame, calendar: DataFrame) -> DataFrame:
     """Change and range by sector and day of the week, following the fact's keys to both dimensions.
 
-    Rows without a company, or with a change or a range that is not a finite number, are left out.
+    Rows without a company, on a weekend, or with a change or a range that is not a finite number, are left out.
+    Where versions overlap, a price counts once, for the version that started last.
     """
-    sectors = companies.groupBy("company_key").agg(F.max("sector").alias("sector"))
+    sectors = companies.groupBy("company_key", "valid_from").agg(F.max("sector").alias("sector"))
     change, spread = F.col("daily_pct_change"), F.try_divide("daily_range", "close_price") * 100
+    keyed = fact.where(is_finite(change) & is_finite(spread)).join(sectors, "company_key")
     return (
-        fact.where(is_finite(change) & is_finite(spread))
-        .join(sectors, "company_key")
-        .join(calendar, F.col("price_date") == F.col("date_key"))
+        first_row(keyed, ["ticker", "price_date"], [F.desc("valid_from")])
+        .join(calendar.where("is_weekday"), F.col("price_date") == F.col("date_key"))
         .groupBy("sector", "day_of_week", "day_name")
         .agg(
             F.count("*").alias("price_rows"),

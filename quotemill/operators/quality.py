@@ -31,7 +31,11 @@ class Check(StrEnum):
 
 @dataclass(frozen=True)
 class DataTest:
-    """One test of one column. ``parent`` is the model in which ``RELATIONSHIPS`` looks the column up."""
+    """One test of one column.
+
+    ``parent`` is the model in which ``RELATIONSHIPS`` looks the column up, and whose values ``EXACTLY_ONE_CURRENT``
+    expects to have a current version. Others may have been deleted.
+    """
 
     model: str
     column: str
@@ -59,10 +63,10 @@ DECLARED_TESTS = (
 )
 
 # What a sound Type 2 history satisfies. The declared suite fails any ticker that ever changed sector, yet
-# misses tickers without a current version, overlapping versions and prices without a company.
+# misses priced tickers without a current version, overlapping versions and prices without a company.
 HISTORY_TESTS = (
     DataTest("dim_company", "company_key", Check.UNIQUE),
-    DataTest("dim_company", "ticker", Check.EXACTLY_ONE_CURRENT),
+    DataTest("dim_company", "ticker", Check.EXACTLY_ONE_CURRENT, parent="fct_daily_prices"),
     DataTest("dim_company", "ticker", Check.NO_OVERLAP),
     DataTest("fct_daily_prices", "company_key", Check.NOT_NULL),
     DataTest("fct_daily_prices", "company_key", Check.RELATIONSHIPS, parent="dim_company"),
@@ -100,6 +104,11 @@ def _rows_concerned(test: DataTest) -> Column:
     return F.count(test.column)
 
 
+def _look_up_in_parent(groups: DataFrame, test: DataTest, models: Models) -> DataFrame:
+    known = models[test.parent or test.model].select(F.col(test.column).alias("offender"), F.lit(True).alias("found"))
+    return groups.join(known.distinct(), "offender", "left")
+
+
 def _apply_check(groups: DataFrame, name: str, test: DataTest, models: Models) -> DataFrame:
     """Make the test's count, in column ``name``, null for the groups that pass."""
     rows = F.col(name)
@@ -109,10 +118,10 @@ def _apply_check(groups: DataFrame, name: str, test: DataTest, models: Models) -
         case Check.UNIQUE | Check.AT_MOST_ONE_CURRENT:
             offends = rows > 1
         case Check.EXACTLY_ONE_CURRENT:
-            offends = rows != 1
+            groups = _look_up_in_parent(groups, test, models)
+            offends = (rows > 1) | ((rows == 0) & F.col("found"))
         case Check.RELATIONSHIPS:
-            known = models[test.parent].select(F.col(test.column).alias("offender"), F.lit(True).alias("found"))
-            groups = groups.join(known.distinct(), "offender", "left")
+            groups = _look_up_in_parent(groups, test, models)
             offends = (rows > 0) & F.isnull("found")
         case Check.NO_OVERLAP:
             overlaps = audit_history(models[test.model]).select("ticker", "overlap_count").toDF("offender", "found")

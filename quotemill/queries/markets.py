@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import continuity, market, sectors, sketches
+from quotemill.analytics import backtest, continuity, market, sectors, sketches
+from quotemill.analytics.returns import with_returns
 from quotemill.operators.dimensions import dim_date
 from quotemill.queries.inputs import Inputs
 
@@ -66,3 +67,9 @@ def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with the tickers priced on each day, marking holidays and days lost to outages."""
     return continuity.trading_calendar(Inputs(spark, data_dir).usable, dim_date(spark))
+
+
+def member_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value and turnover of holding each member list in equal parts, as it was known at the time."""
+    inputs = Inputs(spark, data_dir)
+    return backtest.equal_weight_portfolio(with_returns(inputs.usable), inputs.table("universe_symbols"))

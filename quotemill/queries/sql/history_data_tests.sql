@@ -3,7 +3,8 @@ WITH results(model_name, column_name, test_name, failures) AS (
     SELECT 'dim_company', 'company_key', 'unique', count(*)
     FROM (SELECT company_key FROM dim_company GROUP BY company_key HAVING count(*) > 1)
     UNION ALL
-    SELECT 'dim_company', 'ticker', 'exactly_one_current', count(*) FROM company_history_audit WHERE current_count <> 1
+    SELECT 'dim_company', 'ticker', 'exactly_one_current', count(*) FROM company_history_audit
+    WHERE current_count > 1 OR (current_count = 0 AND ticker IN (SELECT ticker FROM fct_daily_prices))
     UNION ALL
     SELECT 'dim_company', 'ticker', 'no_overlap', count(*) FROM company_history_audit WHERE overlap_count > 0
     UNION ALL

@@ -4,7 +4,8 @@ WITH ranges AS (
     UNION ALL
     SELECT ticker, 'frozen', run_start, run_end FROM stale_price_runs
     UNION ALL
-    SELECT ticker, 'due', coalesce(max(price_date) + 1, DATE '2025-07-01' - 1825), DATE '2025-06-30'
+    SELECT ticker, 'due', coalesce(max(price_date + if(isodow(price_date) = 5, 3, 1)), DATE '2025-07-01' - 1825),
+        DATE '2025-06-30'
     FROM current_universe LEFT JOIN usable_prices USING (ticker)
     GROUP BY ticker
 ), days AS (

@@ -1,11 +1,13 @@
 -- uses: mapped_sectors, dim_company, company_history_rebuild
-WITH opinions AS (
-    SELECT ticker, 'rule' AS source, sector FROM mapped_sectors
-    UNION ALL
-    SELECT ticker, 'history', first(sector ORDER BY valid_from DESC, sector DESC)
+WITH stated AS (
+    SELECT ticker, 'history' AS source, first(sector ORDER BY valid_from DESC, sector DESC) AS sector
     FROM dim_company WHERE is_current GROUP BY ticker
     UNION ALL
     SELECT ticker, 'feed', sector FROM company_history_rebuild WHERE valid_to IS NULL
+), opinions AS (
+    FROM stated
+    UNION
+    SELECT ticker, 'rule', coalesce(m.sector, 'Other') FROM stated LEFT JOIN mapped_sectors m USING (ticker)
 )
 SELECT ticker, max(sector) FILTER (source = 'rule') AS rule_sector,
     max(sector) FILTER (source = 'history') AS history_sector, max(sector) FILTER (source = 'feed') AS feed_sector,

@@ -1,7 +1,8 @@
 -- uses: cleaned_prices
 WITH days AS (
-    SELECT unnest(generate_series(min(warehouse_loaded_date), max(warehouse_loaded_date), INTERVAL 1 DAY))::DATE
-        AS load_date
+    SELECT unnest(generate_series(
+        min(warehouse_loaded_date), greatest(max(warehouse_loaded_date), DATE '2025-06-30'), INTERVAL 1 DAY
+    ))::DATE AS load_date
     FROM cleaned_prices
 ), daily AS (
     SELECT load_date, count(ticker) AS row_count, count(DISTINCT ticker) AS ticker_count,

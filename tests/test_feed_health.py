@@ -17,7 +17,7 @@ def loaded(ticker, day, load_day, **changes):
 
 def test_a_weekday_without_a_load_is_missed_and_a_future_date_is_no_news():
     raw = table("raw_prices", loaded("A", 5, 6), loaded("A", 4, 11), loaded("B", 31, 11), loaded("A", 11, 12))
-    assert values(source_freshness(clean_prices(raw)), "load_date", "status", "age_days") == [
+    assert values(source_freshness(clean_prices(raw), march(13)), "load_date", "status", "age_days") == [
         (march(6), "fresh", 1),
         (march(7), "missed", 2),
         (march(10), "missed", 5),
@@ -26,6 +26,24 @@ def test_a_weekday_without_a_load_is_missed_and_a_future_date_is_no_news():
     ]
 
 
+def test_a_feed_that_is_down_now_shows_its_missed_days():
+    days = source_freshness(clean_prices(table("raw_prices", loaded("A", 5, 6))), as_of=march(11))
+    assert values(days, "load_date", "status") == [(march(6), "fresh"), (march(7), "missed"), (march(10), "missed")]
+
+
+def test_a_correction_ages_until_its_extract_and_junk_dates_stand_apart():
+    late = dict(close=11.0, load_date=date(2025, 6, 3))
+    raw = table(
+        "raw_prices",
+        *[loaded(ticker, 3, 4) for ticker in ("LOADED_LATE", "UNTIMED")],
+        raw_row("LOADED_LATE", march(3), extracted_at=datetime(2025, 3, 5), **late),
+        raw_row("UNTIMED", march(3), extracted_at=None, **late),
+        raw_row("JUNK", date(1970, 1, 1)),
+        raw_row("JUNK", date(1970, 1, 1), extracted_at=datetime(2025, 3, 5), **late),
+    )
+    assert values(correction_ages(clean_prices(raw))) == [(None, 1, None), (2, 1, 0.5), (92, 1, 1.0)]
+
+
 def test_a_correction_counts_from_its_first_arrival_and_a_readjustment_not_at_all():
     raw = table(
         "raw_prices",

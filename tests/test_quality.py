@@ -1,9 +1,11 @@
-"""Data tests on models other than the warehouse's own."""
+"""Data tests on small models."""
+
+from datetime import datetime
 
 import pytest
 
-from quotemill.operators.quality import Check, DataTest, list_offenders, run_tests
-from tests.rows import values
+from quotemill.operators.quality import HISTORY_TESTS, Check, DataTest, list_offenders, run_tests
+from tests.rows import companies, values, version
 
 SUITE = [
     DataTest("orders", "id", Check.UNIQUE),
@@ -34,3 +36,11 @@ def test_nulls_fail_only_not_null_and_a_passing_test_still_reports(models):
 def test_offenders_come_with_their_rows(models):
     offenders = values(list_offenders(models, SUITE), "test_name", "offender", "row_count")
     assert offenders == [("not_null", None, 2), ("relationships", "bo", 2), ("unique", "1", 3)]
+
+
+@pytest.mark.parametrize(("priced", "failures"), [(["LIVE"], 0), (["LIVE", "DELETED"], 1)])
+def test_only_a_ticker_that_is_still_in_the_source_needs_a_current_version(priced, failures):
+    start, end = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    history = companies(version("LIVE", "x", start), version("DELETED", "x", start, end))
+    models = {"dim_company": history, "fct_daily_prices": history.where(history.ticker.isin(priced))}
+    assert sum(values(run_tests(models, HISTORY_TESTS), "failures")) == failures

@@ -30,10 +30,15 @@ def test_nearby_flaws_share_a_request_and_only_members_are_brought_up_to_date():
         ("HOLES", date(2025, 3, 4), date(2025, 3, 13), 1, 1, False),
         ("HOLES", date(2025, 3, 31), date(2025, 4, 1), 1, 0, False),
         ("NEW", date(2025, 4, 1), run_date, 0, 0, True),
-        ("WHOLE", date(2025, 4, 12), run_date, 0, 0, True),
+        ("WHOLE", date(2025, 4, 14), run_date, 0, 0, True),
     ]
 
 
+def test_on_a_monday_nothing_is_due_for_a_member_priced_on_friday():
+    universe = current_universe(table("universe_symbols", *members(DAYS[0], "A")), DAYS[5])
+    assert values(refetch_plan(usable(*series("A", range(1, 6))), universe, DAYS[5])) == []
+
+
 def test_a_spike_of_one_bar_is_repaired_but_a_reverse_split_is_not():
     prices = usable(*series("CENTS", [5, 510, 5.2, 50, 5]), *series("MERGED", [5, 50, 51]), *series("WILD", [5, 25, 5]))
     repairs = values(unit_error_repairs(prices), "ticker", "scale", "close_price", "adj_close_price")
