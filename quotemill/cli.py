@@ -26,6 +26,7 @@ def _warehouse(parser: ArgumentParser) -> None:
 def _run(parser: ArgumentParser) -> None:
     parser.add_argument("--data", help="where universe_symbols and vendor_quotes lie; default: in the warehouse")
     parser.add_argument("--member-pages", help="saved HTML pages to take the universe from instead")
+    parser.add_argument("--tickers", nargs="+", metavar="TICKER", help="take just these instead of the universe")
     parser.add_argument("--downloads", nargs="+", help="wide Parquet or CSV files to take the quotes from instead")
     parser.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help=f"default: {commands.SCHEDULED_TIME} UTC")
@@ -47,11 +48,15 @@ def _suite(parser: ArgumentParser) -> None:
     parser.add_argument("--suite", choices=commands.SUITES, default="declared", help="the data tests to run")
 
 
+def _fact(parser: ArgumentParser) -> None:
+    parser.add_argument("--extend-first-version", action="store_true", help="give older prices a company too")
+    parser.add_argument("--drop-blank-tickers", action="store_true", help="reject tickers of spaces only")
+
+
 def _marts(parser: ArgumentParser) -> None:
     parser.add_argument("--sector-map", help="a table of sector rules; default: adopted ones, else the built-in ones")
     parser.add_argument("--snapshot-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
-    parser.add_argument("--extend-first-version", action="store_true", help="give older prices a company too")
-    parser.add_argument("--drop-blank-tickers", action="store_true", help="reject tickers of spaces only")
+    _fact(parser)
     parser.add_argument("--incremental", action="store_true", help="redo only what the new loads affect")
     _suite(parser)
 
@@ -96,11 +101,14 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--test-run", action="store_true", help="a smoke test, never published unasked")
     publish = add(commands.publish, _warehouse, _landing)
     publish.add_argument("--run", help="default: the latest run that is not a test")
-    load = add(commands.load, _warehouse, _landing)
+    add(commands.sync, _warehouse, _file_format).add_argument("landing", help="the root of a landing area")
+    load = add(commands.load, _warehouse, _landing, _output)
     load.add_argument("--force", action="store_true", help="also load files that were loaded before")
     load.add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.ABORT)
+    add(commands.withdraw, _warehouse, _fact).add_argument("source_files", nargs="+", metavar="SOURCE_FILE")
 
-    add(commands.ingest, _warehouse, _run, _stages)
+    ingest = add(commands.ingest, _warehouse, _run, _stages)
+    ingest.add_argument("--top-up", action="store_true", help="fetch only missing, doubtful and re-adjusted prices")
     add(commands.build, _warehouse, _marts, _stages)
     add(commands.refresh, _warehouse, _run, _landing, _marts, _stages)
     add(commands.test, _warehouse, _suite)

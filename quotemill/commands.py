@@ -9,15 +9,17 @@ from quotemill.operators.quality import DECLARED_TESTS, HISTORY_TESTS
 from quotemill.operators.sectors import sector_map_from_rules
 from quotemill.plans import upkeep
 from quotemill.plans.daily import DailyIngest
-from quotemill.plans.extract import read_extract, run_extract
+from quotemill.plans.extract import given_universe, read_extract, run_extract
 from quotemill.plans.fact import FactOptions
 from quotemill.plans.load import bootstrap as bootstrap_warehouse
 from quotemill.plans.load import load_files, loaded_files
 from quotemill.plans.marts import TEST_STAGE, MartBuild, MartOptions, check_warehouse
 from quotemill.plans.merge import merge_new_loads
-from quotemill.plans.publish import publish_extract, publish_run, read_published
+from quotemill.plans.publish import publish_extract, publish_run, sync_runs
 from quotemill.plans.runs import RunPolicy, RunReport
+from quotemill.plans.top_up import TopUp
 from quotemill.plans.warehouse import RAW_TABLE, Warehouse, adopt_table
+from quotemill.plans.withdraw import withdraw_files
 from quotemill.queries.catalog import QUERIES, parse_parameters
 from quotemill.queries.inputs import Inputs
 from quotemill.schemas import conform
@@ -40,7 +42,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _daily_ingest(warehouse: Warehouse, args: Namespace) -> DailyIngest:
     spark = warehouse.spark
     inputs = Inputs(spark, args.data or args.warehouse)
-    if args.member_pages:
+    if args.tickers:
+        universe = given_universe(spark, args.tickers, args.run_date)
+    elif args.member_pages:
         universe = member_list(read_saved_pages(spark, args.member_pages), args.run_date)
     else:
         universe = inputs.table("universe_symbols")
@@ -56,7 +60,7 @@ def _file_format(args: Namespace) -> FileFormat:
 def _files(warehouse: Warehouse, args: Namespace, only_new: bool) -> DataFrame:
     skip = loaded_files(warehouse.raw.latest()) if only_new else None
     if args.landing is None:
-        return read_published(warehouse.published, skip=skip)
+        return warehouse.published.landing_rows(skip=skip)
     return read_landing(warehouse.spark, args.landing, _file_format(args), skip, args.landing_runs)
 
 
@@ -117,16 +121,30 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         publish_run(_files(warehouse, args, only_new=False), warehouse.published, args.run)
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Publish every real run of a landing area that is new or has changed."""
+    warehouse = _warehouse(spark, args)
+    sync_runs(read_landing(spark, args.landing, _file_format(args)), warehouse.published)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Append the new price files, published or in a landing area, to the raw table."""
+    """Append the new price files, published or in a landing area, to the raw table, and show how each fared."""
     warehouse = _warehouse(spark, args)
     files = _files(warehouse, args, only_new=not args.force)
-    load_files(warehouse.raw, files, datetime.now(UTC), args.force, args.on_error)
+    summary = load_files(warehouse.raw, files, datetime.now(UTC), args.force, args.on_error)
+    _deliver(summary.files.orderBy("errors_seen", "file_path", ascending=[False, True]), args)
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Stop counting the rows of some loaded files, and repair the stored fact from the other extracts."""
+    files = spark.createDataFrame([(path,) for path in args.source_files], "source_file string")
+    withdraw_files(_warehouse(spark, args), files, FactOptions(args.extend_first_version, args.drop_blank_tickers))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> bool:
     """Extract, publish and load one run. Started again, it resumes."""
-    return _went_well(_daily_ingest(_warehouse(spark, args), args).run(_policy(args), args.stop_after))
+    run = _daily_ingest(_warehouse(spark, args), args)
+    return _went_well((TopUp(run) if args.top_up else run).run(_policy(args), args.stop_after))
 
 
 def build(spark: SparkSession, args: Namespace) -> bool:
@@ -171,9 +189,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no recent commit reads, for a retention policy to expire. Nothing is removed."""
-    for store in _warehouse(spark, args).stores():
-        for folder in store.unused_folders(args.keep_commits):
-            print(folder)
+    for folder in _warehouse(spark, args).unused_folders(args.keep_commits):
+        print(folder)
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:

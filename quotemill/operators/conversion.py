@@ -12,31 +12,33 @@ from quotemill.sources.landing import FILE_KEY
 _UNIT_THRESHOLDS = {"ns": 10**17, "us": 10**14}
 
 
-def _faults() -> dict[str, Column]:
-    """Why the raw table cannot hold a row. Nulls are no fault."""
+def _faults() -> dict[str, tuple[str, Column]]:
+    """By column, why the raw table may be unable to hold a row, and whether that is so. Nulls are no fault."""
     digits = VOLUME_TYPE.precision
     day = F.col("date")
     return {
-        f"ticker: longer than {MAX_TICKER_LENGTH} characters": F.length("ticker") > MAX_TICKER_LENGTH,
-        f"source_file: longer than {MAX_PATH_LENGTH} characters": F.length("file_path") > MAX_PATH_LENGTH,
-        f"volume: needs more than {digits} digits": F.abs(nan_to_null(F.col("volume"))) >= 10.0**digits,
-        "date: outside the years 1 to 9999": day.isNotNull() & epoch_to_date(day).isNull(),
+        "ticker": (f"longer than {MAX_TICKER_LENGTH} characters", F.length("ticker") > MAX_TICKER_LENGTH),
+        "source_file": (f"longer than {MAX_PATH_LENGTH} characters", F.length("file_path") > MAX_PATH_LENGTH),
+        "volume": (f"needs more than {digits} digits", F.abs(nan_to_null(F.col("volume"))) >= 10.0**digits),
+        "date": ("outside the years 1 to 9999", day.isNotNull() & epoch_to_date(day).isNull()),
     }
 
 
 def check_files(landing: DataFrame) -> DataFrame:
-    """One row per file: its ``row_count``, its ``bad_rows`` and ``first_error``, which names a column."""
+    """One row per file: its ``row_count``, ``bad_rows`` and ``bad_columns``, and a ``first_error`` that names one."""
     faults = _faults()
-    # Faults travel as numbers, because the minimum of a string would turn this into a sorting aggregate.
-    fault_no = F.coalesce(*[F.when(applies, number) for number, applies in enumerate(faults.values())])
+    errors = [F.when(F.col(column), f"{column}: {why}") for column, (why, _) in faults.items()]
+    columns = F.concat_ws(",", *[F.when(F.col(column), column) for column in sorted(faults)])
     return (
-        landing.select(*FILE_KEY, fault_no.alias("fault_no"))
+        landing.select(*FILE_KEY, *[applies.alias(column) for column, (_, applies) in faults.items()])
         .groupBy(*FILE_KEY)
         .agg(
             F.count("*").alias("row_count"),
-            F.count("fault_no").alias("bad_rows"),
-            F.get(F.lit(list(faults)), F.min("fault_no")).alias("first_error"),
+            F.count_if(F.greatest(*faults)).alias("bad_rows"),
+            *[F.bool_or(column).alias(column) for column in faults],
         )
+        .withColumns({"bad_columns": F.nullif(columns, F.lit("")), "first_error": F.coalesce(*errors)})
+        .drop(*faults)
     )
 
 

@@ -48,6 +48,11 @@ def extract_bars(cells: DataFrame, universe: DataFrame) -> DataFrame:
     return latest.join(universe, "ticker", "left_semi").select("date", *QUOTE_FIELDS, "ticker")
 
 
+def is_requested(bars: DataFrame, requests: DataFrame) -> list[Column]:
+    """The condition that joins ``bars`` to requests for a ``ticker`` from ``start_date`` until before ``end_date``."""
+    return [bars.ticker == requests.ticker, requests.start_date <= bars.date, bars.date < requests.end_date]
+
+
 def extract_coverage(cells: DataFrame, universe: DataFrame) -> DataFrame:
     """Per universe ticker, whether it was ``extracted``, came with ``no_close`` or was ``not_returned``."""
     returned = (

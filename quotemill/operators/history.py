@@ -139,3 +139,10 @@ def repair_history(history: DataFrame, feed: DataFrame, since: datetime) -> Data
     columns = ["ticker", "sector", "valid_from", "valid_to"]
     redone = _spells(sightings, ["sector"]).select(*columns)
     return _number_versions(earlier.where(is_settled).select(*columns).unionByName(redone))
+
+
+def number_after(versions: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Let each ticker's ``version_no`` go on from its ``earlier`` versions instead of starting at 1."""
+    before = earlier.groupBy("ticker").agg(F.max("version_no").alias("before"))
+    version_no = F.col("version_no") + F.coalesce("before", F.lit(0))
+    return versions.join(before, "ticker", "left").withColumn("version_no", version_no).drop("before")

@@ -30,10 +30,10 @@ def clustered(prices: DataFrame) -> DataFrame:
     return in_ranges(prices).sortWithinPartitions(*CLUSTER_ORDER)
 
 
-def touched_periods(prices: DataFrame) -> list[str]:
-    """The names of the periods that hold a row: four short strings per year at most."""
-    periods = prices.select(period().alias(PERIOD)).distinct().select(F.col(PERIOD).cast("string"))
-    return sorted(row[PERIOD] for row in periods.collect())
+def touched_periods(rows: DataFrame, by: Column | None = None) -> list[str]:
+    """The names of the periods that hold a row, going by ``price_date`` unless told otherwise: a few for each year."""
+    periods = rows.select((period() if by is None else by).alias(PERIOD)).distinct()
+    return sorted(row[PERIOD] for row in periods.select(F.col(PERIOD).cast("string")).collect())
 
 
 def periods_between(periods: Iterable[str], first: date, last: date) -> list[str]:

@@ -10,7 +10,7 @@ from quotemill.operators.extraction import LOOK_BACK_DAYS
 from quotemill.plans.extract import ExtractSummary, run_extract
 from quotemill.plans.load import LoadAborted, LoadSummary, OnError, load_files
 from quotemill.plans.marts import MartBuild
-from quotemill.plans.publish import Publication, publish_extract, read_published
+from quotemill.plans.publish import Publication, publish_extract
 from quotemill.plans.runs import RunPolicy, RunReport, Stages, run_stages
 from quotemill.plans.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ class DailyIngest:
 
     def run(self, policy: RunPolicy = RunPolicy(), stop_after: str | None = None) -> RunReport:
         """Bring the run's prices into the raw table. One bad row fails the load, and nothing is added."""
-        return self._run({"load": self._load}, policy, stop_after)
+        return self._run({"load": self.load}, policy, stop_after)
 
     def refresh(
         self,
@@ -59,7 +59,7 @@ class DailyIngest:
         return self._run(later_stages, policy, stop_after)
 
     def _run(self, later_stages: Stages, policy: RunPolicy, stop_after: str | None) -> RunReport:
-        stages = {"extract": self._extract, "publish": self._publish, **later_stages}
+        stages = {"extract": self._extract, "publish": self.publish, **later_stages}
         return run_stages(self.warehouse.journal, f"{self.run_date} at {self.run_time}", stages, policy, stop_after)
 
     def _extract(self) -> ExtractSummary:
@@ -72,16 +72,18 @@ class DailyIngest:
             self.look_back_days,
         )
 
-    def _publish(self) -> Publication:
+    def publish(self) -> Publication:
+        """Publish the run's extract."""
         return publish_extract(self.warehouse.extracts, self.warehouse.published, str(self.run_date))
 
-    def _load(self) -> LoadSummary:
-        files = read_published(self.warehouse.published, str(self.run_date))
+    def load(self) -> LoadSummary:
+        """Load the published run, all or nothing."""
+        files = self.warehouse.published.landing_rows(str(self.run_date))
         return load_files(self.warehouse.raw, files, self.run_time, on_error=OnError.ABORT)
 
     def _load_or_refuse(self) -> LoadSummary | RefusedExtract:
         try:
-            return self._load()
+            return self.load()
         except LoadAborted as abort:
             log.error("%s", abort)
             return RefusedExtract(str(abort))

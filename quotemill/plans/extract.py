@@ -1,18 +1,19 @@
 """The daily extract: one stamped partition of prices per run."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import TEST_MARK
 from quotemill.functions.times import date_to_epoch, epoch_to_date, instant
 from quotemill.operators.extraction import LOOK_BACK_DAYS, current_universe, extract_bars, is_close, quote_cells
-from quotemill.scratch import materialize
-from quotemill.sources.landing import run_folder
-from quotemill.sources.store import Store
+from quotemill.schemas import UNIVERSE_SYMBOLS
+from quotemill.scratch import fits_broadcast, materialize
+from quotemill.sources.run_folders import RunFolders, run_path
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +35,40 @@ class ExtractSummary:
     skipped_tickers: int
 
 
+def universe_bars(cells: DataFrame, universe: DataFrame) -> DataFrame:
+    """``extract_bars`` for a stored ``universe``. If that is small, no other ticker's cells are shuffled."""
+    if fits_broadcast(universe):
+        cells = cells.join(F.broadcast(universe), "ticker", "left_semi")
+    return extract_bars(cells, universe)
+
+
+def write_extract(bars: DataFrame, target: RunFolders, run: str, extracted_at: datetime) -> None:
+    """Stamp ``bars`` and make them the landing files of ``run``, replacing that partition and no other."""
+    stamps = {"date": date_to_epoch(F.col("date")), "extracted_at": instant(extracted_at)}
+    target.install(target.draft(bars.withColumns(stamps)), run)
+
+
+def _summarize(run: str, written: DataFrame, universe: DataFrame) -> ExtractSummary:
+    skipped = F.when(F.col("count").isNull(), F.col("ticker"))
+    # Counting in a few groups, each of which names one skipped ticker, gives totals and examples in one pass.
+    groups = (
+        universe.join(written.groupBy("ticker").count(), "ticker", "left")
+        .groupBy(F.pmod(F.hash("ticker"), F.lit(_NAMES_IN_WARNING)))
+        .agg(F.sum(F.zeroifnull("count")), F.count("count"), F.count(skipped), F.min(skipped))
+    )
+    _, *counts, examples = zip(*groups.collect(), strict=True)
+    summary = ExtractSummary(run, *map(sum, counts))
+    if summary.skipped_tickers:
+        names = ", ".join(sorted(filter(None, examples)))
+        log.warning("No prices for %d tickers of the universe, among them %s", summary.skipped_tickers, names)
+    log.info("%s", summary)
+    return summary
+
+
 def run_extract(
     universe_symbols: DataFrame,
     vendor_quotes: DataFrame,
-    target: Store,
+    target: RunFolders,
     run_date: date,
     extracted_at: datetime,
     look_back_days: int = LOOK_BACK_DAYS,
@@ -53,20 +84,16 @@ def run_extract(
         raise NothingExtracted(f"No prices for any ticker in the {look_back_days} days before {run_date}.")
 
     run = f"{TEST_MARK}_{run_date}" if test_run else str(run_date)
-    stamps = {"date": date_to_epoch(F.col("date")), "extracted_at": instant(extracted_at)}
-    written = target.replace(run_folder(run), extract_bars(cells, universe).withColumns(stamps))
+    write_extract(universe_bars(cells, universe), target, run, extracted_at)
+    return _summarize(run, read_extract(target, run), universe)
 
-    counts = universe.join(written.groupBy("ticker").count(), "ticker", "left")
-    is_skipped = F.col("count").isNull()
-    summary = ExtractSummary(run, *counts.agg(F.sum("count"), F.count("count"), F.count_if(is_skipped)).first())
-    if summary.skipped_tickers:
-        named = counts.where(is_skipped).orderBy("ticker").take(_NAMES_IN_WARNING)
-        names = ", ".join(row.ticker for row in named)
-        log.warning("No prices for %d tickers of the universe, among them %s", summary.skipped_tickers, names)
-    log.info("%s", summary)
-    return summary
+
+def given_universe(spark: SparkSession, symbols: Sequence[str], list_date: date) -> DataFrame:
+    """A few ``symbols`` as a member list, to extract just those."""
+    members = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(symbols))).alias("symbol"))
+    return members.select(F.lit(list_date), "symbol", F.lit(None).cast("string")).toDF(*UNIVERSE_SYMBOLS.names)
 
 
-def read_extract(store: Store, run: str) -> DataFrame:
+def read_extract(extracts: RunFolders, run: str) -> DataFrame:
     """A run's partition, with ``date`` as the trading day."""
-    return store.read(run_folder(run)).withColumn("date", epoch_to_date(F.col("date")))
+    return extracts.read(run_path(run)).withColumn("date", epoch_to_date(F.col("date")))

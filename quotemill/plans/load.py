@@ -5,7 +5,7 @@ appended but not recorded, and a load that stops at any point can simply be star
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from enum import StrEnum
 
@@ -20,12 +20,15 @@ from quotemill.operators.conversion import check_files, to_raw
 from quotemill.plans.warehouse import LOAD_LOG, RAW_TABLE, REFUSED_ROWS, Warehouse
 from quotemill.schemas import LOAD_FAILED, LOADED
 from quotemill.scratch import materialize
-from quotemill.sources.landing import FILE_KEY
+from quotemill.sources.landing import FILE_KEY, is_price_file, price_files
 from quotemill.sources.store import Commit, Store, Transaction
 from quotemill.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+# Why a load may pass over a file: it has been loaded before, or it is no price file.
+SKIPPED, IGNORED = "SKIPPED", "IGNORED"
+
 
 class OnError(StrEnum):
     """What a bad row does: refuse its file, refuse it and keep its rows for inspection, or stop the load."""
@@ -41,17 +44,27 @@ class LoadAborted(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadSummary:
+    """The totals of a load. ``files`` has a row for each file offered, with its ``status``, counts and faults."""
+
     files_processed: int
     rows_loaded_this_run: int
     errors: int
     total_rows_in_table: int
+    files: DataFrame | None = field(default=None, repr=False, compare=False)
+
+
+def _history(commit: Commit) -> DataFrame:
+    return commit.read(LOAD_LOG) if LOAD_LOG in commit.tables else empty_table(commit.store.spark, schemas.LOAD_HISTORY)
 
 
 def loaded_files(commit: Commit) -> DataFrame:
     """``file_path`` and ``modified_at`` of every successful load."""
-    has_log = LOAD_LOG in commit.tables
-    attempts = commit.read(LOAD_LOG) if has_log else empty_table(commit.store.spark, schemas.LOAD_HISTORY)
-    return _with_status(attempts, LOADED).select(*FILE_KEY)
+    return _with_status(_history(commit), LOADED).select(*FILE_KEY)
+
+
+def attempted_files(commit: Commit) -> DataFrame:
+    """``file_path`` and ``modified_at`` of every load, successful or not."""
+    return _history(commit).select("source_file", "modified_at").toDF(*FILE_KEY)
 
 
 def _with_status(attempts: DataFrame, status: str) -> DataFrame:
@@ -82,13 +95,16 @@ def append_files(
     load_date: Column,
     force: bool = False,
     on_error: OnError = OnError.SKIP_FILE,
-) -> Row:
-    """The work of ``load_files`` within a caller's transaction. Returns ``files``, ``rows`` and ``errors``."""
+) -> tuple[Row, DataFrame]:
+    """The work of ``load_files`` within a caller's transaction.
+
+    Returns the totals of ``files``, ``rows`` and ``errors``, and the result for each file.
+    """
     files = schemas.conform(files, "landing_prices")
-    checked = check_files(files)
-    if not force:
-        checked = checked.join(loaded_files(changes), FILE_KEY, "left_anti")
-    attempts = changes.append(LOAD_LOG, _log_entries(checked, loaded_at, F.col("bad_rows") == 0))
+    known = loaded_files(changes).where(F.lit(not force)).distinct().withColumn("is_known", F.lit(True))
+    checked = materialize(check_files(files).join(known, FILE_KEY, "left"), "checked-files")
+    taken = checked.where(F.isnull("is_known"))
+    attempts = changes.append(LOAD_LOG, _log_entries(taken, loaded_at, F.col("bad_rows") == 0))
     totals = attempts.agg(
         F.count("*").alias("files"),
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).alias("rows"),
@@ -104,7 +120,36 @@ def append_files(
     changes.create_if_absent(RAW_TABLE, schemas.RAW_PRICES)
     if totals.rows:
         _append_accepted(changes, files, attempts, load_date)
-    return totals
+    return totals, _results(taken).union(_passed_over(checked.where("is_known"), SKIPPED))
+
+
+def _results(taken: DataFrame) -> DataFrame:
+    is_loaded = F.col("bad_rows") == 0
+    return taken.select(
+        *FILE_KEY,
+        F.when(is_loaded, LOADED).otherwise(LOAD_FAILED).alias("status"),
+        F.col("row_count").alias("rows_parsed"),
+        F.when(is_loaded, F.col("row_count")).otherwise(0).alias("rows_loaded"),
+        F.col("bad_rows").alias("errors_seen"),
+        "bad_columns",
+        "first_error",
+    )
+
+
+def _passed_over(files: DataFrame, status: str) -> DataFrame:
+    """Results in the shape of ``_results``, without counts or faults."""
+    zero, nothing = F.lit(0).cast("long"), F.lit(None).cast("string")
+    return files.select(*FILE_KEY, F.lit(status), zero, zero, zero, nothing, nothing)
+
+
+def _count_raw(changes: Transaction) -> int:
+    """The rows of the raw table. The count is committed with it, so that the next need only add what is new."""
+    since, rows = changes.marks.get(RAW_TABLE, (0, 0))
+    if since and not changes.only_grew(RAW_TABLE, since):
+        since = rows = 0
+    rows += changes.read(RAW_TABLE, since=since).count()
+    changes.marks[RAW_TABLE] = (changes.number + 1, rows)
+    return rows
 
 
 def load_files(
@@ -121,12 +166,19 @@ def load_files(
     """
     now = wall_time(loaded_at)
     with raw.transaction() as changes:
-        totals = append_files(changes, files, now, now.cast("date"), force, on_error)
-    summary = LoadSummary(*totals, changes.read(RAW_TABLE).count())
+        totals, results = append_files(changes, files, now, now.cast("date"), force, on_error)
+        summary = LoadSummary(*totals, _count_raw(changes), results)
     log.info("%s", summary)
     return summary
 
 
+def load_landing(raw: Store, landing: DataFrame, loaded_at: datetime) -> LoadSummary:
+    """``load_files`` for the price files among ``landing``, reporting its other files as ignored."""
+    summary = load_files(raw, price_files(landing), loaded_at)
+    ignored = landing.where(~is_price_file()).select(*FILE_KEY).distinct()
+    return replace(summary, files=summary.files.union(_passed_over(ignored, IGNORED)))
+
+
 def bootstrap(warehouse: Warehouse, files: DataFrame, loaded_at: datetime) -> DataFrame:
     """Create the layers, start the raw table and its history afresh from ``files``, and describe the table."""
     for layer in warehouse.layers:
@@ -143,8 +195,8 @@ def catch_up_daily_loads(raw: Store, files: DataFrame) -> DataFrame:
     """Do the all-or-nothing loads due at the end of each day on which a file came, and report on each.
 
     A bad file aborts its day's load and, as it stays unloaded, all later ones. So every outcome follows from
-    the first bad file, and two passes over the rows serve any number of days. The load history gets each
-    file's first attempt.
+    the first bad file, and two passes over the rows serve any number of days. The load history gets an entry
+    for every load that takes a file.
     """
     files = schemas.conform(files, "landing_prices")
     load_day = F.col("modified_at").cast("date")
@@ -154,16 +206,19 @@ def catch_up_daily_loads(raw: Store, files: DataFrame) -> DataFrame:
         waiting = check_files(files).join(loaded_files(changes), FILE_KEY, "left_anti")
         checked = materialize(waiting.withColumn("load_day", load_day), "checked-files")
 
-        is_loaded = F.lit(True)
+        is_loaded, tried_on = F.lit(True), F.array("load_day")
         blocker = checked.where(F.col("bad_rows") > 0).orderBy("modified_at", "file_path").first()
         if blocker is not None:
             reason = f"Aborted because of {blocker.file_path}, column {blocker.first_error}"
             log.warning("Loads from %s on: %s", blocker.load_day, reason)
             is_loaded = F.col("load_day") < blocker.load_day
             checked = checked.withColumn("first_error", F.coalesce("first_error", F.when(~is_loaded, reason)))
+            checked = checked.withColumn("all_days", checked.agg(F.collect_set("load_day")).scalar())
+            tried_on = F.when(is_loaded, tried_on).otherwise(F.filter("all_days", lambda day: day >= F.col("load_day")))
 
-        end_of_day = F.timestamp_add("SECOND", F.lit(-1), F.date_add("load_day", 1).cast("timestamp_ntz"))
-        attempts = changes.append(LOAD_LOG, _log_entries(checked, end_of_day, is_loaded))
+        end_of_day = F.timestamp_add("SECOND", F.lit(-1), F.date_add("tried_on", 1).cast("timestamp_ntz"))
+        tries = checked.withColumn("days", tried_on).withColumn("tried_on", F.explode("days"))
+        attempts = changes.append(LOAD_LOG, _log_entries(tries, end_of_day, is_loaded))
         _append_accepted(changes, files, attempts, load_day)
     return _daily_outcomes(checked.withColumn("is_loaded", is_loaded), rows_before)
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
@@ -57,7 +57,7 @@ class Verdict:
 
 def update_history(analytics: Store, tickers: DataFrame, sector_map: DataFrame, at: datetime) -> DataFrame:
     """Classify today's tickers and merge them into the stored history, which is created if there is none."""
-    # The merge reads its source twice, and the tickers may have come from a scan of the whole raw table.
+    # The merge reads its source twice, and the tickers come from a scan of all prices.
     source = materialize(classify(tickers, sector_map), "classified-tickers")
     with analytics.transaction() as changes:
         changes.create_if_absent(COMPANY_HISTORY, schemas.COMPANY_SNAPSHOT)
@@ -82,6 +82,7 @@ class MartBuild:
     sector_map: DataFrame
     snapshot_at: datetime
     options: MartOptions = MartOptions()
+    _staged_at: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def stages(self) -> Stages:
         """The models in dependency order. Each reads what the earlier ones stored."""
@@ -121,7 +122,12 @@ class MartBuild:
         return reduce(DataFrame.unionByName, counts).join(tests, "model_name", "left").fillna(0)
 
     def _staged(self) -> DataFrame:
-        return self.options.fact.accepted(self.warehouse.staged_prices())
+        """The staged prices, worked out once for each state of the raw table however many models read them."""
+        commit = self.warehouse.raw.latest().number
+        if commit not in self._staged_at:
+            staged = self.options.fact.accepted(self.warehouse.staged_prices())
+            self._staged_at[commit] = staged if self.warehouse.is_merged() else materialize(staged, "staged")
+        return self._staged_at[commit]
 
     def _staging(self) -> None:
         if self.options.incremental:
@@ -129,7 +135,7 @@ class MartBuild:
         register_staging_view(self._staged())
 
     def _history(self) -> None:
-        tickers = self.options.fact.accepted(self.warehouse.price_copies()).select("ticker").distinct()
+        tickers = self._staged().select("ticker").distinct()
         update_history(self.warehouse.analytics, tickers, self.sector_map, self.snapshot_at)
 
     def _companies(self) -> None:
@@ -145,7 +151,7 @@ class MartBuild:
         if self.options.incremental and self.warehouse.is_merged():
             update_fact(analytics, self.warehouse.staging, options)
         else:
-            store_fact(analytics, options.keyed(self.warehouse.staged_prices(), analytics.read(COMPANIES)))
+            store_fact(analytics, options.keyed(self._staged(), analytics.read(COMPANIES)))
 
     def _tests(self) -> Verdict:
         return check_warehouse(self.warehouse, self.options.tests)

@@ -1,7 +1,7 @@
 """Keeping the latest copy of every bar stored, so that staging need not reread every extract.
 
-Each merge reads and rewrites only the periods that it touches, and commits them together with the record of how
-far it has got.
+Each merge reads only the periods that it touches and rewrites only those in which a row changes. It commits them
+together with the record of how far it has got.
 """
 
 import logging
@@ -10,33 +10,50 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.layout import CLUSTER_ORDER, PERIOD, clustered, in_ranges, touched_periods
-from quotemill.operators.ranking import first_row
-from quotemill.operators.staging import BAR_KEY, clean_prices, highest_precedence_first, latest_copies
-from quotemill.plans.warehouse import MERGED_PRICES, RAW_TABLE, Warehouse, merged_through
-from quotemill.sources.store import Commit, Transaction
+from quotemill.operators.layout import PERIOD, clustered, period, touched_periods
+from quotemill.operators.staging import BAR_KEY, STAGED_COLUMNS, clean_prices, latest_copies, precedence_struct
+from quotemill.plans.warehouse import MERGED_PRICES, Warehouse, counted_rows, merged_through
+from quotemill.scratch import materialize
+from quotemill.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
 
-def upsert_prices(changes: Transaction, raw_rows: DataFrame) -> list[str]:
-    """Merge raw rows into the stored table of latest prices, and return the periods that were rewritten.
+@dataclass(frozen=True)
+class Upsert:
+    """The periods that were rewritten, and how many rows were new or replaced another."""
+
+    periods: list[str]
+    inserted: int
+    updated: int
+
+
+def _winners(arriving: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arriving bars that are new, or that outrank the stored ones, as ``is_update`` tells."""
+    rivals = stored.select(*BAR_KEY, precedence_struct().alias("rival"))
+    contests = arriving.join(rivals, BAR_KEY, "left").withColumn("is_update", F.col("rival").isNotNull())
+    return contests.where(~F.col("is_update") | (precedence_struct() > F.col("rival"))).select(*arriving.columns)
+
+
+def upsert_prices(changes: Transaction, raw_rows: DataFrame) -> Upsert:
+    """Merge raw rows into the stored table of latest prices.
 
     A row replaces the stored one only if it has higher precedence, so neither repeats nor the order of arrival
-    matter. ``commit_no`` tells which commit brought each row.
+    matter. ``commit_no`` tells which commit brought each row, and ``is_update`` whether it replaced another.
     """
     cleaned = clean_prices(raw_rows)
-    arriving = latest_copies(cleaned).withColumn("commit_no", F.lit(changes.number + 1))
+    arriving = latest_copies(cleaned).withColumns({"commit_no": F.lit(changes.number + 1), "is_update": F.lit(False)})
     if MERGED_PRICES not in changes.tables:
         changes.replace(MERGED_PRICES, clustered(arriving), PERIOD)
-        return changes.partitions(MERGED_PRICES)
-    periods = touched_periods(cleaned)
-    if periods:
-        # At most two rows per bar are left, so the shuffle that clusters them can also decide between them.
-        contenders = in_ranges(changes.read(MERGED_PRICES, periods).unionByName(arriving))
-        winners = first_row(contenders, CLUSTER_ORDER, [*highest_precedence_first(), "commit_no"])
-        changes.replace(MERGED_PRICES, winners.sortWithinPartitions(*CLUSTER_ORDER), PERIOD, only=periods)
-    return periods
+        return Upsert(changes.partitions(MERGED_PRICES), changes.read(MERGED_PRICES).count(), 0)
+
+    winners = materialize(_winners(arriving, changes.read(MERGED_PRICES, touched_periods(cleaned))), "winners")
+    tallies = winners.groupBy(period().cast("string").alias(PERIOD), "is_update").count().collect()
+    if periods := sorted({tally[PERIOD] for tally in tallies}):
+        unbeaten = changes.read(MERGED_PRICES, periods).join(winners, BAR_KEY, "left_anti")
+        changes.replace(MERGED_PRICES, clustered(winners.unionByName(unbeaten)), PERIOD, only=periods)
+    updated = sum(tally["count"] for tally in tallies if tally.is_update)
+    return Upsert(periods, sum(tally["count"] for tally in tallies) - updated, updated)
 
 
 @dataclass(frozen=True)
@@ -51,26 +68,18 @@ class Merge:
 def merge_new_loads(warehouse: Warehouse) -> Merge:
     """Merge whatever the raw table has gained since the last call into the stored table of latest prices.
 
-    If the raw table was rewritten in between, by a new setup or by upkeep, the table is built afresh.
+    If raw rows were rewritten or withdrawn in between, the table is built afresh.
     """
     raw = warehouse.raw.latest()
     with warehouse.staging.transaction() as changes:
         last_merged = merged_through(raw, changes)
         if not last_merged:
             changes.forget(MERGED_PRICES)
-        periods = upsert_prices(changes, raw.read(RAW_TABLE, since=last_merged))
+        upsert = upsert_prices(changes, counted_rows(raw, since=last_merged))
         changes.marks[MERGED_PRICES] = raw.number
+    log.info("Merged prices: %d inserted, %d updated", upsert.inserted, upsert.updated)
 
-    is_new = F.col("commit_no") > changes.number
-    earlier = Commit(warehouse.staging, changes.number)
-    rewritten = changes.read(MERGED_PRICES, periods)
-    replaced = earlier.read(MERGED_PRICES, periods) if last_merged else rewritten.limit(0)
-    total, arrived = rewritten.agg(F.count("*"), F.count_if(is_new)).first()
-    inserted = total - replaced.count()
-    log.info("Merged prices: %d inserted, %d updated", inserted, arrived - inserted)
-
-    action = F.when(~is_new, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    table = changes.read(MERGED_PRICES)
-    rows = table.join(replaced.select(*BAR_KEY, F.lit(True).alias("was_stored")), BAR_KEY, "left")
-    rows = rows.select(*table.columns, action.alias("merge_action")).drop("commit_no")
-    return Merge(inserted, arrived - inserted, rows)
+    is_kept = F.col("commit_no") <= changes.number
+    action = F.when(is_kept, "kept").when(F.col("is_update"), "updated").otherwise("inserted")
+    rows = changes.read(MERGED_PRICES).select(*STAGED_COLUMNS, action.alias("merge_action"))
+    return Merge(upsert.inserted, upsert.updated, rows)

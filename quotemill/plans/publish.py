@@ -1,22 +1,25 @@
-"""Publishing a run's partition to the shared store, and proving that it arrived."""
+"""Publishing runs to the shared store as plain landing files, each proven complete before it appears."""
 
 import logging
 from dataclasses import dataclass
+from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.functions.names import TEST_MARK, is_test_run, run_name
-from quotemill.schemas import LANDING_FILE
+from quotemill.schemas import LANDING_FILE, LANDING_PRICES
 from quotemill.scratch import materialize
-from quotemill.sources.files import Folder
-from quotemill.sources.landing import FILE_KEY, PRICE_PREFIX, PRICE_SUFFIX, price_files, read_price_files, run_folder
-from quotemill.sources.store import Commit, Store
+from quotemill.sources.landing import FILE_KEY, PRICE_PREFIX, run_folder
+from quotemill.sources.run_folders import RunFolders, run_path
 
 log = logging.getLogger(__name__)
 
 _BYTES_PER_MB = 1024 * 1024
-_PUBLISHED_COLUMNS = ["file_path", *LANDING_FILE.names]
+_WITH_SOURCE = StructType([LANDING_PRICES["file_path"], *LANDING_FILE])
+# Beside a synced run's files, this one tells from which versions of which files it was made. Readers pass over it.
+_SOURCE_NOTE = "_source_versions"
 
 
 class NoSuchRun(LookupError):
@@ -27,84 +30,133 @@ class NoSuchRun(LookupError):
 
 
 class IncompleteCopy(RuntimeError):
-    """The target does not hold what was published."""
+    """A copy differs from its source, and was not published."""
+
+
+class Action(StrEnum):
+    ADDED = "added"
+    REPLACED = "replaced"
+    KEPT = "kept"
 
 
 @dataclass(frozen=True)
 class Publication:
     run_name: str
-    target_prefix: str
+    action: Action
     rows: int
     size_mb: float
-    was_copied: bool
 
+    @property
+    def target_prefix(self) -> str:
+        return f"{PRICE_PREFIX}/{run_folder(self.run_name)}/"
 
-def _row_hash() -> Column:
-    # The hash passes over nulls, so it is told where they are.
-    return F.xxhash64(*_PUBLISHED_COLUMNS, *[F.isnull(column) for column in _PUBLISHED_COLUMNS])
+    @property
+    def was_copied(self) -> bool:
+        return self.action is not Action.KEPT
 
 
-def _fingerprint(content: DataFrame) -> Row:
-    """The row count and a checksum that does not depend on the order of rows or on the file layout."""
-    return content.agg(F.count("*").alias("rows"), F.sum(_row_hash().cast("decimal(20,0)"))).first()
+def _fingerprint(columns: list[str]) -> Column:
+    """A text of the row count and a checksum, which depends neither on the order of rows nor on the file layout."""
+    # The hash passes over nulls, so it is told where they are.
+    row_hash = F.xxhash64(*columns, *[F.isnull(column) for column in columns])
+    return F.concat_ws(" ", F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).alias("fingerprint")
+
+
+def _publish(target: RunFolders, run: str, fingerprint: str, draft: str | None = None) -> Publication:
+    """Install a verified draft, if there is one, and report on the run."""
+    action = Action.KEPT
+    if draft is not None:
+        action = Action.REPLACED if target.holds(run) else Action.ADDED
+        target.install(draft, run)
+    size_mb = round(target.folder.size(run_path(run)) / _BYTES_PER_MB, 2)
+    publication = Publication(run, action, int(fingerprint.split()[0]), size_mb)
+    log.info("%s", publication)
+    return publication
 
 
-def _folders(commit: Commit, table: str) -> list[Folder]:
-    return [Folder(commit.store.spark, location) for location in commit.folders(table)]
+def _publish_content(content: DataFrame, target: RunFolders, run: str) -> Publication:
+    """Content that is there already is not copied again, so the loader does not take it for a new delivery."""
+    fingerprint = _fingerprint(content.columns)
 
+    def found_at(path: str) -> str:
+        return target.read(path, content.schema).agg(fingerprint).first()[0]
 
-def _holds(commit: Commit, table: str, expected: Row) -> bool:
-    is_present = table in commit.tables and all(folder.exists() for folder in _folders(commit, table))
-    return is_present and _fingerprint(commit.read(table)) == expected
+    if target.holds(run) and (present := found_at(run_path(run))) == content.agg(fingerprint).first()[0]:
+        return _publish(target, run, present)
+    source = Observation()
+    draft = target.draft(content.observe(source, fingerprint))
+    if (copied := found_at(draft)) != source.get["fingerprint"]:
+        raise IncompleteCopy(f"The copy of run {run} in {target.folder.location} differs from its source.")
+    return _publish(target, run, copied, draft)
 
 
-def publish_partition(content: DataFrame, target: Store, run: str) -> Publication:
-    """Make ``content`` the run's partition in ``target``, once it has been read back and found complete.
+def _current_versions(files: DataFrame) -> DataFrame:
+    current = files.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
+    return materialize(current.withColumn("run", run_name(F.col("file_path"))), "current-files")
 
-    A partition that is there already is not copied again, so the loader does not take it for a new delivery.
-    """
-    table = run_folder(run)
-    expected = _fingerprint(content)
-    with target.transaction() as changes:
-        needs_copy = not _holds(changes, table, expected)
-        if needs_copy:
-            changes.replace(table, content.select(*_PUBLISHED_COLUMNS))
-            if not _holds(changes, table, expected):
-                raise IncompleteCopy(f"{table} in {target.folder.location} differs from its source.")
-    size_mb = round(sum(folder.size() for folder in _folders(changes, table)) / _BYTES_PER_MB, 2)
-    publication = Publication(run, f"{PRICE_PREFIX}/{table}/", expected.rows, size_mb, needs_copy)
-    log.info("%s", publication)
-    return publication
 
+def publish_run(files: DataFrame, target: RunFolders, run: str | None = None) -> Publication:
+    """Of the price ``files``, publish the current versions in ``run``; by default, in the latest real run.
 
-def publish_run(landing: DataFrame, target: Store, run: str | None = None) -> Publication:
-    """Publish the current version of each price file of ``run``; by default, of the latest real run."""
-    current = price_files(landing).groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
-    current = materialize(current.withColumn("run", run_name(F.col("file_path"))), "current-files")
+    Beside the landing columns, the published rows keep the ``file_path`` that they came from.
+    """
+    current = _current_versions(files)
     is_candidate = ~is_test_run(F.col("run")) if run is None else F.col("run") == run
     chosen = current.where(is_candidate).agg(F.max("run")).first()[0]
     if chosen is None:
         raise NoSuchRun(run)
-    in_run = landing.where(F.col("file_path").contains(f"{run_folder(chosen)}/"))
+    in_run = files.where(F.col("file_path").contains(f"{run_folder(chosen)}/"))
     content = in_run.join(current.where(F.col("run") == chosen), FILE_KEY, "left_semi")
-    return publish_partition(content, target, chosen)
+    return _publish_content(content.select(*_WITH_SOURCE.names), target, chosen)
 
 
-def publish_extract(extracts: Store, target: Store, run: str | None = None) -> Publication:
+def publish_extract(extracts: RunFolders, target: RunFolders, run: str | None = None) -> Publication:
     """Publish a partition that ``run_extract`` wrote; by default, that of the latest real run."""
-    runs = [table.removeprefix(run_folder("")) for table in extracts.latest().tables]
-    candidates = [name for name in runs if (TEST_MARK not in name if run is None else name == run)]
-    if not candidates:
+    chosen = run or max((name for name in extracts.runs() if TEST_MARK not in name), default=None)
+    if chosen is None or not extracts.holds(chosen):
         raise NoSuchRun(run)
-    table = run_folder(max(candidates))
-    content = extracts.read(table).withColumn("file_path", F.lit(f"{table}/{PRICE_SUFFIX}"))
-    return publish_partition(content, target, max(candidates))
+    return _publish_content(extracts.read(run_path(chosen)), target, chosen)
 
 
-def published_sources(target: Store, publication: Publication) -> DataFrame:
-    """Rows and tickers per source path of a publication, counted from the target."""
+def _synced_fingerprint(target: RunFolders, run: str, versions: str) -> str | None:
+    """The fingerprint of the run in ``target``, if it was made from exactly these versions of its files."""
+    note = f"{run_path(run)}/{_SOURCE_NOTE}"
+    noted, _, fingerprint = (target.folder.read_text(note) if target.folder.exists(note) else "").partition("\n")
+    return fingerprint if noted == versions else None
+
+
+def sync_runs(files: DataFrame, target: RunFolders) -> list[Publication]:
+    """Bring ``target`` in step with every real run of the price ``files``, and report on each.
+
+    A run whose files have not changed since the last sync is neither read nor written. All others are copied in one
+    job, and verified before the first of them is moved in.
+    """
+    current = _current_versions(files).where(~is_test_run(F.col("run")))
+    # One row per run.
+    versions = dict(current.groupBy("run").agg(_fingerprint(FILE_KEY)).collect())
+    synced = {run: _synced_fingerprint(target, run, versions[run]) for run in sorted(versions)}
+    publications = [_publish(target, run, fingerprint) for run, fingerprint in synced.items() if fingerprint]
+    if outdated := [run for run, fingerprint in synced.items() if not fingerprint]:
+        numbered = current.withColumn("run_no", F.array_position(F.lit(outdated), F.col("run"))).where("run_no > 0")
+        content = files.join(numbered, FILE_KEY).select(*LANDING_FILE.names, "run_no")
+        draft = target.draft(content, partition_by="run_no")
+        expected, copied = (
+            dict(rows.groupBy("run_no").agg(_fingerprint(LANDING_FILE.names)).collect())
+            for rows in (content, target.read(draft, content.schema))
+        )
+        if copied != expected:
+            raise IncompleteCopy(f"The copies in {target.folder.location} differ from their sources.")
+        for number, run in enumerate(outdated, start=1):
+            path = f"{draft}/run_no={number}"
+            target.folder.write_text(f"{path}/{_SOURCE_NOTE}", f"{versions[run]}\n{copied[number]}")
+            publications.append(_publish(target, run, copied[number], path))
+    return sorted(publications, key=lambda publication: publication.run_name)
+
+
+def published_sources(target: RunFolders, publication: Publication) -> DataFrame:
+    """Rows and tickers per source path of what ``publish_run`` published, counted from the target."""
     return (
-        target.read(run_folder(publication.run_name))
+        target.read(run_path(publication.run_name), _WITH_SOURCE)
         .groupBy("file_path")
         .agg(F.count("*").alias("row_count"), F.count_distinct("ticker").alias("ticker_count"))
         .select(
@@ -116,10 +168,3 @@ def published_sources(target: Store, publication: Publication) -> DataFrame:
             F.lit(publication.size_mb).alias("size_mb"),
         )
     )
-
-
-def read_published(target: Store, run: str | None = None, skip: DataFrame | None = None) -> DataFrame:
-    """One published run, or all, as landing rows whose lineage names the files in the target."""
-    commit = target.latest()
-    tables = commit.tables if run is None else [run_folder(run)]
-    return read_price_files(target.spark, [folder for table in tables for folder in commit.folders(table)], skip=skip)

@@ -4,7 +4,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field, is_dataclass
+from dataclasses import dataclass, field, fields, is_dataclass
 from datetime import timedelta
 from enum import StrEnum
 from typing import Any
@@ -105,6 +105,12 @@ class _Journal:
                 del changes.marks["lease"]
 
 
+def figures(outcome: object) -> dict[str, Any]:
+    """What a stage's result shows of itself, without any tables that it holds."""
+    shown = [item.name for item in fields(outcome) if item.repr] if is_dataclass(outcome) else []
+    return {name: getattr(outcome, name) for name in shown}
+
+
 def _attempt(name: str, stage: Callable[[], Any], policy: RunPolicy, renew: Callable[[], None]) -> StageResult:
     attempts = 0
     while True:
@@ -118,7 +124,7 @@ def _attempt(name: str, stage: Callable[[], Any], policy: RunPolicy, renew: Call
                 return StageResult(Status.FAILED, attempts, error=error)
             time.sleep(policy.retry_delay.total_seconds())
         else:
-            return StageResult(Status.SUCCEEDED, attempts, asdict(outcome) if is_dataclass(outcome) else {})
+            return StageResult(Status.SUCCEEDED, attempts, figures(outcome))
 
 
 def run_stages(

@@ -11,7 +11,7 @@ from quotemill.analytics.sketches import cardinality_sketches
 from quotemill.functions.times import epoch_to_date
 from quotemill.operators.conversion import dates_in_milliseconds, epoch_units
 from quotemill.operators.validation import USABLE_COLUMNS, failed_checks, is_usable
-from quotemill.plans.warehouse import QUARANTINE, RAW_ARCHIVE, RAW_TABLE, USABLE_PRICES
+from quotemill.plans.warehouse import QUARANTINE, RAW_ARCHIVE, RAW_TABLE, USABLE_PRICES, counted_rows
 from quotemill.scratch import materialize
 from quotemill.sources.landing import FILE_KEY
 from quotemill.sources.store import Store
@@ -19,6 +19,8 @@ from quotemill.sources.store import Store
 REPAIRED_FILES = "repaired_landing"
 RAW_SKETCHES = "raw_sketches"
 
+_LAST_SKETCHED = "last_sketched_batch"
+
 
 class RowsLost(RuntimeError):
     """The tiers do not add up to the raw table, so readers were not switched."""
@@ -43,7 +45,7 @@ def archive_superseded(raw: Store, loaded_before: date) -> DataFrame:
     """
     with raw.transaction() as changes:
         rows = changes.read(RAW_TABLE)
-        tiers = materialize(file_tiers(rows, loaded_before), "file-tiers")
+        tiers = materialize(file_tiers(counted_rows(changes), loaded_before), "file-tiers")
         archived = tiers.where(F.col("tier") == "archive").select("source_file", F.lit(RAW_ARCHIVE).alias("table"))
         routed = rows.join(archived, "source_file", "left").fillna({"table": RAW_TABLE})
         changes.create(RAW_TABLE, rows.schema)
@@ -81,8 +83,13 @@ def repair_epochs(landing: DataFrame, target: Store) -> DataFrame:
     )
 
 
-def add_to_sketches(store: Store, new_raw_rows: DataFrame) -> DataFrame:
-    """Sketch raw rows that have not been sketched before, and return all stored sketches."""
+def add_to_sketches(store: Store, new_raw_rows: DataFrame, batch_no: int) -> DataFrame:
+    """Sketch a batch of raw rows, and return all stored sketches.
+
+    Batches must come with rising numbers. One that has been sketched before is left out, so it never counts twice.
+    """
     with store.transaction() as changes:
-        changes.append(RAW_SKETCHES, cardinality_sketches(new_raw_rows))
+        if batch_no > changes.marks.get(_LAST_SKETCHED, -1):
+            changes.append(RAW_SKETCHES, cardinality_sketches(new_raw_rows))
+            changes.marks[_LAST_SKETCHED] = batch_no
     return changes.read(RAW_SKETCHES)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators.staging import STAGED_COLUMNS, clean_prices, latest_copies, register_staging_view
 from quotemill.schemas import INPUT_TABLES, conform
 from quotemill.sources.files import Folder
-from quotemill.sources.landing import PRICE_PREFIX
+from quotemill.sources.run_folders import RunFolders
 from quotemill.sources.store import Commit, Store
 
 # The raw layer.
@@ -13,12 +13,15 @@ RAW_TABLE = "raw_prices"
 LOAD_LOG = "load_history"
 REFUSED_ROWS = "refused_rows"
 RAW_ARCHIVE = "raw_archive"
+WITHDRAWN_FILES = "withdrawn_files"
 
 # The staging layer.
 MERGED_PRICES = "merged_prices"
 USABLE_PRICES = "usable_prices"
 QUARANTINE = "quarantined_prices"
 PRICE_VERSIONS = "price_versions"
+FETCH_PLAN = "fetch_plan"
+FETCH_RESULTS = "fetch_results"
 
 # The analytics layer.
 COMPANY_HISTORY = "company_snapshot"
@@ -29,20 +32,28 @@ FACT = "fct_daily_prices"
 TEST_RESULTS = "test_results"
 
 
+def counted_rows(raw: Commit, since: int = 0) -> DataFrame:
+    """The raw rows, all or those added after commit ``since``, without those of withdrawn files."""
+    rows = raw.read(RAW_TABLE, since=since)
+    if WITHDRAWN_FILES not in raw.tables:
+        return rows
+    return rows.join(raw.read(WITHDRAWN_FILES), "source_file", "left_anti").select(*rows.columns)
+
+
 def merged_through(raw: Commit, staging: Commit) -> int:
-    """The raw commit that the merged prices sum up; 0 if there are none or the raw table was rewritten since."""
+    """The raw commit that the merged prices sum up; 0 if there are none, or rows were rewritten or withdrawn since."""
     number = staging.marks.get(MERGED_PRICES, 0)
-    return number if number and raw.only_grew(RAW_TABLE, number) else 0
+    is_valid = number and number >= raw.marks.get(WITHDRAWN_FILES, 0) and raw.only_grew(RAW_TABLE, number)
+    return number if is_valid else 0
 
 
 class Warehouse:
     """The stores under one root. Extracts are published below ``shared_root``, if that is elsewhere."""
 
     def __init__(self, spark: SparkSession, root: str, shared_root: str | None = None) -> None:
-        shared_root = shared_root or f"{root}/shared"
         self.spark = spark
-        self.extracts = Store(spark, f"{root}/extracts")
-        self.published = Store(spark, f"{shared_root}/{PRICE_PREFIX}")
+        self.extracts = RunFolders(spark, f"{root}/extracts")
+        self.published = RunFolders(spark, shared_root or f"{root}/shared")
         self.raw = Store(spark, f"{root}/raw")
         self.staging = Store(spark, f"{root}/staging")
         self.analytics = Store(spark, f"{root}/analytics")
@@ -74,7 +85,7 @@ class Warehouse:
         """
         staging, raw = self.staging.latest(), self.raw.latest()
         since = merged_through(raw, staging)
-        copies = clean_prices(raw.read(RAW_TABLE, since=since))
+        copies = clean_prices(counted_rows(raw, since))
         return copies.union(staging.read(MERGED_PRICES).select(*STAGED_COLUMNS)) if since else copies
 
     def is_merged(self) -> bool:
@@ -87,9 +98,11 @@ class Warehouse:
             return self.staging.read(MERGED_PRICES).select(*STAGED_COLUMNS)
         return latest_copies(self.price_copies())
 
-    def stores(self) -> list[Store]:
-        """Every store that holds tables."""
-        return [self.extracts, self.published, *self.layers, *self._stream_stores()]
+    def unused_folders(self, keep_commits: int = 1) -> list[str]:
+        """What a retention policy may expire: replaced runs, and whatever no recent commit of any store reads."""
+        stores = [*self.layers, *self._stream_stores()]
+        tables = [folder for store in stores for folder in store.unused_folders(keep_commits)]
+        return [*self.extracts.unused_folders(), *self.published.unused_folders(), *tables]
 
     def register_views(self) -> None:
         """Offer the staged prices and every stored table, as of now, to ``spark.sql``.

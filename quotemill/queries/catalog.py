@@ -26,7 +26,7 @@ def default_parameters(query: str) -> dict[str, Any]:
 def _parse_like(example: Any, text: str) -> Any:
     match example:
         case tuple():
-            return tuple(_parse_like(example[0], part) for part in text.split(","))
+            return tuple(_parse_like(example[0] if example else "", part) for part in text.split(","))
         case date() | datetime():
             return example.fromisoformat(text)
         case int():

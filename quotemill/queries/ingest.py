@@ -1,7 +1,7 @@
 """From the vendor and the landing area into the raw table."""
 
 import logging
-from dataclasses import asdict
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
 
@@ -9,23 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.analytics import feed_health, loads, membership
+from quotemill.functions.names import run_name
+from quotemill.functions.times import wall_time
 from quotemill.operators import extraction
 from quotemill.plans import extract, load, publish, upkeep
+from quotemill.plans.daily import DailyIngest
+from quotemill.plans.runs import figures
+from quotemill.plans.top_up import TopUp
 from quotemill.plans.warehouse import LOAD_LOG, RAW_TABLE, Warehouse
 from quotemill.queries.inputs import RETRY_AT_ONCE, RUN_DATE, RUN_TIME, Inputs
-from quotemill.scratch import scratch_folder
+from quotemill.schemas import LANDING_FILE
+from quotemill.scratch import materialize, scratch_folder
 from quotemill.sources import landing, listing_pages
 
 log = logging.getLogger(__name__)
 
+FIRST_SYNC = datetime(2025, 6, 20, 23)
+
 
 def universe_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers listed in the first table of each saved member page."""
-    pages = Inputs(spark, data_dir).table("listing_pages")
-    statuses = listing_pages.page_statuses(pages).where(F.col("status") != "ok")
+    pages = materialize(listing_pages.first_tables(Inputs(spark, data_dir).table("listing_pages")), "tables")
+    statuses = listing_pages.table_statuses(pages).where(F.col("status") != "ok")
     for status, count, first_page in statuses.groupBy("status").agg(F.count("*"), F.min("page_id")).collect():
         log.warning("%d pages gave no tickers (%s), the first being page %d", count, status, first_page)
-    return listing_pages.page_tickers(pages)
+    return listing_pages.table_tickers(pages)
 
 
 def listing_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +62,17 @@ def extract_prices(
 
 
 def extract_smoke_run(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    run_time: datetime = RUN_TIME,
+    tickers: Sequence[str] = (),
 ) -> DataFrame:
-    """Try the extract on the last month, into a test partition that publishing passes over, and read it back."""
+    """Try the extract on the last month, for the universe or some tickers, in a partition that is not published."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_warehouse().extracts
-    universe, quotes = inputs.table("universe_symbols"), inputs.table("vendor_quotes")
+    universe = extract.given_universe(spark, tickers, run_date) if tickers else inputs.table("universe_symbols")
+    quotes = inputs.table("vendor_quotes")
     summary = extract.run_extract(universe, quotes, store, run_date, run_time, extract.SMOKE_TEST_DAYS, test_run=True)
     return extract.read_extract(store, summary.run_name).withColumn("run_name", F.lit(summary.run_name))
 
@@ -87,10 +100,22 @@ def publish_latest_partition(
 ) -> DataFrame:
     """Publish the newest real run, or the named one, and count its files' rows from the target."""
     target = Warehouse(spark, scratch_folder(spark, "warehouse"), target_root).published
-    publication = publish.publish_run(Inputs(spark, data_dir).table("landing_prices"), target, run)
+    publication = publish.publish_run(Inputs(spark, data_dir).price_files, target, run)
     return publish.published_sources(target, publication)
 
 
+def landing_store_sync(spark: SparkSession, data_dir: str, first_sync_at: datetime = FIRST_SYNC) -> DataFrame:
+    """Sync a store with the landing area as of an earlier time and as of now, and read its files as anyone could."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.new_warehouse().published
+    publish.sync_runs(inputs.price_files.where(F.col("modified_at") < wall_time(first_sync_at)), store)
+    actions = {run.run_name: str(run.action) for run in publish.sync_runs(inputs.price_files, store)}
+    action_of = F.map_from_arrays(F.lit(list(actions)), F.lit(list(actions.values()))).cast("map<string, string>")
+    run = run_name(F.col("file_path"))
+    found = landing.read_landing(spark, store.folder.location)
+    return found.select(run.alias("run_name"), action_of[run].alias("sync_action"), *LANDING_FILE.names)
+
+
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landing area as run folders, and take stock of each run by scanning them."""
     root = scratch_folder(spark, "landing")
@@ -119,6 +144,13 @@ def load_raw_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.latest().read(RAW_TABLE, since=start)
 
 
+def load_file_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing area, and tell for each file whether it was loaded, passed over or refused, and why."""
+    inputs = Inputs(spark, data_dir)
+    raw = inputs.new_warehouse(RAW_TABLE, LOAD_LOG).raw
+    return load.load_landing(raw, inputs.table("landing_prices"), RUN_TIME).files
+
+
 def load_raw_abort_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of an all-or-nothing load at the end of each day of deliveries, from an empty table on."""
     inputs = Inputs(spark, data_dir)
@@ -132,24 +164,36 @@ def load_raw_rerun_and_force(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for attempt, force in enumerate((False, False, True), start=1):
         summary = load.load_files(raw, inputs.price_files, RUN_TIME, force)
-        counts = [F.lit(count).cast("long").alias(name) for name, count in asdict(summary).items()]
+        counts = [F.lit(count).cast("long").alias(name) for name, count in figures(summary).items()]
         rows.append(spark.range(0, 1, numPartitions=1).select(F.lit(attempt).alias("attempt"), *counts))
     return reduce(DataFrame.union, rows)
 
 
-def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract and publish, stop, then resume and load. Returns the added rows: none if the load aborted."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse(RAW_TABLE)
+def _rows_added_by(job: DailyIngest | TopUp, warehouse: Warehouse) -> DataFrame:
+    """Stop a run after publishing and start it again. Nothing is added if its load aborts."""
     start = warehouse.raw.latest().number
-    ingest = inputs.daily_ingest(warehouse)
-    ingest.run(RETRY_AT_ONCE, stop_after="publish").raise_on_failure()
-    report = ingest.run(RETRY_AT_ONCE)
+    job.run(RETRY_AT_ONCE, stop_after="publish").raise_on_failure()
+    report = job.run(RETRY_AT_ONCE)
     if not isinstance(report.error, load.LoadAborted):
         report.raise_on_failure()
     return warehouse.raw.latest().read(RAW_TABLE, since=start)
 
 
+def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract and publish, stop, then resume and load. Returns the added rows: none if the load aborted."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse(RAW_TABLE)
+    return _rows_added_by(inputs.daily_ingest(warehouse), warehouse)
+
+
+def incremental_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest only the missing and doubtful days and the re-adjusted histories. Returns the added rows."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse(RAW_TABLE)
+    top_up = TopUp(inputs.daily_ingest(warehouse))
+    return top_up.with_reasons(_rows_added_by(top_up, warehouse))
+
+
 def load_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows, errors and delays of each day's loads."""
     return loads.load_summary_by_day(Inputs(spark, data_dir).table("load_history"))

@@ -1,16 +1,23 @@
 """The star schema: building it, testing it and reading from it."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.analytics.loads import load_reconciliation
+from quotemill.functions.names import TEST_MARK
 from quotemill.operators import dimensions, quality
 from quotemill.operators.facts import FACT_COLUMNS, as_fact, with_versions
+from quotemill.operators.staging import BAR_KEY
 from quotemill.plans.fact import LoadBatch, read_fact_slice, refresh_fact, store_fact
 from quotemill.plans.marts import MartBuild, check_models
 from quotemill.plans.warehouse import CALENDAR, COMPANIES, COMPANY_HISTORY, FACT, LOAD_LOG, RAW_TABLE, TEST_RESULTS
+from quotemill.plans.withdraw import withdraw_files
 from quotemill.queries.inputs import RETRY_AT_ONCE, SNAPSHOT_TIME, Inputs
+from quotemill.scratch import materialize
+from quotemill.sources.landing import run_folder
 
 LOAD_BATCHES = (
     LoadBatch(0, end=date(2025, 6, 1)),
@@ -47,6 +54,18 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FACT).select(*FACT_COLUMNS, "batch_no")
 
 
+def withdraw_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, withdraw the smoke tests and the miscounted files, and return the repaired fact."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse(RAW_TABLE)
+    warehouse.analytics.replace(COMPANIES, inputs.companies)
+    store_fact(warehouse.analytics, inputs.keyed)
+    is_bad = F.col("source_file").contains(run_folder(TEST_MARK)) | (F.col("verdict") == "count_differs")
+    withdrawal = withdraw_files(warehouse, load_reconciliation(inputs.raw, inputs.table(LOAD_LOG)).where(is_bad))
+    repaired = warehouse.analytics.read(FACT).join(withdrawal.prices, BAR_KEY, "left")
+    return repaired.select(*FACT_COLUMNS, "fell_back").fillna({"fell_back": False})
+
+
 def fact_slice_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and serve two requests from it: all of March 2025, and that half year's energy tickers."""
     inputs = Inputs(spark, data_dir)
@@ -66,27 +85,30 @@ def prices_with_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).with_sector
 
 
-def _tested_models(spark: SparkSession, inputs: Inputs) -> quality.Models:
-    calendar = dimensions.dim_date(spark)
-    return {RAW_TABLE: inputs.raw, COMPANIES: inputs.companies, CALENDAR: calendar, FACT: inputs.fact}
+def _tested_models(spark: SparkSession, inputs: Inputs, tests: Sequence[quality.DataTest]) -> quality.Models:
+    """The tests make several passes over the fact, so the columns that they read are worked out once."""
+    columns = {test.column for test in tests if FACT in (test.model, test.parent)}
+    fact = materialize(inputs.fact.select(*sorted(columns)), "tested-fact")
+    return {RAW_TABLE: inputs.raw, COMPANIES: inputs.companies, CALENDAR: dimensions.dim_date(spark), FACT: fact}
 
 
 def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sixteen declared data tests, and return their stored results."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_warehouse().analytics
-    check_models(store, _tested_models(spark, inputs))
+    check_models(store, _tested_models(spark, inputs, quality.DECLARED_TESTS))
     return store.read(TEST_RESULTS)
 
 
 def history_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stricter tests that a sound company history, and a fact keyed by it, pass."""
-    return quality.run_tests(_tested_models(spark, Inputs(spark, data_dir)), quality.HISTORY_TESTS)
+    models = _tested_models(spark, Inputs(spark, data_dir), quality.HISTORY_TESTS)
+    return quality.run_tests(models, quality.HISTORY_TESTS)
 
 
 def failure_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offending values behind the failed data tests."""
-    return quality.list_offenders(_tested_models(spark, Inputs(spark, data_dir)))
+    return quality.list_offenders(_tested_models(spark, Inputs(spark, data_dir), quality.DECLARED_TESTS))
 
 
 def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from quotemill.operators.price_versions import price_versions, prices_as_known
 from quotemill.operators.staging import register_staging_view
 from quotemill.plans import load, merge, upkeep
 from quotemill.plans.warehouse import LOAD_LOG, PRICE_VERSIONS, RAW_TABLE
-from quotemill.queries.inputs import RUN_TIME, Inputs
+from quotemill.queries.inputs import RUN_DATE, RUN_TIME, Inputs
 
 QUARTER_ENDS = (date(2024, 9, 30), date(2024, 12, 31), date(2025, 3, 31))
 
@@ -50,9 +50,9 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audit.column_profile(Inputs(spark, data_dir).raw)
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Whether each weekday's load came, and whether it brought a newer trading day."""
-    return feed_health.source_freshness(Inputs(spark, data_dir).cleaned)
+    return feed_health.source_freshness(Inputs(spark, data_dir).cleaned, as_of)
 
 
 def correction_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def raw_archive_superseded(spark: SparkSession, data_dir: str, loaded_before: da
 def approx_raw_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct tickers and bars per load month and so far, from stored sketches."""
     inputs = Inputs(spark, data_dir)
-    return sketches.cardinality_estimates(upkeep.add_to_sketches(inputs.new_warehouse().analytics, inputs.raw))
+    stored = upkeep.add_to_sketches(inputs.new_warehouse().analytics, inputs.raw, batch_no=0)
+    return sketches.cardinality_estimates(stored)
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Declared schemas of everything that enters the warehouse."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_TICKER_LENGTH = 10
@@ -114,3 +115,13 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
     return rows if rows.columns == declared.names else rows.select(*declared.names)
+
+
+def within_limits(rows: DataFrame, table: str) -> DataFrame:
+    """``rows``, made to fail the job that writes them if a text is longer than a declared ``table`` allows."""
+    for field in INPUT_TABLES.get(table, []):
+        if limit := field.metadata.get("max_length"):
+            refusal = F.raise_error(F.lit(f"{table}.{field.name} holds at most {limit} characters."))
+            checked = F.when(F.length(field.name) > limit, refusal).otherwise(F.col(field.name))
+            rows = rows.withColumn(field.name, checked).withMetadata(field.name, field.metadata)
+    return rows

@@ -33,9 +33,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path(name)))
 
-    def size(self) -> int:
-        """The bytes in all files of the folder."""
-        return self._file_system.getContentSummary(self._path("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes in all files of a folder."""
+        return self._file_system.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))

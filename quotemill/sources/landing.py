@@ -50,9 +50,14 @@ def run_folder(run: str) -> str:
     return f"date={run}"
 
 
+def is_price_file() -> Column:
+    """Whether ``file_path`` names a finished price file: no ``.tmp`` or ``_old`` leftover. Test runs do count."""
+    return F.col("file_path").endswith(PRICE_SUFFIX)
+
+
 def price_files(landing: DataFrame) -> DataFrame:
-    """The rows of finished price files: no ``.tmp`` or ``_old`` leftovers. Test runs do count."""
-    return landing.where(F.col("file_path").endswith(PRICE_SUFFIX))
+    """The rows of finished price files."""
+    return landing.where(is_price_file())
 
 
 def file_lineage() -> list[Column]:
@@ -122,15 +127,6 @@ def read_price_files(
     return _as_landing_rows(scan, file_format)
 
 
-def follow_landing(spark: SparkSession, root: str, file_format: FileFormat = FileFormat()) -> DataFrame:
-    """``read_landing`` as a stream of the files that appear.
-
-    A stream reads each path once. A file that is later rewritten in place is left to the next batch load.
-    """
-    reader = spark.readStream.schema(_declared_schema(file_format))
-    return _as_landing_rows(reader.parquet(f"{root}/{_price_file_pattern('*')}", recursiveFileLookup=True), file_format)
-
-
 def write_landing(landing: DataFrame, root: str) -> None:
     """Restore a table of landing rows as run folders under ``root``, which must hold no price files yet.
 

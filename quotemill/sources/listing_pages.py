@@ -44,7 +44,8 @@ def _text(cell: str) -> str:
 
 
 def _texts(cells: pd.Series) -> pd.Series:
-    return cells.map(_text, na_action="ignore")
+    has_entity = cells.astype("string").str.contains("&", regex=False, na=False)
+    return cells.mask(has_entity, cells[has_entity].map(html.unescape)).astype("string").str.strip()
 
 
 def _symbol_positions(headers: pd.Series) -> pd.Series:
@@ -58,34 +59,43 @@ def _was_fetched() -> Column:
     return (F.col("http_status") < 400) & F.col("html").isNotNull()
 
 
-def _first_tables(pages: DataFrame) -> DataFrame:
-    """Add ``rows``, the markup of the first table's rows, and ``symbol_position``, counted from 0."""
+def first_tables(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``rows``, the markup of the first table's rows, and ``symbol_position``, counted from 0."""
     content = F.when(_was_fetched(), F.regexp_replace("html", _NOT_CONTENT, ""))
     rows = F.regexp_extract_all(F.regexp_extract(content, _element("table"), 1), F.lit(_element("tr")), 1)
     header = F.transform(_cells(F.get("rows", 0)), _without_tags)
     # Marked so that the optimizer does not copy the parsing into filters on its result.
     find_symbol = F.pandas_udf(_symbol_positions, "int").asNondeterministic()
-    return pages.withColumn("rows", rows).withColumn("symbol_position", find_symbol(header))
+    return pages.withColumn("rows", rows).withColumn("symbol_position", find_symbol(header)).drop("html")
 
 
 def page_statuses(pages: DataFrame) -> DataFrame:
     """One row per fetch, with the status ``failed_fetch``, ``no_table``, ``no_symbol_column`` or ``ok``."""
+    return table_statuses(first_tables(pages))
+
+
+def table_statuses(tables: DataFrame) -> DataFrame:
+    """``page_statuses`` for pages that ``first_tables`` has parsed."""
     status = (
         F.when(F.col("rows").isNull(), "failed_fetch")
         .when(F.array_size("rows") == 0, "no_table")
         .when(F.col("symbol_position").isNull(), "no_symbol_column")
         .otherwise("ok")
     )
-    return _first_tables(pages).select("page_id", "url", "fetched_at", "http_status", status.alias("status"))
+    return tables.select("page_id", "url", "fetched_at", "http_status", status.alias("status"))
 
 
 def page_tickers(pages: DataFrame) -> DataFrame:
     """The tickers in each page's first table. ``row_no`` counts the rows after the header from 1."""
+    return table_tickers(first_tables(pages.where(_was_fetched())))
+
+
+def table_tickers(tables: DataFrame) -> DataFrame:
+    """``page_tickers`` for pages that ``first_tables`` has parsed."""
     cell = _without_tags(F.get(_cells(F.col("row")), F.col("symbol_position")))
     text = F.pandas_udf(_texts, "string").asNondeterministic()
     return (
-        _first_tables(pages.where(_was_fetched()))
-        .where(F.col("symbol_position").isNotNull())
+        tables.where(F.col("symbol_position").isNotNull())
         .select("page_id", "symbol_position", F.posexplode("rows").alias("row_no", "row"))
         .where(F.col("row_no") > 0)
         .select("page_id", "row_no", symbol_to_ticker(text(cell)).alias("ticker"))

@@ -12,12 +12,14 @@ import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quotemill.schemas import within_limits
 from quotemill.sources.files import Folder
 from quotemill.sources.tables import empty_table
 
@@ -91,7 +93,7 @@ class Transaction(Commit):
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> dict[str, list[str]]:
         name = f"{quote(table, safe='=')}/{uuid.uuid4().hex}"
         location = f"{self.store.folder.location}/{name}"
-        rows.write.parquet(location, partitionBy=partition_by, compression="snappy")
+        within_limits(rows, table).write.parquet(location, partitionBy=partition_by, compression="snappy")
         if partition_by is None:
             return {_UNPARTITIONED: [location]}
         prefix = f"{partition_by}="
@@ -151,6 +153,7 @@ class Transaction(Commit):
 
     def distribute(self, rows: DataFrame, by: str, tables: Sequence[str]) -> None:
         """Append to several tables in one pass. Column ``by`` names a row's table, which shows its own columns."""
+        rows = reduce(within_limits, tables, rows)
         for table, folders in self._write("-".join(tables), rows, by).items():
             self._extend(table, folders)
 

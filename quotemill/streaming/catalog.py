@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.plans.warehouse import COMPANIES, Warehouse
 from quotemill.schemas import RAW_PRICES, SECTOR_FEED
-from quotemill.sources.landing import FileFormat, follow_landing
+from quotemill.sources.landing import FileFormat
 from quotemill.streaming import monitors, tables
 from quotemill.streaming.inbox import read_inbox
 
@@ -29,7 +29,7 @@ def connect(
     spark, store = warehouse.spark, warehouse.stream_store(stream)
     match Stream(stream):
         case Stream.LOAD:
-            return tables.load_raw(follow_landing(spark, folder, file_format), warehouse.raw)
+            return tables.follow_landing(folder, warehouse.raw, file_format)
         case Stream.SECTOR_HISTORY:
             return tables.maintain_history(read_inbox(spark, folder, SECTOR_FEED), store)
         case Stream.PRICES:

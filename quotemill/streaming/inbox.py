@@ -1,6 +1,5 @@
 """Folders in which deliveries arrive, and replaying a stored table through one."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,45 +15,38 @@ Job = Callable[[DataFrame], DataStreamWriter]
 
 REPLAY_BATCHES = 3
 
+# By default, Spark silently passes over a file that is a week older than the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_inbox(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear under ``location``, at any depth.
+    """A stream of the Parquet files that appear under ``location``, at any depth and however long ago they were made.
 
     A delivery of several files should be moved in as one folder. It then falls in one batch.
     """
-    return spark.readStream.schema(schema).parquet(location, recursiveFileLookup=True)
-
-
-def replay_in_place(rows: DataFrame, location: str, job: Job, batches: int = REPLAY_BATCHES) -> None:
-    """Feed ``rows``, the table in the folder ``location``, to a job that takes them in any order.
-
-    Nothing is copied: each batch is an equal share of the table's own files.
-    """
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    run_available(job(reader.parquet(location).select(*rows.columns)))
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).parquet(location, recursiveFileLookup=True)
 
 
 def replay(rows: DataFrame, arrival: str, job: Job, batches: int = REPLAY_BATCHES) -> None:
     """Feed stored rows to a streaming job in order of ``arrival``, to backfill its tables or to check it.
 
-    The rows are delivered in up to ``batches`` parts of similar size; rows with equal ``arrival`` stay
-    together. The job stops after each delivery and resumes from its checkpoint for the next.
+    The rows come in ``batches`` deliveries of similar size; rows with equal ``arrival`` stay together. The job stops
+    after each delivery and resumes from its checkpoint for the next.
+
+    Nothing is copied. What arrives in the inbox is a note with the delivery's number, and the stream fetches the
+    rows that go with it. They are thus read exactly as a batch job reads them, however their files lie.
     """
     spark = rows.sparkSession
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(arrival).cast("timestamp_ntz"))
+    shares = [(number + 1) / batches for number in range(batches)]
+    cuts = rows.agg(F.percentile_approx(seconds, shares, 100)).first()[0] or []
+    delivery = sum((F.when(seconds > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
+
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    cuts = rows.agg(F.percentile_approx(arrival, [(part + 1) / batches for part in range(batches)], 100)).scalar()
-    part = sum((F.col(arrival) > F.get("cuts", index)).cast("int") for index in range(batches))
-    parts = rows.withColumn("cuts", cuts).select(*rows.columns, part.alias("part"))
-    parts.write.parquet(f"{folder.location}/waiting", partitionBy="part")
-
-    deliveries = [f"part={index}" for index in range(batches) if folder.exists(f"waiting/part={index}")]
-    if not deliveries:
-        # One empty batch lets the job create its tables.
-        deliveries = ["empty"]
-        rows.write.parquet(f"{folder.location}/waiting/empty")
     folder.create("inbox")
-    writer = job(read_inbox(spark, f"{folder.location}/inbox", rows.schema))
-    for delivery in deliveries:
-        folder.rename(f"waiting/{delivery}", f"inbox/{delivery}")
+    notes = read_inbox(spark, f"{folder.location}/inbox", StructType().add("delivery", "long"))
+    writer = job(F.broadcast(notes).join(rows.withColumn("delivery", delivery), "delivery").select(*rows.columns))
+    for number in range(batches):
+        spark.range(number, number + 1, numPartitions=1).toDF("delivery").write.parquet(f"{folder.location}/{number}")
+        folder.rename(str(number), f"inbox/{number}")
         run_available(writer)

@@ -1,19 +1,20 @@
 """Streams that watch the raw feed.
 
 Both are streaming aggregates without a watermark: no row is too late, and Spark's state store carries the
-figures across restarts. Each batch's changed rows replace their stored predecessors.
+figures across restarts. Each batch rewrites only the partitions in which a stored row changes.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.measures import is_finite
 from quotemill.functions.times import round_down_to_minutes
-from quotemill.operators.ranking import first_row
+from quotemill.operators.layout import period
 from quotemill.operators.staging import BAR_KEY, clean_prices, rejection_reason
+from quotemill.plans.partitions import upsert_rows
 from quotemill.sources.store import Store, Transaction
 from quotemill.streaming.sink import commit_batches
 
@@ -47,21 +48,21 @@ def restatements(raw_rows: DataFrame, max_ratio: float = 1.005) -> DataFrame:
     )
 
 
-def _keep_current(aggregate: DataFrame, store: Store, table: str, keys: Sequence[str]) -> DataStreamWriter:
+def _keep_current(
+    aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], partition: Column
+) -> DataStreamWriter:
     def upsert(changes: Transaction, updates: DataFrame) -> None:
-        if table in changes.tables:
-            both = updates.withColumn("age", F.lit(0)).union(changes.read(table).withColumn("age", F.lit(1)))
-            updates = first_row(both, keys, ["age"]).drop("age")
-        changes.replace(table, updates.hint("rebalance"))
+        upsert_rows(changes, table, updates, keys, partition)
 
     return commit_batches(aggregate, store, table, upsert, output_mode="update")
 
 
 def monitor_ingest(raw_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``ingest_windows`` of all rows so far in a stored table."""
-    return _keep_current(ingest_windows(raw_rows), store, INGEST_WINDOWS, ["window_start"])
+    year = F.coalesce(F.year("window_start"), F.lit(0))
+    return _keep_current(ingest_windows(raw_rows), store, INGEST_WINDOWS, ["window_start"], year)
 
 
 def alert_on_restatements(raw_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Store one alert per restated bar, from the batch that first crosses the limit. A spread never shrinks."""
-    return _keep_current(restatements(raw_rows), store, RESTATEMENT_ALERTS, BAR_KEY)
+    return _keep_current(restatements(raw_rows), store, RESTATEMENT_ALERTS, BAR_KEY, period())

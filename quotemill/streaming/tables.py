@@ -13,31 +13,53 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotemill.analytics.sectors import sector_day_totals
 from quotemill.functions.times import wall_time
 from quotemill.operators.facts import prices_with_sector
-from quotemill.operators.history import rebuild_history, repair_history
+from quotemill.operators.history import number_after, rebuild_history, repair_history
 from quotemill.operators.layout import period
 from quotemill.operators.validation import usable_prices
-from quotemill.plans.load import OnError, append_files
+from quotemill.plans.load import OnError, append_files, attempted_files
 from quotemill.plans.merge import upsert_prices
+from quotemill.plans.partitions import rewrite_changed
 from quotemill.plans.warehouse import MERGED_PRICES, SECTOR_HISTORY
-from quotemill.sources.landing import price_files
+from quotemill.sources.landing import FileFormat, price_files, read_landing
 from quotemill.sources.store import Store, Transaction
 from quotemill.streaming.sink import commit_batches
 
 RECEIVED_FEED = "sector_feed"
 SECTOR_TOTALS = "sector_day_totals"
 
+# The partition of the versions that have not ended. Its name sorts after every date.
+_STILL_OPEN = "open"
+
+
+def _load(changes: Transaction, files: DataFrame) -> None:
+    now, load_date = wall_time(datetime.now(UTC)), F.col("modified_at").cast("date")
+    append_files(changes, files, now, load_date, on_error=OnError.QUARANTINE_FILE)
+
 
 def load_raw(landing: DataFrame, raw: Store) -> DataStreamWriter:
-    """Append each arriving price file to the raw table once; quarantine the files with a bad row.
+    """From a stream of landing rows, append each price file to the raw table once; quarantine those with a bad row.
 
     A file must not be split over batches. Its ``load_date`` is the day on which it was written.
     """
+    return commit_batches(price_files(landing), raw, "load_raw", _load)
+
+
+def follow_landing(root: str, raw: Store, file_format: FileFormat = FileFormat()) -> DataStreamWriter:
+    """``load_raw`` for the landing area under ``root``, taking each version of each file once, whatever its age.
+
+    Spark's file source knows a file by its path alone, and would miss one that a rerun has rewritten. So each trigger
+    compares paths and modification times with the load history, which is committed together with the rows.
+    """
 
-    def load(changes: Transaction, batch: DataFrame) -> None:
-        now, load_date = wall_time(datetime.now(UTC)), F.col("modified_at").cast("date")
-        append_files(changes, batch, now, load_date, on_error=OnError.QUARANTINE_FILE)
+    def load_new_files(_tick: DataFrame, _batch_id: int) -> None:
+        with raw.transaction() as changes:
+            files = read_landing(raw.spark, root, file_format, skip=attempted_files(changes))
+            if not files.isEmpty():
+                _load(changes, files)
 
-    return commit_batches(price_files(landing), raw, "load_raw", load)
+    ticks = raw.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    checkpoint = f"{raw.folder.location}/_streams/follow_landing"
+    return ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_new_files)
 
 
 def maintain_prices(raw_rows: DataFrame, staging: Store) -> DataStreamWriter:
@@ -48,16 +70,22 @@ def maintain_prices(raw_rows: DataFrame, staging: Store) -> DataStreamWriter:
 def maintain_history(feed: DataFrame, analytics: Store) -> DataStreamWriter:
     """Keep the sector history equal to ``rebuild_history`` over all rows so far.
 
-    Each batch redoes the history from its oldest extract on, so lateness, not age, sets the cost.
+    Each batch redoes the history from its oldest extract on, so lateness, not age, sets the cost. Versions are stored
+    by the month in which they ended, and only the months that change are rewritten.
     """
+    ended_in = F.coalesce(F.trunc("valid_to", "month").cast("string"), F.lit(_STILL_OPEN))
 
     def repair(changes: Transaction, batch: DataFrame) -> None:
         arrived = changes.append(RECEIVED_FEED, batch)
         received = changes.read(RECEIVED_FEED)
         if SECTOR_HISTORY not in changes.tables:
-            changes.replace(SECTOR_HISTORY, rebuild_history(received))
+            rewrite_changed(changes, SECTOR_HISTORY, rebuild_history(received), ended_in)
         elif (oldest := arrived.agg(F.min("snapshot_at")).first()[0]) is not None:
-            changes.replace(SECTOR_HISTORY, repair_history(changes.read(SECTOR_HISTORY), received, oldest))
+            months = set(changes.partitions(SECTOR_HISTORY))
+            recent = {month for month in months if month >= oldest.date().replace(day=1).isoformat()}
+            repaired = repair_history(changes.read(SECTOR_HISTORY, recent), received, oldest)
+            numbered = number_after(repaired, changes.read(SECTOR_HISTORY, months - recent))
+            rewrite_changed(changes, SECTOR_HISTORY, numbered, ended_in, among=recent)
 
     return commit_batches(feed, analytics, SECTOR_HISTORY, repair)
 
@@ -70,8 +98,10 @@ def maintain_sector_totals(raw_rows: DataFrame, companies: DataFrame, store: Sto
     """
 
     def update(changes: Transaction, batch: DataFrame) -> None:
-        periods = upsert_prices(changes, batch)
+        periods = upsert_prices(changes, batch).periods
         is_first = SECTOR_TOTALS not in changes.tables
+        if not (periods or is_first):
+            return
         winners = changes.read(MERGED_PRICES, None if is_first else periods)
         totals = sector_day_totals(prices_with_sector(usable_prices(winners), companies))
         if not is_first:

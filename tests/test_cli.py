@@ -54,6 +54,19 @@ def test_the_steps_one_by_one_then_sql(run, select):
     assert sectors == [("XOM", "Energy"), ("ZZZ", "Other")]
 
 
+def test_a_rerun_for_given_tickers_is_the_only_copy_that_another_warehouse_finds(run, select, tmp_path):
+    assert [run("extract"), run("publish"), run("extract", "--tickers", "XOM"), run("publish")] == [0] * 4
+    assert run("sync", tmp_path / "warehouse" / "shared", "--shared", tmp_path / "mirror") == 0
+    assert run("bootstrap", "--landing", tmp_path / "mirror") == 0
+    assert select("SELECT ticker FROM raw_prices") == [("XOM",)]
+
+
+def test_a_top_up_can_be_withdrawn(run, select):
+    assert [run("ingest", "--top-up", "--retries", "0"), run("build")] == [0, 0]
+    assert run("withdraw", *[path for (path,) in select("SELECT source_file FROM raw_prices")]) == 0
+    assert select("SELECT (SELECT count(*) FROM raw_prices) AS raw, count(*) FROM fct_daily_prices") == [(2, 0)]
+
+
 def test_a_refresh_resumes_an_ingest_and_failed_tests_set_the_exit_code(run, caplog):
     assert run("ingest") == 0
     assert run("refresh", "--incremental") == 0

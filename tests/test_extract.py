@@ -8,22 +8,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill.plans.extract import ExtractSummary, NothingExtracted, read_extract, run_extract
-from quotemill.plans.publish import IncompleteCopy, NoSuchRun, publish_extract, publish_run, read_published
+from quotemill.plans.publish import IncompleteCopy, NoSuchRun, publish_extract, publish_run, sync_runs
 from quotemill.schemas import SchemaError
-from quotemill.sources.store import Transaction
+from quotemill.sources.files import Folder
+from quotemill.sources.landing import PRICE_PREFIX, read_landing
+from quotemill.sources.run_folders import RunFolders
 from quotemill.sources.vendor import wide_to_quotes
 from tests.rows import DAY, EVENING, landing_row, members, quote, table, values
 
 FRIDAY = date(2025, 2, 28)
 
 
+@pytest.fixture
+def store(warehouse):
+    return warehouse.extracts
+
+
 def extract(store, *quotes, run_date=DAY, **options):
     universe = table("universe_symbols", *members(date(2025, 1, 1), "OLD"), *members(FRIDAY, "A", "BRK.B"))
     return run_extract(universe, table("vendor_quotes", *quotes), store, run_date, EVENING, **options)
 
 
 def parquet_files(store):
-    return sorted(Path(store.folder.location.removeprefix("file:")).rglob("*.parquet"))
+    return sorted(Path(store.folder.location.removeprefix("file:")).rglob("part-*.parquet"))
 
 
 def test_a_bar_comes_whole_from_the_last_batch_with_a_close(store, caplog):
@@ -90,13 +97,17 @@ def test_the_latest_real_run_is_published_once(landing, warehouse):
 
     assert not publish_run(landing, warehouse.published).was_copied
     assert parquet_files(warehouse.published) == files
-    assert values(read_published(warehouse.published), "close") == [3, 3]
+    assert values(warehouse.published.landing_rows(), "close") == [3, 3]
 
 
-def test_changed_content_replaces_the_published_copy(landing, warehouse):
+def test_changed_content_replaces_the_published_copy_for_every_reader(spark, landing, warehouse):
     publish_run(landing.where("close = 10"), warehouse.published)
     assert publish_run(landing, warehouse.published).was_copied
-    assert values(read_published(warehouse.published), "close") == [3, 3]
+    assert values(warehouse.published.landing_rows(), "close") == [3, 3]
+    root = warehouse.published.folder.location
+    assert values(read_landing(spark, root), "close") == [3, 3]
+    assert values(spark.read.parquet(f"{root}/{PRICE_PREFIX}/date=2025-03-04/prices.parquet"), "close") == [3, 3]
+    assert pq.read_table(f"{root.removeprefix('file:')}/{PRICE_PREFIX}", partitioning=None).num_rows == 2
 
 
 def test_a_named_run_must_exist(landing, warehouse):
@@ -105,9 +116,40 @@ def test_a_named_run_must_exist(landing, warehouse):
         publish_run(landing, warehouse.published, "2025-03-09")
 
 
-def test_an_incomplete_copy_never_becomes_visible(landing, warehouse, monkeypatch):
-    replace = Transaction.replace
-    monkeypatch.setattr(Transaction, "replace", lambda self, name, rows: replace(self, name, rows.limit(1)))
+@pytest.mark.parametrize("publish", [publish_run, sync_runs])
+def test_an_incomplete_copy_never_becomes_visible(landing, warehouse, monkeypatch, publish):
+    draft = RunFolders.draft
+    monkeypatch.setattr(RunFolders, "draft", lambda self, rows, **options: draft(self, rows.distinct(), **options))
     with pytest.raises(IncompleteCopy):
-        publish_run(landing, warehouse.published)
-    assert warehouse.published.latest().tables == []
+        publish(landing, warehouse.published)
+    assert warehouse.published.runs() == []
+
+
+@pytest.mark.parametrize("publish", [publish_run, sync_runs])
+def test_a_copy_that_cannot_be_moved_in_leaves_the_old_one(landing, warehouse, monkeypatch, publish):
+    publish(table("landing_prices", landing_row(run="2025-03-04")), warehouse.published)
+    rename = Folder.rename
+
+    def refuse_drafts(folder, name, new_name):
+        if name.startswith("_drafts"):
+            raise OSError("stopped")
+        rename(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "rename", refuse_drafts)
+    with pytest.raises(OSError, match="stopped"):
+        publish(landing.where("close = 3"), warehouse.published)
+    assert values(warehouse.published.landing_rows(), "close") == [10]
+
+
+def test_a_sync_writes_only_the_real_runs_that_are_new_or_changed(landing, warehouse):
+    sync_runs(landing.where("close = 10"), warehouse.published)
+    [untouched] = [file for file in parquet_files(warehouse.published) if "date=2025-03-03" in file.parts]
+    later = landing.union(table("landing_prices", landing_row(run="odd [1]*%", close=5.0)))
+    assert [(run.run_name, run.action, run.rows) for run in sync_runs(later, warehouse.published)] == [
+        ("2025-03-03", "kept", 1),
+        ("2025-03-04", "replaced", 2),
+        ("odd [1]*%", "added", 1),
+    ]
+    assert untouched.exists()
+    assert values(warehouse.published.landing_rows(), "close") == [3, 3, 5, 10]
+    assert len([folder for folder in warehouse.unused_folders() if "_replaced" in folder]) == 1

@@ -4,12 +4,22 @@ import math
 from datetime import timedelta
 
 import pytest
-
-from quotemill.plans.load import LoadAborted, LoadSummary, OnError, bootstrap, catch_up_daily_loads, load_files
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
+from quotemill.plans.load import (
+    LoadAborted,
+    LoadSummary,
+    OnError,
+    bootstrap,
+    catch_up_daily_loads,
+    load_files,
+    load_landing,
+)
 from quotemill.plans.warehouse import LOAD_LOG, RAW_TABLE, REFUSED_ROWS
 from quotemill.schemas import RAW_PRICES
 from quotemill.sources.files import Folder
-from tests.rows import DAY, EVENING, landing_path, landing_row, table, values
+from tests.rows import DAY, EVENING, landing_path, landing_row, raw_row, table, values
 
 
 @pytest.fixture
@@ -68,6 +78,8 @@ def test_catching_up_stores_what_the_loads_before_the_first_bad_file_did(store):
         ("ABORTED", 3, 1, 0, 2),
     ]
     assert values(store.read(RAW_TABLE), "load_date") == [DAY, DAY + timedelta(days=1)]
+    entries = store.read(LOAD_LOG).groupBy(F.col("loaded_at").cast("date").alias("day")).count()
+    assert values(entries) == values(report, "load_day", "files_taken")
     errors = dict(values(store.read(LOAD_LOG), "source_file", "first_error"))
     assert "d_prices.parquet, column date" in errors[landing_path("e")]
 
@@ -78,3 +90,35 @@ def test_setting_up_again_gives_the_same_warehouse(warehouse, files):
         assert warehouse.raw.read(LOAD_LOG).count() == 2
     assert all(layer.folder.exists() for layer in warehouse.layers)
     assert warehouse.raw.read(RAW_TABLE).schema == RAW_PRICES
+
+
+def test_a_load_tells_how_each_file_fared(store, files):
+    load_files(store, table("landing_prices", landing_row("known")), EVENING)
+    others = table("landing_prices", landing_row("known"), landing_row(file_path="upload.tmp"))
+    summary = load_landing(store, files.union(others), EVENING)
+    assert summary == LoadSummary(2, 2, 1, 3)
+    assert values(summary.files.drop("modified_at")) == [
+        (landing_path("bad"), "LOAD_FAILED", 2, 0, 1, "ticker,volume", "ticker: longer than 10 characters"),
+        (landing_path("good"), "LOADED", 2, 2, 0, None, None),
+        (landing_path("known"), "SKIPPED", 0, 0, 0, None, None),
+        ("upload.tmp", "IGNORED", 0, 0, 0, None, None),
+    ]
+
+
+def test_the_total_follows_rows_that_others_add_or_replace(store, files):
+    assert load_files(store, files, EVENING).total_rows_in_table == 2
+    with store.transaction() as changes:
+        changes.append(RAW_TABLE, table("raw_prices", raw_row()))
+    assert load_files(store, files, EVENING).total_rows_in_table == 3
+    with store.transaction() as changes:
+        changes.create(RAW_TABLE, RAW_PRICES)
+    assert load_files(store, files, EVENING).total_rows_in_table == 0
+
+
+@pytest.mark.parametrize("write", ["append", "replace"])
+@pytest.mark.parametrize(("column", "limit"), [("ticker", 10), ("source_file", 500)])
+def test_the_raw_table_refuses_overlong_texts_from_any_writer(store, write, column, limit):
+    store.replace(RAW_TABLE, table("raw_prices", raw_row(**{column: "é" * limit})))
+    with pytest.raises(SparkRuntimeException, match=f"{column} holds at most"), store.transaction() as changes:
+        getattr(changes, write)(RAW_TABLE, table("raw_prices", raw_row(**{column: "x" * (limit + 1)})))
+    assert values(store.read(RAW_TABLE), column) == ["é" * limit]

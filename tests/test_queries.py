@@ -16,6 +16,8 @@ STATED = [name for name in QUERIES if name in statement_names()]
 UNSTATED_COLUMNS = {
     "daily_ingest_run": ["source_file"],
     "dim_company": ["dbt_loaded_at"],
+    "incremental_ingest_run": ["source_file"],
+    "load_file_results": ["first_error"],
     "publish_latest_partition": ["size_mb"],
 }
 

@@ -37,8 +37,9 @@ def test_cardinalities(spark, data_dir):
 
 def test_sketches_of_later_loads_add_to_the_stored_ones(spark, sample_dir, store):
     raw = Inputs(spark, sample_dir).raw
-    add_to_sketches(store, raw.where("load_date < '2025-01-15'"))
-    sketches = add_to_sketches(store, raw.where("load_date >= '2025-01-15'"))
+    add_to_sketches(store, raw.where("load_date < '2025-01-15'"), batch_no=0)
+    for _ in range(2):
+        sketches = add_to_sketches(store, raw.where("load_date >= '2025-01-15'"), batch_no=1)
     check_cardinalities(cardinality_estimates(sketches), sample_dir)
 
 

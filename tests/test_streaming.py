@@ -1,35 +1,67 @@
 """Streams between batches: what is stored after each, and what happens when one is cut short."""
 
-from datetime import datetime
+import os
+import time
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quotemill.analytics.sectors import sector_day_totals
+from quotemill.operators.facts import prices_with_sector
 from quotemill.operators.staging import stage_prices
-from quotemill.plans.warehouse import MERGED_PRICES, RAW_TABLE, REFUSED_ROWS, SECTOR_HISTORY
+from quotemill.plans.warehouse import (
+    COMPANY_HISTORY,
+    MERGED_PRICES,
+    RAW_TABLE,
+    REFUSED_ROWS,
+    SECTOR_HISTORY,
+    adopt_table,
+)
 from quotemill.queries import streams
 from quotemill.schemas import INPUT_TABLES
-from quotemill.sources.tables import read_table, table_path
 from quotemill.streaming import monitors, tables
-from quotemill.streaming.inbox import read_inbox
-from quotemill.streaming.sink import run_available
+from quotemill.streaming.inbox import read_inbox, replay
+from quotemill.streaming.sink import commit_batches, run_available
 from tests.comparison import assert_same_rows
-from tests.rows import arrow_table, companies, landing_row, raw_row, sighting, values, version
+from tests.rows import (
+    arrow_table,
+    companies,
+    landing_file,
+    landing_path,
+    landing_row,
+    raw_row,
+    sighting,
+    table,
+    values,
+    version,
+    weekdays,
+)
+from tests.rows import deliver as deliver_file
 
 EARLIER, LATER, LATEST = (datetime(2025, month, 1) for month in (1, 4, 5))
 
 
+def backdate(file, days):
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture
 def feed(spark, tmp_path, store):
-    """For a job and its input table, a function that delivers some rows and runs the job once."""
+    """For a job and its input table, a function that delivers some rows and runs the job once.
+
+    Each file is dated a month before the last, as if it had been moved in late.
+    """
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def connect(job, input_table):
         def deliver(*rows):
-            pq.write_table(arrow_table(input_table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+            number = len(list(inbox.iterdir()))
+            pq.write_table(arrow_table(input_table, rows), inbox / f"{number}.parquet")
+            backdate(inbox / f"{number}.parquet", days=30 * number)
             run_available(job(read_inbox(spark, str(inbox), INPUT_TABLES[input_table]), store))
 
         return deliver
@@ -112,9 +144,79 @@ def test_an_alert_is_raised_on_crossing_the_limit_and_then_updated(feed, store):
         assert values(store.read(monitors.RESTATEMENT_ALERTS), "low_close", "high_close") == expected
 
 
-def test_a_table_of_many_files_is_streamed_without_being_copied(spark, hostile_dir, tmp_path, monkeypatch):
-    raw = read_table(spark, hostile_dir, RAW_TABLE)
-    raw.write.parquet(table_path(str(tmp_path), RAW_TABLE), partitionBy="load_date")
-    monkeypatch.delattr(streams, "replay")
-    staged = streams.stream_stage_upsert(spark, str(tmp_path))
-    assert_same_rows(staged.toArrow(), stage_prices(raw).toArrow())
+def test_every_version_of_a_landing_file_is_loaded_once_however_old(store, tmp_path):
+    def closes_after(*deliveries):
+        for name, days_ago, content in deliveries:
+            deliver_file(tmp_path, landing_path(name), landing_file(**content))
+            backdate(tmp_path / landing_path(name), days_ago)
+        run_available(tables.follow_landing(str(tmp_path), store))
+        return values(store.read(RAW_TABLE), "close")
+
+    assert closes_after(("a", 1, dict(close=1.0)), ("bad", 1, dict(ticker="ELEVENCHARS"))) == [1]
+    assert closes_after(("a", 0, dict(close=2.0)), ("late", 30, dict(close=3.0))) == [1, 2, 3]
+    commits = store.latest().number
+    assert closes_after() == [1, 2, 3] and store.latest().number == commits
+    assert store.read(REFUSED_ROWS).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [(tables.maintain_prices, MERGED_PRICES), (monitors.alert_on_restatements, monitors.RESTATEMENT_ALERTS)],
+)
+def test_a_batch_rewrites_only_the_quarters_in_which_it_changes_a_row(feed, store, job, stored):
+    def folders():
+        return [store.latest().folders(stored, [quarter]) for quarter in ("2024-04-01", "2025-01-01")]
+
+    def copy(day, close, extracted_at):
+        return raw_row(day=day, close=close, extracted_at=extracted_at)
+
+    deliver, days = feed(job, "raw_prices"), [date(2024, 5, 2), date(2025, 3, 3)]
+    deliver(*[copy(day, close, LATER) for day in days for close in (10.0, 20.0)])
+    before = folders()
+    deliver(*[copy(day, 15.0, EARLIER) for day in days])
+    assert folders() == before
+    deliver(copy(days[0], 15.0, EARLIER), copy(days[1], 30.0, LATEST))
+    assert [now == then for now, then in zip(folders(), before, strict=True)] == [True, False]
+
+
+def test_versions_that_ended_long_ago_are_counted_but_not_rewritten(feed, store):
+    deliver = feed(tables.maintain_history, "sector_feed")
+    deliver(sighting(0, "A", "x"), sighting(5, "A", "y"), sighting(9, "B", "x"))
+    before = store.latest()
+    deliver(sighting(70, "B", "x"))
+    assert store.latest().folders(SECTOR_HISTORY) == before.folders(SECTOR_HISTORY)
+    deliver(sighting(80, "A", "z"))
+    assert store.latest().folders(SECTOR_HISTORY, ["2025-01-01"]) == before.folders(SECTOR_HISTORY, ["2025-01-01"])
+    versions = values(store.read(SECTOR_HISTORY), "ticker", "version_no", "end_reason")
+    assert versions == [("A", 1, "changed"), ("A", 2, "deleted"), ("A", 3, None), ("B", 1, "deleted")]
+
+
+@pytest.mark.parametrize(("files", "folder"), [(1, ""), (2, "nested/{0}/deeper"), (5, "date=2025-06-0{0}")])
+def test_the_raw_streams_equal_their_batch_results_however_the_files_lie(spark, warehouse, tmp_path, files, folder):
+    rows = [raw_row(f"T{n % 4}", weekdays(5)[n % 5], 10.0 + n, load_date=weekdays(60)[n]) for n in range(60)]
+    for number in range(files):
+        path = f"raw/{folder.format(number + 1)}/{number}.parquet"
+        deliver_file(tmp_path, path, arrow_table(RAW_TABLE, rows[number::files]))
+    adopt_table(warehouse, RAW_TABLE, str(tmp_path / "raw"))
+    adopt_table(warehouse, COMPANY_HISTORY)
+
+    raw = table(RAW_TABLE, *rows)
+    batch_results = {
+        streams.stream_stage_upsert: stage_prices(raw),
+        streams.stream_sector_day_totals: sector_day_totals(prices_with_sector(stage_prices(raw), companies())),
+        streams.stream_ingest_monitor: monitors.ingest_windows(raw),
+        streams.stream_restatement_alerts: monitors.restatements(raw),
+    }
+    for stream, expected in batch_results.items():
+        assert_same_rows(stream(spark, str(tmp_path / "warehouse")).toArrow(), expected.toArrow())
+
+
+def test_a_replay_restarts_for_each_delivery_and_keeps_their_order(store):
+    batches, days = [], weekdays(9)
+
+    def note(_changes, batch):
+        batches.append((spark.streams.active[0].runId, values(batch, "load_date")))
+
+    spark, raw = store.spark, table(RAW_TABLE, *[raw_row(load_date=day) for day in reversed(days)])
+    replay(raw, "load_date", lambda rows: commit_batches(rows, store, "notes", note))
+    assert list(dict(batches).values()) == [days[:3], days[3:6], days[6:]]
