@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import blocks, lists_of
 from quotemill.llm.frames import text_of
-from quotemill.llm.toxicity_model import Counts, ToxicityModel, classify_terms, features_of, fit
+from quotemill.llm.toxicity_model import Counts, ToxicityModel, count_features, features_of, fit, in_order_of_caution
 from quotemill.llm.words import split_terms
 from quotemill.scratch import materialize
 
@@ -41,7 +41,7 @@ IDENTITY_TERMS = (
 
 # How far a feature's share of toxic texts must lie from chance, as a chi-squared statistic.
 _MIN_EVIDENCE = 15
-_UNTRAINED = ToxicityModel({}, bias=-30.0)
+_UNTRAINED = ToxicityModel({}, base_rate=0.0)
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,9 @@ class Training:
 
     max_examples: int = 20_000
     max_pairs: int = 20_000
-    max_features: int = 1_000
-    fairness: float = 1.0
-    sparsity: float = 0.5
+    max_features: int = 2_000
+    fairness: float = 10.0
+    sparsity: float = 0.7
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -110,29 +110,29 @@ def _choose_features(examples: DataFrame, toxic_share: float, most: int) -> list
     excess = F.col("toxic") - F.col("texts") * toxic_share
     evidence = F.try_divide(excess**2, F.col("texts") * toxic_share * (1 - toxic_share))
     telling = totals.where((F.col("toxic") > 1) & (excess > 0) & (evidence >= _MIN_EVIDENCE))
-    return sorted(row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(most).collect())
+    return in_order_of_caution([row.feature for row in telling.orderBy(evidence.desc(), "feature").take(most)])
 
 
 def _counts(texts: Column | str, features: list[str]) -> Column:
-    """How many terms of a text have each feature as their longest."""
+    """A text's row of ``Counts``."""
 
-    @F.arrow_udf("array<struct<feature: int, count: int>>")
+    @F.arrow_udf("struct<terms: long, column: array<int>, count: array<int>>")
     def count(batch: pa.Array) -> pa.Array:
         parts = []
         for rows in blocks([pa.record_batch({"text": batch})]):
-            words, longest = classify_terms(rows["text"], features)
-            cells = np.unique_counts(np.repeat(np.arange(rows.num_rows), words.counts) * (len(features) + 1) + longest)
-            text, feature = np.divmod(cells.values, len(features) + 1)
-            entries = pa.StructArray.from_arrays([feature.astype(np.int32), cells.counts.astype(np.int32)], ["feature", "count"])
-            parts.append(lists_of(entries, np.searchsorted(text, np.arange(rows.num_rows + 1))))
+            found = count_features(rows["text"], features)
+            offsets = np.searchsorted(found.text, np.arange(rows.num_rows + 1))
+            lists = [lists_of(values.astype(np.int32), offsets) for values in (found.column, found.count)]
+            parts.append(pa.StructArray.from_arrays([found.terms, *lists], ["terms", "column", "count"]))
         return pa.concat_arrays(parts)
 
     return count(texts)
 
 
-def _matrix(lists: pa.ChunkedArray) -> Counts:
-    feature, count = (pc.struct_field(pc.list_flatten(lists), name).to_numpy() for name in ("feature", "count"))
-    return Counts(pc.list_parent_indices(lists).to_numpy(), feature.astype(np.intp), count.astype(float), len(lists))
+def _matrix(counts: pa.ChunkedArray) -> Counts:
+    terms, column, count = counts.flatten()
+    parts = terms, pc.list_parent_indices(column), pc.list_flatten(column), pc.list_flatten(count)
+    return Counts(*(part.to_numpy() for part in parts))
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:

@@ -1,8 +1,10 @@
 """A model of toxicity in which any word of a text may be the one that offends.
 
 A word's features are the word itself and its beginnings, so that inflected forms share what is learnt. It offends at
-the rate ``exp(bias + weights of its features)``, and a text is toxic with the probability ``1 - exp(-sum of rates)``.
+a base rate plus the rates of its features, and a text is toxic with the probability ``1 - exp(-sum of rates)``.
 Unlike an average over the words, that sum does not let a long text dilute an insult.
+
+Some words are harmless in passing and abusive when insisted on, so a feature has a second rate for its recurrences.
 """
 
 from collections.abc import Iterator
@@ -13,13 +15,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quotemill.llm.arrays import BLOCK_BYTES, byte_sizes, portions
-from quotemill.llm.words import Words, fold_case, split_terms
+from quotemill.llm.words import fold_case, split_terms
 
 PREFIX_LENGTHS = range(3, 9)
 WORD_END = "$"
+# Occurrences of a feature beyond one in so many terms are recurrences.
+TERMS_PER_PASSING_USE = 200
 
-_STEPS = 400
-_LEARNING_RATE = 0.25
+# More add no evidence, and a text that repeats one line would otherwise outweigh many others in training.
+_MAX_COUNT = 2
+# While features are chosen, none may settle a text alone. Otherwise an insult that mostly comes with others would
+# seem to add nothing, and be missed where it does stand alone.
+_CHOOSING_RATES = (0.0, 0.1, 0.3)
+_FINAL_RATES = (0.0, *np.geomspace(0.01, 3, 12))
+_BASE_RATES = np.geomspace(1e-7, 1, 50)
 
 
 def features_of(terms: pa.Array) -> Iterator[pa.Array]:
@@ -29,72 +38,110 @@ def features_of(terms: pa.Array) -> Iterator[pa.Array]:
     yield whole
 
 
-def _lineage(features: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature paired with itself and with the features that are its beginnings."""
-    number = {feature: index for index, feature in enumerate(features)}
-    pairs = [
-        (index, number[beginning])
-        for index, feature in enumerate(features)
-        for beginning in sorted({feature, *(feature[:length] for length in PREFIX_LENGTHS)} & number.keys())
-    ]
-    return tuple(np.array(pairs, int).reshape(-1, 2).T)
+@dataclass(frozen=True)
+class Counts:
+    """How many ``terms`` each of some texts has, and a sparse matrix of their features.
 
+    Column ``2 n`` of the matrix counts the occurrences of feature ``n``, and the next column its recurrences.
+    """
 
-def classify_terms(texts: pa.Array, features: list[str]) -> tuple[Words, np.ndarray]:
-    """The terms of ``texts``, and for each the longest of ``features`` that it has, or ``len(features)`` if none.
+    terms: np.ndarray
+    text: np.ndarray
+    column: np.ndarray
+    count: np.ndarray
 
-    That one feature implies all the others of the term, which are its beginnings.
-    """
+    def totals(self, rates: np.ndarray, base_rate: float) -> np.ndarray:
+        return np.bincount(self.text, self.count * rates[self.column], len(self.terms)) + base_rate * self.terms
+
+
+def count_features(texts: pa.Array, features: list[str]) -> Counts:
+    """The counts of ``features`` in ``texts``, ordered by text."""
     words = split_terms(texts)
     known = pa.array(features, pa.string())
     shortest = PREFIX_LENGTHS[0]
     openings = next(features_of(pc.utf8_slice_codeunits(words.vocabulary, 0, shortest)))
-    candidates = np.flatnonzero(pc.is_in(openings, pc.utf8_slice_codeunits(known, 0, shortest)).to_numpy(False))
-    longest = np.full(len(words.vocabulary), len(features))
-    for feature in features_of(words.vocabulary.take(candidates)):
-        found = pc.index_in(feature, known).fill_null(-1).to_numpy()
-        longest[candidates[found >= 0]] = found[found >= 0]
-    return words, longest[words.codes]
-
-
-@dataclass(frozen=True)
-class Counts:
-    """A sparse matrix: in the text ``row``, so many terms have ``feature`` as their longest."""
-
-    row: np.ndarray
-    feature: np.ndarray
-    count: np.ndarray
-    rows: int
-
-    def rates(self, feature_rates: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.count * feature_rates[self.feature], self.rows) + 1e-12
+    may_have_one = pc.is_in(openings, pc.utf8_slice_codeunits(known, 0, shortest)).to_numpy(zero_copy_only=False)
+    levels = [pc.index_in(level, known).fill_null(-1) for level in features_of(words.vocabulary.filter(may_have_one))]
+    by_term = np.stack([level.to_numpy() for level in levels])
+    by_term[1:][by_term[1:] == by_term[:-1]] = -1
 
-    def back(self, row_gradients: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(self.feature, self.count * row_gradients[self.row], size)
+    positions = np.flatnonzero(may_have_one[words.codes])
+    found = by_term[:, np.cumsum(may_have_one)[words.codes[positions]] - 1]
+    cells, counts = np.unique((words.text_at(positions) * len(features) + found)[found >= 0], return_counts=True)
+    text, feature = np.divmod(cells, len(features))
+    both = np.stack([counts, counts - 1 - words.counts[text] // TERMS_PER_PASSING_USE], axis=1)
+    cell, is_recurrence = np.nonzero(both > 0)
+    return Counts(words.counts, text[cell], 2 * feature[cell] + is_recurrence, np.minimum(both[both > 0], _MAX_COUNT))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the features that matter, and the ``bias`` of every word."""
+    """The ``rates`` per occurrence and per recurrence of the features that matter, and every word's ``base_rate``."""
 
-    weights: dict[str, float]
-    bias: float
+    rates: dict[str, tuple[float, float]]
+    base_rate: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text, read whole, is toxic. A text without words scores 0."""
-        features = list(self.weights)
-        rates = _feature_rates(np.array([*self.weights.values(), self.bias]), _lineage(features))
-        totals = np.zeros(len(texts))
+        totals, rates = np.zeros(len(texts)), np.ravel(list(self.rates.values()))
         for start, stop in portions(byte_sizes(texts), BLOCK_BYTES):
-            words, longest = classify_terms(texts[start:stop], features)
-            totals[start:stop] = np.bincount(np.repeat(np.arange(stop - start), words.counts), rates[longest], stop - start)
+            totals[start:stop] = count_features(texts[start:stop], list(self.rates)).totals(rates, self.base_rate)
         return -np.expm1(-totals)
 
 
-def _feature_rates(parameters: np.ndarray, lineage: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The rate of a word by its longest feature. The last parameter is the bias, and the last rate that of the rest."""
-    feature, beginning = lineage
-    return np.exp(np.minimum(np.bincount(feature, parameters[beginning], len(parameters)) + parameters[-1], 10))
+class _Objective:
+    """The log loss of labelled texts plus the counterfactual penalty, as a function of the rates."""
+
+    def __init__(self, labelled: Counts, is_toxic: np.ndarray, pairs: tuple[Counts, Counts], fairness: float) -> None:
+        self._labelled, self._is_toxic, self._pairs, self._fairness = labelled, is_toxic, pairs, fairness
+        cells = [np.stack([side.text, side.column]) for side in pairs]
+        (self._pair, self._pair_column), place = np.unique(np.hstack(cells), axis=1, return_inverse=True)
+        places = np.split(place, [len(pairs[0].text)])
+        self._pair_counts = [np.bincount(at, side.count, len(self._pair)) for at, side in zip(places, pairs)]
+
+    @staticmethod
+    def _log_losses(totals: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+        losses = totals.copy()
+        losses[is_toxic] = -np.log(1e-9 - np.expm1(-totals[is_toxic]))
+        return losses
+
+    def _penalties(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self._fairness * np.abs(np.expm1(-before) - np.expm1(-after))
+
+    def best_base_rate(self, rates: np.ndarray) -> float:
+        totals, terms = self._labelled.totals(rates, 0.0), self._labelled.terms
+        return float(min(_BASE_RATES, key=lambda rate: self._log_losses(totals + rate * terms, self._is_toxic).sum()))
+
+    def changes(self, rates: np.ndarray, base_rate: float, new_rate: float) -> np.ndarray:
+        """For each column, by how much the objective would change if that column alone had ``new_rate``."""
+        step, cells = new_rate - rates, self._labelled
+        totals, is_toxic = cells.totals(rates, base_rate)[cells.text], self._is_toxic[cells.text]
+        loss = self._log_losses(totals + cells.count * step[cells.column], is_toxic) - self._log_losses(totals, is_toxic)
+        sides = [side.totals(rates, base_rate)[self._pair] for side in self._pairs]
+        moved = [side + count * step[self._pair_column] for side, count in zip(sides, self._pair_counts)]
+        penalty = self._penalties(*moved) - self._penalties(*sides)
+        return np.bincount(cells.column, loss, len(rates)) + np.bincount(self._pair_column, penalty, len(rates))
+
+
+def _descend(objective: _Objective, rates: np.ndarray, choices: tuple, price: float, rivals: np.ndarray) -> None:
+    """Keep making the one change of a rate that gains most. A new column costs ``price``, and bars its ``rivals``.
+
+    Of columns that gain the same, the first is taken.
+    """
+    while len(rates):
+        base_rate = objective.best_base_rate(rates)
+        changes = np.stack([objective.changes(rates, base_rate, rate) for rate in choices], axis=1)
+        changes = np.round(changes + price * (rates == 0)[:, None], 6)
+        changes[rivals[rates > 0].any(axis=0)] = 0
+        column, choice = np.unravel_index(changes.argmin(), changes.shape)
+        if changes[column, choice] >= 0:
+            break
+        rates[column] = choices[choice]
+
+
+def in_order_of_caution(features: list[str]) -> list[str]:
+    """So ordered that, of features which fit equally well, the first is the longest that still allows an ending."""
+    return sorted(features, key=lambda feature: (-len(feature.rstrip(WORD_END)), feature))
 
 
 def fit(
@@ -105,30 +152,18 @@ def fit(
     fairness: float,
     sparsity: float,
 ) -> ToxicityModel:
-    """Minimise the log loss, plus ``sparsity`` times the size of the weights, plus the counterfactual penalty.
+    """Choose features greedily, then tune their rates, to minimise the log loss plus the counterfactual penalty.
 
-    The rows of ``pairs`` are sentences before and after swapping identity terms. Each pair costs ``fairness`` times
-    the squared change of its log rate: counterfactual logit pairing, Garg et al. (2019). The steps are Adam's, with
-    a weight stopping at zero before it changes sign.
+    The texts of ``pairs`` are sentences before and after swapping identity terms, and each pair costs ``fairness``
+    times the change of its score; compare Garg et al., "Counterfactual Fairness in Text Classification through
+    Robustness" (2019). A feature must gain ``sparsity`` times the logarithm of the number of texts.
     """
-    lineage, size = _lineage(features), len(features) + 1
-    parameters, momentum, scale = np.zeros((3, size))
-    parameters[-1] = np.log((is_toxic.sum() + 0.01) / (labelled.count.sum() + 1))
-    penalties = np.append(np.full(len(features), sparsity), 0)
-    for step in range(1, _STEPS + 1):
-        feature_rates = _feature_rates(parameters, lineage)
-        rates = np.minimum(labelled.rates(feature_rates), 50)
-        pull = labelled.back(np.where(is_toxic, -1 / np.expm1(rates), 1), size)
-        before, after = (side.rates(feature_rates) for side in pairs)
-        change = 2 * fairness * np.log(before / after)
-        pull = (pull + pairs[0].back(change / before, size) - pairs[1].back(change / after, size)) * feature_rates
-        gradient = np.append(np.bincount(lineage[1], pull[lineage[0]], len(features)), pull.sum())
-
-        leaving_zero = gradient - np.clip(gradient, -penalties, penalties)
-        gradient = np.where(parameters == 0, leaving_zero, gradient + penalties * np.sign(parameters))
-        momentum += 0.2 * (gradient - momentum)
-        scale += 0.1 * (gradient**2 - scale)
-        moved = parameters - _LEARNING_RATE * (1 - step / (_STEPS + 1)) * momentum / (np.sqrt(scale) + 1e-3)
-        parameters = np.where((moved * parameters < 0) & (penalties > 0), 0, moved)
-    weights = {feature: float(weight) for feature, weight in zip(features, parameters[:-1], strict=True)}
-    return ToxicityModel({feature: w for feature, w in weights.items() if abs(w) > 0.01}, float(parameters[-1]))
+    objective, rates = _Objective(labelled, is_toxic, pairs, fairness), np.zeros(2 * len(features))
+    names = np.array(features, str)
+    extends = np.strings.startswith(names[:, None], names) & (names[:, None] != names)
+    related = np.kron(extends | extends.T, np.eye(2, dtype=bool))
+    _descend(objective, rates, _CHOOSING_RATES, sparsity * np.log(len(is_toxic)), rivals=related)
+    unchosen = ~rates.reshape(-1, 2).any(axis=1).repeat(2)
+    _descend(objective, rates, _FINAL_RATES, 0.0, rivals=np.broadcast_to(unchosen, related.shape))
+    chosen = {feature: tuple(both) for feature, both in zip(features, rates.reshape(-1, 2).tolist()) if any(both)}
+    return ToxicityModel(chosen, objective.best_base_rate(rates))
