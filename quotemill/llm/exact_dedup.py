@@ -6,6 +6,7 @@ A merged run is cut into ``fan_in`` times as many ranges of digests as its parts
 the leaves. However many copies a text has, a merge meets at most ``fan_in`` entries for it.
 """
 
+import math
 from collections.abc import Callable
 from typing import Literal
 
@@ -33,8 +34,8 @@ def _digest_range(ranges: int) -> Column:
 
 
 def _merge(entries: DataFrame, keep: Keep) -> DataFrame:
-    """Sort the entries that have met in a task, and leave one for each text."""
-    order = ["run", "range", *_IDENTITY]
+    """Sort the entries that have met in a partition, and leave one for each text."""
+    order = ["partition", *_IDENTITY]
     # Over a struct, Spark aggregates by one pass along the sorted entries, and so leaves them sorted.
     best = _BEST[keep](F.when(F.col("keep_id").isNotNull(), F.struct("keep_id")))["keep_id"]
     merged = entries.sortWithinPartitions(*order).groupBy(*order)
@@ -42,15 +43,15 @@ def _merge(entries: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _root_run(digests: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
-    runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
-    leaves = {"range": F.lit(0), "keep_id": F.col("doc_id"), "group_size": F.lit(1)}
-    entries, ranges = digests.withColumns(leaves), 1
-    while True:
+    """At every level, partition ``run * ranges + range`` holds that range of that run."""
+    leaves = (digests.agg(F.max("partition")).first()[0] or 0) + 1
+    entries, ranges = _merge(digests.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)}), keep), 1
+    while ranges < leaves:
         ranges *= fan_in
-        partners = {"run": F.floor(F.col("run") / fan_in), "range": _digest_range(ranges)}
-        entries = _merge(entries.withColumns(partners), keep)
-        if ranges >= runs:
-            return entries
+        receiver = F.floor(F.col("partition") / ranges) * ranges + _digest_range(ranges)
+        sent = entries.withColumn("partition", receiver.cast("int"))
+        entries = _merge(sent.repartitionById(math.ceil(leaves / ranges) * ranges, "partition"), keep)
+    return entries
 
 
 def duplicate_groups(
@@ -68,12 +69,12 @@ def duplicate_groups(
         row_key().alias("key"),
         digest(text_of()).alias("digest"),
         F.octet_length(text_of()).alias("n_bytes"),
-        F.spark_partition_id().alias("run"),
+        F.spark_partition_id().alias("partition"),
     )
-    digests = materialize(rows.select("key.*", "digest", "n_bytes", "run"), "digests")
-    groups = _root_run(digests, keep, fan_in).where(F.col("group_size") > 1).drop("run", "range")
+    digests = materialize(rows.select("key.*", "digest", "n_bytes", "partition"), "digests")
+    groups = _root_run(digests, keep, fan_in).where(F.col("group_size") > 1).drop("partition")
     keep_id = F.coalesce("keep_id", "doc_id")
-    return look_up(digests, groups, _IDENTITY, spread_by=F.struct("run", "doc_id")).select(
+    return look_up(digests, groups, _IDENTITY, spread_by=F.struct("partition", "doc_id")).select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

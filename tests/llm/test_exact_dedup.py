@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quotemill.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from tests.llm.corpora import ODD_DOCUMENTS, documents, rows_of
 
-ROWS = [*ODD_DOCUMENTS, *((n, "hot" if n % 3 == 0 else f"text {n % 70}") for n in range(300)), (300, "Hot"), (301, "hot ")]
+ROWS = [*ODD_DOCUMENTS, *((n, "hot" if n % 3 == 0 else f"text {n % 70}") for n in range(300))]
+ROWS += [(300, "Hot"), (301, "hot ")]
 COLUMNS = ["doc_id", "keep_id", "group_size", "kept"]
 
 
