@@ -32,7 +32,9 @@ def byte_sizes(strings: pa.Array) -> np.ndarray:
     return pc.binary_length(strings).to_numpy()
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks with about ``size`` bytes of ``column``, which bounds a task's working memory."""
     for batch in batches:
         for start, stop in portions(byte_sizes(batch[column]), size):

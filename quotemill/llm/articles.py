@@ -17,8 +17,10 @@ _RECORDS_PER_LIST = 1.5
 
 @dataclass
 class _Region:
-    """A term of the wrapper, judged. ``prose`` is the running text of an average occurrence, with lists of records,
-    such as comments, counted as one record."""
+    """A term of the wrapper, judged.
+
+    ``prose`` is the running text of an average occurrence. A list of records, such as comments, counts as one record.
+    """
 
     term: Term
     parts: dict[str, "_Region"]
@@ -71,15 +73,18 @@ class ArticleReader:
             if headlines and "h1" not in inner.landmarks:
                 nodes = [node for node in nodes if node.tag not in LAYOUT_TAGS or node.label == inner.term.label]
                 break
-            region, nodes = inner, [child for node in nodes if node.label == inner.term.label for child in node.children]
+            nodes = [child for node in nodes if node.label == inner.term.label for child in node.children]
+            region = inner
         return " ".join(_texts(region, nodes, region is not self._page))
 
     @staticmethod
     def _dominant_part(region: _Region, nodes: list[Node]) -> _Region | None:
         present = [region.parts[label] for label in sorted({node.label for node in nodes})]
         wanted = [part for part in present if part.is_wanted]
-        best = max((part for part in wanted if part.term.tag in LAYOUT_TAGS), key=lambda part: part.weight, default=None)
-        if best is None or best.term.seen > _RECORDS_PER_LIST * region.term.seen and best.term.tag != "article":
+        boxes = [part for part in wanted if part.term.tag in LAYOUT_TAGS]
+        best = max(boxes, key=lambda part: part.weight, default=None)
+        # Boxes that repeat are the sections of the article, not the article.
+        if best is None or (best.term.tag != "article" and best.term.seen > _RECORDS_PER_LIST * region.term.seen):
             return None
         loose = sum(part.prose * part.term.seen for part in wanted if part.term.tag not in LAYOUT_TAGS)
         return best if best.weight > loose / region.term.seen else None

@@ -87,7 +87,9 @@ def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _document_windows(widths: list[int], bloom: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_windows(
+    widths: list[int], bloom: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in blocks(batches):
         templates = Templates(rows["text"])
         for width, verbatim in product(widths, (True, False)):

@@ -72,10 +72,10 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(readers) >= _HOSTS_AT_ONCE:
             readers = {}
         texts = []
-        for host, wrapper, source in zip(rows["host"].to_pylist(), rows["wrapper"], rows["html"].to_pylist(), strict=True):
+        for host, wrapper, source in zip(rows["host"].to_pylist(), rows["wrapper"], rows["html"], strict=True):
             if host not in readers:
                 readers[host] = ArticleReader(wrapper_from_json(wrapper.as_py()))
-            texts.append(readers[host].read(parse_page(source)))
+            texts.append(readers[host].read(parse_page(source.as_py())))
         yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 

@@ -54,7 +54,8 @@ def _merged(level: Symbols, joins_previous: np.ndarray) -> tuple[Symbols, np.nda
 def _name_runs(level: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray, np.ndarray]:
     """That a run ends mostly shows in one word beyond it; only otherwise does it depend on the whole neighbour."""
     opening, closing = words[level.start], words[level.stop - 1]
-    level = _leaning_on(level, np.append(False, closing[1:] == closing[:-1]), np.append(opening[1:] == opening[:-1], False))
+    close_alike, open_alike = closing[1:] == closing[:-1], opening[1:] == opening[:-1]
+    level = _leaning_on(level, before=np.append(False, close_alike), after=np.append(open_alike, False))
     level = level._replace(low=np.minimum(level.low, level.start - 1), high=np.maximum(level.high, level.stop + 1))
     merged, first, last = _merged(level, np.append(False, level.name[1:] == level.name[:-1]))
     runs = np.flatnonzero(last > first)

@@ -91,7 +91,7 @@ class TokenLedger:
             reversals = known.select("doc_id", *GROUP, *[(-F.col(measure)).alias(measure) for measure in MEASURES])
             deltas = tables.append("entries", _net(reversals.unionByName(changes), "doc_id", *GROUP))
             tables.replace("totals", _net(tables.read("totals").unionByName(deltas.drop("doc_id")), *GROUP))
-            tables.append("batches", self._store.spark.range(1, numPartitions=1).select(F.lit(batch_id).alias("batch_id")))
+            tables.append("batches", self._store.spark.sql("SELECT ? AS batch_id", [batch_id]))
         return True
 
     def totals(self) -> DataFrame:

@@ -7,6 +7,7 @@ for scoring the two differently.
 Spark draws the sample, chooses the features and counts them. The driver sees only those counts, never a text.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -63,8 +64,8 @@ class Training:
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Distinct labelled texts. Where labels of one id or one text disagree, toxic prevails."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return materialize(one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
@@ -77,31 +78,33 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] =
     """
     others = {term: [*group[at + 1 :], *group[:at]] for group in identity_terms for at, term in enumerate(group)}
     mentions = f"(?iU)\\b(?:{'|'.join(others) or '(?!)'})\\b"
-    substitutes = F.map_from_arrays(F.lit(list(others)), F.lit(list(others.values()))).cast("map<string, array<string>>")
+    substitutes = F.from_json(F.lit(json.dumps(others)), "map<string, array<string>>")
 
     def swap(word: Column) -> Column:
         choices = F.try_element_at(substitutes, word)
-        return F.coalesce(F.get(choices, F.pmod(F.hash("sentence"), F.array_size(choices))), word)
+        return F.coalesce(F.get(choices, F.pmod(F.hash("sentence"), F.nullifzero(F.array_size(choices)))), word)
 
     sentences = texts.select(F.explode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("sentence"))
     sentences = sentences.where(F.col("sentence").rlike(mentions)).select(F.lower("sentence").alias("sentence"))
-    return sentences.distinct().withColumn("swapped", F.array_join(F.transform(F.split("sentence", r"(?U)\b"), swap), ""))
+    swapped = F.array_join(F.transform(F.split("sentence", r"(?U)\b"), swap), "")
+    return sentences.distinct().withColumn("swapped", swapped)
 
 
 def _feature_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each block a feature occurs, and how many of them are toxic."""
+
+    def distinct(thing: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(np.unique_counts(thing.astype(np.int64) << 32 | text).values, 1 << 32)
+
     for rows in blocks(batches):
         words = split_terms(rows["text"])
-        is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)
-        uses = np.unique_counts(words.codes * np.int64(rows.num_rows) + np.repeat(np.arange(rows.num_rows), words.counts))
-        term, text = np.divmod(uses.values, rows.num_rows)
+        term, text = distinct(words.codes, np.repeat(np.arange(rows.num_rows), words.counts))
         levels = list(features_of(words.vocabulary))
         features = pa.concat_arrays(levels).dictionary_encode()
-        by_term = features.indices.to_numpy().reshape(len(levels), -1)
-        feature, text = np.divmod(np.unique_counts(by_term[:, term] * np.int64(rows.num_rows) + text).values, rows.num_rows)
-        size = len(features.dictionary)
-        counts = {"texts": np.bincount(feature, minlength=size), "toxic": np.bincount(feature[is_toxic[text]], minlength=size)}
-        yield pa.record_batch({"feature": features.dictionary, **counts})
+        feature, text = distinct(features.indices.to_numpy().reshape(len(levels), -1)[:, term], text)
+        texts = np.bincount(feature, minlength=len(features.dictionary))
+        toxic = np.bincount(feature[rows["toxic"].to_numpy(zero_copy_only=False)[text]], minlength=len(texts))
+        yield pa.record_batch({"feature": features.dictionary, "texts": texts, "toxic": toxic})
 
 
 def _choose_features(examples: DataFrame, toxic_share: float, most: int) -> list[str]:

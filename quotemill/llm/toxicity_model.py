@@ -116,7 +116,8 @@ class _Objective:
         """For each column, by how much the objective would change if that column alone had ``new_rate``."""
         step, cells = new_rate - rates, self._labelled
         totals, is_toxic = cells.totals(rates, base_rate)[cells.text], self._is_toxic[cells.text]
-        loss = self._log_losses(totals + cells.count * step[cells.column], is_toxic) - self._log_losses(totals, is_toxic)
+        new_totals = totals + cells.count * step[cells.column]
+        loss = self._log_losses(new_totals, is_toxic) - self._log_losses(totals, is_toxic)
         sides = [side.totals(rates, base_rate)[self._pair] for side in self._pairs]
         moved = [side + count * step[self._pair_column] for side, count in zip(sides, self._pair_counts)]
         penalty = self._penalties(*moved) - self._penalties(*sides)

@@ -108,7 +108,10 @@ class BytePairs(Tokenizer):
         splitter = spec["pre_tokenizer"] or {}
         splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         alters_text = any(spec[step] for step in ("normalizer", "truncation", "padding"))
-        takes_spaces = any(t["lstrip"] or t["rstrip"] or re.search("[^!-~]", t["content"]) for t in spec["added_tokens"])
+        takes_spaces = any(
+            token["lstrip"] or token["rstrip"] or re.search("[^!-~]", token["content"])
+            for token in spec["added_tokens"]
+        )
         if not splits_plainly or splitter["add_prefix_space"] or alters_text or takes_spaces:
             raise ValueError(f"{file} is not a plain byte-level BPE, so its texts cannot be encoded word by word.")
 

@@ -57,13 +57,20 @@ def _lines(*fields: str | tuple[str, Column]) -> Column:
     return F.concat_ws(_CRLF, *lines, F.lit(_CRLF))
 
 
-def _records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int) -> DataFrame:
-    one_line_url = F.replace(F.replace(F.col("url").cast("string"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
+def _record_id(*parts: str) -> Column:
+    """A UUID of version 8 that the columns determine, so that a rerun gives a record the same id."""
+    return F.regexp_replace(
+        F.md5(F.to_json(F.struct(*parts))), "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-8$3-8$4-$5>"
+    )
+
+
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each page with its ``digest``, its ``record_id`` and, if its payload has copies, that of their ``original``."""
+    url = F.regexp_replace(F.regexp_replace(F.col("url").cast("string"), "\r", "%0D"), "\n", "%0A")
     described = (
-        pages.select(F.col("page_id").cast("long"), one_line_url.alias("url"), text_of("html").alias("payload"))
+        pages.select(F.col("page_id").cast("long"), url.alias("url"), text_of("html").alias("payload"))
         .withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload")})
-        .withColumn("record_id", F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-8$3-8$4-$5>"))
+        .withColumn("record_id", _record_id("page_id", "url", "digest"))
     )
     originals = (
         described.where(F.col("payload_bytes") >= min_revisit_bytes)
@@ -72,8 +79,14 @@ def _records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int) ->
         .where("n > 1")
         .select("digest", F.col("first.record_id").alias("original"))
     )
+    return look_up(described, originals, ["digest"], spread_by="page_id")
+
+
+def _records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int) -> DataFrame:
     is_revisit = F.col("original") != F.col("record_id")
-    http_head = _lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", ("Content-Length", F.col("payload_bytes")))
+    http_head = _lines(
+        "HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", ("Content-Length", F.col("payload_bytes"))
+    )
     head = _lines(
         "WARC/1.1",
         ("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
@@ -87,9 +100,8 @@ def _records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int) ->
         "Content-Type: application/http; msgtype=response",
         ("Content-Length", F.octet_length("block")),
     )
-    judged = look_up(described, originals, ["digest"], spread_by="page_id")
     block = F.concat(http_head, F.when(is_revisit, "").otherwise(F.col("payload")))
-    return judged.withColumn("block", block).select(F.concat(head, "block"))
+    return _with_originals(pages, min_revisit_bytes).withColumn("block", block).select(F.concat(head, "block"))
 
 
 def write_archives(
@@ -197,8 +209,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
         raise ValueError("Archives cannot be normalised in place.")
     destination.create()
     files = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz").select("path")
-    report = files.mapInArrow(partial(_normalise, destination.location, level), "source string, archive string, records long")
-    return materialize(report, "archives")
+    normalise = partial(_normalise, destination.location, level)
+    return materialize(files.mapInArrow(normalise, "source string, archive string, records long"), "archives")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,12 +260,14 @@ def describe_captures(records: DataFrame) -> DataFrame:
         headers["warc-type"].alias("record_type"),
         F.coalesce(headers["warc-refers-to"], headers["warc-record-id"]).alias("response_id"),
         F.struct(
-            F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
         ).alias("stored"),
     )
     captures = materialize(captures, "captures")
     is_revisit = F.col("record_type") == "revisit"
-    revisited = captures.where(~is_revisit).join(captures.where(is_revisit).select("response_id").distinct(), "response_id")
+    referred_to = captures.where(is_revisit).select("response_id").distinct()
+    revisited = captures.where(~is_revisit).join(referred_to, "response_id")
     responses = revisited.select("response_id", F.col("page_id").alias("refers_to"), F.col("stored").alias("full"))
     resolved = look_up(captures, responses.dropDuplicates(["response_id"]), ["response_id"], spread_by="page_id")
     return resolved.withColumn("full", F.when(is_revisit, F.col("full")).otherwise(F.col("stored"))).select(

@@ -42,7 +42,8 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def flags(spark):
-    return dict(zip(CASES, flag_contamination(planted(spark), benchmark(spark)).orderBy("doc_id").collect(), strict=True))
+    flagged = flag_contamination(planted(spark), benchmark(spark))
+    return dict(zip(CASES, flagged.orderBy("doc_id").collect(), strict=True))
 
 
 @pytest.mark.parametrize("case", CASES)

@@ -16,7 +16,8 @@ from quotemill.llm.wrappers import wrapper_from_json, wrapper_of
 from tests.llm.corpora import prose, rows_of
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>{noise}</header>
+    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav>
+        <main><article><header><h1>{title}</h1>{noise}</header>
         {body}<aside>{noise}</aside><form>{noise}</form></article><section id="comments">{comments}</section></main>
         <footer>{noise}</footer>""",
     "named": """<div class="cookie-notice">{noise}</div><div class="page with-sidebar"><div id="sideBar">{noise}</div>

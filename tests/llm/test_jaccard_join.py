@@ -71,11 +71,11 @@ def test_a_threshold_that_the_signatures_cannot_serve_is_refused():
 
 
 def test_dropping_leaves_one_whole_row_per_group(spark):
-    text = prose(0, 200)
-    docs = documents(spark, [(3, text), (2, edited(text, 0, 1)), (2, edited(text, 0, 1)), (None, text), (4, None), (5, "")])
+    text, variant = prose(0, 200), edited(prose(0, 200), 0, 1)
+    docs = documents(spark, [(3, text), (2, variant), (2, variant), (None, text), (4, None), (5, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == Counter([(2, edited(text, 0, 1)), (4, None)])
+    assert rows_of(kept, "doc_id", "text") == Counter([(2, variant), (4, None)])
 
 
 def test_an_empty_table(spark):

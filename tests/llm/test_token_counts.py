@@ -28,10 +28,10 @@ def recount(rows, pieces):
 
 
 def test_after_any_changes_the_totals_equal_a_recount(spark, ledger, pieces):
-    chance, corpus = random.Random(0), {}
+    chance, corpus, sources = random.Random(0), {}, ["web", "books", None]
     for batch in range(4):
         ids = chance.sample(range(30), 20)
-        written = [(n, prose((batch, n), n), chance.choice(["web", "books", None]), chance.choice("ab")) for n in ids[:12]]
+        written = [(n, prose((batch, n), n), chance.choice(sources), chance.choice("ab")) for n in ids[:12]]
         deleted = [(n, None, None, None) for n in ids[12:]]
         ledger.apply(str(batch), upserts(table(spark, written), pieces).union(deletions(table(spark, deleted), pieces)))
         corpus = {n: row for n, row in corpus.items() if n not in ids} | {row[0]: row for row in written}

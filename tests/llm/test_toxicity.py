@@ -23,7 +23,8 @@ def biased_examples():
 def train(spark, examples, training=Training(), partitions=2):
     docs = documents(spark, [*ODD_DOCUMENTS, *((n, text) for n, (text, _) in enumerate(examples))])
     labels = [(None, 1), (9001, 0), (9005, 0), (9005, 0), (9006, None), *((n, y) for n, (_, y) in enumerate(examples))]
-    return train_classifier(docs.repartition(partitions), spark.createDataFrame(labels, "doc_id long, toxic int"), training)
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    return train_classifier(docs.repartition(partitions), labels, training)
 
 
 @pytest.fixture(scope="module")

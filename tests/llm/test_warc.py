@@ -20,8 +20,8 @@ def round_trip(spark, folder, rows):
 
 
 def record(number, block):
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: file:\r\n {number}\r\nContent-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\nwarc-type: resource\nWARC-Target-URI: file:\n {number}\nContent-Length: {len(block)}\n\n"
+    return head.replace("\n", "\r\n").encode() + block + b"\r\n\r\n"
 
 
 def test_pages_come_back_with_their_copies_as_revisits(spark, as_if_large, tmp_path):
@@ -57,7 +57,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path, me
     step = len(whole) // members + 1
     source, target = tmp_path / "my crawl", tmp_path / "out"
     source.mkdir()
-    (source / "a.warc.gz").write_bytes(b"".join(gzip.compress(whole[at : at + step]) for at in range(0, len(whole), step)))
+    streams = [gzip.compress(whole[at : at + step]) for at in range(0, len(whole), step)]
+    (source / "a.warc.gz").write_bytes(b"".join(streams))
 
     for _ in range(2):
         report = warc.normalise_archives(spark, str(source), str(target))
@@ -65,7 +66,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path, me
     assert sorted(file.name for file in target.iterdir()) == ["a.warc.gz", "a.warc.gz.index.jsonl"]
     index, written = warc.read_index(spark, str(target)), (target / "a.warc.gz").read_bytes()
     assert gzip.decompress(written) == whole
-    assert [gzip.decompress(written[row.offset :][: row.length]) for row in index.orderBy("offset").collect()] == records
+    entries = index.orderBy("offset").collect()
+    assert [gzip.decompress(written[entry.offset :][: entry.length]) for entry in entries] == records
     (chosen,) = warc.read_records(index.where("url = 'file: 3'"), str(target)).collect()
     assert chosen.payload == random.Random(3).randbytes(5)
 
