@@ -76,7 +76,8 @@ def readjusted_tickers(usable: DataFrame, answers: DataFrame, tolerance: float =
     for price in (F.col("close"), F.col("adj_close")):
         answers = answers.where((price > 0) & is_finite(price))
     change = F.try_divide(F.try_divide("adj_close", "close"), "factor")
-    return stored.join(answers, ["ticker", "date"]).where(~change.between(1 - tolerance, 1 + tolerance)).select("ticker")
+    compared = stored.join(answers, ["ticker", "date"])
+    return compared.where(~change.between(1 - tolerance, 1 + tolerance)).select("ticker")
 
 
 def _wrong_scale(price: str, tolerance: float) -> Column:

@@ -1,12 +1,14 @@
 """Folders in which deliveries arrive, and replaying a stored table through one."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from quotemill.functions.times import wall_time
 from quotemill.scratch import scratch_folder
 from quotemill.sources.files import Folder
 from quotemill.streaming.sink import run_available
@@ -37,7 +39,7 @@ def replay(rows: DataFrame, arrival: str, job: Job, batches: int = REPLAY_BATCHE
     rows that go with it. They are thus read exactly as a batch job reads them, however their files lie.
     """
     spark = rows.sparkSession
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(arrival).cast("timestamp_ntz"))
+    seconds = F.timestamp_diff("SECOND", wall_time(datetime(1970, 1, 1)), F.col(arrival).cast("timestamp_ntz"))
     shares = [(number + 1) / batches for number in range(batches)]
     cuts = rows.agg(F.percentile_approx(seconds, shares, 100)).first()[0] or []
     delivery = sum((F.when(seconds > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))

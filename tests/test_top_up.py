@@ -16,7 +16,8 @@ ADJUSTED_CLOSES = {"BEHIND": 10.0, "CURRENT": 10.005, "SPLIT": 5.0}
 def ingest(warehouse):
     stored = [raw_row(ticker, day) for ticker in (*ADJUSTED_CLOSES, "SILENT") for day in (MONDAY, TUESDAY)]
     warehouse.raw.replace(RAW_TABLE, table(RAW_TABLE, *stored, raw_row("CURRENT", WEDNESDAY)))
-    cells = [(t, field, amount) for t, a in ADJUSTED_CLOSES.items() for field, amount in (("Close", 10.0), ("Adj Close", a))]
+    cells = [(ticker, "Close", 10.0) for ticker in ADJUSTED_CLOSES]
+    cells += [(ticker, "Adj Close", adjusted) for ticker, adjusted in ADJUSTED_CLOSES.items()]
     quotes = table("vendor_quotes", *[quote(1, day, *cells) for day in (MONDAY, TUESDAY, WEDNESDAY)])
     universe = table("universe_symbols", *members(MONDAY, *ADJUSTED_CLOSES, "SILENT"))
     return DailyIngest(warehouse, universe, quotes, THURSDAY, EVENING)
