@@ -18,11 +18,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import blocks, covered, hash_pairs, hash_windows, lists_of, offsets_of, ranges
-from quotemill.llm.frames import keyed_texts
+from quotemill.llm.arrays import (
+    BLOCK_BYTES,
+    blocks,
+    covered,
+    hash_pairs,
+    hash_windows,
+    lists_of,
+    offsets_of,
+    portions,
+    ranges,
+)
+from quotemill.llm.frames import ROW_KEY, keyed_texts
 from quotemill.llm.recompression import long_symbols
 from quotemill.llm.words import Words, split_words
 
@@ -48,6 +59,23 @@ def _places(rows: pa.RecordBatch, words: Words, first: np.ndarray, stop: np.ndar
     return {"doc_id": doc_id, "text_hash": text_hash, "span": _spans(first - origin, stop - origin)}
 
 
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts are the largest shuffle, and Spark's own codec takes little off natural language."""
+    compressor = zstandard.ZstdCompressor(level=3)
+    for rows in blocks(batches):
+        texts = rows["text"].cast(pa.binary()).to_pylist()
+        yield pa.record_batch({"row_key": rows["row_key"], "text": [compressor.compress(text) for text in texts]})
+
+
+def _decompress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompressor = zstandard.ZstdDecompressor()
+    for batch in batches:
+        frames = batch["text"].to_pylist()
+        for start, stop in portions(np.array([zstandard.frame_content_size(frame) for frame in frames]), BLOCK_BYTES):
+            texts = pa.array(map(decompressor.decompress, frames[start:stop]), pa.string())
+            yield batch[start:stop].drop_columns("text").append_column("text", texts)
+
+
 def _unproven_windows(rows: pa.RecordBatch, words: Words, window: int) -> np.ndarray:
     """The positions of the windows that no span in the column ``unique`` holds."""
     origin = words.offsets[pc.list_parent_indices(rows["unique"]).to_numpy()]
@@ -65,11 +93,12 @@ def _symbols(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         first = np.maximum(symbols.high - window, words.offsets[text])
         stop = np.minimum(symbols.low, words.offsets[text + 1] - window) + 1
         held = first < stop
-        yield pa.record_batch({"name": symbols.name[held].view(np.int64), **_places(rows, words, first[held], stop[held])})
+        places = _places(rows, words, first[held], stop[held])
+        yield pa.record_batch({"name": symbols.name[held].view(np.int64), **places})
 
 
 def _passages(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in blocks(batches):
+    for rows in _decompress(batches):
         words = split_words(rows["text"])
         starts = _unproven_windows(rows, words, window)
         opens = hash_windows(words.hashes(), min(window, 4))[starts] % np.uint64(_WINDOWS_PER_PASSAGE) == 0
@@ -117,7 +146,7 @@ def _occurring_once(occurrences: DataFrame, *content: str) -> DataFrame:
 
 
 def _cut(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in blocks(batches):
+    for rows in _decompress(batches):
         words = split_words(rows["text"])
         starts = _unproven_windows(rows, words, window)
         is_removed = covered(starts, starts + window, len(words.codes))
@@ -151,7 +180,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError("A window holds at least one word.")
     texts = keyed_texts(docs)
     symbols = texts.mapInArrow(partial(_symbols, window), f"name long, {_PLACE}")
-    screened = texts.join(_occurring_once(symbols, "name"), "row_key", "left")
+    compressed = texts.mapInArrow(_compress, f"{ROW_KEY}, text binary")
+    screened = compressed.join(_occurring_once(symbols, "name"), "row_key", "left")
 
     passages = _counted(screened.mapInArrow(partial(_passages, window), f"text string, {_PLACE}"), "text")
     windows = passages.mapInArrow(partial(_windows, window), f"name long, check int, copies long, {_PLACE}")
