@@ -14,7 +14,8 @@ from quotemill.operators.validation import usable_prices
 from quotemill.plans.daily import DailyIngest
 from quotemill.plans.extract import universe_bars, write_extract
 from quotemill.plans.runs import RunPolicy, RunReport, run_stages
-from quotemill.plans.warehouse import FETCH_PLAN, FETCH_RESULTS
+from quotemill.plans.warehouse import FETCH_PLAN, FETCH_RESULTS, RAW_TABLE
+from quotemill.schemas import RAW_PRICES
 from quotemill.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -73,6 +74,8 @@ class TopUp:
         if self.requests is not None:
             plan = self.requests.select(*planned).distinct()
         else:
+            with warehouse.raw.transaction() as changes:
+                changes.create_if_absent(RAW_TABLE, RAW_PRICES)
             usable = materialize(usable_prices(warehouse.staged_prices()), "usable")
             gaps = refetch_plan(usable, self._universe(), run_date, look_back_days=look_back_days)
             readjusted = readjusted_tickers(usable, self._answers(self._universe()))

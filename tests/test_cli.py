@@ -62,7 +62,7 @@ def test_a_rerun_for_given_tickers_is_the_only_copy_that_another_warehouse_finds
 
 
 def test_a_top_up_can_be_withdrawn(run, select):
-    assert [run("ingest", "--top-up", "--retries", "0"), run("build")] == [0, 0]
+    assert [run("ingest", "--top-up", "--retries", "0"), run("build", "--retries", "0")] == [0, 0]
     assert run("withdraw", *[path for (path,) in select("SELECT source_file FROM raw_prices")]) == 0
     assert select("SELECT (SELECT count(*) FROM raw_prices) AS raw, count(*) FROM fct_daily_prices") == [(2, 0)]
 
