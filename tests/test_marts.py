@@ -128,7 +128,7 @@ def test_an_ingest_loads_once_even_if_its_journal_is_lost(warehouse, store):
     assert ingest(warehouse).run(RETRY_AT_ONCE).stages["load"].summary["rows_loaded_this_run"] == 0
     [(volume, source_file)] = values(warehouse.raw.read(RAW_TABLE), "volume", "source_file")
     assert volume == 8
-    assert warehouse.published.folder.exists(source_file.removeprefix("raw/stock_prices/"))
+    assert warehouse.published.folder.exists(source_file)
     assert source_file.startswith("raw/stock_prices/date=2025-03-03/")
 
 
