@@ -10,7 +10,7 @@ stands. The table of such chunks is sharded by their hash:
 A block exchanges one compressed row with each shard, as a row per word would shuffle several times the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -18,13 +18,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import blocks, bytes_of, cut_bytes, hash_strings, list_sizes, lists_of, offsets_of
 from quotemill.llm.frames import shuffle_partitions, text_of
 from quotemill.llm.vocabularies import ChunkTable, SentencePieces, ids_by_text
 
+_BLOCK_BYTES = 8 << 20
 _PACKETS = "block string, shard int, sizes binary, content binary"
 _LAYOUTS = "block string, doc_ids array<long>, chunk_counts binary, codes binary"
 
@@ -45,43 +47,35 @@ def _packets(rows: list[tuple[str, int, bytes, bytes]]) -> pa.RecordBatch:
 
 
 class _Block:
-    """Texts as positions in a list of their distinct chunks, which is ordered by shard and gives the block its name."""
+    """Documents as positions in a list of their distinct chunks, which is ordered by shard."""
 
-    def __init__(self, texts: pa.Array, model: SentencePieces, shards: int) -> None:
-        chunks, self.offsets = model.chunks(texts)
+    def __init__(self, place: str, rows: pa.RecordBatch, model: SentencePieces, shards: int) -> None:
+        self.doc_ids = rows["doc_id"]
+        chunks, self.offsets = model.chunks(rows["text"])
         encoded = chunks.dictionary_encode()
         shard = hash_strings(encoded.dictionary) % np.uint64(shards)
         order = np.argsort(shard, kind="stable")
         self.shard = shard[order]
         self.codes = np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()]
         self.data, self.bounds = bytes_of(encoded.dictionary.take(order))
-        self.name = xxhash.xxh3_128_hexdigest(self.bounds.tobytes() + self.data.tobytes())
+        self.name = f"{place}-{xxhash.xxh3_64_hexdigest(self.data)}"
 
-    def requests(self) -> Iterator[tuple[str, int, bytes, bytes]]:
+    def requests(self) -> pa.RecordBatch:
         shards, starts = np.unique(self.shard, return_index=True)
+        packets = []
         for shard, (start, stop) in zip(shards.tolist(), pairwise([*starts, len(self.shard)]), strict=True):
             bounds = self.bounds[start : stop + 1]
-            yield self.name, shard, _pack(np.diff(bounds)), zstandard.compress(self.data[bounds[0] : bounds[-1]], 1)
+            content = zstandard.compress(self.data[bounds[0] : bounds[-1]])
+            packets.append((self.name, shard, _pack(np.diff(bounds)), content))
+        return _packets(packets)
 
-
-def _requests(
-    model: SentencePieces, shards: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for rows in blocks(batches, size=block_bytes):
-        yield _packets(list(_Block(rows["text"], model, shards).requests()))
-
-
-def _layouts(
-    model: SentencePieces, shards: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for rows in blocks(batches, size=block_bytes):
-        block = _Block(rows["text"], model, shards)
-        yield pa.record_batch(
+    def layout(self) -> pa.RecordBatch:
+        return pa.record_batch(
             {
-                "block": [block.name],
-                "doc_ids": lists_of(rows["doc_id"], np.array([0, rows.num_rows])),
-                "chunk_counts": [_pack(np.diff(block.offsets))],
-                "codes": [_pack(block.codes)],
+                "block": [self.name],
+                "doc_ids": lists_of(self.doc_ids, np.array([0, len(self.doc_ids)])),
+                "chunk_counts": [_pack(np.diff(self.offsets))],
+                "codes": [_pack(self.codes)],
             }
         )
 
@@ -99,39 +93,48 @@ def _answers(model: SentencePieces, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield _packets([(*to, _pack(list_sizes(ids)), _pack(ids.flatten().to_numpy())) for *to, ids in senders])
 
 
-def _join_by_position(layouts: pa.Table, answers: pa.Table, begin: int, end: int) -> pa.Table:
-    """Blocks with the same distinct chunks share a name, and any one answer of each shard serves them all."""
-    _, one_per_shard = np.unique(answers["shard"].to_numpy(), return_index=True)
-    sizes, ids = (
-        np.concatenate([np.empty(0, np.int32), *map(_unpack, answers[column].take(one_per_shard))])
-        for column in ("sizes", "content")
-    )
-    table = lists_of(ids, offsets_of(sizes))
-    encoded = []
-    for doc_ids, counts, codes in zip(layouts["doc_ids"], layouts["chunk_counts"], layouts["codes"], strict=True):
-        by_text = ids_by_text(table.take(_unpack(codes)), offsets_of(_unpack(counts)), begin, end)
-        encoded.append(pa.table({"doc_id": doc_ids.values, "ids": by_text}))
-    if not encoded:
+def _join_by_position(layout: pa.Table, answers: pa.Table, begin: int, end: int) -> pa.Table:
+    if not layout:
         raise RuntimeError("The documents changed between two reads. Write them to a table before encoding them.")
-    return pa.concat_tables(encoded)
+    answers = answers.sort_by("shard")
+    sizes, ids = (np.concatenate([np.int32([]), *map(_unpack, answers[part])]) for part in ("sizes", "content"))
+    by_position = lists_of(ids, offsets_of(sizes)).take(_unpack(layout["codes"][0]))
+    by_text = ids_by_text(by_position, offsets_of(_unpack(layout["chunk_counts"][0])), begin, end)
+    return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": by_text})
+
+
+def _with_answers(docs: DataFrame, model: SentencePieces, block_bytes: int) -> PandasCogroupedOps:
+    """Each block's layout together with the ids of its chunks."""
+    shards = shuffle_partitions(docs)
+
+    def each_block(describe: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in enumerate(blocks(batches, size=block_bytes)):
+            yield describe(_Block(f"{TaskContext.get().partitionId()}-{number}", rows, model, shards))
+
+    # Sorted, a partition is cut into the same blocks when it is computed again.
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).sortWithinPartitions("doc_id", "text")
+    layouts = texts.mapInArrow(partial(each_block, _Block.layout), _LAYOUTS)
+    requests = texts.mapInArrow(partial(each_block, _Block.requests), _PACKETS)
+    answers = requests.repartitionById(shards, "shard").mapInArrow(partial(_answers, model), _PACKETS)
+    return layouts.groupBy("block").cogroup(answers.groupBy("block"))
 
 
-def encode_pieces(docs: DataFrame, model: SentencePieces, framed: bool = True, block_bytes: int = 8 << 20) -> DataFrame:
+def _decode(lists: pa.Array, model: SentencePieces) -> pa.StringArray:
+    rows = (row.values.to_numpy() if row.is_valid else [] for row in lists)
+    return pa.array((model.processor.decode(row) if len(row) else "" for row in rows), pa.string())
+
+
+def encode_pieces(
+    docs: DataFrame, model: SentencePieces, framed: bool = True, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """The ``doc_id`` and ``ids`` of every row, exactly as the library encodes the whole text without sampling.
 
     With ``framed``, the ids stand between the model's begin and end ids, and a null or empty text has just those
     two. ``docs`` is read twice and must give the same partitions both times, as any table does.
     """
-    shards = shuffle_partitions(docs)
-    begin, end = (model.processor.bos_id(), model.processor.eos_id()) if framed else (-1, -1)
-    # Sorted, a partition is cut into the same blocks when it is computed again.
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).sortWithinPartitions("doc_id", "text")
-    layouts = texts.mapInArrow(partial(_layouts, model, shards, block_bytes), _LAYOUTS)
-    requests = texts.mapInArrow(partial(_requests, model, shards, block_bytes), _PACKETS)
-    answers = requests.repartitionById(shards, "shard").mapInArrow(partial(_answers, model), _PACKETS)
-    by_block = layouts.groupBy("block").cogroup(answers.groupBy("block"))
-    return by_block.applyInArrow(
-        lambda layouts, answers: _join_by_position(layouts, answers, begin, end), "doc_id long, ids array<int>"
+    frame = (model.processor.bos_id(), model.processor.eos_id()) if framed else (-1, -1)
+    return _with_answers(docs, model, block_bytes).applyInArrow(
+        lambda layouts, answers: _join_by_position(layouts, answers, *frame), "doc_id long, ids array<int>"
     )
 
 
@@ -140,7 +143,24 @@ def decode_pieces(ids: Column | str, model: SentencePieces) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        rows = (row.values.to_numpy() if row.is_valid else [] for row in lists)
-        return pa.array((model.processor.decode(row) if len(row) else "" for row in rows), pa.string())
+        return _decode(lists, model)
 
     return decode(ids)
+
+
+def encode_and_decode(docs: DataFrame, model: SentencePieces) -> DataFrame:
+    """Each row's framed ids, ``packed`` as little-endian 32-bit integers, and the text ``decoded`` from them.
+
+    This is ``encode_pieces`` and ``decode_pieces`` in one step, for checking what a corpus loses in tokenization. It
+    needs half the Python workers that the two would.
+    """
+    frame = model.processor.bos_id(), model.processor.eos_id()
+
+    def there_and_back(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _join_by_position(layouts, answers, *frame)
+        ids = encoded["ids"].combine_chunks()
+        packed = cut_bytes(ids.flatten().to_numpy().astype("<u4"), 4 * offsets_of(list_sizes(ids)))
+        return pa.table({"doc_id": encoded["doc_id"], "packed": packed, "decoded": _decode(ids, model)})
+
+    by_block = _with_answers(docs, model, _BLOCK_BYTES)
+    return by_block.applyInArrow(there_and_back, "doc_id long, packed binary, decoded string")

@@ -4,12 +4,9 @@ The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``. Where a
 its query reports their digests, which is enough to compare two runs or two systems.
 """
 
-import hashlib
 import zlib
-from collections.abc import Callable
 from datetime import UTC, datetime
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +16,7 @@ from quotemill.llm.decontamination import flag_contamination
 from quotemill.llm.exact_dedup import duplicate_groups
 from quotemill.llm.html_extraction import extract_main_text
 from quotemill.llm.jaccard_join import similarity_classes
-from quotemill.llm.pieces import decode_pieces, encode_pieces
+from quotemill.llm.pieces import encode_and_decode
 from quotemill.llm.substring_dedup import remove_repeats
 from quotemill.llm.token_files import TokenFiles
 from quotemill.llm.vocabularies import BytePairs, SentencePieces, tokenizer_file
@@ -56,24 +53,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], object], result_type: str) -> Column:
-    """A digest of the column ``ids``, taken as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.values.to_numpy().astype("<u4")) for ids in lists])
-
-    return digests("ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
+    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded with SentencePiece, between begin and end ids, and decoded again."""
     model = SentencePieces(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), model).select(
+    return encode_and_decode(read_corpus_table(spark, data_dir, "documents"), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        (F.octet_length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -93,7 +85,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     files = TokenFiles(spark, scratch_folder(spark, "tokens"))
     tokenizer = BytePairs(tokenizer_file(BYTE_PAIR_MODEL, tokenizer_dir))
     files.write(read_corpus_table(spark, data_dir, "documents"), tokenizer, end_id=0)
-    return files.documents().select("doc_id", "start", "n_tokens", _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"))
+    return files.documents().withColumn("ids_crc32", F.arrow_udf(_checksums, "long")("ids")).drop("ids")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from quotemill.llm.pieces import decode_pieces, encode_pieces
+from quotemill.llm.pieces import decode_pieces, encode_and_decode, encode_pieces
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, rows_of
 
 
@@ -16,6 +17,13 @@ def test_ids_and_decoded_texts_equal_the_library(spark, pieces, block_bytes):
     )
 
 
+def test_both_directions_in_one_step_equal_the_library(spark, pieces):
+    expected = [(doc_id, [1, *pieces.processor.encode(text or ""), 2]) for doc_id, text in ODD_DOCUMENTS]
+    assert rows_of(encode_and_decode(documents(spark, ODD_DOCUMENTS), pieces)) == Counter(
+        (doc_id, np.array(ids, "<u4").tobytes(), pieces.processor.decode(ids)) for doc_id, ids in expected
+    )
+
+
 def test_without_a_frame_an_empty_text_has_no_ids(spark, pieces):
     encoded = encode_pieces(documents(spark, [(1, None), (2, "word")]), pieces, framed=False)
     assert dict(encoded.collect()) == {1: [], 2: pieces.processor.encode("word")}
