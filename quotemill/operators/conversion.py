@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.measures import nan_to_null
 from quotemill.functions.times import TICKS_PER_MILLISECOND, epoch_to_date, floor_divide, to_wall_time
+from quotemill.operators.skew import join_files
 from quotemill.schemas import MAX_PATH_LENGTH, MAX_TICKER_LENGTH, PRICE_FIELDS, VOLUME_TYPE
 from quotemill.sources.landing import FILE_KEY
 
@@ -68,4 +69,4 @@ def dates_in_milliseconds(landing: DataFrame, units: DataFrame) -> DataFrame:
     """The rows of the files in ``units``, with ``date`` rounded down to milliseconds."""
     unit = F.col("epoch_unit")
     ticks = F.coalesce(*[F.when(unit == name, count) for name, count in TICKS_PER_MILLISECOND.items()])
-    return landing.join(units, FILE_KEY).withColumn("date", floor_divide(F.col("date"), ticks))
+    return join_files(landing, units, FILE_KEY).withColumn("date", floor_divide(F.col("date"), ticks))

@@ -17,6 +17,7 @@ from quotemill.analytics.loads import verify_raw
 from quotemill.functions.times import wall_time
 from quotemill.functions.windows import so_far
 from quotemill.operators.conversion import check_files, to_raw
+from quotemill.operators.skew import join_files
 from quotemill.plans.warehouse import LOAD_LOG, RAW_TABLE, REFUSED_ROWS, Warehouse
 from quotemill.schemas import LOAD_FAILED, LOADED
 from quotemill.scratch import materialize
@@ -84,7 +85,7 @@ def _log_entries(checked: DataFrame, loaded_at: Column, is_loaded: Column) -> Da
 
 
 def _append_accepted(changes: Transaction, files: DataFrame, attempts: DataFrame, load_date: Column) -> None:
-    accepted = files.join(_with_status(attempts, LOADED), FILE_KEY, "left_semi")
+    accepted = join_files(files, _with_status(attempts, LOADED), FILE_KEY, "left_semi")
     changes.append(RAW_TABLE, to_raw(accepted, load_date))
 
 
@@ -116,7 +117,7 @@ def append_files(
         offender = refused.orderBy(*FILE_KEY).first()
         raise LoadAborted(f"Nothing was loaded because of {offender.file_path}, column {offender.reason}")
     if totals.errors and on_error == OnError.QUARANTINE_FILE:
-        changes.append(REFUSED_ROWS, files.join(refused, FILE_KEY))
+        changes.append(REFUSED_ROWS, join_files(files, refused, FILE_KEY))
     changes.create_if_absent(RAW_TABLE, schemas.RAW_PRICES)
     if totals.rows:
         _append_accepted(changes, files, attempts, load_date)

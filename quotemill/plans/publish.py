@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.names import TEST_MARK, is_test_run, run_name
+from quotemill.operators.skew import join_files
 from quotemill.schemas import LANDING_FILE, LANDING_PRICES
 from quotemill.scratch import materialize
 from quotemill.sources.landing import FILE_KEY, PRICE_PREFIX, run_folder
@@ -106,7 +107,7 @@ def publish_run(files: DataFrame, target: RunFolders, run: str | None = None) ->
     if chosen is None:
         raise NoSuchRun(run)
     in_run = files.where(F.col("file_path").contains(f"{run_folder(chosen)}/"))
-    content = in_run.join(current.where(F.col("run") == chosen), FILE_KEY, "left_semi")
+    content = join_files(in_run, current.where(F.col("run") == chosen), FILE_KEY, "left_semi")
     return _publish_content(content.select(*_WITH_SOURCE.names), target, chosen)
 
 
@@ -138,7 +139,7 @@ def sync_runs(files: DataFrame, target: RunFolders) -> list[Publication]:
     publications = [_publish(target, run, fingerprint) for run, fingerprint in synced.items() if fingerprint]
     if outdated := [run for run, fingerprint in synced.items() if not fingerprint]:
         numbered = current.withColumn("run_no", F.array_position(F.lit(outdated), F.col("run"))).where("run_no > 0")
-        content = files.join(numbered, FILE_KEY).select(*LANDING_FILE.names, "run_no")
+        content = join_files(files, numbered, FILE_KEY).select(*LANDING_FILE.names, "run_no")
         draft = target.draft(content, partition_by="run_no")
         expected, copied = (
             dict(rows.groupBy("run_no").agg(_fingerprint(LANDING_FILE.names)).collect())

@@ -10,6 +10,7 @@ from quotemill.analytics.raw_audit import file_tiers
 from quotemill.analytics.sketches import cardinality_sketches
 from quotemill.functions.times import epoch_to_date
 from quotemill.operators.conversion import dates_in_milliseconds, epoch_units
+from quotemill.operators.skew import join_files
 from quotemill.operators.validation import USABLE_COLUMNS, failed_checks, is_usable
 from quotemill.plans.warehouse import QUARANTINE, RAW_ARCHIVE, RAW_TABLE, USABLE_PRICES, counted_rows
 from quotemill.scratch import materialize
@@ -47,7 +48,7 @@ def archive_superseded(raw: Store, loaded_before: date) -> DataFrame:
         rows = changes.read(RAW_TABLE)
         tiers = materialize(file_tiers(counted_rows(changes), loaded_before), "file-tiers")
         archived = tiers.where(F.col("tier") == "archive").select("source_file", F.lit(RAW_ARCHIVE).alias("table"))
-        routed = rows.join(archived, "source_file", "left").fillna({"table": RAW_TABLE})
+        routed = join_files(rows, archived, ["source_file"], "left").fillna({"table": RAW_TABLE})
         changes.create(RAW_TABLE, rows.schema)
         changes.create_if_absent(RAW_ARCHIVE, rows.schema)
         changes.distribute(routed, by="table", tables=[RAW_TABLE, RAW_ARCHIVE])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.skew import join_files
 from quotemill.operators.staging import STAGED_COLUMNS, clean_prices, latest_copies, register_staging_view
 from quotemill.schemas import INPUT_TABLES, conform
 from quotemill.sources.files import Folder
@@ -37,7 +38,7 @@ def counted_rows(raw: Commit, since: int = 0) -> DataFrame:
     rows = raw.read(RAW_TABLE, since=since)
     if WITHDRAWN_FILES not in raw.tables:
         return rows
-    return rows.join(raw.read(WITHDRAWN_FILES), "source_file", "left_anti").select(*rows.columns)
+    return join_files(rows, raw.read(WITHDRAWN_FILES), ["source_file"], "left_anti").select(*rows.columns)
 
 
 def merged_through(raw: Commit, staging: Commit) -> int:
