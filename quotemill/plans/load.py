@@ -102,9 +102,10 @@ def append_files(
     Returns the totals of ``files``, ``rows`` and ``errors``, and the result for each file.
     """
     files = schemas.conform(files, "landing_prices")
-    known = loaded_files(changes).where(F.lit(not force)).distinct().withColumn("is_known", F.lit(True))
-    checked = materialize(check_files(files).join(known, FILE_KEY, "left"), "checked-files")
-    taken = checked.where(F.isnull("is_known"))
+    taken = check_files(files)
+    if not force:
+        taken = taken.join(loaded_files(changes), FILE_KEY, "left_anti")
+    taken = materialize(taken, "checked-files")
     attempts = changes.append(LOAD_LOG, _log_entries(taken, loaded_at, F.col("bad_rows") == 0))
     totals = attempts.agg(
         F.count("*").alias("files"),
@@ -121,7 +122,8 @@ def append_files(
     changes.create_if_absent(RAW_TABLE, schemas.RAW_PRICES)
     if totals.rows:
         _append_accepted(changes, files, attempts, load_date)
-    return totals, _results(taken).union(_passed_over(checked.where("is_known"), SKIPPED))
+    skipped = files.select(*FILE_KEY).distinct().join(taken, FILE_KEY, "left_anti")
+    return totals, _results(taken).union(_passed_over(skipped, SKIPPED))
 
 
 def _results(taken: DataFrame) -> DataFrame:
