@@ -4,13 +4,12 @@ Labelled data mentions some groups of people mostly in abuse, and a plain classi
 So every labelled sentence with an identity term is paired with a copy about another group, and training is penalised
 for scoring the two differently.
 
-Spark draws the sample, chooses the features and counts them. The driver sees only those counts, never a text.
+Spark draws the sample, chooses the features and counts them. Only those counts are collected, never a text.
 """
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
