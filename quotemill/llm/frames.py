@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.scratch import estimated_bytes, fits_broadcast, materialize
+from quotemill.operators.skew import shuffle_partitions, spread_join
+from quotemill.scratch import estimated_bytes, materialize
 
 ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
 
@@ -39,10 +40,6 @@ def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.dropDuplicates(["row_key"]).select("row.*")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def partitions_for(rows: DataFrame, bytes_each: int, most: int) -> int:
     """Enough partitions to use every core and to hold about ``bytes_each`` of the stored size of ``rows``.
 
@@ -54,14 +51,5 @@ def partitions_for(rows: DataFrame, bytes_each: int, most: int) -> int:
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: list[str], spread_by: Column | str) -> DataFrame:
-    """Left join to a ``table`` with one row per key, where any share of ``rows`` may have the same key.
-
-    The table is written out and measured. Within the session's broadcast threshold it is broadcast. Otherwise the
-    rows of a key are dealt over lanes by ``spread_by``, and the table's row is copied to each lane that has any.
-    """
-    table = materialize(table, "lookup")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, "left")
-    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    copies = dealt.select(*on, "lane").distinct().join(table, on)
-    return dealt.join(copies, [*on, "lane"], "left").drop("lane")
+    """Left join to a ``table`` with one row per key, which is written out first so that its size is known."""
+    return spread_join(rows, materialize(table, "lookup"), on, spread_by, "left")

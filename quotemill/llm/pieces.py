@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import blocks, bytes_of, cut_bytes, hash_strings, list_sizes, lists_of, offsets_of
-from quotemill.llm.frames import shuffle_partitions, text_of
+from quotemill.llm.frames import text_of
 from quotemill.llm.vocabularies import ChunkTable, SentencePieces, ids_by_text
+from quotemill.operators.skew import shuffle_partitions
 
 _BLOCK_BYTES = 8 << 20
 _PACKETS = "block string, shard int, sizes binary, content binary"
