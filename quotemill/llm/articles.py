@@ -1,9 +1,10 @@
 """Deciding from a host's wrapper which slots hold the article, and reading those slots from a page."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
-from quotemill.llm.markup import HEADINGS, LAYOUT_TAGS, LINKS, TEXT, Node
+from quotemill.llm.markup import HEADINGS, LAYOUT_TAGS, LINKS, MENU, TEXT, Node
 from quotemill.llm.wrappers import SLOT, Term
 
 # What never varies in varying surroundings is template, if it stands on so many pages and on this share of them.
@@ -11,7 +12,7 @@ MIN_TEMPLATE_PAGES = 3
 MIN_TEMPLATE_SHARE = 0.2
 
 # How much likelier an element is to be the article if it is, or holds, one of these.
-_LANDMARK_ODDS = {"h1": 4, "main": 8, "article": 8}
+_LANDMARK_ODDS = {"h2": 2, "h1": 4, "main": 8, "article": 8}
 _RECORDS_PER_LIST = 1.5
 
 
@@ -37,18 +38,26 @@ def _all_prose(term: Term) -> int:
     return term.chars * (term.label == TEXT) + sum(map(_all_prose, term.parts))
 
 
+def _is_header(term: Term) -> bool:
+    return "header" in term.label.partition(">")[0].lower()
+
+
 class ArticleReader:
     """Extracts the main text from the pages that a wrapper was inferred from."""
 
     def __init__(self, wrapper: Term) -> None:
-        self._host_prose = _all_prose(wrapper)
         self._template_from = max(MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE * wrapper.seen)
+        self._host_prose = self._varying_prose(wrapper)
         self._page = self._judge(wrapper, wrapper)
 
+    def _varying_prose(self, term: Term) -> int:
+        is_varying = term.label == TEXT and (term.literal == SLOT or term.seen < self._template_from)
+        return term.chars * is_varying + sum(map(self._varying_prose, term.parts))
+
     def _judge(self, term: Term, parent: Term) -> _Region:
         is_template = term.literal != SLOT == parent.literal and term.seen >= self._template_from
         if term.tag == TEXT:
-            is_menu = term.label == LINKS and parent.tag != "p" and parent.tag not in HEADINGS
+            is_menu = term.label == MENU or (term.label == LINKS and parent.tag != "p" and parent.tag not in HEADINGS)
             return _Region(term, {}, _all_prose(term) / term.seen, frozenset(), not (is_menu or is_template))
 
         parts = {part.label: self._judge(part, term) for part in term.parts}
@@ -61,41 +70,90 @@ class ArticleReader:
             landmarks |= set() if is_record else part.landmarks
         if is_template and "article" not in landmarks:
             return _Region(term, parts, 0, frozenset(), is_wanted=term.tag == "h1")
-        # A form or a "page with sidebar" may well be wrapped around everything.
-        holds_article = bool(landmarks - {"article"}) and term.is_chrome and 2 * _all_prose(term) > self._host_prose
-        return _Region(term, parts, prose, frozenset(landmarks), not term.is_chrome or holds_article)
+        # A form or a "sidebar layout" may well be wrapped around everything.
+        may_be_frame = term.tag == "form" or not landmarks.isdisjoint({"h1", "main"})
+        is_wanted = not term.is_chrome or (may_be_frame and self._is_frame(term, wanted))
+        return _Region(term, parts, prose, frozenset(landmarks), is_wanted)
+
+    def _is_frame(self, term: Term, content: list[_Region]) -> bool:
+        """Whether an element holds most of what varies on the host. Where nothing varies, it must hold an article."""
+        if self._host_prose:
+            return 2 * self._varying_prose(term) > self._host_prose
+        return any(part.landmarks and part.term.tag in LAYOUT_TAGS and len(part.parts) > 1 for part in content)
 
     def read(self, page: Node) -> str:
-        """Descend to the element that holds most of the varying prose, and join the texts of its wanted slots."""
-        region, nodes = self._page, page.children
-        while region.term.tag != "article" and (inner := self._dominant_part(region, nodes)):
-            headlines = [node for node in nodes if node.tag == "h1" and region.parts[node.label].prose]
-            if headlines and "h1" not in inner.landmarks:
-                nodes = [node for node in nodes if node.tag not in LAYOUT_TAGS or node.label == inner.term.label]
-                break
-            nodes = [child for node in nodes if node.label == inner.term.label for child in node.children]
+        """Descend to the element that holds most of the varying prose, and join the texts of its wanted slots.
+
+        If that element has no headline, it gets the last one that was passed on the way down.
+        """
+        region, nodes, passed = self._page, page.children, []
+        while region.term.tag != "article" and (inner := _dominant_part(region, nodes)):
+            label = inner.term.label
+            if "h1" not in inner.landmarks:
+                if any(node.tag == "h1" and region.parts[node.label].prose for node in nodes):
+                    nodes = [node for node in nodes if node.tag not in LAYOUT_TAGS or node.label == label]
+                    break
+                passed += _headlines(region, takewhile(lambda node: node.label != label, nodes), {"h1", "h2"})
+            nodes = [child for node in nodes if node.label == label for child in node.children]
             region = inner
-        return " ".join(_texts(region, nodes, region is not self._page))
+        insets = _insets(region)
+        body = _texts(region, [node for node in nodes if node.label not in insets], region is not self._page)
+        has_headline = any(_headlines(region, nodes, {"h1"})) or any(_headlines(region, nodes[:1], {"h2"}))
+        return " ".join([*([] if has_headline else passed[-1:]), *body])
+
+
+def _dominant_part(region: _Region, nodes: list[Node]) -> _Region | None:
+    present = [region.parts[label] for label in sorted({node.label for node in nodes})]
+    wanted = [part for part in present if part.is_wanted]
+    boxes = [part for part in wanted if part.term.tag in LAYOUT_TAGS]
+    best = max(boxes, key=lambda part: part.weight, default=None)
+    # Boxes that repeat are the sections of the article, not the article.
+    if best is None or (best.term.tag != "article" and best.term.seen > _RECORDS_PER_LIST * region.term.seen):
+        return None
+    loose = sum(part.prose * part.term.seen for part in wanted if part.term.tag not in LAYOUT_TAGS)
+    return best if best.weight > loose / region.term.seen else None
+
+
+def _records(box: _Region) -> Iterator[_Region]:
+    """The boxes that repeat within a box, as comments and teasers do. Those with a main heading are sections."""
+    for part in box.parts.values():
+        if part.term.tag in ("div", "article") and part.prose and part.landmarks <= {"article"}:
+            yield from [part] if part.term.repeated else _records(part)
+
 
-    @staticmethod
-    def _dominant_part(region: _Region, nodes: list[Node]) -> _Region | None:
-        present = [region.parts[label] for label in sorted({node.label for node in nodes})]
-        wanted = [part for part in present if part.is_wanted]
-        boxes = [part for part in wanted if part.term.tag in LAYOUT_TAGS]
-        best = max(boxes, key=lambda part: part.weight, default=None)
-        # Boxes that repeat are the sections of the article, not the article.
-        if best is None or (best.term.tag != "article" and best.term.seen > _RECORDS_PER_LIST * region.term.seen):
-            return None
-        loose = sum(part.prose * part.term.seen for part in wanted if part.term.tag not in LAYOUT_TAGS)
-        return best if best.weight > loose / region.term.seen else None
+def _insets(article: _Region) -> set[str]:
+    """The labels of the boxes that interrupt or follow an article which runs in paragraphs of its own.
+
+    Those are lists of short records, and boxes with a little text that is in no paragraph, such as bylines.
+    """
+    paragraphs = [part for part in article.parts.values() if part.term.tag == "p" and part.is_wanted]
+    running = sum(part.prose * part.term.seen for part in paragraphs if part.term.repeated) / article.term.seen
+
+    def is_inset(box: _Region) -> bool:
+        if all(part.tag == TEXT for part in box.term.parts):
+            return 2 * box.prose * box.term.seen / article.term.seen < running
+        return "h1" not in box.landmarks and any(2 * record.prose < running for record in _records(box))
+
+    return {label for label, part in article.parts.items() if part.term.tag in ("div", "section") and is_inset(part)}
+
+
+def _headlines(region: _Region, nodes: Iterable[Node], tags: set[str]) -> Iterator[str]:
+    """The headings with these tags that vary from page to page, and such an ``h1`` within a box or a header."""
+    for node in nodes:
+        part = region.parts[node.label]
+        if part.term.literal == SLOT and (part.is_wanted or _is_header(part.term)):
+            if node.tag in tags:
+                yield from filter(None, [" ".join(_texts(part, node.children, False))])
+            elif node.tag in LAYOUT_TAGS or node.tag == "header":
+                yield from _headlines(part, node.children, {"h1"})
 
 
 def _texts(region: _Region, nodes: list[Node], with_headline: bool) -> Iterator[str]:
     for node in nodes:
         part = region.parts[node.label]
         if not part.is_wanted:
-            if with_headline and node.tag == "header":
-                yield from _texts(part, [child for child in node.children if child.tag == "h1"], False)
+            if with_headline and _is_header(part.term):
+                yield from _texts(part, [child for child in node.children if "h1" in (node.tag, child.tag)], False)
         elif node.text:
             yield node.text
         else:

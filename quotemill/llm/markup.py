@@ -5,7 +5,9 @@ import re
 from dataclasses import dataclass, field
 
 TEXT = "#text"
+# A run of text that is mostly linked, and one of several links without a word between them.
 LINKS = "#links"
+MENU = "#menu"
 
 # Elements that flow within a line of text, and those of the document's frame, which say nothing about its layout.
 INLINE_TAGS = frozenset(
@@ -26,6 +28,15 @@ CHROME_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# What may be written in one word with those, before or after them.
+CHROME_PREFIXES = "bottom global left main page right site sub top user".split()
+CHROME_SUFFIXES = "area bar block box bygoogle container links list section slot unit wrap wrapper".split()
+# Captions with which a box announces that it is no part of the article.
+CHROME_CAPTIONS = (
+    "advertisement", "sponsored", "sponsored content", "sponsored links", "comment", "comments", "reader comments",
+    "replies", "leave a comment", "leave a reply", "related articles", "related posts", "related stories",
+    "you may also like", "most read", "share this",
+)
 # As in browsers, deeper elements are laid side by side.
 MAX_DEPTH = 96
 
@@ -33,7 +44,9 @@ _BOX_TAGS = LAYOUT_TAGS - {"article", "main"}
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
 _LISTS = frozenset("dl menu ol select table ul".split())
-_WITHIN_PARAGRAPHS = frozenset("button noscript select span svg".split())
+# Inline elements that are often used to hide or to mark a stretch of text.
+_MARKERS = frozenset("ins small span".split())
+_WITHIN_PARAGRAPHS = _MARKERS | frozenset("button noscript select svg".split())
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -45,6 +58,13 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d+[a-z])|[A-Z]+")
+# Classes that tell an element's state or topic, not its part in the page.
+_MODIFIER = re.compile(r"(?:has|is|no|with|without|category|tag)[-_].*|odd|even|alt|first|last|active|current")
+_CHROME_NAME = re.compile(
+    f"(?:{'|'.join(CHROME_PREFIXES)})?(?:{'|'.join(sorted(CHROME_WORDS))})(?:{'|'.join(CHROME_SUFFIXES)})?"
+)
+_CAPTION = re.compile(rf"[\W\d]{{0,12}}(?:{'|'.join(CHROME_CAPTIONS)})[\W\d]{{0,12}}", re.IGNORECASE)
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -61,10 +81,12 @@ class Node:
 
 def _element(tag: str, attributes: str) -> Node:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _SERIAL_NUMBER.sub("", values.get("class") or re.sub(r"\d", "", values.get("id", ""))).split()
-    hints = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
-    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
-    is_chrome = tag in CHROME_TAGS or is_hidden or not CHROME_WORDS.isdisjoint(map(str.lower, hints))
+    classes = " ".join(name for name in values.get("class", "").split() if not _MODIFIER.fullmatch(name))
+    names = _SERIAL_NUMBER.sub("", classes or re.sub(r"\d", "", values.get("id", ""))).split()
+    hints = _NAME_PART.findall(" ".join([classes, values.get("id", ""), values.get("role", "")]))
+    is_named = values.get("role") == "search" or any(_CHROME_NAME.fullmatch(hint.lower()) for hint in hints)
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    is_chrome = tag in CHROME_TAGS or is_named or bool(is_hidden)
     return Node(tag, ".".join([tag, *sorted(names)]) + "!" * is_chrome, is_chrome)
 
 
@@ -73,17 +95,23 @@ class _TreeBuilder:
         self.open = [Node("page", "page")]
         self._run: list[str] = []
         self._linked = 0
+        self._links = 0
+        self._has_plain_words = False
         self._link_depth = 0
 
     def add_text(self, text: str) -> None:
         self._run.append(html.unescape(text))
         if self._link_depth:
             self._linked += len(self._run[-1].strip())
+        elif not self._has_plain_words:
+            self._has_plain_words = any(map(str.isalnum, self._run[-1]))
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            self.open[-1].children.append(Node(TEXT, LINKS if 2 * self._linked > len(text) else TEXT, text=text))
-        self._run, self._linked = [], 0
+            is_menu = self._links > 1 and not self._has_plain_words
+            label = MENU if is_menu else LINKS if 2 * self._linked > len(text) else TEXT
+            self.open[-1].children.append(Node(TEXT, label, text=text))
+        self._run, self._linked, self._links, self._has_plain_words = [], 0, 0, False
 
     def _close_from(self, depth: int) -> None:
         del self.open[depth:]
@@ -105,15 +133,16 @@ class _TreeBuilder:
             return self.add_text(" ")
         if tag == "a":
             self._link_depth = len(self.open) if "href" in attributes.lower() else 0
-        if tag in INLINE_TAGS and tag != "span":
+            self._links += self._link_depth > 0
+        if tag in INLINE_TAGS and tag not in _MARKERS:
             return
         node = _element(tag, attributes)
-        if tag == "span" and not node.is_chrome and self.open[-1].tag != "span":
+        if tag in _MARKERS and not node.is_chrome and self.open[-1].tag != tag:
             return
         self.end_run()
         if tag not in _WITHIN_PARAGRAPHS:
             self._close_implied(tag)
-        if tag not in EMPTY_TAGS and not attributes.endswith("/"):
+        if tag not in EMPTY_TAGS and not _SELF_CLOSED.search(attributes):
             self._close_from(MAX_DEPTH)
             self.open[-1].children.append(node)
             self.open.append(node)
@@ -128,6 +157,17 @@ class _TreeBuilder:
             self._close_from(depth)
 
 
+def _mark_captioned(node: Node) -> bool:
+    """Mark the boxes that open with a caption such as "Advertisement". Returns whether ``node`` holds a headline."""
+    has_headline = any([_mark_captioned(child) for child in node.children]) or node.tag in ("h1", "main")
+    if node.tag in ("div", "section") and node.children and not (has_headline or node.is_chrome):
+        first = node.children[0]
+        caption = first.children[0] if len(first.children) == 1 and first.tag in HEADINGS else first
+        if _CAPTION.fullmatch(caption.text):
+            node.is_chrome, node.label = True, f"{node.label}!"
+    return has_headline
+
+
 def _name_boxes(node: Node) -> str:
     """Label each unnamed box by how it begins, as nothing else tells it from the next. Returns how ``node`` begins."""
     beginnings = [_name_boxes(child) for child in node.children]
@@ -151,5 +191,6 @@ def parse_page(source: str) -> Node:
         elif tag:
             builder.start(tag.lower(), attributes)
     builder.end_run()
+    _mark_captioned(builder.open[0])
     _name_boxes(builder.open[0])
     return builder.open[0]

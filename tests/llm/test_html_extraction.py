@@ -30,6 +30,27 @@ LAYOUTS = {
     "headline apart": """<div class="k"><div class="k1">{menu}</div><h1>{title}</h1><div class="k2">{body}</div>
         <div class="k3">{comments}</div></div><p>{noise}</p>""",
     "tables": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{legal}</table></form>""",
+    "headline in a header": """<div class="post"><div class="post-header"><h1>{title}</h1>{noise}</div>
+        <div class="post-body">{body}</div></div>""",
+    "headline in a box": """<div class=b><div class=t><h1>{title}</h1></div><div class=c>{body}</div></div>
+        <div class=d>{comments}</div>""",
+    "lesser headline apart": """<div class=a><h1>Site</h1>{menu}</div>
+        <div class=b><h2 class=t>{title}</h2><div class=c>{body}</div></div><div class=d>{legal}</div>""",
+    "topics as classes": """<article class="post category-social tag-cookies has-comments"><h1>{title}</h1>{body}
+        </article><div class="comments">{comments}</div>""",
+    "framed": """<div class="sidebar-layout"><div class="sidebar">{noise}</div>
+        <div class="content"><h1>{title}</h1>{body}</div></div><footer>{legal}</footer>""",
+    "all in a form": """<form><div class=a>{menu}</div><div class=b><h2 class=t>{title}</h2>{body}</div></form>""",
+    "comments within": """<main><h1>{title}</h1>{body}<div class=z>{comments}</div></main><div>{noise}</div>""",
+    "teasers": """<div class=x><h1>{title}</h1>{body}</div><div class=y>
+        <article><h3><a href=x>{noise}</a></h3><p>{noise}</article><article><p>{noise}</article></div>""",
+    "trail of links": """<div><p><a href=/>Home</a> &gt; <a href=/x>{noise}</a></p><h1>{title}</h1>{body}</div>""",
+    "captioned": """<main><h1>{title}</h1>{body}<div class=u><small>Advertisement</small><p>{noise}</p></div>
+        <section><h2>{number} comments</h2><p>{noise}</p></section></main>""",
+    "compound names": """<article><h1>{title}</h1>{body}<ins class="adsbygoogle">{noise}</ins>
+        <p class="adbox">{noise}</p><ol class=commentlist><li>{noise}</ol><p aria-hidden="true">{noise}</article>""",
+    "slash in a value": """<div class=b data-url=/x/><h1>{title}</h1>{body}</div><div class=c><p>{noise}</p></div>""",
+    "flat": """<div class=a>{menu}</div><h1>{title}</h1>{body}<hr><div class=c>{noise}</div>""",
 }
 
 
@@ -98,7 +119,27 @@ def test_the_article_is_found_in_each_layout(layout):
     assert extract(sources) == list(articles)
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>{}</h1><p>{}<p>{}<div class=code><pre>{}</pre></div><div class=grid><table><tr><td>{}<tr><td>{}</table>",
+        "<h1>{}</h1><p>{}<p>{}<div class=s><div class=t><h2>{}</h2><p>{}</div><div class=t><h2>{}</h2></div></div>",
+        "<h1>{}</h1><p>{}</p><div class=b><div>{}</div><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<h1>{}</h1><p>{}<p>{}<ul><li>{}<li>{}</ul><div class=commentary><p>{}</p></div>",
+    ],
+)
+def test_boxes_that_belong_to_the_article_stay(layout):
+    pages = [[prose((number, at), 20) for at in range(6)] for number in range(10)]
+    sources = [f"<nav>Home</nav><div class=post>{layout.format(*blocks)}</div>" for blocks in pages]
+    assert extract(sources) == [" ".join(blocks) for blocks in pages]
+
+
+def test_classes_for_topics_and_states_do_not_grow_the_wrapper():
+    sources = [f"<div class='post tag-{prose(n, 1)} {'odd' if n % 2 else 'even'}'>{n}</div>" for n in range(50)]
+    assert infer(sources).expression() == "<page> <div.post> #text </div> </page>"
+
+
+@pytest.mark.parametrize("layout", ["semantic", "named", "topics as classes", "captioned"])
 @pytest.mark.parametrize("copies", [1, 5])
 def test_a_host_with_a_single_article(layout, copies):
     source, article = made_page(layout, 2)
