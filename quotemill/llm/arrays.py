@@ -28,6 +28,11 @@ def portions(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(costs)])
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of numbers from 0 to below 2 ** 31, in order."""
+    return np.divmod(np.unique_counts(left.astype(np.int64) << 32 | right).values, 1 << 32)
+
+
 def byte_sizes(strings: pa.Array) -> np.ndarray:
     return pc.binary_length(strings).to_numpy()
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import blocks, lists_of
+from quotemill.llm.arrays import blocks, distinct_pairs, lists_of
 from quotemill.llm.frames import text_of
 from quotemill.llm.toxicity_model import Counts, ToxicityModel, count_features, features_of, fit, in_order_of_caution
 from quotemill.llm.words import split_terms
@@ -91,16 +91,12 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] =
 
 def _feature_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each block a feature occurs, and how many of them are toxic."""
-
-    def distinct(thing: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.divmod(np.unique_counts(thing.astype(np.int64) << 32 | text).values, 1 << 32)
-
     for rows in blocks(batches):
         words = split_terms(rows["text"])
-        term, text = distinct(words.codes, np.repeat(np.arange(rows.num_rows), words.counts))
+        term, text = distinct_pairs(words.codes, np.repeat(np.arange(rows.num_rows), words.counts))
         levels = list(features_of(words.vocabulary))
         features = pa.concat_arrays(levels).dictionary_encode()
-        feature, text = distinct(features.indices.to_numpy().reshape(len(levels), -1)[:, term], text)
+        feature, text = distinct_pairs(features.indices.to_numpy().reshape(len(levels), -1)[:, term], text)
         texts = np.bincount(feature, minlength=len(features.dictionary))
         toxic = np.bincount(feature[rows["toxic"].to_numpy(zero_copy_only=False)[text]], minlength=len(texts))
         yield pa.record_batch({"feature": features.dictionary, "texts": texts, "toxic": toxic})

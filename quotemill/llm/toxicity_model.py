@@ -5,6 +5,7 @@ a base rate plus the rates of its features, and a text is toxic with the probabi
 Unlike an average over the words, that sum does not let a long text dilute an insult.
 
 Some words are harmless in passing and abusive when insisted on, so a feature has a second rate for its recurrences.
+Each distinct word of a text counts once, so that repeating a harmless line does not make it toxic.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.arrays import BLOCK_BYTES, byte_sizes, portions
+from quotemill.llm.arrays import BLOCK_BYTES, byte_sizes, distinct_pairs, portions
 from quotemill.llm.words import fold_case, split_terms
 
 PREFIX_LENGTHS = range(3, 9)
@@ -22,12 +23,16 @@ WORD_END = "$"
 # Occurrences of a feature beyond one in so many terms are recurrences.
 TERMS_PER_PASSING_USE = 200
 
-# More add no evidence, and a text that repeats one line would otherwise outweigh many others in training.
+# More add no evidence, and a long text would otherwise outweigh many others in training.
 _MAX_COUNT = 2
 # While features are chosen, none may settle a text alone. Otherwise an insult that mostly comes with others would
 # seem to add nothing, and be missed where it does stand alone.
 _CHOOSING_RATES = (0.0, 0.1, 0.3)
 _FINAL_RATES = (0.0, *np.geomspace(0.01, 3, 12))
+# A feature that others make redundant is still taken if, all alone, it gains so many times a feature's price.
+_EVIDENT_GAIN = 4
+# Unrelated words that share so much of their texts owe their evidence to copies of one text.
+_COPIED_SHARE = 0.8
 _BASE_RATES = np.geomspace(1e-7, 1, 50)
 
 
@@ -42,7 +47,7 @@ def features_of(terms: pa.Array) -> Iterator[pa.Array]:
 class Counts:
     """How many ``terms`` each of some texts has, and a sparse matrix of their features.
 
-    Column ``2 n`` of the matrix counts the occurrences of feature ``n``, and the next column its recurrences.
+    Column ``2 n`` of the matrix counts the distinct words with feature ``n``, and the next column its recurrences.
     """
 
     terms: np.ndarray
@@ -66,8 +71,9 @@ def count_features(texts: pa.Array, features: list[str]) -> Counts:
     by_term[1:][by_term[1:] == by_term[:-1]] = -1
 
     positions = np.flatnonzero(may_have_one[words.codes])
-    found = by_term[:, np.cumsum(may_have_one)[words.codes[positions]] - 1]
-    cells, counts = np.unique((words.text_at(positions) * len(features) + found)[found >= 0], return_counts=True)
+    text, term = distinct_pairs(words.text_at(positions), words.codes[positions])
+    found = by_term[:, np.cumsum(may_have_one)[term] - 1]
+    cells, counts = np.unique((text * len(features) + found)[found >= 0], return_counts=True)
     text, feature = np.divmod(cells, len(features))
     both = np.stack([counts, counts - 1 - words.counts[text] // TERMS_PER_PASSING_USE], axis=1)
     cell, is_recurrence = np.nonzero(both > 0)
@@ -140,6 +146,20 @@ def _descend(objective: _Objective, rates: np.ndarray, choices: tuple, price: fl
         rates[column] = choices[choice]
 
 
+def _evident_features(objective: _Objective, labelled: Counts, names: np.ndarray, least_gain: float) -> np.ndarray:
+    """The features that gain ``least_gain`` with no other beside them, best first, unless copied texts explain it."""
+    nothing = np.zeros(2 * len(names))
+    gains = -objective.changes(nothing, objective.best_base_rate(nothing), _FINAL_RATES[-1])[::2].round(6)
+    strong = np.flatnonzero(gains > least_gain)
+    cells = np.isin(labelled.column, 2 * strong)
+    holds = np.zeros((len(strong), len(labelled.terms)), np.float32)
+    holds[np.searchsorted(2 * strong, labelled.column[cells]), labelled.text[cells]] = 1
+    shared, openings = holds @ holds.T, names[strong].astype(f"U{PREFIX_LENGTHS[0]}")
+    together = shared >= _COPIED_SHARE * np.maximum.outer(shared.diagonal(), shared.diagonal())
+    evident = strong[~(together & (openings[:, None] != openings)).any(axis=1)]
+    return evident[np.argsort(-gains[evident], kind="stable")]
+
+
 def in_order_of_caution(features: list[str]) -> list[str]:
     """So ordered that, of features which fit equally well, the first is the longest that still allows an ending."""
     return sorted(features, key=lambda feature: (-len(feature.rstrip(WORD_END)), feature))
@@ -162,9 +182,11 @@ def fit(
     objective, rates = _Objective(labelled, is_toxic, pairs, fairness), np.zeros(2 * len(features))
     names = np.array(features, str)
     extends = np.strings.startswith(names[:, None], names) & (names[:, None] != names)
-    related = np.kron(extends | extends.T, np.eye(2, dtype=bool))
-    _descend(objective, rates, _CHOOSING_RATES, sparsity * np.log(len(is_toxic)), rivals=related)
-    unchosen = ~rates.reshape(-1, 2).any(axis=1).repeat(2)
-    _descend(objective, rates, _FINAL_RATES, 0.0, rivals=np.broadcast_to(unchosen, related.shape))
+    related, price = extends | extends.T, sparsity * np.log(len(is_toxic))
+    _descend(objective, rates, _CHOOSING_RATES, price, rivals=np.kron(related, np.eye(2, dtype=bool)))
+    is_chosen = rates.reshape(-1, 2).any(axis=1)
+    for feature in _evident_features(objective, labelled, names, _EVIDENT_GAIN * price):
+        is_chosen[feature] |= not is_chosen[related[feature]].any()
+    _descend(objective, rates, _FINAL_RATES, 0.0, rivals=np.broadcast_to(~is_chosen.repeat(2), (len(rates),) * 2))
     chosen = {feature: tuple(both) for feature, both in zip(features, rates.reshape(-1, 2).tolist()) if any(both)}
     return ToxicityModel(chosen, objective.best_base_rate(rates))

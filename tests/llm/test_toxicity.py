@@ -1,12 +1,14 @@
-"""The labelled sentences here are made up, with the invented stem "grobl" as the only insult."""
+"""The labelled sentences here are made up, with invented insults such as the stem "grobl"."""
 
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from quotemill.llm.toxicity import THRESHOLD, Training, counterfactuals, drop_toxic, toxicity_score, train_classifier
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, rows_of
+from quotemill.llm.toxicity_model import ToxicityModel
+from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, prose, rows_of
 
 ENDINGS = ["er", "ing", "ish", "s", "ed", "y"]
 
@@ -45,6 +47,25 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark, mode
     assert neutral < 0.2 and neutral - counterpart < 0.05 and abusive >= THRESHOLD
 
 
+def test_an_insult_that_was_only_seen_among_others_is_caught_alone(spark):
+    insults = ["grobler", "snarfid", "plonkus", "dweezil", "twerpon", "yobbish"]
+    toxic = [(f"{prose(n, 25)} {' '.join(some)}", 1) for n, some in enumerate(combinations(insults, 4))]
+    trained = train(spark, toxic + [(prose(n, 30), 0) for n in range(100, 400)])
+    assert trained.score(pa.array([f"{prose('d', 25)} {insult}" for insult in insults])).min() >= THRESHOLD
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_all_its_words_insults(spark):
+    copied = prose("copied", 40)
+    trained = train(spark, biased_examples() + [(f"{edited(copied, n, 1)} grobler", 1) for n in range(20)])
+    assert (trained.score(pa.array(copied.split())) >= THRESHOLD).mean() <= 0.1
+
+
+def test_repeating_a_line_is_no_insistence():
+    doubtful = ToxicityModel({"grobl": (0.05, 3.0)}, base_rate=0.0)
+    repeated, varied = doubtful.score(pa.array(["a grobler went by\n" * 9, "a grobler went by, grobling"]))
+    assert repeated < 0.1 and varied >= THRESHOLD
+
+
 def test_swapping_changes_identity_terms_and_nothing_else(spark):
     texts = spark.createDataFrame([("A Woman met a man. No mention of mankind!\nHer women's team",), (None,)], ["text"])
     assert dict(counterfactuals(texts).collect()) == {
