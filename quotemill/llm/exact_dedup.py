@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import look_up, one_row_each, row_key, text_of
+from quotemill.llm.frames import kept_rows, look_up, row_key, text_of
 from quotemill.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -86,4 +86,4 @@ def duplicate_groups(
 
 def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """Exactly one row of ``docs``, with all its columns, for each distinct text."""
-    return one_row_each(docs, duplicate_groups(docs, keep).where("kept"))
+    return kept_rows(docs, duplicate_groups(docs, keep))

@@ -34,10 +34,19 @@ def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _boxed(docs).join(rejected.select("row_key"), "row_key", "left_anti").select("row.*")
 
 
-def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``wanted``."""
-    found = _boxed(docs).join(wanted.select("row_key"), "row_key", "left_semi")
-    return found.dropDuplicates(["row_key"]).select("row.*")
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``row_key`` that is ``kept`` in its rows' ``verdicts``.
+
+    Only the keys that are dropped or repeated meet the texts. While they measure small enough to broadcast, no text
+    is shuffled but those of repeated rows.
+    """
+    keys = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    exceptions = materialize(keys.where("NOT kept OR copies > 1").drop("copies"), "exceptions")
+    singles, repeated = without_rows(docs, exceptions), exceptions.where("kept")
+    if repeated.isEmpty():
+        return singles
+    found = _boxed(docs).join(repeated, "row_key", "left_semi")
+    return singles.union(found.dropDuplicates(["row_key"]).select("row.*"))
 
 
 def partitions_for(rows: DataFrame, bytes_each: int, most: int) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import BLOCK_BYTES, blocks, byte_sizes, bytes_of, cut_bytes, offsets_of, portions, ranges
 from quotemill.llm.exact_dedup import sha256
-from quotemill.llm.frames import ROW_KEY, keyed_texts, look_up, one_row_each
+from quotemill.llm.frames import ROW_KEY, kept_rows, keyed_texts, look_up
 from quotemill.llm.minhash import HASHES, Similarity, shingles, signatures
 from quotemill.operators.components import component_roots
 from quotemill.scratch import materialize
@@ -216,4 +216,4 @@ def similarity_classes(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of ``docs``, with all its columns, for each group of similar texts: that with the least id."""
-    return one_row_each(docs, similarity_classes(docs, similarity).where("kept"))
+    return kept_rows(docs, similarity_classes(docs, similarity))

@@ -38,5 +38,11 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     assert sorted(row.text or "" for row in kept.collect()) == sorted({text or "" for _, text in ROWS})
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_exact_duplicates(documents(spark, [(n, f"text {n % 70}") for n in range(100)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(70))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table(spark):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
