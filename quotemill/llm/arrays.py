@@ -1,6 +1,7 @@
 """Vectorized building blocks for the work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -8,7 +9,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 4 << 20
+# Split into words and hashed, a block takes some forty times its size.
+BLOCK_BYTES = 1 << 20
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers alive, and each would stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Let a generator, which does the work of a task, end with ``release_memory``."""
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator:
+        yield from task(*arguments)
+        release_memory()
+
+    return run
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import blocks, lists_of
+from quotemill.llm.arrays import blocks, lists_of, releasing_memory
 from quotemill.llm.frames import ROW_KEY, keyed_texts, text_of, without_rows
 from quotemill.llm.templates import Kind, Templates
 from quotemill.scratch import materialize
@@ -87,6 +87,7 @@ def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return passing
 
 
+@releasing_memory
 def _document_windows(
     widths: list[int], bloom: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

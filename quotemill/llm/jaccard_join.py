@@ -20,7 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import BLOCK_BYTES, blocks, byte_sizes, bytes_of, cut_bytes, offsets_of, portions, ranges
+from quotemill.llm.arrays import (
+    BLOCK_BYTES,
+    blocks,
+    byte_sizes,
+    bytes_of,
+    cut_bytes,
+    offsets_of,
+    portions,
+    ranges,
+    releasing_memory,
+)
 from quotemill.llm.exact_dedup import sha256
 from quotemill.llm.frames import ROW_KEY, kept_rows, keyed_texts, look_up
 from quotemill.llm.minhash import HASHES, Similarity, shingles, signatures
@@ -36,8 +46,9 @@ _TILE = [*_BUCKET, "low_block", "high_block"]
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+@releasing_memory
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in blocks(batches, size=1 << 20):
+    for rows in blocks(batches):
         values = signatures(*shingles(rows["text"], similarity.shingle_words))
         packed = cut_bytes(values.tobytes(), np.arange(len(values) + 1) * values[0].nbytes)
         yield rows.drop_columns("text").append_column("signature", packed)
@@ -78,6 +89,7 @@ def _hopeful_pairs(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[Pai
         yield similarity.prune(values, left, right)
 
 
+@releasing_memory
 def _screen(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches, "signature"):
         is_needed = np.zeros(rows.num_rows, bool)
@@ -117,6 +129,7 @@ def _unite(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return leader
 
 
+@releasing_memory
 def _verify(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches, "text"):
         sets = _ShingleSets(rows["text"], similarity.shingle_words)

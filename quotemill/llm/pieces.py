@@ -22,7 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import blocks, bytes_of, cut_bytes, hash_strings, list_sizes, lists_of, offsets_of
+from quotemill.llm.arrays import (
+    blocks,
+    bytes_of,
+    cut_bytes,
+    hash_strings,
+    list_sizes,
+    lists_of,
+    offsets_of,
+    release_memory,
+    releasing_memory,
+)
 from quotemill.llm.frames import text_of
 from quotemill.llm.vocabularies import ChunkTable, SentencePieces, ids_by_text
 from quotemill.operators.skew import shuffle_partitions
@@ -81,9 +91,10 @@ class _Block:
         )
 
 
+@releasing_memory
 def _answers(model: SentencePieces, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = ChunkTable(model.segment)
-    for requests in blocks(batches, "content", 1 << 20):
+    for requests in blocks(batches, "content"):
         asked = [
             cut_bytes(zstandard.decompress(content.as_py()), offsets_of(_unpack(sizes)))
             for sizes, content in zip(requests["sizes"], requests["content"], strict=True)
@@ -101,6 +112,7 @@ def _join_by_position(layout: pa.Table, answers: pa.Table, begin: int, end: int)
     sizes, ids = (np.concatenate([np.int32([]), *map(_unpack, answers[part])]) for part in ("sizes", "content"))
     by_position = lists_of(ids, offsets_of(sizes)).take(_unpack(layout["codes"][0]))
     by_text = ids_by_text(by_position, offsets_of(_unpack(layout["chunk_counts"][0])), begin, end)
+    release_memory()
     return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": by_text})
 
 
@@ -108,6 +120,7 @@ def _with_answers(docs: DataFrame, model: SentencePieces, block_bytes: int) -> P
     """Each block's layout together with the ids of its chunks."""
     shards = shuffle_partitions(docs)
 
+    @releasing_memory
     def each_block(describe: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(blocks(batches, size=block_bytes)):
             yield describe(_Block(f"{TaskContext.get().partitionId()}-{number}", rows, model, shards))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import blocks, distinct_pairs, lists_of
+from quotemill.llm.arrays import blocks, distinct_pairs, lists_of, release_memory, releasing_memory
 from quotemill.llm.frames import text_of
 from quotemill.llm.toxicity_model import Counts, ToxicityModel, count_features, features_of, fit, in_order_of_caution
 from quotemill.llm.words import split_terms
@@ -89,9 +89,10 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] =
     return sentences.distinct().withColumn("swapped", swapped)
 
 
+@releasing_memory
 def _feature_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each block a feature occurs, and how many of them are toxic."""
-    for rows in blocks(batches):
+    for rows in blocks(batches, size=2 << 20):
         words = split_terms(rows["text"])
         term, text = distinct_pairs(words.codes, np.repeat(np.arange(rows.num_rows), words.counts))
         levels = list(features_of(words.vocabulary))
@@ -122,6 +123,7 @@ def _counts(texts: Column | str, features: list[str]) -> Column:
             offsets = np.searchsorted(found.text, np.arange(rows.num_rows + 1))
             lists = [lists_of(values.astype(np.int32), offsets) for values in (found.column, found.count)]
             parts.append(pa.StructArray.from_arrays([found.terms, *lists], ["terms", "column", "count"]))
+        release_memory()
         return pa.concat_arrays(parts)
 
     return count(texts)
@@ -165,7 +167,9 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts))
+        scores = model.score(texts)
+        release_memory()
+        return pa.array(scores)
 
     return score(text_of(column))
 
