@@ -27,7 +27,7 @@ from quotemill.sources.landing import FileFormat, read_landing
 from quotemill.sources.listing_pages import member_list, read_saved_pages
 from quotemill.sources.vendor import read_downloads
 from quotemill.streaming.catalog import connect
-from quotemill.streaming.sink import run_available
+from quotemill.streaming.sink import run_available, start_stream
 
 # After the close of the US markets, in UTC.
 SCHEDULED_TIME = time(22)
@@ -199,7 +199,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     if args.every is None:
         run_available(writer)
     else:
-        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+        start_stream(writer.trigger(processingTime=f"{args.every} seconds")).awaitTermination()
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

@@ -4,7 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The restatement alerts remember every bar, which is too much state for the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
+    **STATE_ON_DISK,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     # Without this, Spark refuses the nanosecond timestamps in Parquet files from pandas.
@@ -19,11 +28,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Each stream runs in a session of its own, which would otherwise compile all its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
-    # The restatement alerts remember every bar, which is too much state for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Noting the Python line of every column expression takes longer than many of the jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quotemill.session import STATE_ON_DISK
 from quotemill.sources.store import Store, Transaction
 
 
@@ -35,9 +36,22 @@ def commit_batches(
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(commit)
 
 
+def start_stream(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, unless the session has chosen otherwise. The session is left as is."""
+    conf = SparkSession.active().conf
+    unset = [key for key in STATE_ON_DISK if conf.get(key, None) is None]
+    try:
+        for key in unset:
+            conf.set(key, STATE_ON_DISK[key])
+        return writer.start()
+    finally:
+        for key in unset:
+            conf.unset(key)
+
+
 def run_available(writer: DataStreamWriter) -> None:
     """Resume from the saved progress, process the files that have arrived, and stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = start_stream(writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:

@@ -22,9 +22,10 @@ from quotemill.plans.warehouse import (
 )
 from quotemill.queries import streams
 from quotemill.schemas import INPUT_TABLES
+from quotemill.session import STATE_ON_DISK
 from quotemill.streaming import monitors, tables
 from quotemill.streaming.inbox import read_inbox, replay
-from quotemill.streaming.sink import commit_batches, run_available
+from quotemill.streaming.sink import commit_batches, run_available, start_stream
 from tests.comparison import assert_same_rows
 from tests.rows import (
     arrow_table,
@@ -220,3 +221,21 @@ def test_a_replay_restarts_for_each_delivery_and_keeps_their_order(store):
     spark, raw = store.spark, table(RAW_TABLE, *[raw_row(load_date=day) for day in reversed(days)])
     replay(raw, "load_date", lambda rows: commit_batches(rows, store, "notes", note))
     assert list(dict(batches).values()) == [days[:3], days[3:6], days[6:]]
+
+
+def test_an_endless_stream_keeps_its_state_on_disk_in_a_plain_session(spark, store, tmp_path, configure):
+    for key, value in STATE_ON_DISK.items():
+        configure(key, value)
+        spark.conf.unset(key)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table("raw_prices", [raw_row(), raw_row()]), inbox / "0.parquet")
+    writer = monitors.monitor_ingest(read_inbox(spark, str(inbox), INPUT_TABLES["raw_prices"]), store)
+    query = start_stream(writer.trigger(processingTime="1 second"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(store.read(monitors.INGEST_WINDOWS), "row_count") == [2]
+    assert any(name.startswith("rocksdb") for name in query.recentProgress[0].stateOperators[0].customMetrics)
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
