@@ -10,7 +10,9 @@ from quotemill.functions.keys import surrogate_key
 from quotemill.functions.names import symbol_to_ticker
 from quotemill.functions.times import wall_time
 from quotemill.functions.windows import so_far
-from quotemill.operators.ranking import first_row
+from quotemill.operators.ranking import first_row, number_rows
+from quotemill.operators.skew import spread_join
+from quotemill.scratch import materialize
 
 
 def apply_snapshot(
@@ -46,15 +48,15 @@ def apply_snapshot(
     return stored.select(*history.columns).unionByName(opened.select(*history.columns))
 
 
-def _number_lists(rows: DataFrame) -> DataFrame:
-    """One row per full list (a distinct ``listed_at``), with ``list_no`` from 1 and ``next_listed_at``."""
-    in_order = Window.orderBy("listed_at")
-    return (
-        rows.select("listed_at")
-        .distinct()
-        .withColumn("list_no", F.row_number().over(in_order))
-        .withColumn("next_listed_at", F.lead("listed_at").over(in_order))
-    )
+def _number_lists(sightings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Give each sighting its ``list_no``, from 1, and ``next_listed_at``. Every ``listed_at`` in ``lists`` counts.
+
+    There may be any number of lists, and one of them may hold most sightings.
+    """
+    numbered = number_rows(lists.select("listed_at").distinct(), [], ["listed_at"])
+    following = numbered.select((F.col("place") - 1).alias("list_no"), F.col("listed_at").alias("next_listed_at"))
+    linked = numbered.select("listed_at", F.col("place").alias("list_no")).join(following, "list_no", "left")
+    return spread_join(sightings, materialize(linked, "lists"), ["listed_at"], "ticker", "inner")
 
 
 def _spells(sightings: DataFrame, tracked: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +85,7 @@ def membership_spells(universe_symbols: DataFrame) -> DataFrame:
     lists = universe_symbols.select(
         F.col("list_date").alias("listed_at"), symbol_to_ticker(F.col("symbol")).alias("ticker")
     )
-    sightings = lists.where(F.col("ticker").isNotNull()).distinct().join(_number_lists(lists), "listed_at")
+    sightings = _number_lists(lists.where(F.col("ticker").isNotNull()).distinct(), lists)
     return _spells(sightings).select(
         "ticker", F.col("valid_from").alias("joined_on"), F.col("valid_to").alias("left_on"), "list_count"
     )
@@ -97,8 +99,8 @@ def extracted_sectors(feed: DataFrame) -> DataFrame:
 
 
 def _sector_sightings(feed: DataFrame) -> DataFrame:
-    extracts = _number_lists(feed.withColumnRenamed("snapshot_at", "listed_at"))
-    return extracted_sectors(feed).withColumnRenamed("snapshot_at", "listed_at").join(extracts, "listed_at")
+    as_lists = {"snapshot_at": "listed_at"}
+    return _number_lists(extracted_sectors(feed).withColumnsRenamed(as_lists), feed.withColumnsRenamed(as_lists))
 
 
 def _number_versions(versions: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from quotemill.operators.history import membership_spells, rebuild_history
 from quotemill.queries.catalog import QUERIES
+from quotemill.sources.tables import table_path
 
 
 @pytest.fixture
@@ -39,6 +41,14 @@ def test_a_small_history_is_broadcast_so_that_prices_are_shuffled_only_for_stagi
     assert prices.count("Exchange ") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("job", "lists"), [(rebuild_history, "sector_feed"), (membership_spells, "universe_symbols")])
+def test_lists_are_numbered_across_tasks_and_a_large_one_is_salted(spark, hostile_dir, capsys, job, lists):
+    job(spark.read.parquet(table_path(hostile_dir, lists))).explain()
+    plan = capsys.readouterr().out
+    assert "SinglePartition" not in plan and "lane" in plan
+
+
 def test_coverage_reads_no_more_than_the_columns_that_staging_filters_on(plan_of):
     assert "ReadSchema: struct<date:date,close:double,ticker:string>" in plan_of("company_key_coverage")
 
