@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.llm.arrays import blocks, byte_sizes, list_sizes, offsets_of
+from quotemill.llm.arrays import blocks, byte_sizes, list_sizes, offsets_of, releasing_memory
 from quotemill.llm.frames import text_of
 from quotemill.llm.vocabularies import ChunkTable, Tokenizer
 from quotemill.scratch import materialize
@@ -28,9 +28,10 @@ _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tok
 _TABLES = {"entries": f"doc_id long, {_TOTALS}", "totals": _TOTALS, "batches": "batch_id string"}
 
 
+@releasing_memory
 def _count(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = ChunkTable(tokenizer.segment)
-    for rows in blocks(batches, size=8 << 20):
+    for rows in blocks(batches, size=4 << 20):
         chunks, offsets = tokenizer.chunks(rows["text"])
         tokens = np.diff(offsets_of(list_sizes(table.ids_of(chunks)))[offsets])
         counted = rows.drop_columns("text").append_column("n_tokens", pa.array(tokens))

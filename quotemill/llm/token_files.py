@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import blocks, list_sizes, offsets_of
+from quotemill.llm.arrays import blocks, list_sizes, offsets_of, releasing_memory
 from quotemill.llm.frames import keyed_texts, partitions_for
 from quotemill.llm.vocabularies import ChunkTable, Tokenizer, ids_by_text
 
@@ -53,9 +53,10 @@ class Layout:
         }
 
 
+@releasing_memory
 def _encode(tokenizer: Tokenizer, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table, written = ChunkTable(tokenizer.segment), 0
-    for rows in blocks(batches, size=8 << 20):
+    for rows in blocks(batches, size=4 << 20):
         chunks, chunk_offsets = tokenizer.chunks(rows["text"])
         ids = ids_by_text(table.ids_of(chunks), chunk_offsets, end=end_id)
         offsets = written + offsets_of(list_sizes(ids))

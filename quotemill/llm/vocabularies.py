@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -157,12 +158,17 @@ class ChunkTable:
     def ids_of(self, chunks: pa.BinaryArray) -> pa.ListArray:
         if self._chunks.nbytes + self._ids.nbytes > self._max_bytes:
             self._clear()
-        known = len(self._chunks)
-        encoded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = encoded.dictionary
-        if len(self._chunks) > known:
-            self._ids = pa.concat_arrays([self._ids, self._segment(self._chunks[known:])])
-        return self._ids.take(encoded.indices[known:])
+        asked = chunks.dictionary_encode()
+        # The many known chunks are looked up among the few asked for, which keeps the hash table small.
+        asked_as = pc.index_in(self._chunks, asked.dictionary)
+        entries = np.full(len(asked.dictionary), -1)
+        entries[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        if len(new):
+            entries[new] = len(self._chunks) + np.arange(len(new))
+            self._chunks = pa.concat_arrays([self._chunks, asked.dictionary.take(new)])
+            self._ids = pa.concat_arrays([self._ids, self._segment(self._chunks[-len(new) :])])
+        return self._ids.take(entries).take(asked.indices)
 
 
 def ids_by_text(chunk_ids: pa.ListArray, offsets: np.ndarray, begin: int = -1, end: int = -1) -> pa.ListArray:
