@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.measures import median_of_sorted
 from quotemill.functions.windows import before, by_ticker, decayed_sum, preceding, previous, trailing_mean
+from quotemill.operators.skew import spread_series
 
 # Averages closer than this share of their size are equal; otherwise rounding would cross a flat series.
 _CROSSING_TOLERANCE = 1e-9
@@ -80,7 +81,8 @@ def _change(value: str) -> Column:
 
 
 def _with_changes(usable: DataFrame) -> DataFrame:
-    return usable.withColumns({"row_no": F.row_number().over(by_ticker()), "change": _change("adj_close_price")})
+    series = spread_series(usable)
+    return series.withColumns({"row_no": F.row_number().over(by_ticker()), "change": _change("adj_close_price")})
 
 
 def _lead_over_average(span: int) -> Column:

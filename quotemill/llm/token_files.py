@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import blocks, list_sizes, offsets_of, releasing_memory
-from quotemill.llm.frames import keyed_texts, partitions_for
+from quotemill.llm.frames import keyed_texts
 from quotemill.llm.vocabularies import ChunkTable, Tokenizer, ids_by_text
+from quotemill.operators.skew import partitions_for
 
 # This bounds the manifest, which is summed in one task and broadcast, to a few tens of megabytes.
 MAX_SHARDS = 1 << 20
