@@ -25,3 +25,14 @@ def test_the_shuffle_of_clustering_grows_no_faster_than_the_market():
     _, small = shuffled(lambda: correlation_clusters(noise(100), block_rows=20).collect())
     _, large = shuffled(lambda: correlation_clusters(noise(300), block_rows=20).collect())
     assert large < 3.5 * small
+
+
+def test_a_large_market_is_compared_in_small_packs_that_hold_every_pair_once():
+    def count_pairs(left, right):
+        pairs = left.num_rows * (left.num_rows - 1) // 2 if left is right else left.num_rows * right.num_rows
+        return pa.table({"size": [max(left.num_rows, right.num_rows)], "pairs": [pairs]})
+
+    series = return_series(noise(300), "simple_return")
+    tiles = compare_series(series, [], 60, count_pairs, "size long, pairs long", block_rows=40).collect()
+    assert sum(tile.pairs for tile in tiles) == 300 * 299 // 2
+    assert max(tile.size for tile in tiles) <= 15
