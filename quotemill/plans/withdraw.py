@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.facts import as_fact
-from quotemill.operators.layout import PERIOD, clustered, touched_periods
+from quotemill.operators.layout import PERIOD, in_order, in_ranges, touched_periods
 from quotemill.operators.staging import BAR_KEY, clean_prices, latest_copies
 from quotemill.plans.fact import FactOptions
 from quotemill.plans.warehouse import COMPANIES, FACT, RAW_TABLE, WITHDRAWN_FILES, Warehouse
-from quotemill.scratch import materialize
+from quotemill.scratch import fits_broadcast, materialize
 from quotemill.sources.store import Commit, Store
 
 log = logging.getLogger(__name__)
@@ -48,10 +48,16 @@ def _by_file(copies: DataFrame, files: DataFrame, how: str) -> DataFrame:
     return copies.join(files, F.col("source_file_path") == F.col("source_file"), how)
 
 
+def _tickers(bars: DataFrame) -> DataFrame:
+    """The tickers of ``bars``. They fit a broadcast long after the bars do, and keep other tickers out of shuffles."""
+    return materialize(bars.select("ticker").distinct(), "touched-tickers")
+
+
 def _successors(copies: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Each bar whose valid copy is in a withdrawn file, with the best other copy if it ``fell_back`` to one."""
-    touched = _by_file(copies, withdrawn, "left_semi").select(*BAR_KEY).distinct()
-    contenders = materialize(copies.join(touched, BAR_KEY, "left_semi"), "contenders")
+    touched = materialize(_by_file(copies, withdrawn, "left_semi").select(*BAR_KEY).distinct(), "touched-bars")
+    nearby = copies.join(_tickers(touched), "ticker", "left_semi")
+    contenders = materialize(nearby.join(touched, BAR_KEY, "left_semi"), "contenders")
     lost = _by_file(latest_copies(contenders), withdrawn, "left_semi").select(*BAR_KEY)
     successors = lost.join(latest_copies(_by_file(contenders, withdrawn, "left_anti")), BAR_KEY, "left")
     return materialize(successors.withColumn("fell_back", F.col("close_price").isNotNull()), "successors")
@@ -60,7 +66,8 @@ def _successors(copies: DataFrame, withdrawn: DataFrame) -> DataFrame:
 def withdraw_files(warehouse: Warehouse, files: DataFrame, options: FactOptions = FactOptions()) -> Withdrawal:
     """Stop counting the rows of each ``source_file`` in ``files``, and repair the fact that was built with ``options``.
 
-    Only the periods in which a price changes are rewritten. Withdrawing a file again changes nothing.
+    Only the periods in which a price changes are rewritten, and in them only the tickers with such a price are
+    shuffled. Withdrawing a file again changes nothing.
     """
     raw = _record(warehouse.raw, files)
     withdrawn = raw.read(WITHDRAWN_FILES)
@@ -71,8 +78,12 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, options: FactOptions
         successors = _successors(copies, pending)
         if periods := touched_periods(successors):
             replacements = as_fact(options.keyed(successors.where("fell_back"), changes.read(COMPANIES)))
-            unaffected = changes.read(FACT, periods).join(successors, BAR_KEY, "left_anti")
-            changes.replace(FACT, clustered(replacements.unionByName(unaffected)), PERIOD, only=periods)
+            stored, tickers = changes.read(FACT, periods), _tickers(successors)
+            unaffected = stored.join(tickers, "ticker", "left_semi").join(successors, BAR_KEY, "left_anti")
+            repaired = in_ranges(replacements.unionByName(unaffected))
+            others = stored.join(tickers, "ticker", "left_anti")
+            others = others if fits_broadcast(tickers) else in_ranges(others)
+            changes.replace(FACT, in_order(repaired.unionByName(others)), PERIOD, only=periods)
         if not pending.isEmpty():
             changes.append(_APPLIED, pending)
     counts = successors.agg(F.count_if("fell_back"), F.count_if(~F.col("fell_back"))).first()

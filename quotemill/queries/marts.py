@@ -59,7 +59,7 @@ def withdraw_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(RAW_TABLE)
     warehouse.analytics.replace(COMPANIES, inputs.companies)
-    store_fact(warehouse.analytics, inputs.keyed)
+    store_fact(warehouse.analytics, inputs.staged, inputs.companies)
     is_bad = F.col("source_file").contains(run_folder(TEST_MARK)) | (F.col("verdict") == "count_differs")
     withdrawal = withdraw_files(warehouse, load_reconciliation(inputs.raw, inputs.table(LOAD_LOG)).where(is_bad))
     repaired = warehouse.analytics.read(FACT).join(withdrawal.prices, BAR_KEY, "left")

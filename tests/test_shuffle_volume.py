@@ -36,3 +36,16 @@ def test_a_large_market_is_compared_in_small_packs_that_hold_every_pair_once():
     tiles = compare_series(series, [], 60, count_pairs, "size long, pairs long", block_rows=40).collect()
     assert sum(tile.pairs for tile in tiles) == 300 * 299 // 2
     assert max(tile.size for tile in tiles) <= 15
+
+
+def bars(**changes):
+    return [rows.raw_row(f"T{number}", day, **changes) for number in range(100) for day in rows.weekdays(20)]
+
+
+def test_a_withdrawal_shuffles_only_the_tickers_that_it_touches(warehouse):
+    raw = rows.table("raw_prices", *bars(), rows.raw_row("T0", rows.weekdays(1)[0], source_file="bad"))
+    companies = warehouse.analytics.replace("dim_company", rows.companies())
+    fact.store_fact(warehouse.analytics, stage_prices(warehouse.raw.replace("raw_prices", raw)), companies)
+    count, _ = shuffled(lambda: withdraw_files(warehouse, rows.table("load_history", dict(source_file="bad"))))
+    assert count < len(bars()) / 10
+    assert warehouse.analytics.read("fct_daily_prices").count() == len(bars())
