@@ -49,3 +49,10 @@ def test_a_withdrawal_shuffles_only_the_tickers_that_it_touches(warehouse):
     count, _ = shuffled(lambda: withdraw_files(warehouse, rows.table("load_history", dict(source_file="bad"))))
     assert count < len(bars()) / 10
     assert warehouse.analytics.read("fct_daily_prices").count() == len(bars())
+
+
+def test_a_refresh_shuffles_each_copy_once(store):
+    raw, companies = rows.table("raw_prices", *bars()), store.replace("dim_company", rows.companies())
+    count, _ = shuffled(lambda: fact.refresh_fact(store, raw, companies, [fact.LoadBatch(0)]))
+    assert count < 1.5 * len(bars())
+    assert store.read("fct_daily_prices").count() == len(bars())
