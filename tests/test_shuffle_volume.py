@@ -56,3 +56,13 @@ def test_a_refresh_shuffles_each_copy_once(store):
     count, _ = shuffled(lambda: fact.refresh_fact(store, raw, companies, [fact.LoadBatch(0)]))
     assert count < 1.5 * len(bars())
     assert store.read("fct_daily_prices").count() == len(bars())
+
+
+def test_an_upsert_shuffles_stored_and_arriving_rows_once(store, as_if_large):
+    corrections = store.replace("raw_prices", rows.table("raw_prices", *bars(close=11.0)))
+    with store.transaction() as changes:
+        upsert_prices(changes, rows.table("raw_prices", *bars()))
+    with store.transaction() as changes:
+        count, _ = shuffled(lambda: upsert_prices(changes, corrections))
+    assert count < 2.5 * len(bars())
+    assert rows.values(store.read("merged_prices"), "close_price", "is_update") == [(11.0, True)] * len(bars())
