@@ -7,6 +7,7 @@ from quotemill.functions.measures import adjustment_factor
 from quotemill.functions.times import is_weekday
 from quotemill.functions.windows import by_ticker, previous, so_far, whole
 from quotemill.operators.ranking import top_rows
+from quotemill.operators.skew import spread_series
 
 # Steps of the adjustment factor: rounding noise lies within the first pair, splits beyond the second.
 _NOISE = (0.999, 1.001)
@@ -66,7 +67,8 @@ def latest_prices(usable: DataFrame) -> DataFrame:
 def stale_runs(usable: DataFrame, min_days: int = 5) -> DataFrame:
     """Each run of at least ``min_days`` rows with one close. ``idle_days`` are those without volume."""
     return (
-        usable.withColumn("moved", F.col("close_price") != previous("close_price"))
+        spread_series(usable)
+        .withColumn("moved", F.col("close_price") != previous("close_price"))
         .withColumn("run_no", F.count_if("moved").over(so_far(by_ticker())))
         .groupBy("ticker", "run_no")
         .agg(
