@@ -66,3 +66,11 @@ def test_an_upsert_shuffles_stored_and_arriving_rows_once(store, as_if_large):
         count, _ = shuffled(lambda: upsert_prices(changes, corrections))
     assert count < 2.5 * len(bars())
     assert rows.values(store.read("merged_prices"), "close_price", "is_update") == [(11.0, True)] * len(bars())
+
+
+def test_text_keys_are_shuffled_only_if_their_hash_repeats(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    keys = spark.range(20_000).select(F.md5(F.greatest("id", F.lit(1)).cast("string")).alias("key"))
+    results, tests = [], [DataTest("keys", "key", Check.UNIQUE)]
+    _, size = shuffled(lambda: results.extend(rows.values(run_tests({"keys": keys}, tests), "failures")))
+    assert results == [1] and size < 20 * 20_000
