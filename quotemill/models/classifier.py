@@ -9,7 +9,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,12 +109,19 @@ def predict_sectors(returns: DataFrame, sector_map: DataFrame) -> DataFrame:
     tickers = tickers.withColumn("features", array_to_vector("likeness"))
     training = tickers.withColumn("label", F.array_position(F.lit(sectors), _training_sector()) - 1).dropna()
     model = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-3).fit(training)
-    return model.transform(tickers).select(
+    # The fitted model refers to its session, which cannot be sent to tasks once it has observed any metrics.
+    margins = [
+        sum((F.col("likeness")[index] * weight for index, weight in enumerate(weights)), F.lit(float(intercept)))
+        for weights, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector, strict=True)
+    ]
+    best = F.array_max("margins")
+    odds = F.aggregate("margins", F.lit(0.0), lambda total, margin: total + F.exp(margin - best))
+    return tickers.withColumn("margins", F.array(*margins)).select(
         "ticker",
         "split_name",
         "known_sector",
-        F.get(F.lit(sectors), F.col("prediction").cast("int")).alias("predicted_sector"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.get(F.lit(sectors), F.array_position("margins", best).cast("int") - 1).alias("predicted_sector"),
+        (1 / odds).alias("confidence"),
     )
 
 

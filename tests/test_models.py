@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quotemill.models.anomalies import anomaly_scores
@@ -40,6 +41,13 @@ def test_sectors_are_learnt_from_the_training_labels_alone(spark, sample_dir):
     assert values(again, "ticker", "predicted_sector") == values(predictions, "ticker", "predicted_sector")
 
 
+def test_the_classifier_works_in_a_session_that_has_observed_metrics(spark, hostile_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    inputs = Inputs(spark, hostile_dir)
+    rules = inputs.table("sector_map").where(F.col("sector").isin("Energy", "Other"))
+    assert min(values(predict_sectors(inputs.returns, rules), "confidence")) >= 0.5
+
+
 @pytest.mark.parametrize("sectors", [[], ["Energy"], ["Energy", "Other"]])
 def test_the_classifier_copes_with_few_labels_and_flat_series(spark, hostile_dir, sectors):
     inputs = Inputs(spark, hostile_dir)
