@@ -5,7 +5,9 @@ its query reports their digests, which is enough to compare two runs or two syst
 """
 
 import zlib
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,9 +55,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def _checksums(lists: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``ids`` by the CRC-32 of each list, taken as little-endian unsigned 32-bit integers."""
+    for rows in batches:
+        ids, bounds = rows["ids"].values.to_numpy().astype("<u4"), rows["ids"].offsets.to_pylist()
+        checksums = pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
+        yield rows.drop_columns("ids").append_column("ids_crc32", checksums)
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -85,7 +90,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     files = TokenFiles(spark, scratch_folder(spark, "tokens"))
     tokenizer = BytePairs(tokenizer_file(BYTE_PAIR_MODEL, tokenizer_dir))
     files.write(read_corpus_table(spark, data_dir, "documents"), tokenizer, end_id=0)
-    return files.documents().withColumn("ids_crc32", F.arrow_udf(_checksums, "long")("ids")).drop("ids")
+    return files.documents().mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

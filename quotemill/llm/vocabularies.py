@@ -7,8 +7,9 @@ import hashlib
 import json
 import os
 import re
+import string
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -28,6 +29,12 @@ _NO_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 # The first bytes, in UTF-8, of all characters that may count as white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _CHUNKS_PER_CALL = 100
+_WORDS_PER_CALL = 30
+# A space and characters that are letters in every version of Unicode: the byte-level splitter leaves this whole.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-žА-я]+$"
+# A byte-level vocabulary spells printable bytes as in Latin-1, and the others as the characters from U+0100 on.
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = np.arange(0x100, 0x144)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -101,7 +108,10 @@ class SentencePieces(Tokenizer):
 
 
 class BytePairs(Tokenizer):
-    """A byte-level BPE file of the tokenizers library. A chunk starts at the last space before a word."""
+    """A byte-level BPE file of the tokenizers library.
+
+    A chunk starts at the last space before a word, and at a punctuation mark or line break after a word.
+    """
 
     def __init__(self, file: str | Path) -> None:
         super().__init__(file)
@@ -127,18 +137,56 @@ class BytePairs(Tokenizer):
         """A byte-level vocabulary spells every byte as one character."""
         return np.array([len(self._library.id_to_token(i) or "") for i in range(self._library.get_vocab_size())])
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    @cached_property
+    def _merger(self) -> tokenizers.Tokenizer | None:
+        """The library's model without its splitter, unless words that lie end to end could affect each other."""
+        model, added = self._library.model, self._library.get_added_tokens_decoder().values()
+        marks_words = model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges
+        inner_spaces = [token for token in self._library.get_vocab() if "Ġ" in token[1:]]
+        spans_words = not all(tokenizers.decoders.ByteLevel().decode([token]).isspace() for token in inner_spaces)
+        adds_words = any(token.content.isalpha() for token in added)
+        return None if marks_words or spans_words or adds_words else tokenizers.Tokenizer(model)
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each byte, whether no token can reach it from a letter."""
+        added = "".join(token.content for token in self._library.get_added_tokens_decoder().values())
+        return np.isin(np.arange(256), [ord(mark) for mark in set(string.punctuation + "\n") - set(added + "_")])
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         return spaces[~np.isin(data[spaces + 1], _SPACE_LEADS, kind="table")]
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero(self._ends_word[data[1:]]) + 1
+        after_letter = np.isin(data[marks - 1], list(string.ascii_letters.encode()), kind="table")
+        return np.concatenate([self._word_starts(data), marks[after_letter]])
+
     def segment(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        """The library's splitter costs more than its merges, so plain words, which it would leave whole, skip it."""
+        if self._merger is None:
+            return self._split_and_merge(chunks)
+        is_plain = pc.match_substring_regex(chunks.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._merge(chunks.filter(is_plain)), self._split_and_merge(chunks.filter(~is_plain))])
+        return ids.take(np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1)
+
+    def _merge(self, words: pa.BinaryArray) -> pa.ListArray:
+        data, offsets = bytes_of(words)
+        spelt = _SPELLING[data].tobytes().decode("utf-16-le")
+        lines = (spelt[start:stop] for start, stop in pairwise([*offsets[:-1:_WORDS_PER_CALL].tolist(), len(data)]))
+        return self._encode_lines(self._merger, lines, offsets)
+
+    def _split_and_merge(self, chunks: pa.BinaryArray) -> pa.ListArray:
         """Calls cost more than short words, so chunks that start at a cut are encoded end to end and parted again."""
         data, offsets = bytes_of(chunks)
         starts = offsets[:-1]
-        may_follow = np.isin(starts, self._cuts(data)) & (np.diff(offsets) > 1)
+        may_follow = np.isin(starts, self._word_starts(data)) & (np.diff(offsets) > 1)
         may_follow[::_CHUNKS_PER_CALL] = False
         lines = (data[start:stop].tobytes().decode() for start, stop in pairwise([*starts[~may_follow], len(data)]))
-        encodings = (self._library.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        return self._encode_lines(self._library, lines, offsets)
+
+    def _encode_lines(self, encoder: tokenizers.Tokenizer, lines: Iterable[str], offsets: np.ndarray) -> pa.ListArray:
+        encodings = (encoder.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 

@@ -34,6 +34,14 @@ def test_byte_pairs_equal_the_library(byte_pairs, library, texts):
     assert encode(byte_pairs, texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_word_is_segmented_once_whatever_mark_follows_it(byte_pairs, library):
+    seen, text = [], " größte, größte. größte\n\nx größte's größte<|endoftext|> größte_1 größte"
+    table = ChunkTable(lambda chunks: seen.extend(chunks.to_pylist()) or byte_pairs.segment(chunks))
+    assert encode(byte_pairs, [text], table) == [library.encode(text, add_special_tokens=False).ids]
+    assert sum(chunk.startswith(b" gr") for chunk in seen) == 3
+    assert byte_pairs._merger is not None
+
+
 def test_a_model_whose_pieces_span_words_is_given_whole_texts(pieces, tmp_path):
     piece = "▁of▁the".encode()
     entry = bytes([0x0A, len(piece)]) + piece
