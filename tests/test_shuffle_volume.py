@@ -38,6 +38,17 @@ def test_a_large_market_is_compared_in_small_packs_that_hold_every_pair_once():
     assert max(tile.size for tile in tiles) <= 15
 
 
+def test_python_gets_a_series_once_for_each_block_and_not_for_each_pack():
+    def count_rows(left, right):
+        return pa.table({"size": [left.num_rows + right.num_rows]})
+
+    tiles = compare_series(return_series(noise(300), "simple_return"), [], 60, count_rows, "size long", block_rows=60)
+    tiles.collect()
+    sent = tiles._jdf.queryExecution().executedPlan().metrics().apply("pythonDataSent").value()
+    blocks, series_bytes = 300 // 60, 300 * 200 * 10
+    assert series_bytes < sent < 1.5 * blocks * series_bytes
+
+
 def bars(**changes):
     return [rows.raw_row(f"T{number}", day, **changes) for number in range(100) for day in rows.weekdays(20)]
 
